@@ -6,8 +6,8 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
 
+from cairnway.functions.values import holds
 from cairnway.schemas import GPS_EVENT
 
 # A hut message: its fields in order, what separates them, and what stands for a missing one.
@@ -15,14 +15,13 @@ HUT_MESSAGE_FIELDS = ("status", "system", "name", "state")
 SEPARATOR = "|"
 MISSING = "null"
 
-# How event times are written, and the wider ISO-8601 family in which they are accepted.
+# How event times are written, and the wider family of ISO-8601 instants that is accepted.
 WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
-ACCEPTED_TIME = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]][XXX][XX][X]"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT[\d:.]++(?:Z|[+-][\d:]++)\z"
 
-# Spark would turn a number or an object into the text of a string field; a variant keeps its type.
-_INBOUND_EVENT = StructType(
-    [StructField(f.name, VariantType()) if f.name == "vehicle" else f for f in GPS_EVENT]
-)
+# The epoch seconds of the years 1 to 9999. Beyond them lie milliseconds sent by mistake, and one
+# such event would close every window for good.
+_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -61,21 +60,31 @@ def decode_gps(messages: DataFrame, *keep: Column | str, non_finite: bool = Fals
     """The ``keep`` columns and the six GPS fields of every message.
 
     A missing or mistyped field is null and a broken message gives six nulls; no row is dropped.
-    Times are ISO-8601 text or whole epoch seconds. JSON has no NaN or infinity, so the publisher
-    writes them as text; ``non_finite`` accepts those spellings.
+    Times are ISO-8601 text with a zone, or whole epoch seconds. JSON has no NaN or infinity, so the
+    publisher writes them as text; ``non_finite`` accepts those spellings.
     """
-    options = {
-        "timestampFormat": ACCEPTED_TIME,
-        "timeZone": "UTC",
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": str(non_finite).lower(),
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite).lower()}
+    value, vehicle, time = F.col("value").cast("string"), F.col("vehicle"), F.col("timestamp")
+
+    def was_text(field: str) -> Column:
+        """Spark reads any JSON value into a string field. Doubtful ones are parsed once more."""
+        typed = F.from_json(F.col("_json"), f"`{field}` variant", options)[field]
+        return F.schema_of_variant(typed) == "STRING"
+
+    seconds = time.try_cast("long")
+    checked = {
+        "vehicle": F.when(~vehicle.rlike(r"\A(?:[-\d{\[]|true|false)") | was_text("vehicle"), vehicle),
+        "timestamp": F.when(time.rlike(_ISO_INSTANT), time.try_cast("timestamp_ltz")).when(
+            holds(seconds.between(*_EPOCH_SECONDS)) & ~was_text("timestamp"),
+            F.timestamp_seconds(seconds),
+        ),
     }
-    event = F.from_json(F.col("value").cast("string"), _INBOUND_EVENT, options)
+    fields = ", ".join(f"`{n}` {'string' if n in checked else 'double'}" for n in GPS_EVENT.names)
     # Flattening with a generator keeps later filters from each parsing the message again.
-    events = messages.select(*keep, F.inline(F.array(event)))
-    vehicle = F.col("vehicle")
-    is_text = F.schema_of_variant(vehicle) == "STRING"
-    return events.withColumn("vehicle", F.when(is_text, vehicle.cast("string")))
+    parsed = F.inline(F.array(F.from_json(value, fields, options)))
+    events = messages.select(*keep, value.alias("_json"), parsed)
+    event = F.struct(*(checked.get(name, F.col(name)).alias(name) for name in GPS_EVENT.names))
+    return events.select(*events.columns[: len(keep)], F.inline(F.array(event)))
 
 
 def is_unreadable() -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,28 +53,24 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on equal keys and, if given, on ``where``."""
-        rows, table, match = self._line_up(rows, where)
-        return rows.join(table, match, how).drop(_SALT, *map(_table_side, [*self._keys, _SALT]))
+        rows, table, keys = self._line_up(rows)
+        joined = rows.join(table, _matching(keys, F.col, where), how)
+        return joined.drop(_SALT, *map(_table_side, keys))
 
     def flag(self, rows: DataFrame, name: str, where: Column | None = None) -> DataFrame:
         """Every row once, with a column ``name`` that tells whether the table has a match."""
-        rows, table, match = self._line_up(rows, where)
-        return rows.select("*", table.where(match.outer()).exists().alias(name)).drop(_SALT)
+        rows, table, keys = self._line_up(rows)
+        # Without the alias, Spark would seek the row's columns among those the table once had.
+        matches = table.alias("table").where(_matching(keys, lambda k: F.col(k).outer(), where))
+        return rows.select("*", matches.exists().alias(name)).drop(_SALT)
 
-    def _line_up(
-        self, rows: DataFrame, where: Column | None
-    ) -> tuple[DataFrame, DataFrame, Column]:
+    def _line_up(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         table, keys = self._table, self._keys
         if not self.is_broadcast:
             rows, table = self._salted(rows)
             keys = [*keys, _SALT]
         table = table.withColumnsRenamed({key: _table_side(key) for key in keys})
-        match = F.expr(" AND ".join(f"`{key}` = `{_table_side(key)}`" for key in keys))
-        return (
-            rows,
-            F.broadcast(table) if self.is_broadcast else table,
-            match if where is None else match & where,
-        )
+        return rows, F.broadcast(table) if self.is_broadcast else table, keys
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         row_hash = F.xxhash64(*rows.columns)
@@ -111,6 +109,11 @@ def _table_side(key: str) -> str:
     return f"_table_{key}"
 
 
+def _matching(keys: list[str], of_row: Callable[[str], Column], where: Column | None) -> Column:
+    equal = reduce(operator.and_, (of_row(key) == F.col(_table_side(key)) for key in keys))
+    return equal if where is None else equal & where
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cairnway.functions.payloads import decode_gps
 from cairnway.plans.gps import activity, archive, events
 from cairnway.sources.scratch import scratch_folder
-from cairnway.sources.tables import by_day_received, read_table
+from cairnway.sources.tables import by_day_received, read_spread, read_table
 from cairnway.sources.topics import GPS_TOPIC, scratch_topic
 
 
@@ -19,18 +19,18 @@ def gps_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def gps_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every reading to an empty topic as JSON, and show what the topic then holds."""
     topic = scratch_topic(spark, GPS_TOPIC)
-    topic.publish(events.as_messages(read_table(spark, data_dir, "gps_readings")))
+    topic.publish(events.as_messages(read_spread(spark, data_dir, "gps_readings")))
     return events.inspect_messages(topic.read(spark))
 
 
 def gps_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all retained GPS messages into typed events, as a backfill."""
-    return decode_gps(read_table(spark, data_dir, "gps_topic"), "message_id")
+    return decode_gps(read_spread(spark, data_dir, "gps_topic"), "message_id")
 
 
 def gps_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the GPS topic for trouble, by partition and hour."""
-    return events.feed_health(read_table(spark, data_dir, "gps_topic"))
+    return events.feed_health(read_spread(spark, data_dir, "gps_topic"))
 
 
 def gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

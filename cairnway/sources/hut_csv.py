@@ -116,8 +116,4 @@ def export_huts(huts: DataFrame, location: str) -> str:
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     """Write a table of whole uploaded files into ``folder``, one CSV file per row."""
     named = uploads.select(F.unix_micros("uploaded_at").alias("uploaded_us"), "file_id", "content")
-    # Creating files is the slow part, so even a table of few bytes is spread over all cores.
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if named.rdd.getNumPartitions() < cores:
-        named = named.repartition(cores, "file_id")
     named.write.mode("append").partitionBy("uploaded_us", "file_id").text(folder)

@@ -33,6 +33,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return schemas.bind(spark.read.parquet(table_location(data_dir, name)), TABLES[name])
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for jobs that spend long on each row, such as on JSON or on creating files.
+
+    A table whose files would leave most cores idle is first dealt out over all of them.
+    """
+    rows = read_table(spark, data_dir, name)
+    return _spread(rows, rows)
+
+
+def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = stored.rdd.getNumPartitions() * 2 < cores
+    return rows.repartition(cores, rows.columns[0]) if is_narrow else rows
+
+
 def by_day_received(rows: DataFrame) -> list[DataFrame]:
     """``rows`` split by the UTC day of ``received_at``, oldest first.
 
@@ -52,13 +67,14 @@ def by_day_received(rows: DataFrame) -> list[DataFrame]:
 def delivered_files(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder that holds every upload in ``hut_files`` as a CSV file."""
     folder = scratch_folder(spark, "deliveries")
-    unpack_uploads(read_table(spark, data_dir, "hut_files"), folder)
+    unpack_uploads(read_spread(spark, data_dir, "hut_files"), folder)
     return folder
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's rows as a stream, read in place."""
-    return stream_parquet(spark, table_location(data_dir, name), TABLES[name])
+    """A table's rows as a stream, read in place and spread like ``read_spread``."""
+    rows = stream_parquet(spark, table_location(data_dir, name), TABLES[name])
+    return _spread(rows, spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name)))
 
 
 def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
