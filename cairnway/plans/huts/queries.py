@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cairnway.functions.payloads import as_text
 from cairnway.plans.huts import catalogue, deliveries, gain, geography, messages
 from cairnway.sources import hut_csv
-from cairnway.sources.scratch import scratch_folder
+from cairnway.sources.scratch import checkpoint, scratch_folder
 from cairnway.sources.tables import delivered_files, read_table
 from cairnway.sources.topics import HUT_TOPIC, scratch_topic
 
 
 def hut_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the huts in the delivered files: all, enabled, and enabled in each reported state."""
-    return catalogue.report(hut_csv_scan(spark, data_dir))
+    """Count and log the delivered huts: all, enabled, and enabled in each reported state."""
+    counts = checkpoint(catalogue.report(hut_csv_scan(spark, data_dir)))
+    catalogue.log_report(counts)
+    return counts
 
 
 def hut_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

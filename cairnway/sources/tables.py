@@ -28,9 +28,13 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder, bound to a schema. Fails if it lacks one of the columns."""
+    return schemas.bind(spark.read.parquet(location), schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, bound to its schema. Fails if the files lack one of its columns."""
-    return schemas.bind(spark.read.parquet(table_location(data_dir, name)), TABLES[name])
+    return read_parquet(spark, table_location(data_dir, name), TABLES[name])
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -40,12 +40,18 @@ class Topic(Protocol):
         """The topic as a stream. ``start`` matters only the first time ``checkpoint`` is used."""
 
 
-def open_topic(name: str, *, broker: str | None = None, root: str | None = None) -> Topic:
+def open_topic(
+    name: str,
+    *,
+    broker: str | None = None,
+    root: str | None = None,
+    options: dict[str, str] | None = None,
+) -> Topic:
     """The topic of that name, in the folder ``root`` if one is given and else on the broker."""
     if root:
         return FolderTopic(root, name)
     if broker:
-        return KafkaTopic(broker, name)
+        return KafkaTopic(broker, name, options or {})
     raise ValueError(f"topic {name!r} needs a Kafka broker or a topic folder")
 
 

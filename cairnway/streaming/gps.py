@@ -29,6 +29,11 @@ from cairnway.streaming.runs import Branch
 
 VALID = "ok"
 
+SLIDING_WINDOW_S = 120
+
+# A copy that comes later than this after the event's time is no longer recognised.
+MEMORY_S = 48 * HOUR_S
+
 
 def publisher(readings: DataFrame, topic: Topic) -> Branch:
     """Normalise a stream of readings and send each to the topic."""
@@ -64,7 +69,10 @@ def speed_windows(
 
 
 def sliding_speed(
-    messages: DataFrame, length_s: int = 120, slide_s: int = WINDOW_S, lateness_s: int = LATENESS_S
+    messages: DataFrame,
+    length_s: int = SLIDING_WINDOW_S,
+    slide_s: int = WINDOW_S,
+    lateness_s: int = LATENESS_S,
 ) -> DataFrame:
     """Like ``speed_windows``, for windows that overlap, and with the highest speed."""
     events = _allowing(decode_gps(messages), lateness_s)
@@ -89,7 +97,7 @@ def site_windows(messages: DataFrame, sites: Circles, lateness_s: int = LATENESS
     return windows.select("site_id", "window_start", "event_count", "avg_speed")
 
 
-def distinct_events(messages: DataFrame, memory_s: int = 48 * HOUR_S) -> DataFrame:
+def distinct_events(messages: DataFrame, memory_s: int = MEMORY_S) -> DataFrame:
     """Each event once. Events are remembered for ``memory_s`` of event time; older ones are lost."""
     # State is matched by its bytes, so -0.0 is made 0.0 first.
     numbers = {name: F.col(name) + 0.0 for name in (*HERE, "speed", "heading")}
