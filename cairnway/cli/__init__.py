@@ -14,7 +14,7 @@ COMMANDS = [*huts.commands, *gps.commands, *streams.commands, *tables.commands]
 
 
 def parse(arguments: Sequence[str] | None = None) -> Namespace:
-    """Check a command line. A topic without a broker or a folder fails here, before Spark starts."""
+    """Check a command line. A topic with no broker or folder fails here, before Spark starts."""
     parser = ArgumentParser(prog="cairnway", description="Spark jobs for huts and a vehicle fleet.")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -80,7 +80,7 @@ def topic(default_name: str) -> Options:
     def add_to(parser: ArgumentParser) -> None:
         group = parser.add_argument_group("topic")
         group.add_argument("--topic", dest="topic_name", default=default_name, metavar="NAME")
-        group.add_argument("--broker", help=f"Kafka bootstrap servers (default: ${BROKER_VARIABLE})")
+        group.add_argument("--broker", help=f"Kafka servers (default: ${BROKER_VARIABLE})")
         group.add_argument("--kafka-option", **_PAIRS, help="an option for the Kafka connector")
         group.add_argument("--topic-folder", metavar="URI", help="keep topics here, not on Kafka")
 
@@ -132,7 +132,7 @@ lateness = option("--lateness", "seconds that a window waits for late events", L
 
 def stream(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("stream")
-    group.add_argument("--checkpoint", required=True, metavar="URI", help="saved position and state")
+    group.add_argument("--checkpoint", required=True, metavar="URI", help="the saved position")
     group.add_argument(
         "--until-caught-up", action="store_true", help="stop when all present input is processed"
     )

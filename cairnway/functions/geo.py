@@ -49,9 +49,9 @@ def distance_m(start: Position, end: Position) -> Column:
     north = F.pow(F.sin(F.radians(lat2 - lat1) * 0.5), 2)
     east = F.pow(F.sin(F.radians(lon2 - lon1) * 0.5), 2)
     haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    # At antipodes the sum can come out a hair above 1, which has no arc sine.
-    arc = F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
-    return F.when(F.abs(lat1 + lon1 + lat2 + lon2) < math.inf, arc * (2 * EARTH_RADIUS_M))
+    # At antipodes the sum can come out a hair above 1, and the rest would have no square root.
+    arc = F.atan2(F.sqrt(haversine), F.sqrt(F.greatest(1.0 - haversine, F.lit(0.0))))
+    return F.nanvl(arc * (2 * EARTH_RADIUS_M), F.lit(None))
 
 
 def cartesian_m(position: Position = HERE) -> dict[str, Column]:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.functions.values import holds
+from cairnway.functions.values import fields_of, holds
 from cairnway.schemas import GPS_EVENT
 
 # A hut message: its fields in order, what separates them, and what stands for a missing one.
@@ -15,6 +15,15 @@ HUT_MESSAGE_FIELDS = ("status", "system", "name", "state")
 SEPARATOR = "|"
 MISSING = "null"
 
+# A GPS message, as the JSON parser is asked to read it.
+GPS_JSON_FIELDS = """
+    vehicle string, latitude double, longitude double, speed double, heading double,
+    timestamp string
+"""
+
+# How JSON values other than strings begin.
+_MAYBE_NOT_TEXT = r"\A(?:[-\d{\[]|true|false)"
+
 # How event times are written, and the wider family of ISO-8601 instants that is accepted.
 WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT[\d:.]++(?:Z|[+-][\d:]++)\z"
@@ -73,18 +82,15 @@ def decode_gps(messages: DataFrame, *keep: Column | str, non_finite: bool = Fals
 
     seconds = time.try_cast("long")
     checked = {
-        "vehicle": F.when(~vehicle.rlike(r"\A(?:[-\d{\[]|true|false)") | was_text("vehicle"), vehicle),
+        "vehicle": F.when(~vehicle.rlike(_MAYBE_NOT_TEXT) | was_text("vehicle"), vehicle),
         "timestamp": F.when(time.rlike(_ISO_INSTANT), time.try_cast("timestamp_ltz")).when(
             holds(seconds.between(*_EPOCH_SECONDS)) & ~was_text("timestamp"),
             F.timestamp_seconds(seconds),
         ),
     }
-    fields = ", ".join(f"`{n}` {'string' if n in checked else 'double'}" for n in GPS_EVENT.names)
-    # Flattening with a generator keeps later filters from each parsing the message again.
-    parsed = F.inline(F.array(F.from_json(value, fields, options)))
-    events = messages.select(*keep, value.alias("_json"), parsed)
-    event = F.struct(*(checked.get(name, F.col(name)).alias(name) for name in GPS_EVENT.names))
-    return events.select(*events.columns[: len(keep)], F.inline(F.array(event)))
+    parsed = fields_of(F.from_json(value, GPS_JSON_FIELDS, options))
+    events = messages.select(*keep, value.alias("_json"), parsed).withColumns(checked)
+    return events.select(*events.columns[: len(keep)], fields_of(F.struct(*GPS_EVENT.names)))
 
 
 def is_unreadable() -> Column:

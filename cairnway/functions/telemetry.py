@@ -27,6 +27,11 @@ def is_fix() -> Column:
     return is_attributable() & on_earth()
 
 
+def has_real_position() -> Column:
+    """Whether the position is on Earth and not (0, 0), which receivers report for none."""
+    return on_earth() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+
+
 def is_plausible_speed(speed: Value = "speed") -> Column:
     return column(speed).between(0.0, FASTEST_KMH)
 

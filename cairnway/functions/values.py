@@ -32,6 +32,14 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def fields_of(struct: Column) -> Column:
+    """A costly struct's fields as columns, worked out once per row.
+
+    After a plain projection, every filter that Spark pushes down would work them out again.
+    """
+    return F.inline(F.array(struct))
+
+
 def first_row(*columns: Column | str) -> Column:
     """Aggregate: the group's lowest row, ordered by ``columns``, as a struct of them."""
     return F.min(F.struct(*columns))

@@ -52,10 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = contractions.pop()
     for earlier in reversed(contractions):
         later = labels.toDF("component", "merged_into")
-        labels = materialize(
-            lookup_join(earlier, later, ["component"], "left").select(
-                "node", F.coalesce("merged_into", "component").alias("component")
-            )
+        labels = lookup_join(earlier, later, ["component"], "left").select(
+            "node", F.coalesce("merged_into", "component").alias("component")
         )
     return labels
 
@@ -99,4 +97,4 @@ def least_costs(starts: DataFrame, edges: DataFrame) -> DataFrame:
         if not improved:
             return costs
         stirred = regions.join(cheapest.where("improved"), "node").select("region").distinct()
-        active = lookup_join(edges, materialize(stirred), ["region"], "left_semi")
+        active = lookup_join(edges, stirred, ["region"], "left_semi")

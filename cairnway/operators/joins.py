@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from cairnway.operators import skew
 from cairnway.settings import BROADCAST_BYTES, STREAM_SALTS
-from cairnway.sources.scratch import checkpoint
+from cairnway.sources.scratch import checkpoint_and_measure
 
 _SALT = "_salt"
 
@@ -51,6 +51,12 @@ class Lookup:
             size = table.agg(size_in_bytes(table)).first()[0]
         self.is_broadcast = size <= BROADCAST_BYTES.get(table.sparkSession)
 
+    @classmethod
+    def pinned(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """For a table that has yet to be computed: it is stored and measured in one pass."""
+        stored, size = checkpoint_and_measure(table, size_in_bytes(table))
+        return cls(stored, keys, size)
+
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on equal keys and, if given, on ``where``."""
         rows, table, keys = self._line_up(rows)
@@ -98,8 +104,8 @@ class Lookup:
         matches = self._table.groupBy(*self._keys).agg(F.count("*").alias("_matches"))
         pairs = F.col("_rows") * F.coalesce("_matches", F.lit(1))
         work = row_counts.join(matches, self._keys, "left")
-        work = checkpoint(work.select(*self._keys, pairs.alias("_pairs")))
-        part = skew.part_size(spark, work.agg(F.sum("_pairs")).first()[0] or 0)
+        work, total = checkpoint_and_measure(work.withColumn("_pairs", pairs), F.sum("_pairs"))
+        part = skew.part_size(spark, total or 0)
         return work.where(F.col("_pairs") > part).select(
             *self._keys, F.ceil(F.col("_pairs") / part).alias("_parts")
         )
@@ -121,5 +127,5 @@ def lookup_join(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join once against a ``Lookup``. Measuring runs ``table``, so store it first if costly."""
-    return Lookup(table, keys).join(rows, how, where)
+    """Compute ``table`` once, and join ``rows`` to it in the way that its size calls for."""
+    return Lookup.pinned(table, keys).join(rows, how, where)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The code travels with the tasks, so executors do not need this package installed.
@@ -14,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# Arrays of this many numbers stay in the processor's cache between steps.
+_CACHED_ROWS = 16_000
+
 
 def _blocks(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """Regroup a task's batches into tables of ``rows`` rows, and a last one with the rest."""
@@ -108,7 +112,7 @@ def simplify_spans(
 ) -> Batches:
     """The rows worth keeping of spans that arrive one after another, each in time order."""
     unfinished = []
-    for block in _blocks(batches, block_rows):
+    for block in _blocks(batches, min(block_rows, _CACHED_ROWS)):
         rows = pa.concat_tables([*unfinished, block])
         last = np.flatnonzero(rows["_ends_span"].to_numpy())
         complete = last[-1] + 1 if len(last) else 0
@@ -153,3 +157,39 @@ def _worth_keeping(
         keep[pivot] = True
         first, last = np.concatenate([first[split], pivot]), np.concatenate([pivot, last[split]])
     return keep
+
+
+def blend_votes(
+    near: pa.ListArray, fix_variance: float, drift_variance_per_s: float, agreement_degrees: float
+) -> pa.StructArray:
+    """For each row, the position on which the fixes ``near`` it agree; null if there are none.
+
+    Every list has the same length, with the row's own point in the middle. A point has the
+    recorded position, and the ``leg``, time and distances reckoned up to it.
+    """
+    points = near.flatten()
+    lat, lon, leg, elapsed, north, east = (
+        pc.struct_field(points, name).to_numpy(zero_copy_only=False).reshape(len(near), -1)
+        for name in ("latitude", "longitude", "leg", "elapsed", "north", "east")
+    )
+    own = np.s_[:, [lat.shape[1] // 2]]
+    votes = ~np.isnan(lat) & (leg == leg[own])
+    drift = drift_variance_per_s * np.abs(elapsed - elapsed[own])
+    weight = np.where(votes, 1.0 / (fix_variance + drift), 0.0)
+    lon = np.where(votes, lon + (east[own] - east) / np.cos(np.radians(lat)), np.nan)
+    lat = np.where(votes, lat + (north[own] - north), np.nan)
+
+    def median(values: np.ndarray) -> np.ndarray:
+        return np.take_along_axis(np.sort(values), votes.sum(1, keepdims=True) // 2, 1)
+
+    # Votes on the far side of the Earth are counted from 0 to 360, so that 180 does not part them.
+    lon += 360.0 * ((lon < 0) & (median(np.abs(lon)) > 90.0))
+    middle_lat = median(lat)
+    apart = np.hypot(lat - middle_lat, (lon - median(lon)) * np.cos(np.radians(middle_lat)))
+    counted = apart <= agreement_degrees
+    undecided = np.flatnonzero(votes.any(1) & ~counted.any(1))
+    counted[undecided, weight[undecided].argmax(1)] = True
+
+    total = weight.sum(1, where=counted)
+    means = [(weight * v).sum(1, where=counted) / np.where(total, total, 1.0) for v in (lat, lon)]
+    return pa.StructArray.from_arrays(means, ["latitude", "longitude"], mask=pa.array(total == 0))

@@ -20,7 +20,7 @@ from cairnway.functions.geo import (
     distance_m,
     on_earth,
 )
-from cairnway.operators import grid
+from cairnway.operators import grid, skew
 from cairnway.operators.joins import Lookup
 from cairnway.sources.scratch import materialize
 
@@ -32,13 +32,10 @@ FEW_POINTS = 32
 # The search descends through boxes, each with this many children along an axis, until none holds
 # more points than a leaf may or the boxes are too small to tell positions apart.
 _CHILDREN_PER_AXIS = 8
-_POINTS_PER_LEAF = 256
+_POINTS_PER_LEAF = 64
 _LARGEST_LEAF_M = 100_000.0
 _SMALLEST_LEAF_M = 0.001
 
-# Straight-line distances that differ by less than this are equal but for floating-point error.
-_NOISE_M = 1e-8
-
 # What a box or a point weighs in a lookup table, at most.
 _ENTRY_BYTES = 96
 
@@ -49,7 +46,7 @@ def with_nearest_point(rows: DataFrame, points: DataFrame, key: str) -> DataFram
     Both are null for a row that is not on Earth, or if no point is. ``key`` identifies a row.
     """
     points = points.where(on_earth(POINT)).select("point_id", *POINT)
-    few = points.withColumns(cartesian_m(POINT)).take(FEW_POINTS + 1)
+    few = points.take(FEW_POINTS + 1)
     if 0 < len(few) <= FEW_POINTS:
         return _nearest_of_few(rows, sorted(few))
     return rows.join(nearest_points(rows, points, key).drop("rank"), key, "left")
@@ -59,15 +56,15 @@ def _nearest_of_few(rows: DataFrame, points: list[Row]) -> DataFrame:
     def listed(template: str) -> str:
         return ", ".join(template.format(**point.asDict()) for point in points)
 
-    # Straight lines need no trigonometry, so only the winner's great circle is worked out.
-    line = "sqrt(pow(x - ({x!r}D), 2) + pow(y - ({y!r}D), 2) + pow(z - ({z!r}D), 2))"
-    ties = " ".join(f"WHEN _lines[{n}] <= _limit THEN {n}" for n in range(len(points)))
-    chosen = (
-        rows.withColumns(cartesian_m())
-        .withColumn("_lines", F.expr(f"array({listed(line)})"))
-        .withColumn("_limit", F.array_min("_lines") + _NOISE_M)
-        .withColumn("_chosen", F.when(on_earth(), F.expr(f"CASE {ties} END")))
+    # The haversine ranks points as their distance does. Spark works out a term that occurs twice
+    # only once, in a method of its own, which keeps the generated code small enough to compile.
+    haversines = listed(
+        "pow(sin(radians(({point_lat!r}D) - _lat) * 0.5D), 2) + cos(radians(_lat))"
+        " * cos(radians({point_lat!r}D)) * pow(sin(radians(({point_lon!r}D) - _lon) * 0.5D), 2)"
     )
+    index = F.expr(f"int(array_position(array({haversines}), least({haversines}, 2D))) - 1")
+    valid = {"_lat": F.when(on_earth(), F.col(HERE.lat)), "_lon": F.col(HERE.lon)}
+    chosen = rows.withColumns(valid).withColumn("_chosen", index)
     point_id, lat, lon = (
         F.expr(f"get(array({listed(literal)}), _chosen)")
         for literal in ("{point_id}L", "{point_lat!r}D", "{point_lon!r}D")
@@ -89,13 +86,10 @@ def nearest_points(
     meets a whole crowd of points, whether it stands among them or an ocean away.
     """
     tree = _BoxTree(points, count, root_edge_m=max(2.0 * within_m, 1.0))
-    frontier = grid.with_covering_cells(
-        rows.where(on_earth()).select(key, *HERE).withColumns(cartesian_m()),
-        "_box",
-        HERE,
-        float(within_m),
-        tree.root_edge_m,
-    )
+    # The rows are shuffled before they multiply, and stay where they are while boxes are broadcast.
+    rows = rows.where(on_earth()).select(key, *HERE)
+    rows = rows.repartition(skew.shuffle_tasks(rows.sparkSession), key).withColumns(cartesian_m())
+    frontier = grid.with_covering_cells(rows, "_box", HERE, float(within_m), tree.root_edge_m)
     for level in range(1, tree.depth + 1):
         children = tree.boxes(level)
         frontier = _keep_promising(children.join(frontier), key, count, within_m)

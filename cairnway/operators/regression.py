@@ -41,9 +41,9 @@ def _moments(
     """Per fold, the sums of the products of 1, the features and the label."""
     terms = ["1D", *(f"double(`{name}`)" for name in (*features, label))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    labelled = rows.where(F.col(label).isNotNull())
+    folds = rows.where(F.col(label).isNotNull()).groupBy(fold.alias("fold"))
     moments = {}
-    for number, values in labelled.groupBy(fold.alias("fold")).agg(F.expr(f"array({sums})")).collect():
+    for number, values in folds.agg(F.expr(f"array({sums})")).collect():
         upper = np.zeros((len(terms), len(terms)))
         upper[np.triu_indices(len(terms))] = values
         moments[number] = upper + np.triu(upper, 1).T

@@ -3,8 +3,9 @@
 A window partitioned by key sends a key's whole history to one task, and fixed time buckets do not
 help against a device that reports densely or whose clock is stuck. So a large key is cut into
 *slices* at rows picked from a sample, evenly by rank. Windows run per slice. What a slice needs
-from earlier ones comes from a table with one row per slice, about ``skew.MOST_PARTS`` at most,
-which is broadcast. Where no key is large, the plan is a plain window.
+from the others comes from a table with one row per slice. There are about ``skew.MOST_PARTS``
+slices at most, whatever the size of the input, so that table is broadcast. Where no key is large,
+the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -19,37 +20,49 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.values import holds
 from cairnway.operators import skew
-from cairnway.sources.scratch import checkpoint, materialize
+from cairnway.sources.scratch import checkpoint, checkpoint_and_measure, materialize
 
 # A row's slice, numbered from 0 within its key. Null for keys that are not cut.
 _SLICE = "_slice"
 
-# A row finds its slice through a few joins, each of which compares it with this many ranges.
-_RANGES_PER_STEP = 32
-
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-    """Order ``rows`` within each key, and add ``previous``: the row before, as a struct.
+    """Order ``rows`` within each key, and add two columns.
+
+    ``previous`` is the row before, as a struct. ``place`` is a number that grows along the order,
+    so that ``min_by`` and ``max_by`` can find the ends of a stretch without sorting it again.
 
     The ``order`` columns must be non-null and together unique within a key. ``rows`` is read more
     than once, so store it first if it is costly or not deterministic.
     """
     keys, order = tuple(keys), tuple(order)
     whole_row = F.struct(*(name for name in rows.columns if name not in keys))
-    slices = _cut_large_keys(rows, keys, order, whole_row)
-    if slices is None:
-        sequences = Sequences(rows, keys, order, sliced=False)
-        return sequences.with_columns(previous=F.lag(whole_row).over(sequences._window))
-
-    sequences = Sequences(_assign_slices(rows, keys, order, slices), keys, order, sliced=True)
-    sequences = sequences.with_columns(previous=F.lag(whole_row).over(sequences._window))
+    cuts, most_cuts = _cut_large_keys(rows, keys, order, whole_row)
+    if most_cuts:
+        rows = _assign_slices(rows, keys, order, cuts, most_cuts)
+    sequences = Sequences(rows, keys, order, sliced=bool(most_cuts))
+    local = sequences.with_columns(
+        previous=F.lag(whole_row).over(sequences._window),
+        place=F.row_number().over(sequences._window).cast("long"),
+    )
+    if not most_cuts:
+        return local
     # A slice begins right after the row at which it was cut, so no extra pass has to find that row.
-    return sequences._amend(slices, previous=F.coalesce("previous", "_cut_row"))
+    ends = cuts.select("_key", F.posexplode("_cut_rows").alias("_number", "_cut_row"))
+    return local._amend(
+        ends.withColumn("_number", F.col("_number") + 1),
+        previous=F.coalesce("previous", "_cut_row"),
+        place=F.shiftleft(F.zeroifnull(_SLICE).cast("long"), 32) + F.col("place"),
+    )
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """The result of ``in_order``. Every method returns a new one; ``rows`` has the data."""
+    """The result of ``in_order``. Every method returns a new one; ``rows`` has the data.
+
+    All the methods work within the one shuffle of ``in_order``. If keys were cut, each method that
+    looks beyond ``previous`` also takes one pass over the rows of those keys.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -75,23 +88,21 @@ class Sequences:
         """Add the last of each value up to and including each row, ignoring nulls."""
 
         def last_of_slice(value: Column) -> Column:
-            return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+            return F.max_by(value, F.when(value.isNotNull(), F.col("place")))
 
         return self._running(values, partial(F.last, ignorenulls=True), last_of_slice, F.coalesce)
 
     def around(self, name: str, value: Column, reach: int) -> Sequences:
-        """Add an array of ``value``, which must not be null, for the rows within ``reach``."""
-        before = F.collect_list(value).over(self._window.rowsBetween(-reach, -1))
-        after = F.collect_list(value).over(self._window.rowsBetween(1, reach))
-        near = self.with_columns(_before=before, _after=after)
+        """Add an array of ``value``, which must not be null, for the rows within ``reach``.
+
+        The row's own value is in the middle. Beyond a key's first and last rows there are nulls.
+        """
+        steps = range(-reach, reach + 1)
+        shifted = (F.lead("_own", n).over(self._window) if n else F.col("_own") for n in steps)
+        near = self.with_columns(_own=value).with_columns(**{name: F.array(*shifted)})
         if self.sliced:
-            near = near._amend(
-                near._beyond_slices(value, reach),
-                _before=_last_items(_joined("_earlier", "_before"), reach),
-                _after=F.slice(_joined("_after", "_later"), 1, reach),
-            )
-        together = F.concat("_before", F.array(value), "_after")
-        return replace(self, rows=near.rows.withColumn(name, together).drop("_before", "_after"))
+            near = near._fill_across_cuts(name, reach)
+        return replace(self, rows=near.rows.drop("_own"))
 
     def runs(self, number: str, continues: Column, member: Column | None = None) -> GroupedData:
         """Group the ``member`` rows into runs, numbered from 1 per key in the column ``number``.
@@ -99,7 +110,8 @@ class Sequences:
         A member begins a run unless ``continues`` says that it extends the row before.
         """
         member = F.lit(True) if member is None else holds(member)
-        numbered = self.running_sums(**{number: (member & ~holds(continues)).cast("long")})
+        begins = member & (F.isnull("previous") | ~holds(continues))
+        numbered = self.running_sums(**{number: begins.cast("long")})
         return numbered.rows.where(member).groupBy(*self.keys, number)
 
     def ranked_by(self, order: Sequence[str], rank: str, size: str) -> DataFrame:
@@ -113,7 +125,7 @@ class Sequences:
 
     @property
     def _window(self) -> WindowSpec:
-        groups = (*self.keys, _SLICE) if self.sliced else self.keys
+        groups = (_SLICE, *self.keys) if self.sliced else self.keys
         return Window.partitionBy(*groups).orderBy(*self.order)
 
     def _running(
@@ -123,61 +135,72 @@ class Sequences:
         of_slice: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Sequences:
+        """Accumulate within each slice, then ``combine`` with what the earlier slices came to."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = self.with_columns(**{n: accumulate(v).over(so_far) for n, v in values.items()})
         if not self.sliced:
             return local
         summary = F.struct(*(of_slice(value).alias(name) for name, value in values.items()))
-        earlier = (
-            accumulate(F.col("_summary")[name]).over(_slices_of_key(up_to=-1)).alias(name)
-            for name in values
-        )
+        earlier_slices = _slices_of_key(Window.unboundedPreceding, -1)
+        earlier = (accumulate(F.col("_summary")[n]).over(earlier_slices).alias(n) for n in values)
         return local._amend(
-            self._summarise_slices(summary).withColumn("_summary", F.struct(*earlier)),
+            checkpoint(self._summarise_slices(summary).withColumn("_summary", F.struct(*earlier))),
             **{name: combine(F.col(name), F.col("_summary")[name]) for name in values},
         )
 
     def _ranked(self, rank: str, size: str) -> Sequences:
-        def rows_up_to(end: int) -> Column:
-            return F.count("*").over(self._window.rowsBetween(Window.unboundedPreceding, end))
-
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
         local = self.with_columns(
-            **{rank: rows_up_to(Window.currentRow), size: rows_up_to(Window.unboundedFollowing)}
+            **{
+                rank: F.count("*").over(self._window.rowsBetween(start, Window.currentRow)),
+                size: F.count("*").over(self._window.rowsBetween(start, end)),
+            }
         )
         if not self.sliced:
             return local
         summaries = self._summarise_slices(F.count("*")).withColumns(
             {
-                "_earlier": F.sum("_summary").over(_slices_of_key(up_to=-1)),
-                "_total": F.sum("_summary").over(_slices_of_key(up_to=Window.unboundedFollowing)),
+                "_earlier": F.sum("_summary").over(_slices_of_key(start, -1)),
+                "_total": F.sum("_summary").over(_slices_of_key(start, end)),
             }
         )
-        overall_rank = F.col(rank) + F.coalesce("_earlier", F.lit(0))
-        return local._amend(summaries, **{rank: overall_rank, size: F.coalesce("_total", size)})
-
-    def _beyond_slices(self, value: Column, reach: int) -> DataFrame:
-        """Per slice, the values of the rows just ``_earlier`` and just ``_later`` than it."""
-
-        def rim(side: str) -> Column:
-            placed = F.struct(F.struct(*self.order), value.alias("value"))
-            return F.sort_array(F.collect_list(F.when(F.size(side) < reach, placed)))["value"]
-
-        def gathered(field: str, start: int, end: int) -> Column:
-            slices = Window.partitionBy("_key").orderBy("_number").rowsBetween(start, end)
-            return F.flatten(F.collect_list(f"_summary.{field}").over(slices))
-
-        at_rims = self.where((F.size("_before") < reach) | (F.size("_after") < reach))
-        rims = F.struct(rim("_before").alias("head"), rim("_after").alias("tail"))
-        return at_rims._summarise_slices(rims).select(
-            "_key",
-            "_number",
-            _last_items(gathered("tail", -reach, -1), reach).alias("_earlier"),
-            F.slice(gathered("head", 1, reach), 1, reach).alias("_later"),
+        overall = {rank: F.col(rank) + F.zeroifnull("_earlier"), size: F.coalesce("_total", size)}
+        return local._amend(summaries, **overall)
+
+    def _fill_across_cuts(self, name: str, reach: int) -> Sequences:
+        """Complete the arrays of the rows at a slice's rim with values from the slices around."""
+        near = F.col(name)
+        at_head, at_tail = near[0].isNull(), near[2 * reach].isNull()
+
+        def values_where(at_rim: Column) -> Column:
+            return F.sort_array(F.collect_list(F.when(at_rim, F.struct("place", "_own"))))["_own"]
+
+        def gathered(rim: str, start: int, end: int) -> Column:
+            return F.flatten(F.collect_list(f"_summary.{rim}").over(_slices_of_key(start, end)))
+
+        rims = F.struct(values_where(at_head).alias("head"), values_where(at_tail).alias("tail"))
+        nothing = F.array_repeat(F.lit(None), reach)
+        beyond = (
+            self.where(at_head | at_tail)
+            ._summarise_slices(rims)
+            .select(
+                "_key",
+                "_number",
+                F.slice(F.concat(nothing, gathered("tail", -reach, -1)), -reach, reach),
+                F.slice(F.concat(gathered("head", 1, reach), nothing), 1, reach),
+            )
+            .toDF("_key", "_number", "_earlier", "_later")
         )
+        before = F.concat("_earlier", F.array_compact(F.slice(near, 1, reach)))
+        onwards = F.concat(F.array_compact(F.slice(near, reach + 1, reach + 1)), "_later")
+        filled = F.concat(F.slice(before, -reach, reach), F.slice(onwards, 1, reach + 1))
+        is_cut_short = F.col("_earlier").isNotNull() & (at_head | at_tail)
+        complete = F.when(is_cut_short, filled).otherwise(near)
+        return self._amend(checkpoint(beyond), **{name: complete})
 
     def _summarise_slices(self, aggregate: Column) -> DataFrame:
         cut_rows = self.rows.where(F.col(_SLICE).isNotNull())
-        summaries = cut_rows.groupBy(*self.keys, _SLICE).agg(aggregate.alias("_summary"))
+        summaries = cut_rows.groupBy(_SLICE, *self.keys).agg(aggregate.alias("_summary"))
         return summaries.select(
             F.struct(*self.keys).alias("_key"), F.col(_SLICE).alias("_number"), "_summary"
         )
@@ -189,79 +212,50 @@ class Sequences:
         return replace(self, rows=joined.withColumns(columns).drop(*per_slice.columns))
 
 
-def _slices_of_key(up_to: int) -> WindowSpec:
-    by_number = Window.partitionBy("_key").orderBy("_number")
-    return by_number.rowsBetween(Window.unboundedPreceding, up_to)
-
-
-def _joined(first: str, second: str) -> Column:
-    return F.coalesce(F.concat(first, second), first, second)
-
-
-def _last_items(items: Column, count: int) -> Column:
-    return F.reverse(F.slice(F.reverse(items), 1, count))
+def _slices_of_key(start: int, end: int) -> WindowSpec:
+    return Window.partitionBy("_key").orderBy("_number").rowsBetween(start, end)
 
 
 def _cut_large_keys(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], whole_row: Column
-) -> DataFrame | None:
-    """A row per slice: ``_key``, ``_number`` and the ``_cut_row`` before it. None if no need."""
+) -> tuple[DataFrame | None, int | None]:
+    """Where to cut, and the most cuts that one key has.
+
+    The table has a row per large ``_key``, with the ``_cut_rows`` that end its slices and their
+    ``_bounds`` in the order.
+    """
     spark = rows.sparkSession
     rate = skew.sample_rate(spark)
-    sample = checkpoint(rows.sample(rate, skew.SAMPLE_SEED))
-    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    sampled, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    if not sampled:
-        return None
-    sampled_per_slice = skew.part_size(spark, sampled / rate) * rate
-    if largest <= sampled_per_slice:
-        return None
+    sample, sampled = checkpoint_and_measure(rows.sample(rate, skew.SAMPLE_SEED), F.count("*"))
+    sampled_per_slice = skew.part_size(spark, (sampled or 0) / rate) * rate
+    if (sampled or 0) <= sampled_per_slice:
+        return None, None
 
     # Thinning leaves about SAMPLES_PER_PART * MOST_PARTS rows at most, few enough to rank by key.
     thinning = min(1.0, skew.SAMPLES_PER_PART / sampled_per_slice)
     stride = math.ceil(sampled_per_slice * thinning)
-    ranked = sample.sample(thinning, skew.SAMPLE_SEED + 1).select(
-        F.struct(*keys).alias("_key"),
-        whole_row.alias("_cut_row"),
-        F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("_rank"),
-    )
-    cuts = ranked.where(F.col("_rank") % stride == 0)
-    number = (F.col("_rank") / stride).cast("int")
-    # A key's first cut also brings the slice before it into being.
-    numbers = F.when(number == 1, F.array(F.lit(0), number)).otherwise(F.array(number))
-    slices = cuts.select("_key", F.explode(numbers).alias("_number"), "_cut_row")
-    return checkpoint(
-        slices.withColumn("_cut_row", F.when(F.col("_number") > 0, F.col("_cut_row")))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    cut = F.struct(F.struct(*order).alias("bound"), whole_row.alias("row"))
+    cuts = (
+        sample.sample(thinning, skew.SAMPLE_SEED + 1)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % stride == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
+        .select(F.struct(*keys), "_cuts.bound", "_cuts.row")
+        .toDF("_key", "_bounds", "_cut_rows")
     )
+    return checkpoint_and_measure(cuts, F.max(F.size("_bounds")))
 
 
 def _assign_slices(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slices: DataFrame
+    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Add each row's slice, narrowing from wide ranges of slices to single ones."""
-    highest = slices.agg(F.max("_number")).first()[0] or 0
-    widths = [1]
-    while widths[0] * _RANGES_PER_STEP <= highest:
-        widths.insert(0, widths[0] * _RANGES_PER_STEP)
-
-    number, position = F.col("_number"), F.struct(*order)
-    after = F.when(number > 0, F.struct(*(F.col("_cut_row")[name].alias(name) for name in order)))
-    in_range = (
-        (F.struct(*keys) == F.col("_key"))
-        & (F.col(_SLICE) == F.col("_wider"))
-        & ~holds(position <= F.col("_after"))
-        & ~holds(position > F.col("_until"))
-    )
-    columns = rows.columns
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for width in widths:
-        ranges = slices.where(number % width == 0).select(
-            "_key",
-            "_number",
-            (number - number % (width * _RANGES_PER_STEP)).alias("_wider"),
-            after.alias("_after"),
-            F.lead(after).over(Window.partitionBy("_key").orderBy(number)).alias("_until"),
-        )
-        rows = rows.join(F.broadcast(ranges), in_range, "left")
-        rows = rows.select(*columns, number.alias(_SLICE))
-    return rows
+    """Add each row's slice: how many of its key's bounds it lies beyond, by binary search."""
+    bounds = F.broadcast(cuts.select("_key", "_bounds", F.lit(0).alias("_passed")))
+    searched = rows.join(bounds, F.struct(*keys) == F.col("_key"), "left")
+    searched = searched.withColumn("_position", F.struct(*order))
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_beyond = f"_position > get(_bounds, _passed | {2**bit - 1})"
+        searched = searched.withColumn("_passed", F.expr(f"_passed | if({is_beyond}, {2**bit}, 0)"))
+    return searched.select(*rows.columns, F.col("_passed").alias(_SLICE))

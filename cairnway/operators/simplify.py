@@ -85,7 +85,7 @@ def _split_at_worst_row(rows: DataFrame, span: list[str], tolerance_m: float) ->
     on_line = interpolated(Position.inside("_start"), Position.inside("_end"), share)
     is_end = (time == start) | (time == end)
     error = F.when(is_end, 0.0).otherwise(distance_m(HERE, on_line))
-    framed = lookup_join(rows, checkpoint(ends), span)
+    framed = lookup_join(rows, ends, span)
     worst = framed.groupBy(*span).agg(
         first_row((-error).alias("closeness"), time.alias("time")).alias("_worst")
     )
@@ -99,5 +99,5 @@ def _split_at_worst_row(rows: DataFrame, span: list[str], tolerance_m: float) ->
         .when(time > pivot, F.array(later_half))
         .otherwise(F.array(borrowed, later_half))
     )
-    kept = lookup_join(framed, checkpoint(worst), span).where(splits | is_end)
+    kept = lookup_join(framed, worst, span).where(splits | is_end)
     return kept.select(*rows.drop("_span", "_borrowed").columns, F.inline(halves))

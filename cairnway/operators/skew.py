@@ -22,11 +22,16 @@ def sample_rate(spark: SparkSession) -> float:
     return min(1.0, SAMPLES_PER_PART / HOT_KEY_ROWS.get(spark))
 
 
-def part_size(spark: SparkSession, total: float) -> float:
-    """The most that one key may hold of ``total`` rows before it is split into parts."""
-    tasks = max(
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return max(
         spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
     )
-    return max(HOT_KEY_ROWS.get(spark), total / min(MOST_PARTS, PARTS_PER_TASK * tasks))
+
+
+def part_size(spark: SparkSession, total: float) -> float:
+    """The most that one key may hold of ``total`` rows before it is split into parts."""
+    parts = min(MOST_PARTS, PARTS_PER_TASK * shuffle_tasks(spark))
+    return max(HOT_KEY_ROWS.get(spark), total / parts)

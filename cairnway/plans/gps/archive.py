@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from cairnway.functions.event_time import utc_date
 from cairnway.functions.telemetry import is_attributable
 from cairnway.functions.values import first_row, last_row
+from cairnway.operators.joins import Lookup, size_in_bytes
 from cairnway.schemas import GPS_EVENT, READING, extended
+from cairnway.sources.scratch import checkpoint_and_measure
 from cairnway.sources.stored import DatedTable
 
-_KEY = ("vehicle", "timestamp")
+# The time comes first because it tells rows apart sooner, which makes sorting by the key cheaper.
+_KEY = ("timestamp", "vehicle")
 _MEASURED = ("latitude", "longitude", "speed", "heading")
 _VERSION = ("received_at", "reading_id", *_MEASURED)
 
@@ -55,17 +58,31 @@ class Archive:
             received_on.alias("first_load"),
             received_on.alias("last_load"),
         )
-        merged = (
-            arrivals.unionByName(self.table.read_dates_of(arrivals))
-            .groupBy("event_date", *_KEY)
-            .agg(
-                last_row(*_VERSION).alias("winner"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
-        )
-        self.table.replace_dates(merged.select("*", "winner.*"))
+        if not self.table.exists():
+            self.table.replace_dates(_merged(arrivals))
+            return
+        # A few late rows reopen a whole date. Its other rows are copied without being shuffled.
+        date = utc_date("timestamp").cast("string")
+        keys = arrivals.where(date.isin(*self.table.current_folders())).select(*_KEY).distinct()
+        measures = F.struct(size_in_bytes(keys), F.collect_set(date))
+        keys, (size, dates) = checkpoint_and_measure(keys, measures)
+        revised, stored = Lookup(keys, _KEY, size), self.table.read(dates)
+        merged = _merged(arrivals.unionByName(revised.join(stored, "left_semi")))
+        self.table.replace_dates(merged.unionByName(revised.join(stored, "left_anti")))
 
     def read(self) -> DataFrame:
         """The readings, with the first and last days on which each was received."""
         return self.table.read().drop("received_at")
+
+
+def _merged(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy(*_KEY)
+        .agg(
+            last_row(*_VERSION).alias("winner"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+        )
+        .select(*_KEY, "winner.*", "first_load", "last_load")
+        .withColumn("event_date", utc_date("timestamp"))
+    )

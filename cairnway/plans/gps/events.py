@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.event_time import HOUR_S, LATENESS_S, period_start, seconds_between
-from cairnway.functions.payloads import as_text, decode_gps, gps_payload, is_unreadable, keyless
+from cairnway.functions.payloads import (
+    GPS_JSON_FIELDS,
+    as_text,
+    decode_gps,
+    gps_payload,
+    is_unreadable,
+    keyless,
+)
 from cairnway.functions.telemetry import published_precision
+from cairnway.functions.values import fields_of
 
 
 def normalise(readings: DataFrame) -> DataFrame:
@@ -22,16 +30,8 @@ def as_messages(readings: DataFrame) -> DataFrame:
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Published messages as text, beside the fields that they hold. The time stays as written."""
-    return decode_gps(as_text(messages), "key", "value", non_finite=True).select(
-        "key",
-        "value",
-        "vehicle",
-        "latitude",
-        "longitude",
-        "speed",
-        "heading",
-        F.get_json_object("value", "$.timestamp").alias("timestamp_text"),
-    )
+    fields = fields_of(F.from_json("value", GPS_JSON_FIELDS))
+    return as_text(messages).select("*", fields).withColumnRenamed("timestamp", "timestamp_text")
 
 
 def feed_health(messages: DataFrame, allowed_delay_s: float = LATENESS_S) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.functions.payloads import decode_gps
-from cairnway.plans.gps import activity, archive, events
+from cairnway.plans.gps import activity, archive, events, quality
 from cairnway.sources.scratch import scratch_folder
 from cairnway.sources.tables import by_day_received, read_spread, read_table
 from cairnway.sources.topics import GPS_TOPIC, scratch_topic
@@ -51,3 +51,13 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = activity.ActivitySummaries(spark, scratch_folder(spark, "activity"))
     summaries.summarise(read_table(spark, data_dir, "gps_readings"))
     return summaries.active_vehicles()
+
+
+def vehicle_device_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each vehicle's missing, impossible, early and late readings, to find bad devices."""
+    return quality.device_faults(read_table(spark, data_dir, "gps_readings"))
+
+
+def vehicle_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the vehicle names that are another spelling of a more common one."""
+    return quality.misspelt_vehicles(read_table(spark, data_dir, "gps_readings"))

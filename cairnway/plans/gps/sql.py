@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from cairnway.plans.sql import ATTRIBUTABLE, GPS_EVENTS, GPS_FIELDS, READINGS, period, seconds
+from cairnway.plans.sql import (
+    ATTRIBUTABLE,
+    GPS_EVENTS,
+    GPS_FIELDS,
+    ON_EARTH,
+    READINGS,
+    period,
+    seconds,
+)
 
 
 def half_up(number: str, decimals: int) -> str:
@@ -56,3 +64,23 @@ SELECT reading_id, {GPS_FIELDS}, timestamp::DATE AS event_date,
        max(received_at::DATE) OVER instant AS last_load
 {_WINNERS}
 """
+
+VEHICLE_DEVICE_FAULTS = f"""
+WITH {READINGS}
+SELECT vehicle, count(*) AS readings, count(*) - count(timestamp) AS no_timestamp,
+       count(*) FILTER (({ON_EARTH} AND abs(latitude) + abs(longitude) > 0) IS NOT TRUE)
+           AS no_position,
+       count(*) FILTER ((speed BETWEEN 0 AND 300) IS NOT TRUE) AS bad_speed,
+       count(*) FILTER ((heading >= 0 AND heading < 360) IS NOT TRUE) AS bad_heading,
+       count(*) FILTER (timestamp > received_at) AS clock_ahead,
+       count(*) FILTER (received_at > timestamp + INTERVAL 5 SECOND) AS delayed
+FROM readings GROUP BY vehicle
+"""
+
+VEHICLE_NAME_VARIANTS = """
+SELECT vehicle,
+       first_value(vehicle) OVER (
+           PARTITION BY lower(trim(vehicle, ' ')) ORDER BY count(*) DESC, vehicle) AS usual_name,
+       count(*) AS readings
+FROM gps_readings GROUP BY vehicle QUALIFY vehicle <> usual_name
+"""

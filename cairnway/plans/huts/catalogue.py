@@ -93,15 +93,19 @@ def capacity_rollup(huts: DataFrame) -> DataFrame:
         .otherwise("system")
     )
     measures = ["huts", "enabled_huts", "enabled_beds", "avg_elevation"]
+    # A rollup of no rows has no total, so a row that counts for nothing is added.
+    nothing = huts.sparkSession.range(1).select()
     return (
-        huts.rollup("state", "system")
+        huts.unionByName(nothing, allowMissingColumns=True)
+        .rollup("state", "system")
         .agg(
             level.alias("level"),
-            F.count("*").alias("huts"),
+            F.count("hut_id").alias("huts"),
             F.count_if(is_enabled()).alias("enabled_huts"),
             F.sum(beds).alias("enabled_beds"),
             F.avg("elevation").alias("avg_elevation"),
         )
+        .where((F.col("huts") > 0) | (F.col("level") == "all"))
         .select("level", "state", "system", *measures)
     )
 

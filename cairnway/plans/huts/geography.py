@@ -52,11 +52,12 @@ def nearest_neighbours(huts: DataFrame, count: int = 3, within_m: float = 2000.0
     """For every hut, the nearest other enabled huts within reach, ranked from 1."""
     # One more is sought, because an enabled hut finds itself.
     nearest = nearest_points(located(huts), enabled_points(huts), "hut_id", count + 1, within_m)
+    closest_first = Window.partitionBy("hut_id").orderBy("distance_m", "point_id")
     return (
         nearest.where(F.col("point_id") != F.col("hut_id"))
         .select(
             "hut_id",
-            F.row_number().over(Window.partitionBy("hut_id").orderBy("rank")).alias("neighbour_rank"),
+            F.row_number().over(closest_first).alias("neighbour_rank"),
             F.col("point_id").alias("neighbour_id"),
             "distance_m",
         )

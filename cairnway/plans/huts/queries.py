@@ -8,26 +8,26 @@ from cairnway.functions.payloads import as_text
 from cairnway.plans.huts import catalogue, deliveries, gain, geography, messages
 from cairnway.sources import hut_csv
 from cairnway.sources.scratch import checkpoint, scratch_folder
-from cairnway.sources.tables import delivered_files, read_table
+from cairnway.sources.tables import delivered_huts, delivered_records, read_table
 from cairnway.sources.topics import HUT_TOPIC, scratch_topic
 
 
 def hut_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and log the delivered huts: all, enabled, and enabled in each reported state."""
-    counts = checkpoint(catalogue.report(hut_csv_scan(spark, data_dir)))
+    counts = checkpoint(catalogue.report(delivered_huts(spark, data_dir)))
     catalogue.log_report(counts)
     return counts
 
 
 def hut_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered CSV files as typed huts, one row per record."""
-    return hut_csv.read_huts(spark, delivered_files(spark, data_dir))
+    return delivered_huts(spark, data_dir)
 
 
 def hut_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one state's delivered huts to an empty topic, and show what the topic then holds."""
     topic = scratch_topic(spark, HUT_TOPIC)
-    messages.publish_state(hut_csv_scan(spark, data_dir), topic)
+    messages.publish_state(delivered_huts(spark, data_dir), topic)
     return as_text(topic.read(spark))
 
 
@@ -59,14 +59,14 @@ def hut_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hut_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound delivered records, quarantine the rest, and count both per file."""
     intake = deliveries.Intake(spark, scratch_folder(spark, "intake"))
-    intake.load(hut_csv.read_records(spark, delivered_files(spark, data_dir)), "uploads")
+    intake.load(delivered_records(spark, data_dir), "uploads")
     return intake.account()
 
 
 def hut_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored catalogue up to date with the newest delivered record of each hut."""
     stored = deliveries.Catalogue(spark, scratch_folder(spark, "catalogue"))
-    records = hut_csv.read_records(spark, delivered_files(spark, data_dir))
+    records = delivered_records(spark, data_dir)
     stored.upsert(records, "uploads", initial=read_table(spark, data_dir, "huts"))
     return stored.huts.read()
 
@@ -75,7 +75,7 @@ def hut_change_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish just the delivered huts that are new or changed status, and list those changes."""
     return messages.publish_changes(
         read_table(spark, data_dir, "huts"),
-        hut_csv.read_records(spark, delivered_files(spark, data_dir)),
+        delivered_records(spark, data_dir),
         scratch_topic(spark, HUT_TOPIC),
     )
 
@@ -84,7 +84,7 @@ def hut_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored catalogue as CSV files, and read them back to show that nothing is lost."""
     location = scratch_folder(spark, "export")
     hut_csv.export_huts(read_table(spark, data_dir, "huts").distinct(), location)
-    return hut_csv.read_huts(spark, location, hut_csv.EXPORT)
+    return hut_csv.read_huts(spark, location)
 
 
 def hut_capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def visits(readings: DataFrame, fence: Fence, pause_s: float = LONGEST_PAUSE_S)
 
 
 def occupancy(readings: DataFrame, fence: Fence) -> DataFrame:
-    """Per window with a fix inside the fence: the vehicles there, those just come, and all active."""
+    """Per window with a fix in the fence: the vehicles there, those just come, and all active."""
     window = period_number("timestamp", WINDOW_S)
     # A hit also leaves a trace in the next window, which tells there who is not a new arrival.
     traces = F.when(F.col("inside"), F.lit([False, True])).otherwise(F.lit([False]))

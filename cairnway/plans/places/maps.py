@@ -38,7 +38,9 @@ def traffic_grid(readings: DataFrame, cells_per_degree: Sequence[int] = ZOOM_LEV
     )
 
 
-def busy_cells(readings: DataFrame, share: float = 0.001, cells_per_degree: int = 1000) -> DataFrame:
+def busy_cells(
+    readings: DataFrame, share: float = 0.001, cells_per_degree: int = 1000
+) -> DataFrame:
     """The cells with at least ``share`` of all fixes, and perhaps some with three quarters of it.
 
     ``fixes`` may fall short by a quarter of that share of ``total_fixes``.
@@ -52,7 +54,7 @@ def busy_cells(readings: DataFrame, share: float = 0.001, cells_per_degree: int
 def stop_hotspots(
     readings: DataFrame, cells_per_degree: int = 5000, fewest_fixes: int = 10
 ) -> DataFrame:
-    """Patches of adjoining cells that each hold enough standing fixes, named by their lowest cell."""
+    """Patches of adjoining cells with enough standing fixes each, named by their lowest cell."""
     standing = materialize(
         readings.where(is_fix() & is_standing())
         .groupBy(pack_map_cell(*map_cell(cells_per_degree)).alias("node"), "vehicle")

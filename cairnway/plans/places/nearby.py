@@ -14,7 +14,7 @@ from cairnway.operators.nearest import with_nearest_point
 from cairnway.operators.proximity import Fence
 from cairnway.plans.huts.geography import enabled_points
 from cairnway.plans.tracks.steps import TIME_ORDER
-from cairnway.sources.scratch import checkpoint
+from cairnway.sources.scratch import checkpoint, materialize
 
 
 def hut_traffic(readings: DataFrame, huts: DataFrame, within_m: float = 100.0) -> DataFrame:
@@ -33,7 +33,7 @@ def hut_traffic(readings: DataFrame, huts: DataFrame, within_m: float = 100.0) -
             F.max("timestamp").alias("last_seen"),
         )
     )
-    traffic = lookup_join(points, checkpoint(by_position), POINT)
+    traffic = lookup_join(points, by_position, POINT)
     return traffic.drop(*POINT).withColumnRenamed("point_id", "hut_id")
 
 
@@ -51,8 +51,8 @@ def nearest_hut(readings: DataFrame, huts: DataFrame) -> DataFrame:
 
 
 def encounters(readings: DataFrame, within_m: float = 50.0) -> DataFrame:
-    """Pairs of vehicles that ended a window close together: how often, when, and how long on end."""
-    positions = checkpoint(
+    """Pairs of vehicles that ended a window close together: how often, when and for how long."""
+    positions = materialize(
         readings.where(is_fix())
         .groupBy(period_number("timestamp", WINDOW_S).alias("window"), "vehicle")
         .agg(last_row(*TIME_ORDER, *HERE).alias("last"))

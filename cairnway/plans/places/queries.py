@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.operators.proximity import Fence
 from cairnway.plans.places import base, daily, maps, nearby, sites, zones
-from cairnway.sources.scratch import scratch_folder
+from cairnway.sources.scratch import checkpoint, scratch_folder
 from cairnway.sources.tables import read_table
 
 
@@ -25,7 +25,8 @@ def geofence_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_base_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how far every reading is from the base, and from which of its points."""
-    return base.base_distance(_readings(spark, data_dir), read_table(spark, data_dir, "base_points"))
+    points = read_table(spark, data_dir, "base_points")
+    return base.base_distance(_readings(spark, data_dir), points)
 
 
 def base_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,11 @@ def site_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.usage(_readings(spark, data_dir), read_table(spark, data_dir, "site_points"))
 
 
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when and for how long each vehicle stayed at each site."""
+    return sites.visits(_readings(spark, data_dir), read_table(spark, data_dir, "site_points"))
+
+
 def site_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and time the journeys between each two sites."""
     return sites.flows(_readings(spark, data_dir), read_table(spark, data_dir, "site_points"))
@@ -94,3 +100,11 @@ def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest places to fence, from where vehicles keep standing."""
     return maps.stop_hotspots(_readings(spark, data_dir))
+
+
+def unfenced_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stop hotspots whose centre lies neither in the base nor in any site."""
+    hotspots = _base_fence(spark, data_dir).flag(checkpoint(stop_hotspots(spark, data_dir)))
+    away = hotspots.where("NOT inside").drop("inside")
+    site_points = read_table(spark, data_dir, "site_points")
+    return sites.outside_all(away, ["cell_lat", "cell_lon"], site_points)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnway.functions.event_time import utc_date
+from cairnway.functions.event_time import period_number, seconds_between, utc_date
 from cairnway.functions.geo import HERE, POINT, as_point, on_earth
 from cairnway.functions.telemetry import is_fix
 from cairnway.functions.values import first_row, is_finite
 from cairnway.operators.proximity import DEFAULT_RADIUS_M, Circles
+from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S
 from cairnway.plans.tracks.steps import TIME_ORDER, step_seconds, vehicle_order
 from cairnway.sources.scratch import checkpoint, materialize
 
@@ -69,6 +70,45 @@ def usage(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     )
 
 
+def visits(
+    readings: DataFrame, site_points: DataFrame, pause_s: int = LONGEST_PAUSE_S
+) -> DataFrame:
+    """Each stay of a vehicle at a site, which lasts until it is not seen there for ``pause_s``."""
+    fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
+    # No stay can end within a period of that length. Summing those up first lets the calendar
+    # limit the rows that reach the window.
+    periods = (
+        site_circles(site_points)
+        .covering_groups(fixes)
+        .groupBy("site_id", "vehicle", period_number("timestamp", pause_s))
+        .agg(
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            F.count("*").alias("fixes"),
+        )
+    )
+    in_turn = Window.partitionBy("site_id", "vehicle").orderBy("first")
+    comes_back = seconds_between(F.lag("last").over(in_turn), "first") > pause_s
+    return (
+        periods.withColumn("comes_back", comes_back)
+        .withColumn("stay", F.count_if("comes_back").over(in_turn))
+        .groupBy("site_id", "vehicle", "stay")
+        .agg(
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+            seconds_between(F.min("first"), F.max("last")).alias("seconds"),
+            F.sum("fixes").alias("fixes"),
+        )
+        .drop("stay")
+    )
+
+
+def outside_all(rows: DataFrame, key: list[str], site_points: DataFrame) -> DataFrame:
+    """The rows that no site covers. ``key`` identifies a row, and ``rows`` is read twice."""
+    covered = site_circles(site_points).covering_groups(rows.select(*key, *HERE))
+    return rows.join(covered.select(*key), key, "left_anti")
+
+
 def flows(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     """How often and how quickly vehicles went from one site straight to another.
 

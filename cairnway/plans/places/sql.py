@@ -107,6 +107,23 @@ FROM (SELECT DISTINCT site_id FROM site_points WHERE site_id IS NOT NULL)
 LEFT JOIN covered USING (site_id) GROUP BY site_id
 """
 
+SITE_VISITS = f"""
+WITH {_COVERED},
+paced AS (
+    SELECT *, {seconds("lag(timestamp) OVER at_site", "timestamp")} AS pause
+    FROM (SELECT DISTINCT site_id, vehicle, timestamp, reading_id FROM covered)
+    WINDOW at_site AS (PARTITION BY site_id, vehicle ORDER BY timestamp, reading_id)
+),
+stays AS (
+    SELECT *, count(*) FILTER (pause > 300) OVER (
+        PARTITION BY site_id, vehicle ORDER BY timestamp) AS stay
+    FROM paced
+)
+SELECT site_id, vehicle, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       {seconds("first_seen", "last_seen")} AS seconds, count(*) AS fixes
+FROM stays GROUP BY site_id, vehicle, stay
+"""
+
 SITE_FLOWS = f"""
 WITH {_COVERED},
 at_sites AS (
@@ -199,3 +216,9 @@ SELECT lowest[1] AS cell_lat, lowest[2] AS cell_lon, count(DISTINCT node) AS cel
        avg(latitude) AS latitude, avg(longitude) AS longitude
 FROM standing JOIN components USING (node) GROUP BY lowest
 """
+
+UNFENCED_HOTSPOTS = f"""
+WITH {BASE}, {CIRCLES}, hotspots AS MATERIALIZED ({STOP_HOTSPOTS})
+FROM hotspots h
+WHERE NOT {at_base("h")} AND NOT EXISTS (FROM sites WHERE {metres("h", "sites")} <= radius_m)
+"""

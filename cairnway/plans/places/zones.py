@@ -55,7 +55,7 @@ def fence_zones(site_points: DataFrame) -> DataFrame:
         F.count("*").alias("zone_points"),
         F.count_distinct("site_id").alias("zone_sites"),
     )
-    return lookup_join(zoned, checkpoint(zones), ["zone"]).drop("site_id", "zone")
+    return lookup_join(zoned, zones, ["zone"]).drop("site_id", "zone")
 
 
 def _cube() -> Column:

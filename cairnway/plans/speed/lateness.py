@@ -1,4 +1,4 @@
-"""Readings that arrive after their window has closed: how many there are, and making up for them."""
+"""Readings that arrive after their window has closed: counting them, and making up for them."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ from cairnway.functions.event_time import (
 )
 from cairnway.operators.joins import lookup_join
 from cairnway.operators.sequences import in_order
-from cairnway.plans.speed.windows import speed_totals
-from cairnway.sources.scratch import checkpoint
+from cairnway.plans.speed.windows import speed_totals, window_statistics
+from cairnway.sources.scratch import checkpoint, materialize_and_measure
 from cairnway.sources.stored import DatedTable
 
 ALLOWANCES_S = (0, 5, 30, 300, 3_600, 86_400)
@@ -40,11 +40,10 @@ def allowance_audit(readings: DataFrame, allowances_s: Sequence[int] = ALLOWANCE
             F.count("*").alias("readings"),
         )
     )
+    window = period_number("timestamp", WINDOW_S).alias("window")
     dropped = lookup_join(
-        timed.select(
-            "reading_id", "vehicle", "received_at", period_number("timestamp", WINDOW_S).alias("window")
-        ),
-        checkpoint(_windows_closed_early(seconds.select("*", every_allowance))),
+        timed.select("reading_id", "vehicle", "received_at", window),
+        _windows_closed_early(seconds.select("*", every_allowance)),
         ["window"],
         where=F.col("received_at") > F.col("closed_at"),
     )
@@ -66,7 +65,9 @@ def _windows_closed_early(seconds: DataFrame) -> DataFrame:
         (F.floor((second - F.col("allowance_s")) / WINDOW_S) - 1).alias("window"),
         "first_arrival",
     )
-    fills = seconds.select("allowance_s", F.floor(second / WINDOW_S).alias("window"), "last_arrival")
+    fills = seconds.select(
+        "allowance_s", F.floor(second / WINDOW_S).alias("window"), "last_arrival"
+    )
     windows = (
         closes.unionByName(fills, allowMissingColumns=True)
         .groupBy("allowance_s", (-F.col("window")).alias("age"))
@@ -81,6 +82,24 @@ def _windows_closed_early(seconds: DataFrame) -> DataFrame:
     )
 
 
+def lost_events(events: DataFrame, streamed: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
+    """The closed windows for which a stream counted fewer events than there turned out to be.
+
+    ``streamed`` is what the stream emitted, and ``events`` is everything that it was given.
+    """
+    windows = window_statistics(events, F.max(F.unix_micros("timestamp")).alias("latest"))
+    windows, latest = materialize_and_measure(windows, F.max("latest"))
+    closed = windows.where(F.unix_micros(plus_seconds("window_end", lateness_s)) <= latest)
+    counted = streamed.selectExpr("window_start", "vehicle", "event_count AS counted")
+    in_stream = F.zeroifnull(F.sum("counted"))
+    return (
+        closed.unionByName(counted, allowMissingColumns=True)
+        .groupBy("window_start", "vehicle")
+        .agg(in_stream.alias("counted"), (F.sum("event_count") - in_stream).alias("lost"))
+        .where(F.col("lost") > 0)
+    )
+
+
 class WindowStore:
     """Stored window statistics that late readings can amend.
 
@@ -106,7 +125,7 @@ class WindowStore:
         """Upsert the windows that have late readings. Pass all of a window's late ones together."""
         late = self._totals(readings.where(self._is_late), "amended")
         windows = (
-            self.table.read_dates_of(late)
+            self.table.read(self.table.stored_dates_of(late))
             .unionByName(late, allowMissingColumns=True)
             .groupBy(*self._KEY)
             .agg(

@@ -52,7 +52,7 @@ def _forecast_cases(readings: DataFrame) -> tuple[DataFrame, list[str]]:
     in_time_order = ("timestamp", "reading_id", "speed")
     windows = (
         readings.where(has_usable_speed())
-        .groupBy("vehicle", period_number("timestamp", WINDOW_S).alias("window"))
+        .groupBy(period_number("timestamp", WINDOW_S).alias("window"), "vehicle")
         .agg(
             F.avg("speed").alias("mean"),
             F.min("speed").alias("slowest"),
@@ -104,7 +104,9 @@ def driving_profiles(readings: DataFrame, profiles: int = 3, fewest_moving: int
     if not any(spread for _, spread in moments):
         return vehicles.withColumn("profile", F.lit(0))
 
-    standard = ((F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(features, moments))
+    standard = (
+        (F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(features, moments)
+    )
     points = vehicles.withColumn("features", array_to_vector(F.array(*standard)))
     models = []
     for seed in range(MOST_ATTEMPTS):

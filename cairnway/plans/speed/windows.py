@@ -17,7 +17,7 @@ from cairnway.functions.event_time import (
 )
 from cairnway.functions.geo import wrap_heading
 from cairnway.functions.telemetry import has_usable_speed, is_moving
-from cairnway.functions.values import first_row, is_finite, last_row
+from cairnway.functions.values import first_row, is_finite
 from cairnway.plans.tracks.steps import vehicle_order
 
 ROLLUP_PERIODS_S = (300, HOUR_S, DAY_S)
@@ -98,13 +98,14 @@ def motion(readings: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(F.col("previous.timestamp") >= start, held).otherwise(0.0)).alias("held"),
             F.min("timestamp").alias("first_time"),
-            last_row("timestamp", "reading_id", "speed").alias("last"),
+            F.max("timestamp").alias("last_time"),
+            F.max_by("speed", "place").alias("last_speed"),
             F.sum(F.sin(direction)).alias("east"),
             F.sum(F.cos(direction)).alias("north"),
         )
     )
     end = plus_seconds(start, WINDOW_S)
-    weighted = F.col("held") + F.col("last.speed") * seconds_between("last.timestamp", end)
+    weighted = F.col("held") + F.col("last_speed") * seconds_between("last_time", end)
     heading = wrap_heading(F.round(F.degrees(F.atan2("east", "north")), 6))
     return windows.select(
         start,

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.event_time import WINDOW_S, seconds_between
-from cairnway.functions.geo import HERE, Position
+from cairnway.functions.geo import HERE
 from cairnway.functions.telemetry import has_usable_speed, is_plausible_speed, is_standing
-from cairnway.functions.values import first_row, holds, last_row
+from cairnway.functions.values import first_row, holds
 from cairnway.plans.tracks.steps import (
     LONGEST_STEP_S,
-    TIME_ORDER,
     is_drivable,
     ordered_fixes,
     step_metres,
@@ -46,23 +45,12 @@ def trips(readings: DataFrame, pause_s: float = LONGEST_PAUSE_S) -> DataFrame:
         .withColumn("metres", step_metres())
         .groupBy("vehicle", "trip_no")
         .agg(
-            first_row(*TIME_ORDER, *HERE).alias("first"),
-            last_row(*TIME_ORDER, *HERE).alias("last"),
+            *time_span(),
+            *(F.min_by(name, "place").alias(f"start_{name}") for name in HERE),
+            *(F.max_by(name, "place").alias(f"end_{name}") for name in HERE),
             F.count("*").alias("fixes"),
             F.sum(F.when(driven, F.col("metres")).otherwise(0.0)).alias("distance_m"),
         )
-        .selectExpr(
-            "vehicle",
-            "trip_no",
-            "first.timestamp AS start_time",
-            "last.timestamp AS end_time",
-            "first.latitude AS start_latitude",
-            "first.longitude AS start_longitude",
-            "last.latitude AS end_latitude",
-            "last.longitude AS end_longitude",
-            "fixes",
-            "distance_m",
-        )
     )
 
 
@@ -75,10 +63,14 @@ def stops(readings: DataFrame, shortest_s: float = 60) -> DataFrame:
     return (
         ordered_fixes(readings.where(is_plausible_speed()), "speed")
         .runs("stop", continues=still_standing, member=is_standing())
-        .agg(*time_span(), F.count("*").alias("fixes"), first_row(*TIME_ORDER, *HERE).alias("first"))
-        .withColumn("seconds", seconds_between("start_time", "end_time"))
+        .agg(
+            *time_span(),
+            seconds_between(F.min("timestamp"), F.max("timestamp")).alias("seconds"),
+            F.count("*").alias("fixes"),
+            *(F.min_by(name, "place").alias(name) for name in HERE),
+        )
         .where(F.col("seconds") >= shortest_s)
-        .select("vehicle", "start_time", "end_time", "seconds", "fixes", *Position.inside("first"))
+        .drop("stop")
     )
 
 

@@ -42,7 +42,9 @@ def common_routes(
     sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
     common = lookup_join(members, sizes.where(F.col("route_trips") >= fewest_trips), ["leader"])
     verdict = (
-        F.when(F.col("leader").isNotNull(), "common").when(is_long, "unusual").otherwise("too_short")
+        F.when(F.col("leader").isNotNull(), "common")
+        .when(is_long, "unusual")
+        .otherwise("too_short")
     )
     return paths.join(common, "trip", "left").select(
         "trip.vehicle",
@@ -78,15 +80,16 @@ def _paths(readings: DataFrame) -> DataFrame:
 
 
 def _lookalikes(paths: DataFrame, least_similarity: float) -> DataFrame:
-    """Each ``trip`` with those ``leader`` trips of its buckets that it resembles, itself included."""
+    """Each ``trip`` with the ``leader`` trips of its buckets that it resembles, itself included."""
     bands = ", ".join(
         f"xxhash64({band}, slice(signature, {band * HASHES_PER_BAND + 1}, {HASHES_PER_BAND}))"
         for band in range(BANDS)
     )
     buckets = paths.selectExpr("trip", f"explode(array({bands})) AS bucket")
     leaders = buckets.groupBy("bucket").agg(F.min("trip").alias("leader"), F.count("*").alias("n"))
-    pairs = lookup_join(buckets, checkpoint(leaders.where("n > 1").drop("n")), ["bucket"])
-    pairs = pairs.select("trip", "leader").distinct().join(paths.select("trip", "signature"), "trip")
+    pairs = lookup_join(buckets, leaders.where("n > 1").drop("n"), ["bucket"])
+    pairs = pairs.select("trip", "leader").distinct()
+    pairs = pairs.join(paths.select("trip", "signature"), "trip")
     leader_paths = paths.selectExpr("trip AS leader", "signature AS leader_signature")
     equal_hashes = F.size(F.array_intersect("signature", "leader_signature"))
     return checkpoint(
@@ -107,7 +110,7 @@ def _gather_at_exemplars(lookalikes: DataFrame) -> DataFrame:
         .select("leader")
     )
     return checkpoint(
-        lookup_join(lookalikes, checkpoint(exemplars), ["leader"], "left_semi")
+        lookup_join(lookalikes, exemplars, ["leader"], "left_semi")
         .groupBy("trip")
         .agg(last_row("similarity", "leader").alias("best"))
         .select("trip", "best.*")

@@ -51,7 +51,7 @@ def resample(readings: DataFrame, every_s: int = WINDOW_S) -> DataFrame:
     highest_id_first = F.bitwise_not("reading_id")
     intervals = (
         readings.where(is_fix())
-        .groupBy("vehicle", next_mark.alias("number"))
+        .groupBy(next_mark.alias("number"), "vehicle")
         .agg(
             first_row("timestamp", highest_id_first, *HERE).alias("first"),
             last_row(*TIME_ORDER, *HERE).alias("earlier"),

@@ -8,6 +8,8 @@ how little it can have drifted on the way.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,14 @@ from cairnway.functions.geo import (
     on_earth,
     wrap_longitude,
 )
-from cairnway.functions.telemetry import is_attributable, is_plausible_speed, is_standing
+from cairnway.functions.telemetry import (
+    has_real_position,
+    is_attributable,
+    is_plausible_speed,
+    is_standing,
+)
 from cairnway.functions.values import clamp, holds, is_finite
+from cairnway.operators import kernels
 from cairnway.operators.sequences import Sequences, in_order
 from cairnway.plans.tracks.reckoning import after_starts
 from cairnway.plans.tracks.steps import LONGEST_STEP_S, TIME_ORDER, step_seconds
@@ -43,16 +51,19 @@ def smooth(readings: DataFrame, starts: DataFrame) -> DataFrame:
     ``source`` is ``blended`` if the recorded position agrees with the estimate, ``corrected`` if
     it was an outlier, ``reckoned`` if there was none, and ``unknown`` if nothing gives a position.
     """
-    point = F.struct("fix", "leg", "elapsed", "north", "east")
-    track = _reckoned_path(readings, starts).around("near", point, NEIGHBOURS_EACH_WAY)
-    track = _with_blend(track.with_columns(votes=_votes(F.col("near"))))
-
-    # Through a long outage, the last estimate before it is carried on.
-    estimated = F.when(F.col("blend").isNotNull(), point.withField("fix", F.col("blend")))
-    rows = track.last_known(anchor=estimated).rows.where("is_reading")
-    carried = F.when(F.col("anchor.leg") == F.col("leg"), _carried_here(F.col("anchor")))
-    rows = rows.withColumn("best", F.coalesce("blend", carried)).withColumn(
-        "shift_m", distance_m(Position.inside("fix"), Position.inside("best"))
+    point = F.struct(*Position.inside("fix"), "leg", "elapsed", "north", "east")
+    # Through a long outage, the path is carried on from the last fix that the one before bore out.
+    lat, lon = Position.inside("previous.fix")
+    expected = _offset(F.col(lat), F.col(lon), F.col("northwards"), F.col("eastwards"))
+    is_sure = ~F.col("is_reading") | (distance_m(expected, Position.inside("fix")) <= AGREEMENT_M)
+    rows = (
+        _reckoned_path(readings, starts)
+        .last_known(anchor=F.when(is_sure, point))
+        .around("near", point, NEIGHBOURS_EACH_WAY)
+        .rows.where("is_reading")
+        .select("vehicle", *TIME_ORDER, "fix", "near", _carried_from(F.col("anchor")).alias("far"))
+        .withColumn("best", F.coalesce(_blend("near"), "far"))
+        .withColumn("shift_m", distance_m(Position.inside("fix"), Position.inside("best")))
     )
     is_placed = F.col("best").isNotNull()
     source = (
@@ -78,13 +89,11 @@ def _reckoned_path(readings: DataFrame, starts: DataFrame) -> Sequences:
     ``north`` and ``east`` are in degrees of latitude. A new ``leg`` begins wherever the move is
     not known.
     """
-    # Receivers report (0, 0) while they have no position.
-    is_located = on_earth() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
     readings = readings.where(is_attributable()).select(
         "vehicle",
         *TIME_ORDER,
         (-F.unix_micros("received_at")).alias("age"),
-        F.when(is_located, F.struct(*HERE)).alias("fix"),
+        F.when(has_real_position(), F.struct(*HERE)).alias("fix"),
         F.when(is_plausible_speed(), F.col("speed")).alias("speed"),
         F.when(is_finite("heading"), F.col("heading")).alias("heading"),
     )
@@ -114,64 +123,24 @@ def _reckoned_path(readings: DataFrame, starts: DataFrame) -> Sequences:
     )
 
 
-def _carried_here(point: Column) -> Column:
-    """Where the reckoned path leads from another point's fix to this row."""
-    lat, lon = point["fix"]["latitude"], point["fix"]["longitude"]
-    return F.struct(
-        (lat + (F.col("north") - point["north"])).alias("latitude"),
-        (lon + (F.col("east") - point["east"]) / F.cos(F.radians(lat))).alias("longitude"),
-    )
-
-
-def _votes(points: Column) -> Column:
-    def vote(point: Column) -> Column:
-        drift = F.abs(F.col("elapsed") - point["elapsed"]) * DRIFT_VARIANCE_PER_S
-        return _carried_here(point).withField("weight", 1.0 / (FIX_VARIANCE + drift))
-
-    can_vote = F.filter(points, lambda p: p["fix"].isNotNull() & (p["leg"] == F.col("leg")))
-    return F.transform(can_vote, vote)
-
+def _offset(lat: Column, lon: Column, north: Column, east: Column) -> Position:
+    return Position(lat + north, lon + east / F.cos(F.radians(lat)))
 
-def _with_blend(track: Sequences) -> Sequences:
-    """Add ``blend``: the weighted mean of the ``votes`` that agree, or else the weightiest vote."""
 
-    def median(values: Column) -> Column:
-        return F.get(F.sort_array(values), (F.size("votes") / 2).cast("int"))
+def _carried_from(point: Column) -> Column:
+    """Where the reckoned path leads from an earlier point to this row; null if it breaks off."""
+    north, east = (F.col(name) - point[name] for name in ("north", "east"))
+    lat, lon = _offset(point["latitude"], point["longitude"], north, east)
+    position = F.struct(lat.alias("latitude"), lon.alias("longitude"))
+    return F.when(point["leg"] == F.col("leg"), position)
 
-    def east_of_middle(vote: Column) -> Column:
-        return F.pmod(vote["longitude"] - F.col("middle_lon") + 180.0, F.lit(360.0)) - 180.0
 
-    def agrees(vote: Column) -> Column:
-        east = east_of_middle(vote) * F.cos(F.radians("middle_lat"))
-        apart = F.hypot(vote["latitude"] - F.col("middle_lat"), east)
-        return apart <= AGREEMENT_M / METRES_PER_DEGREE
-
-    def add(sums: Column, vote: Column) -> Column:
-        weight = vote["weight"]
-        return F.array(
-            sums[0] + weight,
-            sums[1] + weight * vote["latitude"],
-            sums[2] + weight * east_of_middle(vote),
-        )
-
-    # Votes on the far side of the Earth are counted from 0 to 360, so that 180 does not part them.
-    longitudes = F.col("votes.longitude")
-    middle_lon = F.when(
-        F.array_max(longitudes) - F.array_min(longitudes) <= 180.0, median(longitudes)
-    ).when(median(F.transform(longitudes, lambda lon: F.abs(lon))) <= 90.0, median(longitudes))
-    far_side = median(F.transform(longitudes, lambda lon: F.pmod(lon, F.lit(360.0))))
-
-    sums = F.col("sums")
-    mean = F.struct(
-        (sums[1] / sums[0]).alias("latitude"),
-        (F.col("middle_lon") + sums[2] / sums[0]).alias("longitude"),
-    )
-    weightiest = F.array_position("votes.weight", F.array_max("votes.weight")).cast("int") - 1
-    fallback = F.get("votes", weightiest).dropFields("weight")
-    return (
-        track.with_columns(
-            middle_lat=median(F.col("votes.latitude")), middle_lon=middle_lon.otherwise(far_side)
-        )
-        .with_columns(sums=F.aggregate(F.filter("votes", agrees), F.lit([0.0, 0.0, 0.0]), add))
-        .with_columns(blend=F.when(sums[0] > 0, mean).otherwise(fallback))
+def _blend(points: str) -> Column:
+    """The weighted mean of the votes that agree, or else the weightiest vote."""
+    vote = partial(
+        kernels.blend_votes,
+        fix_variance=FIX_VARIANCE,
+        drift_variance_per_s=DRIFT_VARIANCE_PER_S,
+        agreement_degrees=AGREEMENT_M / METRES_PER_DEGREE,
     )
+    return F.arrow_udf(lambda near: vote(near), "latitude double, longitude double")(points)

@@ -98,12 +98,13 @@ def harsh_manoeuvres(
 ) -> DataFrame:
     """A row for each reading and each ``kind`` of harsh change since the one before, with its rate.
 
-    Steps outside ``step_range_s`` are not judged: shorter ones are noise, longer ones hide too much.
+    Steps outside ``step_range_s`` are not judged: shorter ones are noise, longer ones say little.
     """
     ordered = vehicle_order(readings.where(has_usable_speed()), "speed", "heading").rows
     seconds = step_seconds()
     gain = F.col("speed") - F.col("previous.speed")
-    can_swerve = (F.col("speed") >= turning_kmh) & is_finite("heading") & is_finite("previous.heading")
+    has_headings = is_finite("heading") & is_finite("previous.heading")
+    can_swerve = has_headings & (F.col("speed") >= turning_kmh)
     turn = F.when(can_swerve, turn_degrees("previous.heading", "heading"))
 
     def candidate(kind: str, change: Column, limit: float) -> Column:

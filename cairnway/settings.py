@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. None of them changes an exact result.
+"""Size limits that choose between execution strategies.
 
 Each is an ordinary Spark setting, so ``spark-submit --conf`` and ``spark.conf.set`` both work.
 """
@@ -28,5 +28,8 @@ HOT_KEY_ROWS = Setting("spark.cairnway.hotKeyRows", 50_000)
 # About how many rows a NumPy step holds in memory at once.
 BLOCK_ROWS = Setting("spark.cairnway.blockRows", 1_000_000)
 
+# A CSV file larger than this is shared between tasks, even if its fields may hold line breaks.
+LONG_FILE_BYTES = Setting("spark.cairnway.longFileBytes", 512 * 1024 * 1024)
+
 # Into how many parts every key is split when a stream joins a table too large to broadcast.
 STREAM_SALTS = Setting("spark.cairnway.streamSalts", 8)

@@ -8,6 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_DIGITS = 12
+
+# Glob patterns for the number that ``next_numbered`` gives and the ending that ``new_child`` adds.
+ANY_NUMBER = "?" * _DIGITS
+ANY_UNIQUE = "?" * len(uuid.UUID(int=0).hex)
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -24,13 +30,28 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._hadoop_path(f"{no_glob(self.location)}/{pattern}"))
-        paths = (match.getPath().toString() for match in matches or [])
+        paths = (match.getPath().toString() for match in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last(self, prefix: str) -> str:
+        """What follows ``prefix`` in the last name that begins with it; empty if there is none."""
+        matches = self._matches(f"{prefix}*")
+        return matches[-1].getPath().getName().removeprefix(prefix) if len(matches) else ""
+
+    def next_numbered(self, prefix: str) -> str:
+        """``prefix`` and the next free number, written so that names sort by their numbers."""
+        return f"{prefix}{int(self.last(prefix)[:_DIGITS] or 0) + 1:0{_DIGITS}d}"
+
+    def _matches(self, pattern: str):
+        glob = self._hadoop_path(f"{no_glob(self.location)}/{pattern}")
+        return self._files.globStatus(glob) or []
+
     def touch(self, name: str) -> None:
         """Create an empty file; fails if there is one."""
         self._files.create(self._child(name), False).close()

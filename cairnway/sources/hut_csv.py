@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+from cairnway.functions.values import fields_of
+from cairnway.operators.records import csv_records, with_plain_line_ends
 from cairnway.schemas import HUT
+from cairnway.settings import LONG_FILE_BYTES
 from cairnway.sources.stored import Revisions
 
 NUMBER_FIELDS = [field for field in HUT if field.dataType != StringType()]
@@ -18,13 +21,17 @@ _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _NON_FINITE = r"NaN|-?Infinity"
 
+# The end of a labelled upload's path, with its id and its time in epoch microseconds.
+_LABEL = r"/upload=(-?[0-9]+)_(-?[0-9]+)/[^/]*\z"
+
 
 @dataclass(frozen=True)
 class CsvDialect:
     """How a set of files is written.
 
     ``escape`` precedes a quote inside a quoted field; pass ``'"'`` for doubled quotes.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    ``multi_line`` allows line breaks inside quotes. Each file is then one task, except that those
+    beyond ``spark.cairnway.longFileBytes`` are split at the price of a shuffle.
     ``non_finite`` accepts ``NaN`` and ``Infinity`` as numbers, which only exports hold.
     """
 
@@ -41,46 +48,68 @@ def read_huts(spark: SparkSession, location: str, dialect: CsvDialect = DELIVERY
     """Typed huts from a CSV file, a folder of them or an export. Nothing is inferred.
 
     Empty and missing fields are null, extra ones are dropped, and an unreadable number nulls
-    only its own field.
+    only its own field. Spark's reader expects all lines of a file to end like the first, and in a
+    CRLF file it gives line breaks inside quotes as LF.
     """
+    location, dialect = _latest_export(spark, location) or (location, dialect)
     return _scan(spark, location, dialect, HUT.names).select(*typed_fields(dialect))
 
 
-def read_records(spark: SparkSession, location: str, dialect: CsvDialect = DELIVERY) -> DataFrame:
+def read_records(
+    spark: SparkSession, location: str, dialect: CsvDialect = DELIVERY, *, labelled: bool = False
+) -> DataFrame:
     """The 17 fields as text, with where each record came from.
 
     ``ragged_record`` holds the whole record if it has too few or too many fields. ``position``
-    grows along a file. ``file_id`` and ``uploaded_at`` come from the folder names that
-    ``unpack_uploads`` writes; for other files they are the path and the modification time.
+    grows along a file. ``file_id`` and ``uploaded_at`` are the file's path and modification time,
+    or for a ``labelled`` folder from ``unpack_uploads`` the id and time of the upload.
     """
+    location, dialect = _latest_export(spark, location) or (location, dialect)
     records = _scan(spark, location, dialect, [*HUT.names, "ragged_record"])
-    if "file_id" in records.columns:
-        file_id = F.col("file_id").cast("long")
-        uploaded_at = F.timestamp_micros(F.col("uploaded_us").cast("long"))
-    else:
-        file_id = F.col("_metadata.file_path")
-        uploaded_at = F.col("_metadata.file_modification_time")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return records.select(
-        file_id.alias("file_id"),
-        uploaded_at.alias("uploaded_at"),
-        position.alias("position"),
-        *HUT.names,
-        "ragged_record",
-    )
+    if not labelled:
+        return records
+    file_id, micros = (F.regexp_extract("file_id", _LABEL, part).cast("long") for part in (1, 2))
+    return records.withColumns({"file_id": file_id, "uploaded_at": F.timestamp_micros(micros)})
 
 
-def _scan(spark: SparkSession, location: str, dialect: CsvDialect, names: list[str]) -> DataFrame:
+def _latest_export(spark: SparkSession, location: str) -> tuple[str, CsvDialect] | None:
     exports = Revisions(spark, location)
     committed = exports.committed()
-    return (
-        spark.read.schema(", ".join(f"`{name}` string" for name in names))
-        .options(header=True, multiLine=dialect.multi_line, escape=dialect.escape)
-        .options(columnNameOfCorruptRecord="ragged_record")
+    return (exports.location_of(committed[-1]), EXPORT) if committed else None
+
+
+def _scan(spark: SparkSession, location: str, dialect: CsvDialect, names: list[str]) -> DataFrame:
+    """Every record's origin, and its fields as text."""
+    schema = ", ".join(f"`{name}` string" for name in names)
+    parsing = {"escape": dialect.escape, "columnNameOfCorruptRecord": "ragged_record"}
+    records = (
+        spark.read.schema(schema)
+        .options(header=True, multiLine=dialect.multi_line, **parsing)
         # A parser that skips unused fields cannot tell how many a record has.
         .options(columnPruning=not dialect.multi_line and "ragged_record" not in names)
-        .csv(exports.location_of(committed[-1]) if committed else location)
+        .csv(location)
     )
+    in_long_file = F.col("_metadata.file_size") > LONG_FILE_BYTES.get(spark)
+    if not dialect.multi_line or records.where(in_long_file).isEmpty():
+        return records.select(*_origin(), *names)
+
+    lines = spark.read.text(location, lineSep="\n").where(in_long_file)
+    lines = lines.select(*_origin(), F.col("value").alias("line"))
+    of_long_files = (
+        csv_records(lines, ["file_id", "uploaded_at"], dialect.escape)
+        .select("*", fields_of(F.from_csv("record", schema, parsing)))
+        .drop("record")
+    )
+    return records.where(~in_long_file).select(*_origin(), *names).unionByName(of_long_files)
+
+
+def _origin() -> list[Column]:
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return [
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        position.alias("position"),
+    ]
 
 
 def typed_fields(dialect: CsvDialect = DELIVERY) -> list[Column]:
@@ -113,7 +142,17 @@ def export_huts(huts: DataFrame, location: str) -> str:
     return Revisions(huts.sparkSession, location).add(writer.csv)
 
 
-def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write a table of whole uploaded files into ``folder``, one CSV file per row."""
-    named = uploads.select(F.unix_micros("uploaded_at").alias("uploaded_us"), "file_id", "content")
-    named.write.mode("append").partitionBy("uploaded_us", "file_id").text(folder)
+def unpack_uploads(uploads: DataFrame, folder: str, *, labelled: bool = False) -> None:
+    """Write a table of whole uploaded files into ``folder``, one CSV file per row.
+
+    If ``labelled``, each file gets a subfolder that tells ``read_records`` its id and upload time.
+    One flat folder is quicker to write and to list, and is all that ``read_huts`` needs. Records
+    are made to end in LF, so that an upload may mix line ends and its fields stay exactly as sent.
+    """
+    uploads = uploads.withColumn("content", with_plain_line_ends(uploads.content, DELIVERY.escape))
+    if labelled:
+        label = F.concat_ws("_", "file_id", F.unix_micros("uploaded_at"))
+        writer = uploads.select(label.alias("upload"), "content").write.partitionBy("upload")
+    else:
+        writer = uploads.select("content").write.option("maxRecordsPerFile", 1)
+    writer.mode("append").text(folder)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -34,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a small result now and pin it, so that every later use sees the same rows."""
+    """Compute ``rows`` now and pin them, so that every later use sees the same ones."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -42,16 +43,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch Parquet table, and continue from that table.
 
-    Unlike a checkpoint, the table is columnar and gives the optimizer its true size.
+    This suits large results: unlike a checkpoint, the table is columnar and gives the optimizer
+    its true size.
     """
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
+def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint``, together with one aggregate that is taken while the rows are written."""
+    return _measured(checkpoint, rows, measure)
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """``materialize``, together with one aggregate that is taken while the rows are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure")
+    return _measured(materialize, rows, measure)
 
 
 @contextmanager
@@ -68,3 +73,11 @@ def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column
+) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    stored = store(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get.get("measure")

@@ -12,16 +12,19 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairnway.schemas import no_rows
-from cairnway.sources.files import Folder, OwnFolder
+from cairnway.sources.files import ANY_NUMBER, ANY_UNIQUE, Folder, OwnFolder
 
 _PREFIX = "revision="
 _MARKER = "_COMMITTED"
+_TAG = r"[A-Za-z0-9._-]+"
 
 
 class Revisions:
@@ -36,16 +39,16 @@ class Revisions:
         return [path.split("/")[0] for path in self.folder.find(f"{_PREFIX}*/{_MARKER}")]
 
     def has(self, tag: str) -> bool:
-        return bool(self.folder.find(f"{_PREFIX}*-{tag}-*/{_MARKER}"))
+        return bool(self.folder.find(f"{_PREFIX}{ANY_NUMBER}-{tag}-{ANY_UNIQUE}/{_MARKER}"))
 
     def location_of(self, name: str) -> str:
         return f"{self.folder.location}/{name}"
 
     def add(self, write: Callable[[str], None], tag: str = "batch") -> str:
         """Have ``write`` fill a new, empty folder, commit it and return its location."""
-        earlier = self.committed()
-        number = int(earlier[-1].removeprefix(_PREFIX).split("-")[0]) + 1 if earlier else 1
-        revision = self.folder.new_child(f"{_PREFIX}{number:012d}-{tag}")
+        if not re.fullmatch(_TAG, tag):
+            raise ValueError(f"a name may hold only letters, digits, '.', '_' and '-': {tag!r}")
+        revision = self.folder.new_child(f"{self.folder.next_numbered(_PREFIX)}-{tag}")
         write(revision.location)
         self.folder.touch(f"{revision.name}/{_MARKER}")
         self._made_here[revision.name] = revision
@@ -129,16 +132,18 @@ class DatedTable(_Table):
             if folder.split("/")[0] in committed
         }
 
-    def read(self) -> DataFrame:
-        return self._read(self.current_folders().values())
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some stored ISO dates. Other dates are not opened."""
+        folders = self.current_folders()
+        return self._read([folders[date] for date in (folders if dates is None else dates)])
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the dates that occur in ``rows``. Other dates are not opened."""
+    def stored_dates_of(self, rows: DataFrame) -> list[str]:
+        """The ISO dates that occur both in ``rows`` and in the table."""
         folders = self.current_folders()
         if not folders:
-            return self._read([])
-        dates = rows.select(rows[self._date].cast("string")).distinct().collect()
-        return self._read([folders[date] for (date,) in dates if date in folders])
+            return []
+        dates = rows.select(self._date).distinct().select(F.col(self._date).cast("string"))
+        return sorted(date for (date,) in dates.collect() if date in folders)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace all the dates that occur in ``rows`` at one stroke."""

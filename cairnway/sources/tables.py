@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from cairnway import schemas
 from cairnway.functions.event_time import DAY_S, period_number, start_of_period
+from cairnway.sources import hut_csv
 from cairnway.sources.files import no_glob
-from cairnway.sources.hut_csv import unpack_uploads
 from cairnway.sources.scratch import scratch_folder
 
 TABLES = {
@@ -38,18 +38,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for jobs that spend long on each row, such as on JSON or on creating files.
-
-    A table whose files would leave most cores idle is first dealt out over all of them.
-    """
+    """``read_table`` for jobs that spend long on each row, such as on JSON or on creating files."""
     rows = read_table(spark, data_dir, name)
-    return _spread(rows, rows)
+    return spread(rows, split_count(rows))
+
+
+def split_count(table: DataFrame) -> int:
+    """How many tasks a scan of the table has."""
+    return table.rdd.getNumPartitions()
 
 
-def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, splits: int) -> DataFrame:
+    """Deal rows out by their first column, if so few splits would leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = stored.rdd.getNumPartitions() * 2 < cores
-    return rows.repartition(cores, rows.columns[0]) if is_narrow else rows
+    return rows.repartition(cores, rows.columns[0]) if splits < cores else rows
 
 
 def by_day_received(rows: DataFrame) -> list[DataFrame]:
@@ -68,17 +70,25 @@ def by_day_received(rows: DataFrame) -> list[DataFrame]:
     ]
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder that holds every upload in ``hut_files`` as a CSV file."""
+def delivered_huts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed huts in ``hut_files``, whose uploads are first unpacked into CSV files."""
+    return hut_csv.read_huts(spark, _unpacked(spark, data_dir, labelled=False))
+
+
+def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``delivered_huts``, but as texts and with the upload that each record came in."""
+    return hut_csv.read_records(spark, _unpacked(spark, data_dir, labelled=True), labelled=True)
+
+
+def _unpacked(spark: SparkSession, data_dir: str, labelled: bool) -> str:
     folder = scratch_folder(spark, "deliveries")
-    unpack_uploads(read_spread(spark, data_dir, "hut_files"), folder)
+    hut_csv.unpack_uploads(read_spread(spark, data_dir, "hut_files"), folder, labelled=labelled)
     return folder
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's rows as a stream, read in place and spread like ``read_spread``."""
-    rows = stream_parquet(spark, table_location(data_dir, name), TABLES[name])
-    return _spread(rows, spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name)))
+    """A table's rows as a stream, read in place."""
+    return stream_parquet(spark, table_location(data_dir, name), TABLES[name])
 
 
 def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

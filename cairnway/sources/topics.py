@@ -123,10 +123,6 @@ class FolderTopic:
         folder.remember("_topic", lambda: self.name)
         return folder
 
-    @staticmethod
-    def _last_segment(folder: Folder) -> str:
-        return max(folder.find("segment=*"), default="").removeprefix("segment=")
-
     def publish(self, messages: DataFrame) -> None:
         segment = self._new_segment(messages.sparkSession)
         stamped = _key_and_value(messages).withColumns(
@@ -145,8 +141,7 @@ class FolderTopic:
 
     def _new_segment(self, spark: SparkSession) -> str:
         folder = self._folder(spark)
-        number = int(self._last_segment(folder).split("-")[0] or 0) + 1
-        return folder.new_child(f"segment={number:012d}").location
+        return folder.new_child(folder.next_numbered("segment=")).location
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(lambda batch, _: self.publish(batch))
@@ -160,7 +155,7 @@ class FolderTopic:
             raise ValueError(f"start must be {LATEST!r} or {EARLIEST!r}, not {start!r}")
         folder = self._folder(spark)
         history_ends = Folder(spark, checkpoint).remember(
-            f"{self.name}.start", lambda: self._last_segment(folder) if start == LATEST else ""
+            f"{self.name}.start", lambda: folder.last("segment=") if start == LATEST else ""
         )
         messages = spark.readStream.schema(self._SEGMENTED).parquet(folder.location)
         return messages.where(F.col("segment") > history_ends).drop("segment")

@@ -1 +1 @@
-"""The streaming jobs. Each turns a stream of topic messages into branches, which a ``Run`` starts."""
+"""The streaming jobs. Each turns a stream of messages into branches, which a ``Run`` starts."""

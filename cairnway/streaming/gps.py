@@ -2,7 +2,8 @@
 
 Windows and sessions close by event time: when the latest timestamp of any vehicle has passed their
 end by the allowed lateness. Each is then emitted once and its state dropped, and events that
-arrive for it later are lost. The last ones of a finite input never close.
+arrive for it later are lost. The last ones of a finite input never close. Spark's clock of event
+time starts at 1970, so whatever ends by then is closed from the outset.
 """
 
 from __future__ import annotations
@@ -86,7 +87,8 @@ def fenced_windows(messages: DataFrame, fence: Fence, lateness_s: int = LATENESS
     This is the publisher's counterpart, so it reads a NaN speed as the publisher writes it.
     """
     events = fence.flag(decode_gps(messages, "message_id", non_finite=True), "inside")
-    return window_statistics(_allowing(events, lateness_s), F.count_if("inside").alias("near_count"))
+    near_count = F.count_if("inside").alias("near_count")
+    return window_statistics(_allowing(events, lateness_s), near_count)
 
 
 def site_windows(messages: DataFrame, sites: Circles, lateness_s: int = LATENESS_S) -> DataFrame:
@@ -98,7 +100,7 @@ def site_windows(messages: DataFrame, sites: Circles, lateness_s: int = LATENESS
 
 
 def distinct_events(messages: DataFrame, memory_s: int = MEMORY_S) -> DataFrame:
-    """Each event once. Events are remembered for ``memory_s`` of event time; older ones are lost."""
+    """Each event once. They are remembered for ``memory_s`` of event time; older ones are lost."""
     # State is matched by its bytes, so -0.0 is made 0.0 first.
     numbers = {name: F.col(name) + 0.0 for name in (*HERE, "speed", "heading")}
     events = decode_gps(messages).where(is_attributable()).withColumns(numbers)

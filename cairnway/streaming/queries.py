@@ -12,8 +12,8 @@ from cairnway.operators.proximity import Fence
 from cairnway.plans.huts.messages import publish_state
 from cairnway.plans.places.base import base_fence
 from cairnway.plans.places.sites import site_circles
-from cairnway.sources.hut_csv import read_huts
-from cairnway.sources.tables import delivered_files, read_table
+from cairnway.plans.speed.lateness import lost_events
+from cairnway.sources.tables import delivered_huts, read_spread, read_table
 from cairnway.streaming import gps, huts, vehicles
 from cairnway.streaming.replay import Replay
 
@@ -36,7 +36,7 @@ def hut_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a new subscriber gets of two publishing runs, one made while it is stopped."""
     replay = Replay(spark, data_dir, "hut_topic")
     replay.topic.restore(replay.retained)
-    delivered = read_huts(spark, delivered_files(spark, data_dir))
+    delivered = delivered_huts(spark, data_dir)
     tail = huts.tail(replay.subscribe(), replay.output("tail"))
     with replace(replay.run, until_caught_up=False).start([tail]) as running:
         publish_state(delivered, replay.topic)
@@ -90,7 +90,14 @@ def stream_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 30-second speed statistics once a day, losing what comes for a closed window."""
     replay = Replay(spark, data_dir, "gps_topic")
-    return replay.record("speed_windows", gps.speed_windows(replay.subscribe()), replay.day_by_day())
+    windows = gps.speed_windows(replay.subscribe())
+    return replay.record("speed_windows", windows, replay.day_by_day())
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the daily run of the speed statistics with a backfill, and list what it lost."""
+    events = decode_gps(read_spread(spark, data_dir, "gps_topic"))
+    return lost_events(events, stream_speed_windows(spark, data_dir))
 
 
 def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:

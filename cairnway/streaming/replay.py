@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnway.sources.scratch import scratch_folder
-from cairnway.sources.tables import by_day_received, read_table, stream_table
+from cairnway.sources.tables import by_day_received, read_table, split_count, spread, stream_table
 from cairnway.sources.topics import LATEST, FolderTopic
 from cairnway.streaming import outputs
 from cairnway.streaming.outputs import Output
@@ -26,10 +27,11 @@ class Replay:
         self._spark = spark
         self._source = (data_dir, table)
         self.retained = read_table(spark, data_dir, table)
+        self._splits = split_count(self.retained)
         self.folder = scratch_folder(spark, "replay")
         self.topic = FolderTopic(self.folder, "topic")
         # Every state partition costs files in every batch, so a small input gets few of them.
-        wanted = max(self.retained.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        wanted = max(self._splits, spark.sparkContext.defaultParallelism)
         self.run = Run(
             f"{self.folder}/checkpoint",
             until_caught_up=True,
@@ -38,7 +40,7 @@ class Replay:
 
     def all_at_once(self) -> DataFrame:
         """The retained rows as a stream with a single batch. Nothing is copied."""
-        return stream_table(self._spark, *self._source)
+        return spread(stream_table(self._spark, *self._source), self._splits)
 
     def subscribe(self) -> DataFrame:
         """The stream of whatever reaches the scratch topic from now on."""
@@ -51,22 +53,23 @@ class Replay:
     def in_parts(self, parts: int) -> list[DataFrame]:
         """That many deliveries, each covering an equal stretch of the time of arrival."""
         arrival = F.col("received_at")
-        first, last = self.retained.agg(*(F.unix_micros(end(arrival)) for end in (F.min, F.max))).first()
+        span = self.retained.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)))
+        first, last = span.first()
         if first is None:
             return []
         bounds = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
         times = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
         return [
             self.retained.where((arrival >= start) & (arrival < end))
-            for start, end in zip(times, times[1:])
+            for start, end in pairwise(times)
         ]
 
-    def play(self, *branches: Branch, deliveries: Iterable[DataFrame] | None = None) -> None:
+    def play(self, *branches: Branch, deliveries: Sequence[DataFrame] | None = None) -> None:
         """Run branches until they have caught up; with deliveries, stop and restart for each."""
         if deliveries is None:
             self.run.execute(branches)
         for messages in deliveries or ():
-            self.topic.restore(messages)
+            self.topic.restore(spread(messages, self._splits // len(deliveries)))
             self.run.execute(branches)
 
     def output(self, name: str) -> Output:
@@ -75,10 +78,11 @@ class Replay:
 
     def result(self, branch: Branch) -> DataFrame:
         """What a branch has appended to its scratch table."""
-        return outputs.read_appended(self._spark, f"{self.folder}/{branch.name}", branch.rows.schema)
+        location = f"{self.folder}/{branch.name}"
+        return outputs.read_appended(self._spark, location, branch.rows.schema)
 
     def record(
-        self, name: str, rows: DataFrame, deliveries: Iterable[DataFrame] | None = None
+        self, name: str, rows: DataFrame, deliveries: Sequence[DataFrame] | None = None
     ) -> DataFrame:
         """Play a single stream into a scratch table, and return that table."""
         branch = Branch(name, rows, self.output(name))

@@ -9,10 +9,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cairnway.sources.files import Folder
 from cairnway.streaming.outputs import Output
 
 _POLL_S = 0.2
 
+# On a local disk, Spark's default starts several processes to rename one checkpoint file, and
+# Hadoop already keeps a checksum beside every file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Branch:
@@ -54,19 +65,24 @@ class Run:
             running.wait()
 
     def _start(self, branch: Branch) -> StreamingQuery:
-        trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
+        spark = branch.rows.sparkSession
         writer = (
             branch.output(branch.rows)
             .queryName(branch.name)
             .outputMode("append")
             .option("checkpointLocation", f"{self.checkpoint}/{branch.name}")
-            .trigger(**trigger)
         )
+        if self.until_caught_up:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=self.interval)
         settings = dict(branch.settings)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if Folder(spark, self.checkpoint).is_on_local_disk():
+            settings |= {k: spark.conf.get(k, value) for k, value in _LOCAL_DISK_SETTINGS.items()}
         # A query copies the session's settings as it starts.
-        with _overridden(branch.rows.sparkSession, settings):
+        with _overridden(spark, settings):
             return writer.start()
 
 

@@ -25,7 +25,9 @@ _EARLIER_DAYS = """ORDER BY received_at::DATE
 
 
 def _closed_by(events: str) -> str:
-    return f"window_end + INTERVAL 5 SECOND <= (SELECT max(timestamp) FROM {events})"
+    """Whether a window was open when the stream began, and these events closed it."""
+    return f"""window_end > TIMESTAMP '1970-01-01'
+        AND window_end + INTERVAL 5 SECOND <= (SELECT max(timestamp) FROM {events})"""
 
 
 HUT_SUBSCRIBE = "SELECT decode(key) AS key, decode(value) AS value FROM hut_topic"
@@ -79,6 +81,16 @@ WHERE {_closed_by("gps_events")} AND (window_end + INTERVAL 5 SECOND <= front) I
 GROUP BY ALL
 """
 
+STREAM_LATE_DATA = f"""
+WITH {GPS_EVENTS}
+SELECT window_start, vehicle, count(*) FILTER (is_late IS NOT TRUE) AS counted,
+       count(*) FILTER (is_late) AS lost
+FROM (SELECT *, {_WINDOW},
+             window_end + INTERVAL 5 SECOND <= max(timestamp) OVER ({_EARLIER_DAYS}) AS is_late
+      FROM gps_events)
+GROUP BY ALL HAVING lost > 0
+"""
+
 STREAM_SLIDING_SPEED = f"""
 WITH {GPS_EVENTS},
 windowed AS (

@@ -14,7 +14,7 @@ from cairnway.functions.geo import HERE
 from cairnway.functions.payloads import decode_gps
 from cairnway.functions.telemetry import is_fix
 from cairnway.functions.values import holds, last_row
-from cairnway.operators.joins import lookup_join
+from cairnway.operators.joins import Lookup
 from cairnway.operators.proximity import Fence
 from cairnway.operators.sequences import in_order
 from cairnway.schemas import GPS_EVENT, extended
@@ -70,7 +70,8 @@ class FenceAlerts:
         sides = self.sides.read()
         remembered = sides.selectExpr("vehicle", "timestamp AS known_until", "inside AS was_inside")
         fresh = (
-            lookup_join(self._fence.flag(fixes, "inside"), remembered, ["vehicle"], "left")
+            Lookup(remembered, ["vehicle"])
+            .join(self._fence.flag(fixes, "inside"), "left")
             .where(~holds(F.col("timestamp") <= F.col("known_until")))
             .select(*sides.columns, "was_inside")
         )
