@@ -15,6 +15,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the full hour, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -32,6 +34,6 @@ def data_root() -> str:
 @pytest.fixture(params=["small_input", "large_input"])
 def strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Run a test as it is, and again with limits so low that a few rows count as very many."""
-    lowered = {"broadcast_bytes": -1, "hot_key_rows": 2, "block_rows": 16}
+    lowered = {"broadcast_bytes": -1, "hot_key_rows": 2, "block_rows": 16, "long_file_bytes": 0}
     with limits(spark, **(lowered if request.param == "large_input" else {})):
         yield request.param

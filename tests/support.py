@@ -72,7 +72,9 @@ def _arrow(schema: StructType, records: Iterable[dict | tuple]) -> pa.Table:
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def table(spark: SparkSession, schema: StructType | str, records: Iterable[dict | tuple]) -> DataFrame:
+def table(
+    spark: SparkSession, schema: StructType | str, records: Iterable[dict | tuple]
+) -> DataFrame:
     """A DataFrame from dicts or tuples. Fields that a record leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(_arrow(schema, records), schema)
@@ -102,7 +104,8 @@ def huts(spark: SparkSession, *records: dict) -> DataFrame:
 def message(value: str | dict | None, second: float = 0) -> dict:
     """A message with a text, or with a reading as JSON."""
     if isinstance(value, dict):
-        value = json.dumps({n: value[n] for n in schemas.GPS_EVENT.names}, default=datetime.isoformat)
+        event = {name: value[name] for name in schemas.GPS_EVENT.names}
+        value = json.dumps(event, default=datetime.isoformat)
     encoded = None if value is None else value.encode()
     return {"value": encoded, "topic_partition": 0, "received_at": at(second)}
 
@@ -150,7 +153,9 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [v is None for v in row], numbers
 
 
-def assert_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple], within: float = 1e-8) -> None:
+def assert_rows(
+    actual: DataFrame, expected: pa.Table | Iterable[tuple], within: float = 1e-8
+) -> None:
     """Both hold the same rows, in any order. Numbers may differ by floating-point error."""
 
     def same(a: object, b: object) -> bool:

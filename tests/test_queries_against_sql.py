@@ -1,15 +1,24 @@
-"""Every query that has SQL gives the same rows as that SQL on the sample tables."""
+"""Every query that has SQL gives the same rows as that SQL, and the others at least run.
+
+That is checked on the sample tables, on tables full of special cases and on empty tables.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
-from tests.support import SQL, assert_matches_sql, limits
+from tests import awkward
+from tests.support import QUERIES, SQL, assert_matches_sql, limits, write_tables
 
-# The queries that choose another strategy when a key is hot or a table too large to broadcast.
+# The queries that choose another strategy when a key is hot or a table or file is too large.
 ADAPTIVE = """
+    hut_csv_scan hut_csv_quarantine hut_catalog_upsert
     hut_duplicate_listings hut_nearest_neighbours hut_shortest_approach hut_status_history
-    motion_windows lateness_allowance_audit
+    gps_archive_merge vehicle_name_variants motion_windows lateness_allowance_audit
     track_reconstruct dead_reckoning_error track_gap_fill track_segments track_spikes
     harsh_manoeuvres vehicle_trips vehicle_stops speeding_episodes track_simplify
     geofence_hits base_visits base_occupancy vehicle_daily_summary site_geofence_hits site_usage
@@ -17,13 +26,69 @@ ADAPTIVE = """
     gps_feed_end_to_end stream_geofence stream_site_windows stream_fence_transitions
 """.split()
 
+AS_IF_LARGE = {"broadcast_bytes": -1, "hot_key_rows": 4, "block_rows": 200, "long_file_bytes": 900}
+
+
+class Case(NamedTuple):
+    query: str
+    tables: str
+    as_if_large: bool = False
+
+
+def cases(names, tables: str, as_if_large: bool = False):
+    return pytest.mark.parametrize("case", [Case(n, tables, as_if_large) for n in names], ids=names)
+
+
+@pytest.fixture(scope="module")
+def row_counts(request, spark, data_root, tmp_path_factory) -> Iterator[dict[Case, Future]]:
+    """The selected cases, checked several at a time because each keeps only one core busy."""
+    folders = {
+        "sample": f"{data_root}/sf0.01",
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def check(case: Case) -> int:
+        session = spark.newSession()
+        with limits(session, **(AS_IF_LARGE if case.as_if_large else {})):
+            if case.query in SQL:
+                return assert_matches_sql(session, folders[case.tables], case.query)
+            return QUERIES[case.query](session, folders[case.tables]).toArrow().num_rows
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        selected = (test.callspec.params["case"] for test in tests)
+        yield {case: pool.submit(check, case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@cases(list(SQL), "sample")
+def test_sample_tables(row_counts, case):
+    assert row_counts[case].result() > 0
+
+
+@cases(ADAPTIVE, "sample", as_if_large=True)
+def test_sample_tables_with_the_strategies_for_large_inputs(row_counts, case):
+    assert row_counts[case].result() > 0
+
+
+@cases(list(QUERIES), "awkward")
+def test_awkward_tables(row_counts, case):
+    assert row_counts[case].result() > 0
+
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    assert assert_matches_sql(spark, f"{data_root}/sf0.01", name) > 0
+@cases(ADAPTIVE, "awkward", as_if_large=True)
+def test_awkward_tables_with_the_strategies_for_large_inputs(row_counts, case):
+    assert row_counts[case].result() > 0
 
 
-@pytest.mark.parametrize("name", ADAPTIVE)
-def test_strategies_for_large_inputs_give_the_same_rows(spark, data_root, name):
-    with limits(spark, broadcast_bytes=-1, hot_key_rows=4, block_rows=200):
-        assert_matches_sql(spark, f"{data_root}/sf0.01", name)
+@cases(list(QUERIES), "empty")
+def test_empty_tables(row_counts, case):
+    fixed_reports = {
+        "hut_report": 9,
+        "hut_state_counts": 7,
+        "hut_capacity_rollup": 1,
+        "lateness_allowance_audit": 6,
+        "approx_active_vehicles": 1,
+    }
+    assert row_counts[case].result() == fixed_reports.get(case.query, 0)
