@@ -9,6 +9,7 @@ stored table, so losing an executor repeats only part of one pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -72,21 +73,29 @@ def _contracted(seen: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def least_costs(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def least_costs(
+    starts: DataFrame, edges: DataFrame, unlisted: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``node`` and ``cost`` of the cheapest way to every node that can be reached.
 
     ``starts`` has one row per node at which a way may begin, with the ``cost`` of that. Edges are
     directed and have a ``length`` of at least 0. All edges from one source share their region.
+
+    ``unlisted`` stands for edges that are too many to list. From the ``node`` and ``cost`` of the
+    nodes that have become cheaper, it gives those of the nodes that one such edge leads to.
     """
     relax = partial(kernels.relax_edges, block_rows=BLOCK_ROWS.get(edges.sparkSession))
     edges = materialize(edges.select("source", "target", "length", "region"))
     regions = edges.select(F.col("source").alias("node"), "region").distinct()
-    costs, active = starts.select("node", "cost"), edges
+    costs = cheaper = starts.select("node", "cost")
+    active = edges
     while True:
         priced = active.join(costs.toDF("source", "cost"), "source", "left")
         offers = _by_region(priced.fillna({"cost": float("inf")})).mapInArrow(
             relax, "node long, cost double"
         )
+        if unlisted:
+            offers = offers.unionByName(unlisted(cheaper))
         candidates = costs.withColumn("before", F.col("cost")).unionByName(offers, True)
         cheapest = candidates.groupBy("node").agg(
             F.min("cost").alias("cost"),
@@ -96,5 +105,6 @@ def least_costs(starts: DataFrame, edges: DataFrame) -> DataFrame:
         costs = cheapest.drop("improved")
         if not improved:
             return costs
-        stirred = regions.join(cheapest.where("improved"), "node").select("region").distinct()
+        cheaper = cheapest.where("improved").drop("improved")
+        stirred = regions.join(cheaper, "node").select("region").distinct()
         active = lookup_join(edges, stirred, ["region"], "left_semi")

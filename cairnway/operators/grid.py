@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from cairnway.functions.geo import METRES_PER_DEGREE, Position
 from cairnway.functions.values import Value, column
 
+# The column in which the spatial operators keep a cell's id.
+CELL = "_cell"
+
 # Added to every radius, so that floating-point error cannot lose a cell at the rim.
 MARGIN_M = 0.01
 

@@ -8,36 +8,29 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cairnway.functions.geo import (
-    EARTH_RADIUS_M,
-    HERE,
-    POINT,
-    Position,
-    cartesian_m,
-    distance_m,
-    on_earth,
-)
-from cairnway.operators import grid, skew
-from cairnway.operators.joins import Lookup
-from cairnway.sources.scratch import materialize
+from cairnway.functions.geo import EARTH_RADIUS_M, HERE, POINT, Position, distance_m, on_earth
+from cairnway.operators.proximity import Fence
+from cairnway.sources.scratch import checkpoint
 
 ANY_DISTANCE_M = math.ceil(math.pi * EARTH_RADIUS_M)
 
 # Up to this many points are compiled into an expression, so that the rows need no shuffle.
 FEW_POINTS = 32
 
-# The search descends through boxes, each with this many children along an axis, until none holds
-# more points than a leaf may or the boxes are too small to tell positions apart.
-_CHILDREN_PER_AXIS = 8
-_POINTS_PER_LEAF = 64
-_LARGEST_LEAF_M = 100_000.0
-_SMALLEST_LEAF_M = 0.001
 
-# What a box or a point weighs in a lookup table, at most.
-_ENTRY_BYTES = 96
+def nearest_points(
+    rows: DataFrame, points: DataFrame, key: str, count: int = 1, within_m: float = ANY_DISTANCE_M
+) -> DataFrame:
+    """``key``, ``rank``, ``point_id`` and ``distance_m`` of each row's ``count`` nearest points."""
+    # Of the points at one position, only the lowest few ids can ever be among the nearest.
+    copy = F.row_number().over(Window.partitionBy(*POINT).orderBy("point_id"))
+    points = points.select("point_id", *POINT, copy.alias("_copy"))
+    fence = Fence(checkpoint(points.where(F.col("_copy") <= count).drop("_copy")), within_m)
+    nearest = fence.nearest(rows.select(key, *HERE), [key], count)
+    return nearest.select(key, "rank", "point_id", "distance_m")
 
 
 def with_nearest_point(rows: DataFrame, points: DataFrame, key: str) -> DataFrame:
@@ -74,115 +67,3 @@ def _nearest_of_few(rows: DataFrame, points: list[Row]) -> DataFrame:
         point_id.alias("point_id"),
         distance_m(HERE, Position(lat, lon)).alias("distance_m"),
     )
-
-
-def nearest_points(
-    rows: DataFrame, points: DataFrame, key: str, count: int = 1, within_m: float = ANY_DISTANCE_M
-) -> DataFrame:
-    """``key``, ``rank``, ``point_id`` and ``distance_m`` of each row's ``count`` nearest points.
-
-    Branch and bound, one join per level: a row meets the bounding boxes inside those it still
-    holds, and lets go of every box that lies wholly beyond ``count`` other points. So a row never
-    meets a whole crowd of points, whether it stands among them or an ocean away.
-    """
-    tree = _BoxTree(points, count, root_edge_m=max(2.0 * within_m, 1.0))
-    # The rows are shuffled before they multiply, and stay where they are while boxes are broadcast.
-    rows = rows.where(on_earth()).select(key, *HERE)
-    rows = rows.repartition(skew.shuffle_tasks(rows.sparkSession), key).withColumns(cartesian_m())
-    frontier = grid.with_covering_cells(rows, "_box", HERE, float(within_m), tree.root_edge_m)
-    for level in range(1, tree.depth + 1):
-        children = tree.boxes(level)
-        frontier = _keep_promising(children.join(frontier), key, count, within_m)
-        if not children.is_broadcast:
-            frontier = materialize(frontier)
-
-    closest_first = Window.partitionBy(key).orderBy("distance_m", "point_id")
-    return (
-        tree.leaves()
-        .join(frontier)
-        .select(key, "point_id", distance_m(HERE, POINT).alias("distance_m"))
-        .where(F.col("distance_m") <= within_m)
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= count)
-    )
-
-
-class _BoxTree:
-    """Points grouped into grid cells at level 0, and into ever smaller cubes within those."""
-
-    def __init__(self, points: DataFrame, count: int, root_edge_m: float):
-        self.root_edge_m = root_edge_m
-        # Of the points at one position, only the lowest few ids can ever be among the nearest.
-        copy = F.row_number().over(Window.partitionBy(*POINT).orderBy("point_id"))
-        self._points = materialize(
-            points.where(on_earth(POINT))
-            .select("point_id", *POINT, copy.alias("_copy"))
-            .where(F.col("_copy") <= count)
-            .withColumns({**cartesian_m(POINT), "_root": grid.cell_of(POINT, root_edge_m)})
-        )
-        self.depth = 0
-        while self._edge(self.depth) > _LARGEST_LEAF_M:
-            self.depth += 1
-        while True:
-            sizes = self._points.groupBy(self._box(self.depth)).count()
-            fullest, self._total = sizes.agg(F.max("count"), F.sum("count")).first()
-            if (fullest or 0) <= _POINTS_PER_LEAF or self._edge(self.depth) < _SMALLEST_LEAF_M:
-                break
-            self.depth += 1
-
-    def boxes(self, level: int) -> Lookup:
-        """The boxes of a level, as ``_child``, under their parent's id."""
-        groups = self._points.groupBy(
-            self._box(level - 1).alias("_box"), self._box(level).alias("_child")
-        )
-        bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xyz" for end in _ENDS)
-        return self._lookup(groups.agg(F.count("*").alias("_points"), *bounds))
-
-    def leaves(self) -> Lookup:
-        """The points, under the id of their smallest box."""
-        return self._lookup(
-            self._points.select(self._box(self.depth).alias("_box"), "point_id", *POINT)
-        )
-
-    def _lookup(self, table: DataFrame) -> Lookup:
-        # No table has more rows than there are points, which mostly spares measuring it.
-        bounded = Lookup(table, ["_box"], size=(self._total or 0) * _ENTRY_BYTES)
-        return bounded if bounded.is_broadcast else Lookup(materialize(table), ["_box"])
-
-    def _edge(self, level: int) -> float:
-        return self.root_edge_m / _CHILDREN_PER_AXIS**level
-
-    def _box(self, level: int) -> Column:
-        if level == 0:
-            return F.col("_root")
-        return F.xxhash64("_root", *(F.floor(F.col(axis) / self._edge(level)) for axis in "xyz"))
-
-
-_ENDS = ("min", "max")
-
-
-def _keep_promising(pairs: DataFrame, key: str, count: int, within_m: float) -> DataFrame:
-    """Of each row's boxes, those that can hold one of its nearest points."""
-
-    def length(offset: str) -> Column:
-        return F.expr(f"sqrt({' + '.join(f'pow({offset.format(a)}, 2)' for a in 'xyz')})")
-
-    spans = pairs.select(
-        key,
-        *HERE,
-        *"xyz",
-        F.col("_child").alias("_box"),
-        "_points",
-        length("greatest(min_{0} - {0}, {0} - max_{0}, 0D)").alias("_near"),
-        length("greatest({0} - min_{0}, max_{0} - {0})").alias("_far"),
-    ).where(F.col("_near") <= within_m + grid.MARGIN_M)
-
-    outwards = Window.partitionBy(key).orderBy("_far")
-    all_boxes = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    enough_within = F.when(F.sum("_points").over(outwards) >= count, F.col("_far"))
-    return (
-        spans.withColumn("_limit", enough_within.otherwise(math.inf))
-        .withColumn("_limit", F.min("_limit").over(all_boxes))
-        .where(F.col("_near") <= F.col("_limit") + grid.MARGIN_M)
-        .select(key, *HERE, *"xyz", "_box")
-    )

@@ -1,52 +1,106 @@
 """Within-distance joins between rows and circles, for tables and for streams.
 
 Each circle is listed under the few grid cells that it reaches, and each row looks up its own
-cell, so distances are computed only between neighbours. Rows have ``latitude`` and ``longitude``;
-circles have ``point_lat`` and ``point_lon``. Positions that are not on Earth match nothing.
+cell, so distances are computed only between neighbours. Where a cell holds a crowd of circles,
+searches go on through a tree of boxes.
+
+Rows have ``latitude`` and ``longitude``; circles have ``point_lat`` and ``point_lon``. Positions
+that are not on Earth match nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairnway.functions.geo import HERE, POINT, distance_m, on_earth
+from cairnway.functions.values import Value, column
 from cairnway.operators import grid
+from cairnway.operators.boxes import CROWD, BoxTree
+from cairnway.operators.grid import CELL
 from cairnway.operators.joins import Lookup, lookup_join, size_in_bytes
 
 DEFAULT_RADIUS_M = 10.0
 
-_CELL = "_cell"
-
 
 class _CircleIndex:
+    _group: Sequence[str] = ()
+
     def __init__(self, cells: DataFrame, radius: Column, edges: list[float], on: Sequence[str]):
-        reach = grid.reach_degrees(radius)
-        self._size, south, north = cells.agg(
-            size_in_bytes(cells), F.min(F.col(POINT.lat) - reach), F.max(F.col(POINT.lat) + reach)
+        lat, reach = F.col(POINT.lat), grid.reach_degrees(radius)
+        self._size, south, north, self._widest = cells.agg(
+            size_in_bytes(cells), F.min(lat - reach), F.max(lat + reach), F.max(radius)
         ).first()
         self._cells = cells
+        self._radius = radius
         self._edges = edges
-        self._lookup = Lookup(cells, [*on, _CELL], self._size)
+        self._on = on
+        self._lookup = Lookup(cells, [*on, CELL], self._size)
         self._distance = distance_m(HERE, POINT)
-        self._covers = self._distance <= radius
+        # Most circles in a cell are ruled out by latitude alone, before any trigonometry.
+        self._covers = (F.abs(F.col(HERE.lat) - lat) <= reach) & (self._distance <= radius)
         # The scan applies this, and skips row groups that lie north or south of all the circles.
         self._in_reach = on_earth() & F.col(HERE.lat).between(south, north)
 
     def pairs(self, rows: DataFrame) -> DataFrame:
         """A row for each row and circle that covers it, with both's columns and ``distance_m``."""
         matches = self._lookup.join(self._with_cells(rows), "inner", self._covers)
-        return matches.withColumn("distance_m", self._distance).drop(_CELL)
+        return matches.withColumn("distance_m", self._distance).drop(CELL)
+
+    def nearest(
+        self, rows: DataFrame, keys: Sequence[str], count: int = 1, handicap_m: Value = 0.0
+    ) -> DataFrame:
+        """The ``count`` closest ``pairs`` per ``keys``, with a ``rank`` from 1.
+
+        The first key identifies a row, and a second may be the circles' group. ``handicap_m`` is
+        added to a circle's distance for the ranking. Ties go to the lowest ``point_id``.
+        """
+        return self._nearest(self._tree_if_crowded(), rows, keys, count, column(handicap_m))
+
+    def partial_totals(self, rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+        """Each circle's columns, with ``totals`` per ``by`` over the rows that it covers.
+
+        A circle's rows may come in several shares, so combine the result by circle once more.
+        """
+        if tree := self._tree_if_crowded():
+            return tree.partial_totals(self._with_cells(rows), by, *totals)
+        return self.pairs(rows).groupBy(*self._cells.drop(CELL).columns, *by).agg(*totals)
+
+    def _nearest(
+        self,
+        tree: BoxTree | None,
+        rows: DataFrame,
+        keys: Sequence[str],
+        count: int,
+        handicap: Column,
+    ) -> DataFrame:
+        if tree:
+            pairs = tree.contenders(self._with_cells(rows), keys, count, handicap)
+            pairs = pairs.withColumn("distance_m", self._distance)
+        else:
+            pairs = self.pairs(rows)
+        best_first = Window.partitionBy(*keys).orderBy(F.col("distance_m") + handicap, "point_id")
+        ranked = pairs.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= count)
+
+    def _tree_if_crowded(self) -> BoxTree | None:
+        if self._on:
+            raise ValueError("circles that match on other columns can only be paired or tested")
+        per_cell = self._cells.groupBy(CELL, *self._group).count()
+        if per_cell.where(F.col("count") > CROWD).isEmpty():
+            return None
+        circles = self._cells.withColumn("radius_m", self._radius)
+        return BoxTree(circles, self._group, extent_m=self._edges[-1] + 2 * self._widest)
 
     def _with_cells(self, rows: DataFrame) -> DataFrame:
         # A generator also keeps the cell from being worked out anew for the join's null check.
         cells = F.array(*(grid.cell_of(HERE, edge) for edge in self._edges))
         if rows.isStreaming:
             # Spark would move a filter ahead of the watermark, which has to see far rows as well.
-            return rows.withColumn(_CELL, F.explode(F.when(self._in_reach, cells)))
-        return rows.where(self._in_reach).withColumn(_CELL, F.explode(cells))
+            return rows.withColumn(CELL, F.explode(F.when(self._in_reach, cells)))
+        return rows.where(self._in_reach).withColumn(CELL, F.explode(cells))
 
 
 class Fence(_CircleIndex):
@@ -64,17 +118,17 @@ class Fence(_CircleIndex):
             raise ValueError(f"a radius must be zero or more, not {radius_m}")
         edge = max(2.0 * radius_m, self.SMALLEST_EDGE_M)
         radius = F.lit(float(radius_m))
-        cells = grid.with_covering_cells(points.where(on_earth(POINT)), _CELL, POINT, radius, edge)
+        cells = grid.with_covering_cells(points.where(on_earth(POINT)), CELL, POINT, radius, edge)
         super().__init__(cells, radius, [edge], on)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows within the fence, each once however many points are near."""
-        return self._lookup.join(self._with_cells(rows), "left_semi", self._covers).drop(_CELL)
+        return self._lookup.join(self._with_cells(rows), "left_semi", self._covers).drop(CELL)
 
     def flag(self, rows: DataFrame, name: str = "inside") -> DataFrame:
         """All rows, with a column that is true for those within the fence and else false."""
         cell = F.when(self._in_reach, grid.cell_of(HERE, self._edges[0])).otherwise(0)
-        return self._lookup.flag(rows.withColumn(_CELL, cell), name, self._covers).drop(_CELL)
+        return self._lookup.flag(rows.withColumn(CELL, cell), name, self._covers).drop(CELL)
 
 
 class Circles(_CircleIndex):
@@ -93,7 +147,7 @@ class Circles(_CircleIndex):
     WIDEST_SPAN = 64
 
     def __init__(self, points: DataFrame, group: str | None = None):
-        self._group = group
+        self._group = [group] if group else []
         radius = F.col("radius_m")
         diameter = F.greatest(F.least(radius * 2, F.lit(self.LARGEST_EDGE_M)), F.lit(1.0))
         doublings = F.greatest(F.ceil(F.log2(diameter / self.SMALLEST_EDGE_M)), F.lit(0))
@@ -108,7 +162,7 @@ class Circles(_CircleIndex):
         edge = F.lit(edges[0])
         for larger in edges[1:]:
             edge = F.when(F.col("_class") >= larger, larger).otherwise(edge)
-        cells = grid.with_covering_cells(points, _CELL, POINT, radius, edge).drop("_class")
+        cells = grid.with_covering_cells(points, CELL, POINT, radius, edge).drop("_class")
         super().__init__(cells, radius, edges, ())
 
     @classmethod
@@ -121,13 +175,18 @@ class Circles(_CircleIndex):
                 edges.append(diameter)
         return edges
 
-    def covering_groups(self, rows: DataFrame) -> DataFrame:
+    def covering_groups(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """A row for each row and group with a circle that covers it, however many do.
 
-        No duplicates arise, so a table needs no further shuffle and a stream needs no state.
+        The search in a group ends at its first such circle. No duplicates arise, so a table needs
+        no further shuffle and a stream needs no state. Given a ``key`` that identifies a table's
+        rows, those that narrowly miss a crowd of circles do not have to try them all.
         """
-        keys = [_CELL, self._group]
-        groups_in_cell = Lookup(self._cells.select(*keys).distinct(), [_CELL], self._size)
+        if key and (tree := self._tree_if_crowded()):
+            nearest = self._nearest(tree, rows, [key, *self._group], 1, F.lit(0.0))
+            return nearest.select(*rows.columns, *self._group)
+        keys = [CELL, *self._group]
+        groups_in_cell = Lookup(self._cells.select(*keys).distinct(), [CELL], self._size)
         nearby = groups_in_cell.join(self._with_cells(rows))
         circles = Lookup(self._cells, keys, self._size)
-        return circles.join(nearby, "left_semi", self._covers).drop(_CELL)
+        return circles.join(nearby, "left_semi", self._covers).drop(CELL)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnway.functions.geo import HERE, as_point, on_earth
+from cairnway.functions.geo import HERE, POINT, as_point, on_earth
 from cairnway.functions.values import is_finite
 from cairnway.operators import grid
+from cairnway.operators.boxes import CROWD
 from cairnway.operators.graphs import least_costs
-from cairnway.operators.joins import lookup_join
+from cairnway.operators.joins import Lookup, lookup_join
 from cairnway.operators.nearest import nearest_points
 from cairnway.operators.proximity import Fence
 from cairnway.plans.huts.catalogue import WHITE_SPACE, enabled, one_per_id
-from cairnway.sources.scratch import materialize
+from cairnway.sources.scratch import checkpoint, materialize
 
 METRES_PER_MILE = 1609.344
 
@@ -74,23 +77,51 @@ def shortest_approach(huts: DataFrame, longest_hop_m: float = 1000.0) -> DataFra
     huts = located(enabled(huts), direct.alias("direct_m"))
     # Huts at one position are one node, so that no hops are listed between them.
     places = materialize(
-        huts.groupBy(*HERE).agg(F.min("hut_id").alias("node"), F.min("direct_m").alias("cost"))
+        huts.groupBy(*HERE)
+        .agg(F.min("hut_id").alias("node"), F.min("direct_m").alias("cost"))
+        .withColumn("cell", grid.cell_of(HERE, max(longest_hop_m, 1.0)))
     )
-    targets = places.select(F.col("node").alias("target"), F.col("cost").alias("own"), *as_point())
-    hops = (
-        Fence(targets, longest_hop_m)
-        .pairs(places)
-        .where(F.col("node") != F.col("target"))
+    starts = places.where(F.col("cost").isNotNull())
+    crowds = places.groupBy("cell").count().where(F.col("count") > CROWD).select("cell")
+    if crowds.isEmpty():
+        best = least_costs(starts, _hops(places, places, longest_hop_m))
+    else:
+        # Hops out of a crowd are too many to list. Each place searches for its best one instead.
+        in_crowd = Lookup.pinned(crowds, ["cell"])
+        listed = _hops(in_crowd.join(places, "left_anti"), places, longest_hop_m)
+        searched = partial(_best_hops, in_crowd.join(places, "left_semi"), places, longest_hop_m)
+        best = least_costs(starts, listed, searched)
+    by_place = places.drop("cost").join(best, "node").select(*HERE, "cost")
+    return lookup_join(huts, by_place, HERE, "left").select(
+        "hut_id", "direct_m", F.col("cost").alias("approach_m")
+    )
+
+
+def _hops(sources: DataFrame, targets: DataFrame, longest_m: float) -> DataFrame:
+    """An edge for each hop that is shorter than its target's own way from the road."""
+    ends = targets.select(F.col("node").alias("target"), F.col("cost").alias("own"), *HERE)
+    return (
+        Fence(sources.select(F.col("node").alias("source"), *as_point()), longest_m)
+        .pairs(ends)
+        .where(F.col("source") != F.col("target"))
         .where(F.col("own").isNull() | (F.col("distance_m") < F.col("own")))
         .select(
-            F.col("node").alias("source"),
+            "source",
             "target",
             F.col("distance_m").alias("length"),
-            grid.cell_of(HERE, _HOPS_PER_REGION * max(longest_hop_m, 1.0)).alias("region"),
+            grid.cell_of(POINT, _HOPS_PER_REGION * max(longest_m, 1.0)).alias("region"),
         )
     )
-    best = least_costs(places.where(F.col("cost").isNotNull()), hops)
-    by_place = places.drop("cost").join(best, "node").select(*HERE, "cost")
-    return lookup_join(huts, by_place, HERE, "left").select(
-        "hut_id", "direct_m", F.col("cost").alias("approach_m")
+
+
+def _best_hops(
+    sources: DataFrame, targets: DataFrame, longest_m: float, costs: DataFrame
+) -> DataFrame:
+    """The least cost of each target after one hop from a source that ``costs`` lists."""
+    priced = sources.drop("cost").join(costs, "node")
+    points = checkpoint(priced.select(F.col("node").alias("point_id"), *as_point(), "cost"))
+    return (
+        Fence(points, longest_m)
+        .nearest(targets.select("node", *HERE), ["node"], handicap_m="cost")
+        .select("node", (F.col("cost") + F.col("distance_m")).alias("cost"))
     )

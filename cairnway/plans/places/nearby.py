@@ -13,6 +13,7 @@ from cairnway.operators.joins import lookup_join
 from cairnway.operators.nearest import with_nearest_point
 from cairnway.operators.proximity import Fence
 from cairnway.plans.huts.geography import enabled_points
+from cairnway.plans.tracks.episodes import time_span
 from cairnway.plans.tracks.steps import TIME_ORDER
 from cairnway.sources.scratch import checkpoint, materialize
 
@@ -20,17 +21,19 @@ from cairnway.sources.scratch import checkpoint, materialize
 def hut_traffic(readings: DataFrame, huts: DataFrame, within_m: float = 100.0) -> DataFrame:
     """Fixes and vehicles near each enabled hut per UTC day. A fix counts for every hut near it."""
     points = checkpoint(enabled_points(huts))
-    fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
+    day = utc_date("timestamp").alias("day")
+    fixes = readings.where(is_fix()).select("vehicle", day, *TIME_ORDER, *HERE)
     # Traffic is counted once per position, however many listings share it.
+    positions = points.groupBy(*POINT).agg(F.min("point_id").alias("point_id"))
     by_position = (
-        Fence(points.select(*POINT).distinct(), within_m)
-        .pairs(fixes)
-        .groupBy(*POINT, utc_date("timestamp").alias("day"))
+        Fence(checkpoint(positions), within_m)
+        .partial_totals(fixes, ["day", "vehicle"], F.count("*").alias("fixes"), *time_span())
+        .groupBy(*POINT, "day")
         .agg(
-            F.count("*").alias("fixes"),
+            F.sum("fixes").alias("fixes"),
             F.count_distinct("vehicle").alias("vehicles"),
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
+            F.min("start_time").alias("first_seen"),
+            F.max("end_time").alias("last_seen"),
         )
     )
     traffic = lookup_join(points, by_position, POINT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cairnway.functions.event_time import period_number, seconds_between, utc_date
 from cairnway.functions.geo import HERE, POINT, as_point, on_earth
 from cairnway.functions.telemetry import is_fix
-from cairnway.functions.values import first_row, is_finite
+from cairnway.functions.values import is_finite
 from cairnway.operators.proximity import DEFAULT_RADIUS_M, Circles
 from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S
 from cairnway.plans.tracks.steps import TIME_ORDER, step_seconds, vehicle_order
@@ -41,10 +41,8 @@ def site_hits(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     """For each reading and each site that covers it, the site's nearest covering point."""
     return (
         site_circles(site_points)
-        .pairs(readings.select("reading_id", *HERE))
-        .groupBy("reading_id", "site_id")
-        .agg(first_row("distance_m", "point_id").alias("nearest"))
-        .select("reading_id", "site_id", "nearest.point_id", "nearest.distance_m")
+        .nearest(readings.select("reading_id", *HERE), ["reading_id", "site_id"])
+        .select("reading_id", "site_id", "point_id", "distance_m")
     )
 
 
@@ -53,7 +51,7 @@ def usage(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
     used = (
         site_circles(site_points)
-        .covering_groups(fixes)
+        .covering_groups(fixes, "reading_id")
         .groupBy("site_id", "vehicle", utc_date("timestamp").alias("day"))
         .agg(F.count("*").alias("fixes"), F.max("timestamp").alias("last_seen"))
     )
@@ -79,7 +77,7 @@ def visits(
     # limit the rows that reach the window.
     periods = (
         site_circles(site_points)
-        .covering_groups(fixes)
+        .covering_groups(fixes, "reading_id")
         .groupBy("site_id", "vehicle", period_number("timestamp", pause_s))
         .agg(
             F.min("timestamp").alias("first"),
@@ -117,9 +115,8 @@ def flows(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
     at_sites = materialize(
         site_circles(site_points)
-        .pairs(fixes)
-        .groupBy("reading_id", "vehicle", "timestamp")
-        .agg(first_row("distance_m", "point_id", "site_id")["site_id"].alias("site_id"))
+        .nearest(fixes, ["reading_id"])
+        .select("vehicle", *TIME_ORDER, "site_id")
     )
     origin, destination = F.col("previous.site_id"), F.col("site_id")
     return (

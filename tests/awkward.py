@@ -66,6 +66,23 @@ def tables(seed: int = 1) -> dict[str, list]:
     }
 
 
+def crowded_tables(seed: int = 2) -> dict[str, list]:
+    """The same, with most huts, site points and readings at distinct positions in one spot."""
+    random, found = Random(seed), tables(seed)
+
+    def crowd(name: str, id_column: str, within_m: float, **choices: list) -> None:
+        for number in range(1, 701):
+            latitude, longitude = near(random, PLACES[1], random.choice([within_m, within_m / 9]))
+            chosen = {field: random.choice(values) for field, values in choices.items()}
+            position = {id_column: number, "latitude": latitude, "longitude": longitude}
+            found[name].append({**random.choice(found[name]), **position, **chosen})
+
+    crowd("gps_readings", "reading_id", 170)
+    crowd("site_points", "point_id", 30, site_id=[70] * 9 + [71], radius_m=[0.0, 2.0, None, 25.0])
+    crowd("huts", "hut_id", 60, status=["T"], mileage_one_way=[None, 0.01, 0.02, 3.0, 8.0])
+    return found
+
+
 def near(random: Random, place: tuple[float, float], within_m: float) -> tuple[float, float]:
     """A position on Earth at about that distance at most, going over a pole if need be."""
     lat = place[0] + degrees(random.uniform(-within_m, within_m))

@@ -26,6 +26,12 @@ ADAPTIVE = """
     gps_feed_end_to_end stream_geofence stream_site_windows stream_fence_transitions
 """.split()
 
+# The queries that search through a tree of boxes when many points are close together.
+CROWD_PROOF = """
+    hut_nearest_neighbours hut_shortest_approach hut_vehicle_traffic vehicle_nearest_hut
+    site_geofence_hits site_usage site_visits site_flows
+""".split()
+
 AS_IF_LARGE = {"broadcast_bytes": -1, "hot_key_rows": 4, "block_rows": 200, "long_file_bytes": 900}
 
 
@@ -45,6 +51,7 @@ def row_counts(request, spark, data_root, tmp_path_factory) -> Iterator[dict[Cas
     folders = {
         "sample": f"{data_root}/sf0.01",
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "crowded": write_tables(tmp_path_factory.mktemp("crowded"), **awkward.crowded_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
@@ -82,6 +89,16 @@ def test_awkward_tables_with_the_strategies_for_large_inputs(row_counts, case):
     assert row_counts[case].result() > 0
 
 
+@cases(CROWD_PROOF, "crowded")
+def test_crowded_tables(row_counts, case):
+    assert row_counts[case].result() > 0
+
+
+@cases(["hut_vehicle_traffic", "site_geofence_hits"], "crowded", as_if_large=True)
+def test_crowded_tables_with_the_strategies_for_large_inputs(row_counts, case):
+    assert row_counts[case].result() > 0
+
+
 @cases(list(QUERIES), "empty")
 def test_empty_tables(row_counts, case):
     fixed_reports = {
