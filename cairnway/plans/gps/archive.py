@@ -58,17 +58,18 @@ class Archive:
             received_on.alias("first_load"),
             received_on.alias("last_load"),
         )
-        if not self.table.exists():
-            self.table.replace_dates(_merged(arrivals))
-            return
-        # A few late rows reopen a whole date. Its other rows are copied without being shuffled.
+        updated = self._with_stored(arrivals) if self.table.exists() else _merged(arrivals)
+        self.table.replace_dates(updated, few_dates=True)
+
+    def _with_stored(self, arrivals: DataFrame) -> DataFrame:
+        """A few late rows reopen a whole date. Its other rows are copied without a shuffle."""
         date = utc_date("timestamp").cast("string")
         keys = arrivals.where(date.isin(*self.table.current_folders())).select(*_KEY).distinct()
         measures = F.struct(size_in_bytes(keys), F.collect_set(date))
         keys, (size, dates) = checkpoint_and_measure(keys, measures)
         revised, stored = Lookup(keys, _KEY, size), self.table.read(dates)
         merged = _merged(arrivals.unionByName(revised.join(stored, "left_semi")))
-        self.table.replace_dates(merged.unionByName(revised.join(stored, "left_anti")))
+        return merged.unionByName(revised.join(stored, "left_anti"))
 
     def read(self) -> DataFrame:
         """The readings, with the first and last days on which each was received."""

@@ -145,6 +145,10 @@ class DatedTable(_Table):
         dates = rows.select(self._date).distinct().select(F.col(self._date).cast("string"))
         return sorted(date for (date,) in dates.collect() if date in folders)
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace all the dates that occur in ``rows`` at one stroke."""
-        self._write(rows, None, self._date)
+    def replace_dates(self, rows: DataFrame, *, few_dates: bool = False) -> None:
+        """Replace all the dates that occur in ``rows`` at one stroke.
+
+        Rows are first gathered by date, in parts of even size, so that not every task writes a
+        small file for every date. With ``few_dates`` that shuffle is not worth its price.
+        """
+        self._write(rows if few_dates else rows.hint("rebalance", self._date), None, self._date)
