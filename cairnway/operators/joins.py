@@ -47,9 +47,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None):
         self._table = table
         self._keys = list(keys)
-        if size is None:
-            size = table.agg(size_in_bytes(table)).first()[0]
-        self.is_broadcast = size <= BROADCAST_BYTES.get(table.sparkSession)
+        self.size = table.agg(size_in_bytes(table)).first()[0] if size is None else size
+        self.is_broadcast = self.size <= BROADCAST_BYTES.get(table.sparkSession)
 
     @classmethod
     def pinned(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:

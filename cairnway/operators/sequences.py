@@ -226,7 +226,8 @@ def _cut_large_keys(
     """
     spark = rows.sparkSession
     rate = skew.sample_rate(spark)
-    sample, sampled = checkpoint_and_measure(rows.sample(rate, skew.SAMPLE_SEED), F.count("*"))
+    sample = rows.sample(rate, skew.SAMPLE_SEED).coalesce(skew.most_parts(spark))
+    sample, sampled = checkpoint_and_measure(sample, F.count("*"))
     sampled_per_slice = skew.part_size(spark, (sampled or 0) / rate) * rate
     if (sampled or 0) <= sampled_per_slice:
         return None, None

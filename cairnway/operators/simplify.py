@@ -17,8 +17,8 @@ from cairnway.functions.geo import EARTH_RADIUS_M, HERE, Position, distance_m, i
 from cairnway.functions.values import first_row, last_row
 from cairnway.operators import kernels
 from cairnway.operators.joins import Lookup, lookup_join
-from cairnway.settings import BLOCK_ROWS
-from cairnway.sources.scratch import checkpoint, materialize
+from cairnway.settings import BLOCK_ROWS, HOT_KEY_ROWS
+from cairnway.sources.scratch import materialize
 
 
 def simplify_tracks(
@@ -36,15 +36,16 @@ def simplify_tracks(
     rows = fixes.select(*columns).withColumns(whole_tracks)
 
     short_spans = []
-    while long_spans := _longer_than(rows, span, block_rows):
-        short_spans.append(long_spans.join(rows, "left_anti"))
-        rows = long_spans.join(rows, "left_semi")
-        if len(short_spans) == 1:
-            latest = rows.groupBy(*track, "timestamp").agg(last_row(row_id, *HERE).alias("fix"))
-            rows = latest.select(*track, "timestamp", "fix.*").withColumns(whole_tracks)
-        else:
-            rows = _split_at_worst_row(rows, span, tolerance_m)
-        rows = materialize(rows)
+    # A stuck clock makes a track long without making it detailed, so copies are removed first.
+    if hot := _longer_than(rows, span, min(block_rows, HOT_KEY_ROWS.get(fixes.sparkSession))):
+        short_spans.append(hot.join(rows, "left_anti"))
+        instants = hot.join(rows, "left_semi").groupBy("timestamp", *track)
+        latest = instants.agg(last_row(row_id, *HERE).alias("fix"))
+        rows = materialize(latest.select(*track, "timestamp", "fix.*").withColumns(whole_tracks))
+        while too_long := _longer_than(rows, span, block_rows):
+            short_spans.append(too_long.join(rows, "left_anti"))
+            rows = too_long.join(rows, "left_semi")
+            rows = materialize(_split_at_worst_row(rows, span, tolerance_m))
 
     finish = partial(
         kernels.simplify_spans,
@@ -57,8 +58,9 @@ def simplify_tracks(
 
 
 def _longer_than(rows: DataFrame, span: list[str], limit: int) -> Lookup | None:
-    spans = checkpoint(rows.groupBy(*span).count().where(F.col("count") > limit).drop("count"))
-    return None if spans.isEmpty() else Lookup(spans, span)
+    lengths = rows.groupBy(*span).count()
+    spans = Lookup.pinned(lengths.where(F.col("count") > limit).drop("count"), span)
+    return spans if spans.size else None
 
 
 def _line_up(rows: DataFrame, span: list[str], row_id: str) -> DataFrame:

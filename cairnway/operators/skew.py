@@ -31,7 +31,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     )
 
 
+def most_parts(spark: SparkSession) -> int:
+    """Into how many parts it is worth dividing an input."""
+    return min(MOST_PARTS, PARTS_PER_TASK * shuffle_tasks(spark))
+
+
 def part_size(spark: SparkSession, total: float) -> float:
     """The most that one key may hold of ``total`` rows before it is split into parts."""
-    parts = min(MOST_PARTS, PARTS_PER_TASK * shuffle_tasks(spark))
-    return max(HOT_KEY_ROWS.get(spark), total / parts)
+    return max(HOT_KEY_ROWS.get(spark), total / most_parts(spark))

@@ -85,3 +85,8 @@ def track_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that the fleet drives again and again, and the trips that follow none."""
     return routes.common_routes(read_table(spark, data_dir, "gps_readings"))
+
+
+def common_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the drives from one halt to the next that recur, even within tours that differ."""
+    return routes.common_legs(read_table(spark, data_dir, "gps_readings"))

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairnway.functions.event_time import WINDOW_S
 from cairnway.functions.geo import HERE
-from cairnway.functions.values import last_row
+from cairnway.functions.telemetry import is_standing
+from cairnway.functions.values import holds, last_row
 from cairnway.operators import grid
 from cairnway.operators.joins import lookup_join
-from cairnway.plans.tracks.episodes import fixes_by_trip, time_span
+from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S, fixes_by_trip, time_span
 from cairnway.sources.scratch import checkpoint, materialize
 
 # Wide enough that a vehicle reporting every five seconds skips no cell that it crosses squarely.
@@ -28,7 +30,11 @@ HASHES = BANDS * HASHES_PER_BAND
 
 
 def common_routes(
-    readings: DataFrame, least_similarity: float = 0.6, fewest_trips: int = 3, fewest_cells: int = 5
+    readings: DataFrame,
+    pause_s: float = LONGEST_PAUSE_S,
+    least_similarity: float = 0.6,
+    fewest_trips: int = 3,
+    fewest_cells: int = 5,
 ) -> DataFrame:
     """Every trip, with a ``verdict``: ``common``, ``unusual``, or ``too_short`` to have a path.
 
@@ -36,7 +42,7 @@ def common_routes(
     ``route_trips``; and its ``similarity``, the estimated share of cells in common with the
     exemplar.
     """
-    paths = materialize(_paths(readings))
+    paths = materialize(_paths(fixes_by_trip(readings, pause_s)))
     is_long = F.col("cells") >= fewest_cells
     members = _gather_at_exemplars(_lookalikes(paths.where(is_long), least_similarity))
     sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
@@ -58,11 +64,17 @@ def common_routes(
     )
 
 
-def _paths(readings: DataFrame) -> DataFrame:
+def common_legs(readings: DataFrame, halt_s: float = WINDOW_S) -> DataFrame:
+    """``common_routes`` for trips that also end wherever a vehicle stands for over ``halt_s``.
+
+    Tours with several calls are seldom alike as a whole, even when the drives between calls are.
+    """
+    return common_routes(readings.where(~holds(is_standing())), pause_s=halt_s)
+
+
+def _paths(fixes: DataFrame) -> DataFrame:
     """Per ``trip``, its times, its number of ``cells`` and their ``signature``."""
-    visits = fixes_by_trip(readings).groupBy(
-        "vehicle", "trip_no", grid.cell_of(HERE, CELL_M).alias("cell")
-    )
+    visits = fixes.groupBy("vehicle", "trip_no", grid.cell_of(HERE, CELL_M).alias("cell"))
     minima = ", ".join(f"min(xxhash64(cell, {seed}))" for seed in range(HASHES))
     # The hash comes first, so that trips sort in an order that favours no vehicle.
     trip = F.struct(F.xxhash64("vehicle", "trip_no").alias("lot"), "vehicle", "trip_no")

@@ -152,7 +152,10 @@ def unpack_uploads(uploads: DataFrame, folder: str, *, labelled: bool = False) -
     uploads = uploads.withColumn("content", with_plain_line_ends(uploads.content, DELIVERY.escape))
     if labelled:
         label = F.concat_ws("_", "file_id", F.unix_micros("uploaded_at"))
-        writer = uploads.select(label.alias("upload"), "content").write.partitionBy("upload")
+        # Spark commits and lists each outermost folder on its own, so a task makes only a few.
+        shelf = F.concat_ws("_", F.spark_partition_id(), F.pmod(F.xxhash64("file_id"), F.lit(8)))
+        placed = uploads.select(shelf.alias("shelf"), label.alias("upload"), "content")
+        writer = placed.write.partitionBy("shelf", "upload")
     else:
         writer = uploads.select("content").write.option("maxRecordsPerFile", 1)
     writer.mode("append").text(folder)

@@ -73,11 +73,13 @@ class _Table:
         """Whether a write with this tag has been committed."""
         return self._revisions.has(tag)
 
-    def _write(self, rows: DataFrame, tag: str | None, *partition_by: str) -> None:
-        if tag and self.has(tag):
-            return
+    def _add_once(self, rows: DataFrame, tag: str | None) -> None:
+        if not (tag and self.has(tag)):
+            self._add(rows, tag or "batch")
+
+    def _add(self, rows: DataFrame, tag: str, *partition_by: str) -> None:
         writer = rows.select(*self._schema.names).write.mode("append").partitionBy(*partition_by)
-        self._revisions.add(writer.parquet, tag or "batch")
+        self._revisions.add(writer.parquet, tag)
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -100,7 +102,7 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's content. A second write with the same tag does nothing."""
-        self._write(rows, tag)
+        self._add_once(rows, tag)
         self._revisions.retire(keep=self.KEPT_SNAPSHOTS)
 
 
@@ -112,7 +114,48 @@ class LogTable(_Table):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``. A second write with the same tag does nothing."""
-        self._write(rows, tag)
+        self._add_once(rows, tag)
+
+
+class KeyedTable(_Table):
+    """A table with one row per key, for frequent upserts that each concern few of the keys.
+
+    An upsert stores only its own rows. ``merge`` makes one row of a key's versions, in whatever
+    order and grouping they come. Now and then the merged whole is stored, and reads begin there.
+    """
+
+    UPSERTS_PER_WHOLE = 16
+    _WHOLE = "whole.table"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, location, schema)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        return self._merge(self.versions())
+
+    def versions(self) -> DataFrame:
+        """The rows before they are merged, for a reader that wants only some of the keys."""
+        return self._read(self._since_whole())
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Merge ``rows`` into the table. A second write with the same tag does nothing."""
+        self._add_once(self._merge(rows), tag)
+        if len(self._since_whole()) > self.UPSERTS_PER_WHOLE:
+            self._add(self.read(), self._WHOLE)
+            # What was current until now stays for the sake of readers still using it.
+            self._revisions.retire(keep=self.UPSERTS_PER_WHOLE + 2)
+
+    def _since_whole(self) -> list[str]:
+        names = self._revisions.committed()
+        wholes = [index for index, name in enumerate(names) if f"-{self._WHOLE}-" in name]
+        return names[max(wholes, default=0) :]
 
 
 class DatedTable(_Table):
@@ -151,4 +194,4 @@ class DatedTable(_Table):
         Rows are first gathered by date, in parts of even size, so that not every task writes a
         small file for every date. With ``few_dates`` that shuffle is not worth its price.
         """
-        self._write(rows if few_dates else rows.hint("rebalance", self._date), None, self._date)
+        self._add(rows if few_dates else rows.hint("rebalance", self._date), "batch", self._date)

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.payloads import as_text, decode_huts
 from cairnway.functions.values import last_row
-from cairnway.plans.huts.catalogue import HUT_KEY, is_enabled
-from cairnway.sources.stored import SnapshotTable
+from cairnway.operators.joins import Lookup
+from cairnway.plans.huts.catalogue import ENABLED, HUT_KEY
+from cairnway.sources.scratch import temporarily_stored
+from cairnway.sources.stored import KeyedTable, SnapshotTable
 from cairnway.streaming import outputs
 from cairnway.streaming.outputs import Output
 from cairnway.streaming.runs import Branch
 
+_MESSAGE = ("received_at", "message_id", "status")
+
 
 def tail(messages: DataFrame, output: Output) -> Branch:
     """Every message's key and value as text, neither split nor trimmed."""
@@ -23,7 +27,8 @@ class LiveReport:
     """The ``counts`` of huts per state, and the table of current ``statuses`` behind them.
 
     A hut's status is that of its latest message, so neither a rerun of the publisher nor the order
-    in which messages are read changes the counts.
+    in which messages are read changes the counts. A batch adjusts the counts by the huts that it
+    names; the other huts are neither shuffled nor rewritten.
     """
 
     STATUSES = """
@@ -33,19 +38,41 @@ class LiveReport:
     COUNTS = "state string, huts long, enabled_huts long"
 
     def __init__(self, spark: SparkSession, location: str):
-        self.statuses = SnapshotTable(spark, f"{location}/statuses", self.STATUSES)
+        self.statuses = KeyedTable(spark, f"{location}/statuses", self.STATUSES, _latest)
         self.counts = SnapshotTable(spark, f"{location}/counts", self.COUNTS)
 
     def branch(self, messages: DataFrame) -> Branch:
         return Branch("live_report", decode_huts(messages), outputs.each_batch(self.apply))
 
     def apply(self, huts: DataFrame, tag: str) -> None:
-        latest = last_row("received_at", "message_id", "status").alias("latest")
-        merged = huts.unionByName(self.statuses.read()).groupBy(*HUT_KEY).agg(latest)
-        self.statuses.replace(merged.select(*HUT_KEY, "latest.*"), tag)
-        counts = (
-            self.statuses.read()
-            .groupBy("state")
-            .agg(F.count("*").alias("huts"), F.count_if(is_enabled()).alias("enabled_huts"))
+        with temporarily_stored(_latest(huts)) as news:
+            named = Lookup(news.select(*HUT_KEY), HUT_KEY)
+            changes = _count_changes(named.join(self.statuses.versions(), "left_semi"), news)
+            counts = changes.unionByName(self.counts.read()).groupBy("state")
+            totals = (F.sum(name).alias(name) for name in ("huts", "enabled_huts"))
+            # The counts go first: once the statuses have moved on, the changes no longer show.
+            self.counts.replace(counts.agg(*totals), tag)
+            self.statuses.upsert(news, tag)
+
+
+def _latest(huts: DataFrame) -> DataFrame:
+    latest = huts.groupBy(*HUT_KEY).agg(last_row(*_MESSAGE).alias("latest"))
+    return latest.select(*HUT_KEY, "latest.*")
+
+
+def _count_changes(known: DataFrame, news: DataFrame) -> DataFrame:
+    """Per state, how many ``huts`` and ``enabled_huts`` the news adds to what was known."""
+    message = F.struct(*_MESSAGE)
+    return (
+        known.withColumn("known", message)
+        .unionByName(news, allowMissingColumns=True)
+        .groupBy(*HUT_KEY)
+        .agg(F.max("known")["status"].alias("before"), F.max(message)["status"].alias("after"))
+        .groupBy("state")
+        .agg(
+            F.count_if(F.isnull("before")).alias("huts"),
+            F.count_if(F.col("after") == ENABLED).alias("after"),
+            F.count_if(F.col("before") == ENABLED).alias("before"),
         )
-        self.counts.replace(counts, tag)
+        .select("state", "huts", (F.col("after") - F.col("before")).alias("enabled_huts"))
+    )

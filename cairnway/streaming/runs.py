@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cairnway.session import is_local
 from cairnway.sources.files import Folder
 from cairnway.streaming.outputs import Output
 
@@ -16,7 +17,7 @@ _POLL_S = 0.2
 
 # On a local disk, Spark's default starts several processes to rename one checkpoint file, and
 # Hadoop already keeps a checksum beside every file.
-_LOCAL_DISK_SETTINGS = {
+LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -24,6 +25,14 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A cluster's state, such as two days of events, need not fit in its executors' memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Branch:
@@ -76,15 +85,20 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.interval)
-        settings = dict(branch.settings)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        if Folder(spark, self.checkpoint).is_on_local_disk():
-            settings |= {k: spark.conf.get(k, value) for k, value in _LOCAL_DISK_SETTINGS.items()}
         # A query copies the session's settings as it starts.
-        with _overridden(spark, settings):
+        with _overridden(spark, {**self._settings(spark), **branch.settings}):
             return writer.start()
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """What suits the place where the run happens, unless the session has chosen otherwise."""
+        suitable = {} if is_local(spark) else CLUSTER_SETTINGS
+        if Folder(spark, self.checkpoint).is_on_local_disk():
+            suitable = suitable | LOCAL_DISK_SETTINGS
+        settings = {key: spark.conf.get(key, value) for key, value in suitable.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 class Running:
     """Queries that were started together. Leaving the ``with`` block stops them all."""

@@ -19,7 +19,7 @@ from cairnway.operators.proximity import Fence
 from cairnway.operators.sequences import in_order
 from cairnway.schemas import GPS_EVENT, extended
 from cairnway.sources.scratch import temporarily_stored
-from cairnway.sources.stored import LogTable, SnapshotTable
+from cairnway.sources.stored import KeyedTable, LogTable, SnapshotTable
 from cairnway.streaming import outputs
 from cairnway.streaming.runs import Branch
 
@@ -35,18 +35,21 @@ class LatestPositions:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = extended(GPS_EVENT, "message_id long, event_count long")
-        self.table = SnapshotTable(spark, location, schema)
+        self.table = KeyedTable(spark, location, schema, self._merge)
 
     def branch(self, messages: DataFrame) -> Branch:
         return Branch("latest_positions", _fixes(messages), outputs.each_batch(self.apply))
 
     def apply(self, fixes: DataFrame, tag: str) -> None:
-        known = fixes.withColumn("event_count", F.lit(1)).unionByName(self.table.read())
-        merged = known.groupBy("vehicle").agg(
+        self.table.upsert(fixes.withColumn("event_count", F.lit(1)), tag)
+
+    @staticmethod
+    def _merge(fixes: DataFrame) -> DataFrame:
+        merged = fixes.groupBy("vehicle").agg(
             last_row(*_EVENT_ORDER, *HERE, "speed", "heading").alias("newest"),
             F.sum("event_count").alias("event_count"),
         )
-        self.table.replace(merged.select("*", "newest.*"), tag)
+        return merged.select("*", "newest.*").select(*GPS_EVENT.names, "message_id", "event_count")
 
 
 class FenceAlerts:

@@ -13,7 +13,7 @@ from cairnway.functions.payloads import as_text
 from cairnway.schemas import MESSAGE
 from cairnway.session import AWS_DEFAULT_CREDENTIALS, object_store_settings
 from cairnway.sources import scratch
-from cairnway.sources.stored import DatedTable, LogTable, SnapshotTable
+from cairnway.sources.stored import DatedTable, KeyedTable, LogTable, SnapshotTable
 from cairnway.sources.topics import LATEST, FolderTopic, KafkaTopic, open_topic
 from tests.support import at, rows, table
 
@@ -64,6 +64,16 @@ def test_a_log_takes_each_tag_once(spark, tmp_path):
         log.append(numbers(spark, 9), "../elsewhere")
 
 
+def test_a_keyed_table_is_read_from_few_folders_however_often_it_changes(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "n long", lambda own: own.agg(F.sum("n").alias("n")))
+    stored.UPSERTS_PER_WHOLE = 2
+    for value in (1, 10, 100, 100, 1000, 10_000, 10_000, 100_000):
+        stored.upsert(numbers(spark, value), tag=str(value))
+        assert stored.versions().count() <= 2
+    assert rows(stored.read()) == [(111_111,)]
+    assert len(list(tmp_path.glob("revision=*"))) == 5
+
+
 def test_a_dated_table_replaces_only_the_dates_that_are_written(spark, tmp_path):
     schema = "n long, day date"
     stored = DatedTable(spark, str(tmp_path), schema, "day")

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from cairnway.plans.places.base import base_fence
 from cairnway.schemas import BASE_POINT
-from cairnway.sources.stored import SnapshotTable
+from cairnway.sources.stored import Revisions
 from cairnway.sources.topics import EARLIEST, LATEST, FolderTopic
-from cairnway.streaming import gps, huts, outputs, vehicles
+from cairnway.streaming import gps, huts, outputs, runs, vehicles
 from cairnway.streaming.runs import Branch, Run
 from tests.support import at, messages, reading, rows, table
 
@@ -102,6 +102,15 @@ def test_copies_are_recognised_for_48_hours_and_then_forgotten(rig):
     assert rig.stored(distinct) == expected and state == 2
 
 
+def test_on_a_cluster_the_state_is_kept_on_disk(rig, monkeypatch):
+    monkeypatch.setattr(runs, "is_local", lambda spark: False)
+    windows = rig.branch(gps.speed_windows(rig.stream()))
+    rig.deliver(windows, reading("a", 0))
+    rig.deliver(windows, reading("a", 1), reading("a", 35))
+    assert rig.stored(windows) == [(at(0), at(30), "a", 2, 36.0)]
+    assert list(rig.folder.glob("checkpoint/out/state/**/*.changelog"))
+
+
 def test_a_new_subscriber_skips_the_history_but_nothing_after_its_first_start(rig):
     rig.send("history")
     for value in ("while running", "while stopped"):
@@ -147,20 +156,24 @@ def test_bad_messages_are_quarantined_with_their_bytes(rig):
 
 @pytest.fixture(params=["before", "after"])
 def crash_once(request, monkeypatch):
-    """Arm a failure just before or just after the next snapshot is stored."""
-    store = SnapshotTable.replace
+    """Arm a failure just before or just after the next write to the named table."""
+    add = Revisions.add
+
+    def arm(name: str) -> None:
+        def crash(self, *arguments):
+            if not self.folder.location.endswith(name):
+                return add(self, *arguments)
+            monkeypatch.undo()
+            if request.param == "after":
+                add(self, *arguments)
+            raise InterruptedError("power cut")
 
-    def crash(self, new_rows, tag=None):
-        monkeypatch.undo()
-        if request.param == "after":
-            store(self, new_rows, tag)
-        raise InterruptedError("power cut")
+        monkeypatch.setattr(Revisions, "add", crash)
 
-    return lambda: monkeypatch.setattr(SnapshotTable, "replace", crash)
+    return arm
 
 
-def deliver_with_a_crash(rig, branch, crash_once, *values) -> None:
-    crash_once()
+def deliver_and_recover(rig, branch, *values) -> None:
     with pytest.raises(StreamingQueryException, match="power cut"):
         rig.deliver(branch, *values)
     rig.run.execute([branch])
@@ -170,7 +183,8 @@ def test_a_repeated_batch_counts_once_and_late_events_move_nothing(rig, crash_on
     positions = vehicles.LatestPositions(rig.spark, f"{rig.folder}/positions")
     branch = positions.branch(rig.stream())
     rig.deliver(branch, reading("a", 9, latitude=1.0))
-    deliver_with_a_crash(rig, branch, crash_once, reading("a", 5, latitude=2.0))
+    crash_once("positions")
+    deliver_and_recover(rig, branch, reading("a", 5, latitude=2.0))
     assert rows(positions.table.read().select("latitude", "event_count")) == [(1.0, 2)]
 
 
@@ -179,7 +193,8 @@ def test_a_repeated_batch_raises_each_alert_once(rig, fence, crash_once):
     branch, away = alerts.branch(rig.stream()), {"latitude": 41.0}
     rig.deliver(branch, reading("a", 10))
     late, leaves, returns = reading("a", 10, **away), reading("a", 20, **away), reading("a", 30)
-    deliver_with_a_crash(rig, branch, crash_once, returns, late, leaves)
+    crash_once("sides")
+    deliver_and_recover(rig, branch, returns, late, leaves)
     found = rows(alerts.transitions.read().select("timestamp", "transition"))
     assert found == [(at(10), "enter"), (at(20), "exit"), (at(30), "enter")]
 
@@ -189,6 +204,7 @@ def test_the_live_report_follows_each_huts_latest_status(rig, crash_once):
     branch = report.branch(rig.stream())
     rig.deliver(branch, "T|N|Aspen|Utah", "T|N|Birch|Utah")
     assert rows(report.counts.read()) == [("Utah", 2, 2)]
+    crash_once("statuses")
     # Each delivery's messages arrive at 0, 1, 2 seconds, so this news of Birch is the older.
-    deliver_with_a_crash(rig, branch, crash_once, "F|N|Birch|Utah", "F|N|Aspen|Utah")
+    deliver_and_recover(rig, branch, "F|N|Birch|Utah", "F|N|Aspen|Utah")
     assert rows(report.counts.read()) == [("Utah", 2, 1)]

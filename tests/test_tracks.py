@@ -101,15 +101,16 @@ def test_a_simplified_track_replays_within_the_tolerance(spark, strategy):
         assert metres(place(record), replayed) <= 25
 
 
-def test_trips_along_one_road_share_a_route_whichever_way_they_go(spark, strategy):
-    random = Random(3)
+def trip(vehicle: str, corners: list[tuple[float, float]], start_s: int = 0) -> list[dict]:
+    """Noisy readings along straight lines between corners, given in metres north and east."""
+    random = Random(vehicle)
+    steps = np.linspace(0, len(corners) - 1, random.randrange(150, 250))
+    north, east = (np.interp(steps, range(len(corners)), axis) for axis in zip(*corners))
+    spots = (near(random, (degrees(n), 179.98 + degrees(e)), 8) for n, e in zip(north, east))
+    return [moved_to(reading(vehicle, start_s + 5 * n), spot) for n, spot in enumerate(spots)]
 
-    def trip(vehicle: str, corners: list[tuple[float, float]]) -> list[dict]:
-        steps = np.linspace(0, len(corners) - 1, random.randrange(150, 250))
-        north, east = (np.interp(steps, range(len(corners)), axis) for axis in zip(*corners))
-        spots = (near(random, (degrees(n), 179.98 + degrees(e)), 8) for n, e in zip(north, east))
-        return [moved_to(reading(vehicle, 5 * n), spot) for n, spot in enumerate(spots)]
 
+def test_trips_along_one_road_share_a_route_whichever_way_they_go(spark, strategy):
     # Both roads link the same two ends.
     high, low = [(0, 0), (5000, 300), (5200, 5100)], [(0, 0), (400, 5000), (5200, 5100)]
     given = [r for n in range(6) for r in trip(f"high-{n}", high[:: 1 if n % 2 else -1])]
@@ -128,3 +129,15 @@ def test_trips_along_one_road_share_a_route_whichever_way_they_go(spark, strateg
         ("stray", "unusual", None, None),
         ("parked", "too_short", None, None),
     }
+
+
+def test_tours_that_part_after_a_halt_have_their_first_leg_in_common(spark):
+    given, depot = [], (4000, 300)
+    for vehicle, goal in {"a": (9000, 9000), "b": (9000, -9000), "c": (-4000, 9000)}.items():
+        out = trip(vehicle, [(0, 0), depot])
+        halt = [reading(vehicle, 5 * (len(out) + n), speed=0.0) for n in range(12)]
+        given += out + [moved_to(r, place(out[-1])) for r in halt]
+        given += trip(vehicle, [depot, goal], 5 * (len(out) + len(halt)))
+    legs = routes.common_legs(readings(spark, *given, reading("a", 7, speed=NAN, latitude=None)))
+    expected = [(vehicle, *leg) for vehicle in "abc" for leg in [(1, "common"), (2, "unusual")]]
+    assert rows(legs.select("vehicle", "trip_no", "verdict")) == expected
