@@ -32,11 +32,16 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def fields_of(struct: Column) -> Column:
-    """A costly struct's fields as columns, worked out once per row.
+def once(value: Column) -> Column:
+    """A costly column that is worked out once per row. A ``select`` can have only one.
 
-    After a plain projection, every filter that Spark pushes down would work them out again.
+    After a plain projection, every filter and null check that Spark pushes down would repeat it.
     """
+    return F.explode(F.array(value))
+
+
+def fields_of(struct: Column) -> Column:
+    """Like ``once``, with a column for each of a struct's fields."""
     return F.inline(F.array(struct))
 
 

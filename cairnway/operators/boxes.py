@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairnway.functions.geo import EARTH_RADIUS_M, HERE, POINT, cartesian_m, distance_m
+from cairnway.functions.values import fields_of
 from cairnway.operators import skew
 from cairnway.operators.grid import CELL
-from cairnway.operators.joins import Lookup
+from cairnway.operators.joins import Lookup, size_in_bytes
 from cairnway.sources.scratch import materialize
 
 # A row is compared with up to this many circles of one group directly.
@@ -30,8 +31,8 @@ _SMALLEST_LEAF_M = 1e-4
 # Every bound is widened by this, which is far more than its floating-point error.
 _MARGIN_M = 1e-6
 
-# What a box or a circle weighs in a lookup table, at most.
-_ENTRY_BYTES = 176
+# What a box's ids, bounds and sample weigh in a lookup table.
+_BOX_BYTES = 160
 
 _BOX = "_box"
 
@@ -52,8 +53,11 @@ class BoxTree:
         while self._edge(self._depth) > _LARGEST_LEAF_M:
             self._depth += 1
         while True:
-            sizes = self._circles.groupBy(self._box(self._depth)).count()
-            fullest, self._total = sizes.agg(F.max("count"), F.sum("count")).first()
+            leaves = self._circles.groupBy(self._box(self._depth)).agg(
+                F.count("*").alias("circles"),
+                (size_in_bytes(circles) + F.count("*") * _BOX_BYTES).alias("bytes"),
+            )
+            fullest, self._most_bytes = leaves.agg(F.max("circles"), F.sum("bytes")).first()
             if fullest <= _CIRCLES_PER_LEAF or self._edge(self._depth) < _SMALLEST_LEAF_M:
                 break
             self._depth += 1
@@ -112,7 +116,8 @@ class BoxTree:
                 .where(settled | F.isnotnull("_child"))
                 .withColumn("_settled", settled | (_to_far_corner() <= F.col("_narrowest")))
                 .withColumn(_BOX, F.coalesce(F.when(settled, whole), "_child", _BOX))
-                .select(*columns)
+                # This gives each level its own generated method, small enough to be compiled.
+                .select(fields_of(F.struct(*columns)))
             )
             if not boxes.is_broadcast:
                 frontier = materialize(frontier)
@@ -150,8 +155,8 @@ class BoxTree:
         return self._circles.select(box.alias(_BOX), *self._columns)
 
     def _lookup(self, table: DataFrame) -> Lookup:
-        # No table has more rows than there are circles, which mostly spares measuring it.
-        bounded = Lookup(table, [_BOX], size=self._total * _ENTRY_BYTES)
+        # No table outweighs all the circles with a box for each, which mostly spares measuring it.
+        bounded = Lookup(table, [_BOX], size=self._most_bytes)
         return bounded if bounded.is_broadcast else Lookup.pinned(table, [_BOX])
 
     def _edge(self, level: int) -> float:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.operators import kernels
+from cairnway.operators import kernels, skew
 from cairnway.settings import BLOCK_ROWS
 from cairnway.sources.scratch import checkpoint
 
@@ -28,7 +28,8 @@ def frequent_items(rows: DataFrame, item: Column, share: float, error: float) ->
         block_rows=BLOCK_ROWS.get(rows.sparkSession),
         counters=math.ceil(1 / error),
     )
-    summaries = rows.select(item.alias("item")).mapInArrow(summarise, "item long, count long")
+    items = skew.in_few_tasks(rows.select(item.alias("item")))
+    summaries = items.mapInArrow(summarise, "item long, count long")
     merged = checkpoint(summaries.groupBy("item").agg(F.sum("count").alias("count")))
     row_count = merged.where(F.col("item").isNull()).first()
     total = row_count["count"] if row_count else 0

@@ -23,8 +23,8 @@ def cell_of(position: Position, edge_m: Value) -> Column:
     """The id of the cell that holds a position, in the grid with cells of that size."""
     edge = column(edge_m).cast("double")
     band = _band(column(position.lat), edge)
-    cells = _cells_in_band(band, edge)
-    return F.xxhash64(edge, band, F.pmod(_index(column(position.lon), cells), cells))
+    around = F.pmod(column(position.lon) + 180.0, F.lit(360.0)) / 360.0
+    return F.xxhash64(edge, band, F.floor(around * _cells_in_band(band, edge)))
 
 
 def with_covering_cells(

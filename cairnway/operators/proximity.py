@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairnway.functions.geo import HERE, POINT, distance_m, on_earth
-from cairnway.functions.values import Value, column
+from cairnway.functions.values import Value, column, once
 from cairnway.operators import grid
 from cairnway.operators.boxes import CROWD, BoxTree
 from cairnway.operators.grid import CELL
@@ -95,12 +95,15 @@ class _CircleIndex:
         return BoxTree(circles, self._group, extent_m=self._edges[-1] + 2 * self._widest)
 
     def _with_cells(self, rows: DataFrame) -> DataFrame:
-        # A generator also keeps the cell from being worked out anew for the join's null check.
-        cells = F.array(*(grid.cell_of(HERE, edge) for edge in self._edges))
+        """The rows that may be covered, once for each grid and with their cell in it."""
+        edges = F.lit(self._edges)
         if rows.isStreaming:
             # Spark would move a filter ahead of the watermark, which has to see far rows as well.
-            return rows.withColumn(CELL, F.explode(F.when(self._in_reach, cells)))
-        return rows.where(self._in_reach).withColumn(CELL, F.explode(cells))
+            edges = F.when(self._in_reach, edges)
+        else:
+            rows = rows.where(self._in_reach)
+        cell = once(grid.cell_of(HERE, "_edge"))
+        return rows.withColumn("_edge", F.explode(edges)).withColumn(CELL, cell).drop("_edge")
 
 
 class Fence(_CircleIndex):

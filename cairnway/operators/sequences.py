@@ -15,22 +15,33 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cairnway.functions.values import holds
+from cairnway.functions.values import Value, column, holds, once
 from cairnway.operators import skew
 from cairnway.sources.scratch import checkpoint, checkpoint_and_measure, materialize
 
 # A row's slice, numbered from 0 within its key. Null for keys that are not cut.
 _SLICE = "_slice"
 
+# An aggregate that can also be applied to its own results, such as ``F.sum`` but not ``F.avg``.
+Fold = Callable[[Column], Column]
+
+
+def first_in_order(value: Column) -> Column:
+    return F.min_by(value, "place")
+
+
+def last_in_order(value: Column) -> Column:
+    return F.max_by(value, "place")
+
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
     """Order ``rows`` within each key, and add two columns.
 
     ``previous`` is the row before, as a struct. ``place`` is a number that grows along the order,
-    so that ``min_by`` and ``max_by`` can find the ends of a stretch without sorting it again.
+    by which ``first_in_order`` and ``last_in_order`` find the ends of a run without sorting again.
 
     The ``order`` columns must be non-null and together unique within a key. ``rows`` is read more
     than once, so store it first if it is costly or not deterministic.
@@ -60,8 +71,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequ
 class Sequences:
     """The result of ``in_order``. Every method returns a new one; ``rows`` has the data.
 
-    All the methods work within the one shuffle of ``in_order``. If keys were cut, each method that
-    looks beyond ``previous`` also takes one pass over the rows of those keys.
+    All the methods work within the one shuffle of ``in_order``. If keys were cut, each one that
+    adds a running value or neighbours also takes one pass over the rows of those keys.
     """
 
     rows: DataFrame
@@ -88,7 +99,7 @@ class Sequences:
         """Add the last of each value up to and including each row, ignoring nulls."""
 
         def last_of_slice(value: Column) -> Column:
-            return F.max_by(value, F.when(value.isNotNull(), F.col("place")))
+            return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
         return self._running(values, partial(F.last, ignorenulls=True), last_of_slice, F.coalesce)
 
@@ -104,15 +115,38 @@ class Sequences:
             near = near._fill_across_cuts(name, reach)
         return replace(self, rows=near.rows.drop("_own"))
 
-    def runs(self, number: str, continues: Column, member: Column | None = None) -> GroupedData:
-        """Group the ``member`` rows into runs, numbered from 1 per key in the column ``number``.
-
-        A member begins a run unless ``continues`` says that it extends the row before.
+    def runs(
+        self,
+        number: str,
+        continues: Column,
+        member: Column | None = None,
+        by: Sequence[str] = (),
+        **totals: tuple[Fold, Value],
+    ) -> DataFrame:
+        """The keys, ``number`` from 1 and ``totals`` of each run of ``member`` rows.
+
+        A member begins a run unless ``continues`` says that it extends the row before. A total is
+        a fold and what it is applied to, like ``rows=(F.sum, 1)``. With ``by``, each run is broken
+        down by those columns.
         """
         member = F.lit(True) if member is None else holds(member)
         begins = member & (F.isnull("previous") | ~holds(continues))
-        numbered = self.running_sums(**{number: begins.cast("long")})
-        return numbered.rows.where(member).groupBy(*self.keys, number)
+        members = self.rows.withColumn(number, F.count_if(begins).over(self._so_far)).where(member)
+        folded = [fold(column(value)).alias(name) for name, (fold, value) in totals.items()]
+        run = (*self.keys, number, *by)
+        if not self.sliced:
+            return members.groupBy(*run).agg(*folded)
+
+        # Each slice counts its own runs, and calls the one that it takes over number 0.
+        parts = members.groupBy(_SLICE, *run).agg(*folded, F.min("place").alias("place"))
+        parts = replace(self, rows=materialize(parts))
+        earlier = F.sum("_summary").over(_slices_of_key(Window.unboundedPreceding, -1))
+        renumbered = parts._amend(
+            parts._summarise_slices(F.max(number)).withColumn("_summary", earlier),
+            **{number: F.col(number) + F.zeroifnull("_summary")},
+        )
+        refolded = (fold(F.col(name)).alias(name) for name, (fold, _) in totals.items())
+        return renumbered.rows.groupBy(*run).agg(*refolded)
 
     def ranked_by(self, order: Sequence[str], rank: str, size: str) -> DataFrame:
         """The keys and new ``order`` columns, with each row's rank from 1 and its key's size."""
@@ -128,16 +162,20 @@ class Sequences:
         groups = (_SLICE, *self.keys) if self.sliced else self.keys
         return Window.partitionBy(*groups).orderBy(*self.order)
 
+    @property
+    def _so_far(self) -> WindowSpec:
+        return self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def _running(
         self,
         values: dict[str, Column],
-        accumulate: Callable[[Column], Column],
+        accumulate: Fold,
         of_slice: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Sequences:
         """Accumulate within each slice, then ``combine`` with what the earlier slices came to."""
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.with_columns(**{n: accumulate(v).over(so_far) for n, v in values.items()})
+        so_far = {name: accumulate(value).over(self._so_far) for name, value in values.items()}
+        local = self.with_columns(**so_far)
         if not self.sliced:
             return local
         summary = F.struct(*(of_slice(value).alias(name) for name, value in values.items()))
@@ -150,12 +188,8 @@ class Sequences:
 
     def _ranked(self, rank: str, size: str) -> Sequences:
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        local = self.with_columns(
-            **{
-                rank: F.count("*").over(self._window.rowsBetween(start, Window.currentRow)),
-                size: F.count("*").over(self._window.rowsBetween(start, end)),
-            }
-        )
+        count, all_rows = F.count("*"), self._window.rowsBetween(start, end)
+        local = self.with_columns(**{rank: count.over(self._so_far), size: count.over(all_rows)})
         if not self.sliced:
             return local
         summaries = self._summarise_slices(F.count("*")).withColumns(
@@ -226,7 +260,7 @@ def _cut_large_keys(
     """
     spark = rows.sparkSession
     rate = skew.sample_rate(spark)
-    sample = rows.sample(rate, skew.SAMPLE_SEED).coalesce(skew.most_parts(spark))
+    sample = skew.in_few_tasks(rows.sample(rate, skew.SAMPLE_SEED))
     sample, sampled = checkpoint_and_measure(sample, F.count("*"))
     sampled_per_slice = skew.part_size(spark, (sampled or 0) / rate) * rate
     if (sampled or 0) <= sampled_per_slice:
@@ -259,4 +293,4 @@ def _assign_slices(
     for bit in reversed(range(most_cuts.bit_length())):
         is_beyond = f"_position > get(_bounds, _passed | {2**bit - 1})"
         searched = searched.withColumn("_passed", F.expr(f"_passed | if({is_beyond}, {2**bit}, 0)"))
-    return searched.select(*rows.columns, F.col("_passed").alias(_SLICE))
+    return searched.select(*rows.columns, once(F.col("_passed")).alias(_SLICE))

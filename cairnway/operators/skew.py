@@ -5,7 +5,7 @@ The sample only decides where work is divided. Results always come from all the
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.settings import HOT_KEY_ROWS
 
@@ -39,3 +39,8 @@ def most_parts(spark: SparkSession) -> int:
 def part_size(spark: SparkSession, total: float) -> float:
     """The most that one key may hold of ``total`` rows before it is split into parts."""
     return max(HOT_KEY_ROWS.get(spark), total / most_parts(spark))
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in ``most_parts`` tasks at most, for a step that leaves one summary per task."""
+    return rows.coalesce(most_parts(rows.sparkSession))

@@ -66,14 +66,12 @@ def reconcile(huts: DataFrame, messages: DataFrame, state: str = PUBLISHED_STATE
 
 def status_history(messages: DataFrame) -> DataFrame:
     """Each hut's statuses in order of arrival, as numbered versions with validity periods."""
-    runs = (
-        in_order(decode_huts(messages), HUT_KEY, ["received_at", "message_id"])
-        .runs("version", continues=F.col("status") == F.col("previous.status"))
-        .agg(
-            F.min("status").alias("status"),
-            F.min("received_at").alias("began"),
-            F.count("*").alias("messages"),
-        )
+    runs = in_order(decode_huts(messages), HUT_KEY, ["received_at", "message_id"]).runs(
+        "version",
+        continues=F.col("status") == F.col("previous.status"),
+        status=(F.min, "status"),
+        began=(F.min, "received_at"),
+        messages=(F.sum, 1),
     )
     # A run also counts towards the version before it, which it ends. That needs no window, so a
     # hut whose status flaps endlessly is spread over all tasks.

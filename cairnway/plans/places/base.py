@@ -41,12 +41,14 @@ def visits(readings: DataFrame, fence: Fence, pause_s: float = LONGEST_PAUSE_S)
     follows_inside = F.col("previous.inside") & (step_seconds() <= pause_s)
     return (
         vehicle_order(_flagged_fixes(readings, fence), "inside")
-        .runs("visit_no", continues=follows_inside, member=inside | follows_inside)
-        .agg(
-            F.min(time).alias("entered_at"),
-            F.max(F.when(inside, time)).alias("last_inside_at"),
-            F.max(F.when(~inside, time)).alias("left_at"),
-            F.count_if(inside).alias("fixes"),
+        .runs(
+            "visit_no",
+            member=inside | follows_inside,
+            continues=follows_inside,
+            entered_at=(F.min, time),
+            last_inside_at=(F.max, F.when(inside, time)),
+            left_at=(F.max, F.when(~inside, time)),
+            fixes=(F.sum, inside.cast("long")),
         )
         .withColumn("visit_no", F.col("visit_no").cast("int"))
     )

@@ -13,7 +13,6 @@ from cairnway.operators.joins import lookup_join
 from cairnway.operators.nearest import with_nearest_point
 from cairnway.operators.proximity import Fence
 from cairnway.plans.huts.geography import enabled_points
-from cairnway.plans.tracks.episodes import time_span
 from cairnway.plans.tracks.steps import TIME_ORDER
 from cairnway.sources.scratch import checkpoint, materialize
 
@@ -27,13 +26,19 @@ def hut_traffic(readings: DataFrame, huts: DataFrame, within_m: float = 100.0) -
     positions = points.groupBy(*POINT).agg(F.min("point_id").alias("point_id"))
     by_position = (
         Fence(checkpoint(positions), within_m)
-        .partial_totals(fixes, ["day", "vehicle"], F.count("*").alias("fixes"), *time_span())
+        .partial_totals(
+            fixes,
+            ["day", "vehicle"],
+            F.count("*").alias("fixes"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
         .groupBy(*POINT, "day")
         .agg(
             F.sum("fixes").alias("fixes"),
             F.count_distinct("vehicle").alias("vehicles"),
-            F.min("start_time").alias("first_seen"),
-            F.max("end_time").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
     traffic = lookup_join(points, by_position, POINT)

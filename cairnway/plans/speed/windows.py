@@ -18,6 +18,7 @@ from cairnway.functions.event_time import (
 from cairnway.functions.geo import wrap_heading
 from cairnway.functions.telemetry import has_usable_speed, is_moving
 from cairnway.functions.values import first_row, is_finite
+from cairnway.operators import skew
 from cairnway.plans.tracks.steps import vehicle_order
 
 ROLLUP_PERIODS_S = (300, HOUR_S, DAY_S)
@@ -142,8 +143,9 @@ def moving_quantiles(readings: DataFrame) -> DataFrame:
     """The estimated 50th, 85th and 99th percentiles of moving speed, per vehicle and overall."""
     quantiles = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
     estimates = F.percentile_approx("speed", list(quantiles.values()), QUANTILE_ACCURACY)
+    # The fleet's figures merge one summary from every task.
     return (
-        readings.where(F.col("vehicle").isNotNull() & is_moving())
+        skew.in_few_tasks(readings.where(F.col("vehicle").isNotNull() & is_moving()))
         .rollup("vehicle")
         .agg(
             F.when(F.grouping("vehicle") == 1, "fleet").otherwise("vehicle").alias("scope"),

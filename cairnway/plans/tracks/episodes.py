@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.event_time import WINDOW_S, seconds_between
 from cairnway.functions.geo import HERE
 from cairnway.functions.telemetry import has_usable_speed, is_plausible_speed, is_standing
-from cairnway.functions.values import first_row, holds
+from cairnway.operators.sequences import first_in_order, last_in_order
 from cairnway.plans.tracks.steps import (
     LONGEST_STEP_S,
     is_drivable,
@@ -22,35 +22,26 @@ from cairnway.plans.tracks.steps import (
 LONGEST_PAUSE_S = 300
 
 
-def time_span() -> list[Column]:
-    """Aggregates: a group's ``start_time`` and ``end_time``."""
-    return [F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time")]
-
-
-def fixes_by_trip(readings: DataFrame, pause_s: float = LONGEST_PAUSE_S) -> DataFrame:
-    """Every fix, with its ``trip_no`` from 1 and whether it ``starts`` that trip."""
-    return (
-        ordered_fixes(readings)
-        .with_columns(starts=~holds(step_seconds() <= pause_s))
-        .running_sums(trip_no=F.col("starts").cast("long"))
-        .rows.withColumn("trip_no", F.col("trip_no").cast("int"))
-    )
-
-
 def trips(readings: DataFrame, pause_s: float = LONGEST_PAUSE_S) -> DataFrame:
     """Each trip's ends, fixes and length. Steps that no vehicle could drive add no distance."""
-    driven = ~F.col("starts") & is_drivable(F.col("metres"), step_seconds())
+    goes_on, metres = step_seconds() <= pause_s, F.col("metres")
+    driven = F.when(goes_on & is_drivable(metres, step_seconds()), metres).otherwise(0.0)
     return (
-        fixes_by_trip(readings, pause_s)
-        .withColumn("metres", step_metres())
-        .groupBy("vehicle", "trip_no")
-        .agg(
-            *time_span(),
-            *(F.min_by(name, "place").alias(f"start_{name}") for name in HERE),
-            *(F.max_by(name, "place").alias(f"end_{name}") for name in HERE),
-            F.count("*").alias("fixes"),
-            F.sum(F.when(driven, F.col("metres")).otherwise(0.0)).alias("distance_m"),
+        ordered_fixes(readings)
+        .with_columns(metres=step_metres())
+        .runs(
+            "trip_no",
+            continues=goes_on,
+            start_time=(F.min, "timestamp"),
+            end_time=(F.max, "timestamp"),
+            start_latitude=(first_in_order, "latitude"),
+            start_longitude=(first_in_order, "longitude"),
+            end_latitude=(last_in_order, "latitude"),
+            end_longitude=(last_in_order, "longitude"),
+            fixes=(F.sum, 1),
+            distance_m=(F.sum, driven),
         )
+        .withColumn("trip_no", F.col("trip_no").cast("int"))
     )
 
 
@@ -59,18 +50,21 @@ def stops(readings: DataFrame, shortest_s: float = 60) -> DataFrame:
 
     Fixes without a plausible speed are passed over and do not interrupt a stop.
     """
-    still_standing = is_standing("previous.speed") & (step_seconds() <= LONGEST_STEP_S)
     return (
         ordered_fixes(readings.where(is_plausible_speed()), "speed")
-        .runs("stop", continues=still_standing, member=is_standing())
-        .agg(
-            *time_span(),
-            seconds_between(F.min("timestamp"), F.max("timestamp")).alias("seconds"),
-            F.count("*").alias("fixes"),
-            *(F.min_by(name, "place").alias(name) for name in HERE),
+        .runs(
+            "stop",
+            member=is_standing(),
+            continues=is_standing("previous.speed") & (step_seconds() <= LONGEST_STEP_S),
+            start_time=(F.min, "timestamp"),
+            end_time=(F.max, "timestamp"),
+            fixes=(F.sum, 1),
+            latitude=(first_in_order, "latitude"),
+            longitude=(first_in_order, "longitude"),
         )
+        .withColumn("seconds", seconds_between("start_time", "end_time"))
         .where(F.col("seconds") >= shortest_s)
-        .drop("stop")
+        .select("vehicle", "start_time", "end_time", "seconds", "fixes", *HERE)
     )
 
 
@@ -79,17 +73,26 @@ def speeding(readings: DataFrame, limit_kmh: float = 100.0, shortest_s: float =
 
     Readings without a plausible speed are passed over. A silence of over one window ends a run.
     """
-    still_speeding = (F.col("previous.speed") > limit_kmh) & (step_seconds() <= WINDOW_S)
     return (
         vehicle_order(readings.where(has_usable_speed()), "speed")
-        .runs("episode", continues=still_speeding, member=F.col("speed") > limit_kmh)
-        .agg(
-            *time_span(),
-            F.count("*").alias("readings"),
-            F.avg("speed").alias("avg_speed"),
-            F.max("speed").alias("max_speed"),
-            first_row(-F.col("speed"), "timestamp")["timestamp"].alias("peak_time"),
+        .runs(
+            "episode",
+            member=F.col("speed") > limit_kmh,
+            continues=(F.col("previous.speed") > limit_kmh) & (step_seconds() <= WINDOW_S),
+            start_time=(F.min, "timestamp"),
+            end_time=(F.max, "timestamp"),
+            readings=(F.sum, 1),
+            speed_sum=(F.sum, "speed"),
+            peak=(F.min, F.struct(-F.col("speed"), "timestamp", "speed")),
         )
         .where(seconds_between("start_time", "end_time") >= shortest_s)
-        .drop("episode")
+        .selectExpr(
+            "vehicle",
+            "start_time",
+            "end_time",
+            "readings",
+            "speed_sum / readings AS avg_speed",
+            "peak.speed AS max_speed",
+            "peak.timestamp AS peak_time",
+        )
     )

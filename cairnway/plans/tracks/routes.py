@@ -17,7 +17,8 @@ from cairnway.functions.telemetry import is_standing
 from cairnway.functions.values import holds, last_row
 from cairnway.operators import grid
 from cairnway.operators.joins import lookup_join
-from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S, fixes_by_trip, time_span
+from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S
+from cairnway.plans.tracks.steps import ordered_fixes, step_seconds
 from cairnway.sources.scratch import checkpoint, materialize
 
 # Wide enough that a vehicle reporting every five seconds skips no cell that it crosses squarely.
@@ -42,7 +43,7 @@ def common_routes(
     ``route_trips``; and its ``similarity``, the estimated share of cells in common with the
     exemplar.
     """
-    paths = materialize(_paths(fixes_by_trip(readings, pause_s)))
+    paths = materialize(_paths(readings, pause_s))
     is_long = F.col("cells") >= fewest_cells
     members = _gather_at_exemplars(_lookalikes(paths.where(is_long), least_similarity))
     sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
@@ -72,15 +73,21 @@ def common_legs(readings: DataFrame, halt_s: float = WINDOW_S) -> DataFrame:
     return common_routes(readings.where(~holds(is_standing())), pause_s=halt_s)
 
 
-def _paths(fixes: DataFrame) -> DataFrame:
+def _paths(readings: DataFrame, pause_s: float) -> DataFrame:
     """Per ``trip``, its times, its number of ``cells`` and their ``signature``."""
-    visits = fixes.groupBy("vehicle", "trip_no", grid.cell_of(HERE, CELL_M).alias("cell"))
+    fixes = ordered_fixes(readings).with_columns(cell=grid.cell_of(HERE, CELL_M))
+    cells = fixes.runs(
+        "trip_no",
+        continues=step_seconds() <= pause_s,
+        by=["cell"],
+        start_time=(F.min, "timestamp"),
+        end_time=(F.max, "timestamp"),
+    )
     minima = ", ".join(f"min(xxhash64(cell, {seed}))" for seed in range(HASHES))
     # The hash comes first, so that trips sort in an order that favours no vehicle.
     trip = F.struct(F.xxhash64("vehicle", "trip_no").alias("lot"), "vehicle", "trip_no")
     return (
-        visits.agg(*time_span())
-        .groupBy("vehicle", "trip_no")
+        cells.groupBy("vehicle", "trip_no")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),

@@ -9,7 +9,7 @@ import math
 from random import Random
 
 from cairnway.schemas import HUT
-from tests.support import INF, NAN, at, degrees, message, numbered
+from tests.support import INF, NAN, at, degrees, message, numbered, reading
 
 YARD = (48.1, 11.5)
 PLACES = [YARD, (-16.8, 180.0), (89.9999, 30.0), (-90.0, 0.0), (0.0, 0.0), (78.2, -179.9995)]
@@ -53,9 +53,11 @@ CORRUPT_MESSAGES = [
 def tables(seed: int = 1) -> dict[str, list]:
     random = Random(seed)
     huts = _huts(random)
-    events = [_as_message(reading) for reading in _readings(random)]
+    events = [_as_message(sent) for sent in _readings(random)]
+    parked_far_away = [reading("Van", n, speed=0.0) for n in range(12)]
+    readings = _readings(random) + _from_long_ago() + parked_far_away
     return {
-        "gps_readings": _with_ids("reading_id", _readings(random) + _from_long_ago(), random),
+        "gps_readings": _with_ids("reading_id", readings, random),
         "gps_topic": _with_ids("message_id", events + [*map(message, CORRUPT_MESSAGES)], random),
         "track_starts": [(name, *near(random, YARD, 50)) for name in ("van", "", "vän", "idle")],
         "base_points": [(9, *YARD), (3, *YARD), *((-n, *near(random, YARD, 20)) for n in range(4))],
@@ -110,7 +112,7 @@ def _readings(random: Random) -> list[dict]:
             pace = _sometimes(random, [0.0, 0.0, 60.0, 120.0], pace)
             position = near(random, _sometimes(random, PLACES, place, 0.02), 30)
             latitude, longitude = _sometimes(random, ODD_POSITIONS + PLACES, position)
-            reading = {
+            sent = {
                 "vehicle": vehicle,
                 "latitude": latitude,
                 "longitude": longitude,
@@ -120,8 +122,8 @@ def _readings(random: Random) -> list[dict]:
                 "received_at": at(second + random.choice(DELAYS_S)),
             }
             later = at(second + random.choice(DELAYS_S))
-            again = [[reading], [{**reading, "speed": 1.5, "received_at": later}]]
-            found += [reading, *_sometimes(random, again, [])]
+            again = [[sent], [{**sent, "speed": 1.5, "received_at": later}]]
+            found += [sent, *_sometimes(random, again, [])]
     return found + [found[-1]] * 40
 
 
@@ -135,9 +137,9 @@ def _from_long_ago() -> list[dict]:
     ]
 
 
-def _as_message(reading: dict) -> dict:
-    unwritable = {name: None for name, v in reading.items() if v != v or v in (INF, -INF)}
-    return {**message(reading | unwritable), "received_at": reading["received_at"]}
+def _as_message(sent: dict) -> dict:
+    unwritable = {name: None for name, v in sent.items() if v != v or v in (INF, -INF)}
+    return {**message(sent | unwritable), "received_at": sent["received_at"]}
 
 
 def _site_points(random: Random) -> list[dict]:

@@ -8,8 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cairnway.operators.sequences import in_order
-from tests.support import assert_rows, limits, rows, table
+from cairnway.operators import skew
+from cairnway.operators.sequences import first_in_order, in_order, last_in_order
+from tests.support import assert_rows, limits, plan_of, rows, table
 
 SIZES = {"hot": 300, None: 60, "short": 3, "single": 1}
 
@@ -82,10 +83,23 @@ def test_neighbours_are_gathered_from_several_slices(ordered, values):
 
 def test_runs_are_numbered_and_joined_across_slices(ordered, values):
     def runs(own):
-        return [len(list(run)) for is_null, run in groupby(own, lambda v: v is None) if is_null]
-
-    found = ordered.runs("run", F.isnull("previous.value"), member=F.isnull("value")).count()
-    assert_rows(found, [(k, *run) for k, own in values.items() for run in enumerate(runs(own), 1)])
+        stretches = groupby(range(len(own)), lambda n: own[n] is None)
+        return [list(run) for is_null, run in stretches if is_null]
+
+    found = ordered.runs(
+        "run",
+        member=F.isnull("value"),
+        continues=F.isnull("previous.value"),
+        length=(F.sum, 1),
+        first=(first_in_order, "n"),
+        last=(last_in_order, "n"),
+    )
+    expected = [
+        (key, number, len(run), run[0], run[-1])
+        for key, own in values.items()
+        for number, run in enumerate(runs(own), 1)
+    ]
+    assert_rows(found, expected)
 
 
 def test_ranking_by_another_order(ordered):
@@ -102,3 +116,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
         ordered = in_order(skewed, ["key"], ["id"]).rows
     per_task = ordered.groupBy(F.spark_partition_id()).agg(F.count("previous"))
     assert max(count for _, count in per_task.collect()) < 2 * 300_000 / 32
+
+
+def test_the_plan_stays_small_with_thousands_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PARTS_PER_TASK", skew.MOST_PARTS)
+    with limits(spark, hot_key_rows=8):
+        ordered = in_order(spark.range(100_000).withColumn("key", F.lit("a")), ["key"], ["id"])
+    sums = ordered.running_sums(total=F.col("id")).rows
+    assert len(plan_of(sums.where(F.isnotnull("_slice")))) < 20_000
+    assert sums.where("total != id * (id + 1) div 2 OR previous.id != id - 1").count() == 0
+    assert sums.agg(F.count("previous"), F.max("_slice")).first() == (99_999, 12_499)
