@@ -71,9 +71,7 @@ def hut_publish_changes(spark: SparkSession, args: Namespace) -> None:
 @commands.add(_delivery, location("--output", "holds the tables accepted and quarantine"))
 def hut_intake(spark: SparkSession, args: Namespace) -> None:
     """Validate the files, load their sound records and quarantine the others."""
-    records = _records(spark, args)
-    file_id_type = records.schema["file_id"].dataType.simpleString()
-    deliveries.Intake(spark, args.output, file_id_type).load(records, args.name)
+    deliveries.Intake(spark, args.output).load(_records(spark, args), args.name)
 
 
 @commands.add(

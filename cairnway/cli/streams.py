@@ -140,5 +140,5 @@ def gps_positions(spark: SparkSession, args: Namespace) -> None:
 @commands.add(_gps_topic, options.fence, _tables)
 def gps_fence_alerts(spark: SparkSession, args: Namespace) -> None:
     """Record every time a vehicle enters or leaves the base fence."""
-    alerts = vehicles.FenceAlerts(spark, args.output, chosen_fence(spark, args))
-    chosen_run(args).execute([alerts.branch(subscribe(spark, args))])
+    alerts = vehicles.FenceAlerts(spark, args.output)
+    chosen_run(args).execute([alerts.branch(subscribe(spark, args), chosen_fence(spark, args))])

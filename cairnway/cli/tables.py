@@ -1,18 +1,41 @@
-"""The command that runs any named query over a folder of tables."""
+"""Commands that print or copy a result: a named query, or a table that one of the jobs keeps."""
 
 from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.cli import options
 from cairnway.cli.options import location, option
+from cairnway.plans.gps.activity import ActivitySummaries
+from cairnway.plans.gps.archive import Archive
+from cairnway.plans.huts.deliveries import Catalogue, Intake
+from cairnway.plans.places.daily import daily_table
+from cairnway.plans.speed.lateness import WindowStore
 from cairnway.registry import all_queries
+from cairnway.streaming.huts import LiveReport
+from cairnway.streaming.vehicles import FenceAlerts, LatestPositions
 
 commands = options.Commands()
 
+# How to read each kept table, from the location that its job was given.
+KEPT_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "accepted-huts": lambda spark, uri: Intake(spark, uri).accepted.read(),
+    "quarantined-huts": lambda spark, uri: Intake(spark, uri).quarantine.read(),
+    "catalogue": lambda spark, uri: Catalogue(spark, uri).huts.read(),
+    "set-aside-huts": lambda spark, uri: Catalogue(spark, uri).set_aside.read(),
+    "hut-counts": lambda spark, uri: LiveReport(spark, uri).counts.read(),
+    "archive": lambda spark, uri: Archive(spark, uri).read(),
+    "activity": lambda spark, uri: ActivitySummaries(spark, uri).active_vehicles(),
+    "daily-summary": lambda spark, uri: daily_table(spark, uri).read(),
+    "windows": lambda spark, uri: WindowStore(spark, uri).statistics(),
+    "positions": lambda spark, uri: LatestPositions(spark, uri).table.read(),
+    "fence-alerts": lambda spark, uri: FenceAlerts(spark, uri).transitions.read(),
+}
+
 
 def _query_name(parser: ArgumentParser) -> None:
     queries = all_queries()
@@ -23,16 +46,29 @@ def _query_name(parser: ArgumentParser) -> None:
     )
 
 
-@commands.add(
-    _query_name,
-    location("--tables", "the folder of input tables"),
-    location("--output", "a new Parquet table for the result, instead of printing", False),
-    option("--show", "how many rows to print", 20),
-)
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the named queries over a folder of tables."""
-    result = all_queries()[args.name](spark, args.tables)
+def _kind_of_table(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=KEPT_TABLES, metavar="KIND", help=", ".join(KEPT_TABLES))
+
+
+def _destination(parser: ArgumentParser) -> None:
+    location("--output", "a new Parquet table for the result, instead of printing", False)(parser)
+    option("--show", "how many rows to print", 20)(parser)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+
+
+@commands.add(_query_name, location("--tables", "the folder of input tables"), _destination)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the named queries over a folder of tables."""
+    _deliver(all_queries()[args.name](spark, args.tables), args)
+
+
+@commands.add(_kind_of_table, location("--table", "the location that its job uses"), _destination)
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Give the current rows of a table that one of the jobs keeps."""
+    _deliver(KEPT_TABLES[args.kind](spark, args.table), args)

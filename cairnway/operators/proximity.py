@@ -25,7 +25,12 @@ from cairnway.operators.joins import Lookup, lookup_join, size_in_bytes
 DEFAULT_RADIUS_M = 10.0
 
 
-class _CircleIndex:
+class CircleIndex:
+    """What ``Fence`` and ``Circles`` share: circles listed under ``cells`` in one or more grids.
+
+    ``edges`` are the grids' cell sizes, from the smallest. Building an index measures it.
+    """
+
     _group: Sequence[str] = ()
 
     def __init__(self, cells: DataFrame, radius: Column, edges: list[float], on: Sequence[str]):
@@ -106,7 +111,7 @@ class _CircleIndex:
         return rows.withColumn("_edge", F.explode(edges)).withColumn(CELL, cell).drop("_edge")
 
 
-class Fence(_CircleIndex):
+class Fence(CircleIndex):
     """Circles of one radius around any number of points. The boundary counts as inside.
 
     With ``on``, a circle covers only rows that also equal it in those columns.
@@ -130,11 +135,13 @@ class Fence(_CircleIndex):
 
     def flag(self, rows: DataFrame, name: str = "inside") -> DataFrame:
         """All rows, with a column that is true for those within the fence and else false."""
-        cell = F.when(self._in_reach, grid.cell_of(HERE, self._edges[0])).otherwise(0)
+        # Rows out of reach need no true cell, but must not all meet under one key in a shuffle.
+        nowhere = F.lit(0) if self._lookup.is_broadcast else F.xxhash64(*rows.columns)
+        cell = F.when(self._in_reach, grid.cell_of(HERE, self._edges[0])).otherwise(nowhere)
         return self._lookup.flag(rows.withColumn(CELL, cell), name, self._covers).drop(CELL)
 
 
-class Circles(_CircleIndex):
+class Circles(CircleIndex):
     """Circles that each have their own ``radius_m``, which must be finite and not negative.
 
     Circles of very different sizes go into grids of different cell sizes. ``group`` names a
@@ -182,10 +189,12 @@ class Circles(_CircleIndex):
         """A row for each row and group with a circle that covers it, however many do.
 
         The search in a group ends at its first such circle. No duplicates arise, so a table needs
-        no further shuffle and a stream needs no state. Given a ``key`` that identifies a table's
-        rows, those that narrowly miss a crowd of circles do not have to try them all.
+        no further shuffle and a stream needs no state. But that takes two joins, and a row that
+        narrowly misses a crowd tries all of it. Given a ``key`` that identifies a table's rows, a
+        crowded or large index is searched for the nearest circle instead.
         """
-        if key and (tree := self._tree_if_crowded()):
+        tree = self._tree_if_crowded() if key else None
+        if tree or (key and not self._lookup.is_broadcast):
             nearest = self._nearest(tree, rows, [key, *self._group], 1, F.lit(0.0))
             return nearest.select(*rows.columns, *self._group)
         keys = [CELL, *self._group]

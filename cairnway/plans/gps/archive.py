@@ -62,12 +62,15 @@ class Archive:
         self.table.replace_dates(updated, few_dates=True)
 
     def _with_stored(self, arrivals: DataFrame) -> DataFrame:
-        """A few late rows reopen a whole date. Its other rows are copied without a shuffle."""
+        """The arrivals, merged with the stored rows of the dates that they reopen."""
         date = utc_date("timestamp").cast("string")
         keys = arrivals.where(date.isin(*self.table.current_folders())).select(*_KEY).distinct()
         measures = F.struct(size_in_bytes(keys), F.collect_set(date))
         keys, (size, dates) = checkpoint_and_measure(keys, measures)
         revised, stored = Lookup(keys, _KEY, size), self.table.read(dates)
+        if not revised.is_broadcast:
+            return _merged(arrivals.unionByName(stored))
+        # With few late rows, the other rows of their dates are copied without a shuffle.
         merged = _merged(arrivals.unionByName(revised.join(stored, "left_semi")))
         return merged.unionByName(revised.join(stored, "left_anti"))
 

@@ -45,10 +45,11 @@ def verdict() -> Column:
 class Intake:
     """The tables ``accepted`` and ``quarantine``, between which all delivered records are shared.
 
-    The quarantine keeps the original texts, so that a record can be mended and sent again.
+    The quarantine keeps the original texts, so that a record can be mended and sent again. Files
+    are known by their paths, or by a ``long`` id if they are labelled uploads.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_id_type: str = "long"):
+    def __init__(self, spark: SparkSession, location: str, file_id_type: str = "string"):
         texts = ", ".join(f"`{name}` string" for name in ("verdict", *HUT.names, "ragged_record"))
         file_id = f"file_id {file_id_type}"
         self.accepted = LogTable(spark, f"{location}/accepted", extended(HUT, file_id))

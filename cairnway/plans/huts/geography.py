@@ -41,7 +41,7 @@ def has_mileage() -> Column:
 def duplicate_listings(huts: DataFrame, within_m: float = 100.0) -> DataFrame:
     """Pairs of huts close together whose names differ only in case and white space."""
     match_name = F.trim(F.regexp_replace(F.lower("name"), f"{WHITE_SPACE}+", " "))
-    named = located(huts, match_name.alias("match_name")).where(F.col("match_name") != "")
+    named = materialize(located(huts, match_name.alias("match_name")).where("match_name != ''"))
     others = named.select(F.col("hut_id").alias("hut_id_b"), "match_name", *as_point())
     return (
         Fence(others, within_m, on=["match_name"])

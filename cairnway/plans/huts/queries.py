@@ -58,7 +58,7 @@ def hut_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hut_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound delivered records, quarantine the rest, and count both per file."""
-    intake = deliveries.Intake(spark, scratch_folder(spark, "intake"))
+    intake = deliveries.Intake(spark, scratch_folder(spark, "intake"), file_id_type="long")
     intake.load(delivered_records(spark, data_dir), "uploads")
     return intake.account()
 

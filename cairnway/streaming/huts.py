@@ -28,7 +28,7 @@ class LiveReport:
 
     A hut's status is that of its latest message, so neither a rerun of the publisher nor the order
     in which messages are read changes the counts. A batch adjusts the counts by the huts that it
-    names; the other huts are neither shuffled nor rewritten.
+    names; the other huts are not rewritten.
     """
 
     STATUSES = """

@@ -150,6 +150,7 @@ def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fence_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every time a vehicle enters or leaves the base fence, running once a day."""
     replay = Replay(spark, data_dir, "gps_topic")
-    alerts = vehicles.FenceAlerts(spark, replay.folder, _base_fence(spark, data_dir))
-    replay.play(alerts.branch(replay.subscribe()), deliveries=replay.day_by_day())
+    alerts = vehicles.FenceAlerts(spark, replay.folder)
+    branch = alerts.branch(replay.subscribe(), _base_fence(spark, data_dir))
+    replay.play(branch, deliveries=replay.day_by_day())
     return alerts.transitions.read()

@@ -7,6 +7,8 @@ carries the batch's tag, so a batch that is repeated after a failure takes effec
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,22 +61,21 @@ class FenceAlerts:
     vehicle's alerts alternate and are never taken back.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fence: Fence):
-        self._fence = fence
+    def __init__(self, spark: SparkSession, location: str):
         event = "message_id long, vehicle string, timestamp timestamp"
         self.transitions = LogTable(spark, f"{location}/transitions", f"{event}, transition string")
         self.sides = SnapshotTable(spark, f"{location}/sides", f"{event}, inside boolean")
 
-    def branch(self, messages: DataFrame) -> Branch:
+    def branch(self, messages: DataFrame, fence: Fence) -> Branch:
         fixes = _fixes(messages).select("vehicle", *_EVENT_ORDER, *HERE)
-        return Branch("fence_alerts", fixes, outputs.each_batch(self.apply))
+        return Branch("fence_alerts", fixes, outputs.each_batch(partial(self.apply, fence)))
 
-    def apply(self, fixes: DataFrame, tag: str) -> None:
+    def apply(self, fence: Fence, fixes: DataFrame, tag: str) -> None:
         sides = self.sides.read()
         remembered = sides.selectExpr("vehicle", "timestamp AS known_until", "inside AS was_inside")
         fresh = (
             Lookup(remembered, ["vehicle"])
-            .join(self._fence.flag(fixes, "inside"), "left")
+            .join(fence.flag(fixes, "inside"), "left")
             .where(~holds(F.col("timestamp") <= F.col("known_until")))
             .select(*sides.columns, "was_inside")
         )

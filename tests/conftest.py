@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # One test loses shuffle data on purpose, again and again.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Far from UTC and off the full hour, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

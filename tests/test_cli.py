@@ -50,6 +50,17 @@ def run(spark, tmp_path, monkeypatch):
     return lambda line: cli.main(shlex.split(line.format(tmp_path)))
 
 
+@pytest.fixture
+def read(run, spark, tmp_path):
+    """The rows of a table that a job keeps in {0}/out."""
+
+    def current_rows(kind: str) -> list[tuple]:
+        run(f"read {kind} --table {{0}}/out --output {{0}}/{kind}-copy")
+        return rows(spark.read.parquet(f"{tmp_path}/{kind}-copy"))
+
+    return current_rows
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -86,40 +97,51 @@ def test_the_report_logs_nine_counts(run, caplog):
     ]
 
 
-def test_huts_travel_from_publisher_to_subscribers(run, spark, tmp_path):
+def test_huts_travel_from_publisher_to_subscribers(run, read, spark, tmp_path):
     run("hut-publish --files {0}/huts.csv --topic-folder {0}")
     run(f"hut-subscribe {FROM_START}")
     run(f"hut-live-report {FROM_START}")
     sent = [(None, "F|South|Cedar|New Mexico"), (None, "T|null|Dune|New Mexico")]
     assert rows(spark.read.parquet(f"{tmp_path}/out/tail")) == sent
-    assert rows(spark.read.parquet(f"{tmp_path}/out/counts"))[0][:3] == ("New Mexico", 2, 1)
+    assert read("hut-counts") == [("New Mexico", 2, 1)]
 
 
-def test_a_delivery_is_checked_announced_merged_and_exported(run, spark, tmp_path):
+def test_a_delivery_is_checked_announced_merged_and_exported(run, read, spark, tmp_path):
     delivery = "--files {0}/huts.csv --name monday"
-    run(f"hut-intake {delivery} --output {{0}}/intake")
+    run(f"hut-intake {delivery} --output {{0}}/out")
     run("hut-publish-changes --files {0}/huts.csv --huts {0}/huts.parquet --topic-folder {0}")
-    run(f"hut-upsert {delivery} --catalogue {{0}}/catalogue --initial {{0}}/huts.parquet")
-    run("hut-export --catalogue {0}/catalogue --output {0}/export")
-    assert spark.read.parquet(f"{tmp_path}/intake/quarantine").count() == 5
+    run(f"hut-upsert {delivery} --catalogue {{0}}/out --initial {{0}}/huts.parquet")
+    run("hut-export --catalogue {0}/out --output {0}/export")
+    counts = {"accepted-huts": 1, "quarantined-huts": 5, "catalogue": 4, "set-aside-huts": 2}
+    assert {kind: len(read(kind)) for kind in counts} == counts
     assert len(rows(as_text(FolderTopic(str(tmp_path), "huts").read(spark)))) == 4
     exported = read_huts(spark, f"{tmp_path}/export").select("name", "status")
     assert rows(exported) == [("Aspen", "T"), ("Birch", "t"), ("Cedar", "F"), ("Elm", "T")]
 
 
 @pytest.mark.parametrize(
-    ("line", "count"),
-    {
-        "gps-archive": 3,
-        "gps-activity": 1,
-        f"daily-summary {FENCE}": 1,
-        "windows-store": 2,
-        "windows-repair": 1,
-    }.items(),
+    ("line", "kind", "count"),
+    [
+        ("gps-archive", "archive", 3),
+        ("gps-activity", "activity", 3),
+        (f"daily-summary {FENCE}", "daily-summary", 1),
+        ("windows-store", "windows", 2),
+        ("windows-repair", "windows", 1),
+    ],
 )
-def test_batch_jobs_on_readings_store_their_tables(run, spark, tmp_path, line, count):
-    run(f"{line} {READINGS} --table {{0}}/table")
-    assert spark.read.parquet(f"{tmp_path}/table").count() == count
+def test_batch_jobs_on_readings_keep_their_tables(run, read, line, kind, count):
+    run(f"{line} {READINGS} --table {{0}}/out")
+    assert len(read(kind)) == count
+
+
+@pytest.mark.parametrize(
+    ("line", "kind", "count"),
+    [("gps-positions", "positions", 1), (f"gps-fence-alerts {FENCE}", "fence-alerts", 2)],
+)
+def test_subscribers_keep_their_tables(run, read, line, kind, count):
+    run(f"gps-publish {READINGS} --topic-folder {{0}}")
+    run(f"{line} {FROM_START}")
+    assert len(read(kind)) == count
 
 
 @pytest.mark.parametrize(
@@ -131,8 +153,6 @@ def test_batch_jobs_on_readings_store_their_tables(run, spark, tmp_path, line, c
         "gps-sliding-speed --window 60": {"sliding_speed": 2},
         "gps-site-windows --site-points {0}/site_points.parquet": {"site_windows": 1},
         "gps-sessions": {"sessions": 1},
-        "gps-positions": {"": 1},
-        f"gps-fence-alerts {FENCE}": {"transitions": 2},
     }.items(),
 )
 def test_readings_travel_from_publisher_to_subscriber(run, spark, tmp_path, line, counts):

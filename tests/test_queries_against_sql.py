@@ -23,7 +23,8 @@ ADAPTIVE = """
     harsh_manoeuvres vehicle_trips vehicle_stops speeding_episodes track_simplify
     geofence_hits base_visits base_occupancy vehicle_daily_summary site_geofence_hits site_usage
     site_flows fence_zones hut_vehicle_traffic vehicle_nearest_hut vehicle_encounters stop_hotspots
-    gps_feed_end_to_end stream_geofence stream_site_windows stream_fence_transitions
+    site_visits unfenced_hotspots stream_hut_report gps_feed_end_to_end stream_geofence
+    stream_site_windows stream_fence_transitions
 """.split()
 
 # The queries that search through a tree of boxes when many points are close together.

@@ -189,8 +189,8 @@ def test_a_repeated_batch_counts_once_and_late_events_move_nothing(rig, crash_on
 
 
 def test_a_repeated_batch_raises_each_alert_once(rig, fence, crash_once):
-    alerts = vehicles.FenceAlerts(rig.spark, str(rig.folder), fence)
-    branch, away = alerts.branch(rig.stream()), {"latitude": 41.0}
+    alerts = vehicles.FenceAlerts(rig.spark, str(rig.folder))
+    branch, away = alerts.branch(rig.stream(), fence), {"latitude": 41.0}
     rig.deliver(branch, reading("a", 10))
     late, leaves, returns = reading("a", 10, **away), reading("a", 20, **away), reading("a", 30)
     crash_once("sides")
