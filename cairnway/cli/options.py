@@ -119,12 +119,25 @@ def chosen_readings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def fence(parser: ArgumentParser) -> None:
-    location("--base-points", "a Parquet table of the points that make the base fence")(parser)
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--base-points", metavar="URI", help="a Parquet table of the base's points")
+    either.add_argument(
+        "--point",
+        nargs=2,
+        type=float,
+        action="append",
+        metavar=("LAT", "LON"),
+        help="one of the base's points; may be repeated",
+    )
     option("--radius", "metres around each point", DEFAULT_RADIUS_M)(parser)
 
 
 def chosen_fence(spark: SparkSession, args: Namespace) -> Fence:
-    return base_fence(read_parquet(spark, args.base_points, schemas.BASE_POINT), args.radius)
+    if args.point:
+        points = spark.createDataFrame(args.point, "base_lat double, base_lon double")
+    else:
+        points = read_parquet(spark, args.base_points, schemas.BASE_POINT)
+    return base_fence(points, args.radius)
 
 
 lateness = option("--lateness", "seconds that a window waits for late events", LATENESS_S)

@@ -92,6 +92,13 @@ def relax_edges(batches: Batches, block_rows: int) -> Batches:
         yield pa.record_batch({"node": nodes[best < given], "cost": best[best < given]})
 
 
+def drop_copies(batches: Batches) -> Batches:
+    """Each batch's distinct rows."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def count_frequent(batches: Batches, block_rows: int, counters: int) -> Batches:
     """A Misra-Gries summary of a task's ``item`` values, then its row count under a null item."""
     items, counts, rows = np.empty(0, np.int64), np.empty(0, np.int64), 0

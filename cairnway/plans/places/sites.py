@@ -28,13 +28,19 @@ def usable_points(site_points: DataFrame) -> DataFrame:
 
 def site_circles(site_points: DataFrame) -> Circles:
     """The circles of all sites. One that a site lists repeatedly counts under its lowest id."""
-    circles = (
+    return Circles(_lowest_ids(site_points, "site_id"), group="site_id")
+
+
+def _lowest_ids(site_points: DataFrame, *per: str) -> DataFrame:
+    """The usable points of sites, without those that repeat the circle of a lower id."""
+    first = F.min_by("site_id", "point_id").alias("first_site")
+    return checkpoint(
         usable_points(site_points)
         .where(F.col("site_id").isNotNull())
-        .groupBy("site_id", *POINT, "radius_m")
-        .agg(F.min("point_id").alias("point_id"))
+        .groupBy(*per, *POINT, "radius_m")
+        .agg(F.min("point_id").alias("point_id"), first)
+        .select("point_id", F.col("first_site").alias("site_id"), *POINT, "radius_m")
     )
-    return Circles(checkpoint(circles), group="site_id")
 
 
 def site_hits(readings: DataFrame, site_points: DataFrame) -> DataFrame:
@@ -113,11 +119,9 @@ def flows(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     Where sites overlap, a fix belongs to the one with the nearest covering point.
     """
     fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
-    at_sites = materialize(
-        site_circles(site_points)
-        .nearest(fixes, ["reading_id"])
-        .select("vehicle", *TIME_ORDER, "site_id")
-    )
+    # Of equal circles only the one with the lowest id can win, whichever sites list them.
+    nearest = Circles(_lowest_ids(site_points)).nearest(fixes, ["reading_id"])
+    at_sites = materialize(nearest.select("vehicle", *TIME_ORDER, "site_id"))
     origin, destination = F.col("previous.site_id"), F.col("site_id")
     return (
         vehicle_order(at_sites, "site_id")

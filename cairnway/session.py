@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""A Spark session with the settings that suit these jobs. They do not depend on any of them."""
 
 from __future__ import annotations
 

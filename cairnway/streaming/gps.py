@@ -18,6 +18,7 @@ from cairnway.functions.geo import HERE, on_earth
 from cairnway.functions.payloads import decode_gps, is_unreadable
 from cairnway.functions.telemetry import is_attributable
 from cairnway.functions.values import holds, is_finite
+from cairnway.operators import kernels
 from cairnway.operators.proximity import Circles, Fence
 from cairnway.plans.gps.events import as_messages
 from cairnway.plans.speed.windows import window_statistics
@@ -104,6 +105,8 @@ def distinct_events(messages: DataFrame, memory_s: int = MEMORY_S) -> DataFrame:
     # State is matched by its bytes, so -0.0 is made 0.0 first.
     numbers = {name: F.col(name) + 0.0 for name in (*HERE, "speed", "heading")}
     events = decode_gps(messages).where(is_attributable()).withColumns(numbers)
+    # Spark merges a stream's copies only after the shuffle, where a flood would meet in one task.
+    events = events.mapInArrow(kernels.drop_copies, GPS_EVENT)
     return _allowing(events, memory_s).dropDuplicates(GPS_EVENT.names)
 
 

@@ -69,7 +69,10 @@ def tables(seed: int = 1) -> dict[str, list]:
 
 
 def crowded_tables(seed: int = 2) -> dict[str, list]:
-    """The same, with most huts, site points and readings at distinct positions in one spot."""
+    """The same, with most huts, site points and readings at distinct positions in one spot.
+
+    In another spot, dozens of sites share their circles.
+    """
     random, found = Random(seed), tables(seed)
 
     def crowd(name: str, id_column: str, within_m: float, **choices: list) -> None:
@@ -82,6 +85,9 @@ def crowded_tables(seed: int = 2) -> dict[str, list]:
     crowd("gps_readings", "reading_id", 170)
     crowd("site_points", "point_id", 30, site_id=[70] * 9 + [71], radius_m=[0.0, 2.0, None, 25.0])
     crowd("huts", "hut_id", 60, status=["T"], mileage_one_way=[None, 0.01, 0.02, 3.0, 8.0])
+    for number in range(1000, 1060):
+        shared = {"latitude": YARD[0], "longitude": YARD[1] + number % 2 / 1e4, "radius_m": 20.0}
+        found["site_points"].append({**shared, "point_id": number, "site_id": number % 43 + 2})
     return found
 
 

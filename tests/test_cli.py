@@ -148,6 +148,7 @@ def test_subscribers_keep_their_tables(run, read, line, kind, count):
     ("line", "counts"),
     {
         f"gps-subscribe {FENCE}": {"raw": 3, "nearby": 2, "windows": 1},
+        "gps-subscribe --point 1 -105 --point 2 2": {"nearby": 1},
         "gps-ingest": {"valid": 3},
         "gps-distinct": {"distinct": 3},
         "gps-sliding-speed --window 60": {"sliding_speed": 2},

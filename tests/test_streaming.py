@@ -102,6 +102,15 @@ def test_copies_are_recognised_for_48_hours_and_then_forgotten(rig):
     assert rig.stored(distinct) == expected and state == 2
 
 
+def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(rig):
+    distinct = rig.branch(gps.distinct_events(rig.stream()))
+    rig.send(*[reading("a", 0, speed=None)] * 500)
+    with rig.run.start([distinct]) as running:
+        running.wait()
+        [state] = running.queries[0].recentProgress[0].stateOperators
+    assert len(rig.stored(distinct)) == 1 and state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_on_a_cluster_the_state_is_kept_on_disk(rig, monkeypatch):
     monkeypatch.setattr(runs, "is_local", lambda spark: False)
     windows = rig.branch(gps.speed_windows(rig.stream()))
