@@ -45,9 +45,10 @@ def common_routes(
     """
     paths = materialize(_paths(readings, pause_s))
     is_long = F.col("cells") >= fewest_cells
-    members = _gather_at_exemplars(_lookalikes(paths.where(is_long), least_similarity))
-    sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
-    common = lookup_join(members, sizes.where(F.col("route_trips") >= fewest_trips), ["leader"])
+    first = _routes(paths.where(is_long), least_similarity, fewest_trips)
+    # Trips are left over when their leader joins a route that they do not fit. They get new ones.
+    left_over = materialize(paths.where(is_long).join(first, "trip", "left_anti"))
+    common = first.union(_routes(left_over, least_similarity, fewest_trips))
     verdict = (
         F.when(F.col("leader").isNotNull(), "common")
         .when(is_long, "unusual")
@@ -98,6 +99,14 @@ def _paths(readings: DataFrame, pause_s: float) -> DataFrame:
     )
 
 
+def _routes(paths: DataFrame, least_similarity: float, fewest_trips: int) -> DataFrame:
+    """The trips that gather in sufficient numbers, with their exemplar as ``leader``."""
+    members = _gather_at_exemplars(_lookalikes(paths, least_similarity))
+    sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
+    large = sizes.where(F.col("route_trips") >= fewest_trips)
+    return checkpoint(lookup_join(members, large, ["leader"]))
+
+
 def _lookalikes(paths: DataFrame, least_similarity: float) -> DataFrame:
     """Each ``trip`` with the ``leader`` trips of its buckets that it resembles, itself included."""
     bands = ", ".join(

@@ -12,8 +12,20 @@ from cairnway.schemas import BASE_POINT
 from cairnway.sources.stored import Revisions
 from cairnway.sources.topics import EARLIEST, LATEST, FolderTopic
 from cairnway.streaming import gps, huts, outputs, runs, vehicles
+from cairnway.streaming.replay import Replay
 from cairnway.streaming.runs import Branch, Run
-from tests.support import at, messages, reading, rows, table
+from tests import awkward
+from tests.support import (
+    SQL,
+    assert_rows,
+    at,
+    messages,
+    reading,
+    rows,
+    run_sql,
+    table,
+    write_tables,
+)
 
 HOUR = 3600
 
@@ -217,3 +229,14 @@ def test_the_live_report_follows_each_huts_latest_status(rig, crash_once):
     # Each delivery's messages arrive at 0, 1, 2 seconds, so this news of Birch is the older.
     deliver_and_recover(rig, branch, "F|N|Birch|Utah", "F|N|Aspen|Utah")
     assert rows(report.counts.read()) == [("Utah", 2, 1)]
+
+
+def test_the_order_of_deliveries_does_not_matter_to_the_current_state(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **awkward.tables())
+    report = huts.LiveReport(spark, f"{tmp_path}/report")
+    positions = vehicles.LatestPositions(spark, f"{tmp_path}/positions")
+    for topic, job in {"hut_topic": report, "gps_topic": positions}.items():
+        replay = Replay(spark, data_dir, topic)
+        replay.play(job.branch(replay.subscribe()), deliveries=replay.in_parts(2)[::-1])
+    assert_rows(report.counts.read(), run_sql(data_dir, SQL["stream_hut_report"]))
+    assert_rows(positions.table.read(), run_sql(data_dir, SQL["stream_latest_position"]))

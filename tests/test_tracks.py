@@ -8,8 +8,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from cairnway.functions.geo import HERE
+from cairnway.functions.telemetry import is_fix, is_moving
+from cairnway.operators import grid
 from cairnway.plans.tracks import reckoning, routes, sampling, smoothing
 from cairnway.schemas import TRACK_START
+from cairnway.sources.tables import read_table
 from tests.awkward import near
 from tests.support import NAN, assert_rows, degrees, limits, metres, reading, readings, rows, table
 
@@ -141,3 +145,21 @@ def test_tours_that_part_after_a_halt_have_their_first_leg_in_common(spark):
     legs = routes.common_legs(readings(spark, *given, reading("a", 7, speed=NAN, latitude=None)))
     expected = [(vehicle, *leg) for vehicle in "abc" for leg in [(1, "common"), (2, "unusual")]]
     assert rows(legs.select("vehicle", "trip_no", "verdict")) == expected
+
+
+def test_routes_agree_with_comparing_every_two_paths(spark, data_root):
+    given = read_table(spark, f"{data_root}/sf0.1", "gps_readings").where(is_fix() & is_moving())
+    trips = routes.common_legs(given).where("verdict != 'too_short'").toPandas()
+    trips.index = trips.vehicle + "#" + trips.trip_no.astype(str)
+    cells = given.select("vehicle", "timestamp", grid.cell_of(HERE, routes.CELL_M).alias("cell"))
+    cells = cells.toPandas().merge(trips.reset_index(names="trip"), on="vehicle")
+    in_trip = cells.timestamp.between(cells.start_time, cells.end_time)
+    paths = cells[in_trip].groupby("trip").cell.agg(frozenset).to_dict()
+
+    def likeness(one: str, other: str) -> float:
+        return len(paths[one] & paths[other]) / len(paths[one] | paths[other])
+
+    common = trips.route.dropna()
+    assert min(likeness(trip, route) for trip, route in common.items()) > 0.4
+    has_twins = [t for t in paths if sum(likeness(t, other) >= 0.8 for other in paths) >= 3]
+    assert len(has_twins) > 100 and trips.route[has_twins].notna().mean() > 0.97
