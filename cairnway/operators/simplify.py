@@ -18,7 +18,7 @@ from cairnway.functions.values import first_row, last_row
 from cairnway.operators import kernels
 from cairnway.operators.joins import Lookup, lookup_join
 from cairnway.settings import BLOCK_ROWS, HOT_KEY_ROWS
-from cairnway.sources.scratch import materialize
+from cairnway.sources.scratch import ScratchTable, materialize
 
 
 def simplify_tracks(
@@ -35,17 +35,14 @@ def simplify_tracks(
     whole_tracks = {"_span": F.lit(-(2**63)), "_borrowed": F.lit(False)}
     rows = fixes.select(*columns).withColumns(whole_tracks)
 
-    short_spans = []
-    # A stuck clock makes a track long without making it detailed, so copies are removed first.
+    short_spans = [rows]
     if hot := _longer_than(rows, span, min(block_rows, HOT_KEY_ROWS.get(fixes.sparkSession))):
-        short_spans.append(hot.join(rows, "left_anti"))
+        # A stuck clock makes a track long without making it detailed, so copies are removed first.
         instants = hot.join(rows, "left_semi").groupBy("timestamp", *track)
         latest = instants.agg(last_row(row_id, *HERE).alias("fix"))
-        rows = materialize(latest.select(*track, "timestamp", "fix.*").withColumns(whole_tracks))
-        while too_long := _longer_than(rows, span, block_rows):
-            short_spans.append(too_long.join(rows, "left_anti"))
-            rows = too_long.join(rows, "left_semi")
-            rows = materialize(_split_at_worst_row(rows, span, tolerance_m))
+        latest = latest.select(*track, "timestamp", "fix.*").withColumns(whole_tracks)
+        shortened = _split_until_short(latest, span, block_rows, tolerance_m)
+        short_spans = [hot.join(rows, "left_anti"), *shortened]
 
     finish = partial(
         kernels.simplify_spans,
@@ -53,7 +50,7 @@ def simplify_tracks(
         tolerance_m=tolerance_m,
         earth_radius_m=EARTH_RADIUS_M,
     )
-    lined_up = _line_up(reduce(DataFrame.unionByName, short_spans, rows), span, row_id)
+    lined_up = _line_up(reduce(DataFrame.unionByName, short_spans), span, row_id)
     return lined_up.mapInArrow(finish, lined_up.schema).where("NOT _borrowed").select(*columns)
 
 
@@ -74,6 +71,19 @@ def _line_up(rows: DataFrame, span: list[str], row_id: str) -> DataFrame:
     )
 
 
+def _split_until_short(
+    rows: DataFrame, span: list[str], limit: int, tolerance_m: float
+) -> list[DataFrame]:
+    """Tables of spans that are all within the limit. Each pass discards the table before it."""
+    finished, current = [], ScratchTable(rows)
+    while too_long := _longer_than(current.rows, span, limit):
+        finished.append(materialize(too_long.join(current.rows, "left_anti")))
+        with current as rows:
+            halves = _split_at_worst_row(too_long.join(rows, "left_semi"), span, tolerance_m)
+            current = ScratchTable(halves)
+    return [*finished, current.keep()]
+
+
 def _split_at_worst_row(rows: DataFrame, span: list[str], tolerance_m: float) -> DataFrame:
     """Split each span in two, or reduce it to its ends if all its rows are close enough.
 

@@ -68,11 +68,12 @@ FROM best QUALIFY speed_rank <= 5
 
 LATENESS_ALLOWANCE_AUDIT = f"""
 WITH {_WINDOWED},
-fronted AS MATERIALIZED (
-    SELECT *, max(timestamp) OVER (
-        ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
-    FROM windowed
-)
+fronts AS (
+    SELECT received_at, max(max(timestamp)) OVER (
+        ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
+    FROM windowed GROUP BY received_at
+),
+fronted AS MATERIALIZED (FROM windowed JOIN fronts USING (received_at))
 SELECT allowance_s, (SELECT count(*) FROM windowed) AS readings, count(reading_id) AS dropped,
        count(DISTINCT (window_start, vehicle)) FILTER (reading_id IS NOT NULL) AS windows_affected
 FROM unnest([0, 5, 30, 300, 3600, 86400]) AS allowances(allowance_s)

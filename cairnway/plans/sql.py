@@ -8,10 +8,12 @@ gives times as UTC timestamps without a zone.
 from __future__ import annotations
 
 GPS_FIELDS = "vehicle, latitude, longitude, speed, heading, timestamp"
-ON_EARTH = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 ATTRIBUTABLE = "vehicle IS NOT NULL AND timestamp IS NOT NULL"
 TRACK = "track AS (PARTITION BY vehicle ORDER BY timestamp, reading_id)"
 
+# Parquet statistics leave NaN out, so DuckDB may take a range check alone to be always true.
+ON_EARTH = "isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180"
+
 
 def utc(time: str) -> str:
     return f"make_timestamp(epoch_us({time}))"

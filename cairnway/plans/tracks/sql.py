@@ -38,14 +38,15 @@ def _moved(row: str, duration: str) -> str:
 
 def _is_sound(row: str) -> str:
     return f"""abs({row}.latitude) < 90 AND abs({row}.longitude) <= 180
-        AND {row}.speed BETWEEN 0 AND 300 AND isfinite({row}.heading)"""
+        AND {row}.speed BETWEEN 0 AND 300
+        AND isfinite({row}.latitude + {row}.longitude + {row}.heading)"""
 
 
 POSITION_PROJECT = f"""
 SELECT reading_id, goal.latitude AS next_latitude, goal.longitude AS next_longitude
 FROM (
     SELECT reading_id,
-           CASE WHEN abs(latitude) < 90 AND abs(longitude) <= 180
+           CASE WHEN {ON_EARTH} AND abs(latitude) < 90
                  AND isfinite(speed) AND isfinite(heading) THEN {_moved("r", "1")} END AS goal
     FROM gps_readings r
 )

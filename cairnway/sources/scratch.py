@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This suits large results: unlike a checkpoint, the table is columnar and gives the optimizer
     its true size.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+    return ScratchTable(rows).keep()
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -60,20 +59,29 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return _measured(materialize, rows, measure)
 
 
-@contextmanager
-def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for applications that never end: the table goes when the block is left."""
-    spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark)).new_child("cairnway-table")
-    try:
-        yield _store(rows, folder.location)
-    finally:
-        folder.remove()
+class ScratchTable:
+    """Rows stored in the shared folder. As a context, it gives them and then removes the table."""
 
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = Folder(spark, shared_folder(spark)).new_child("cairnway-table")
+        try:
+            rows.write.mode("append").parquet(self._folder.location)
+        except Exception:
+            self._folder.remove()
+            raise
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    def keep(self) -> DataFrame:
+        """The rows, for as long as the application runs."""
+        self._folder.remove_at_exit()
+        return self.rows
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *exception: object) -> None:
+        self._folder.remove()
 
 
 def _measured(

@@ -9,7 +9,7 @@ from cairnway.functions.payloads import as_text, decode_huts
 from cairnway.functions.values import last_row
 from cairnway.operators.joins import Lookup
 from cairnway.plans.huts.catalogue import ENABLED, HUT_KEY
-from cairnway.sources.scratch import temporarily_stored
+from cairnway.sources.scratch import ScratchTable
 from cairnway.sources.stored import KeyedTable, SnapshotTable
 from cairnway.streaming import outputs
 from cairnway.streaming.outputs import Output
@@ -45,7 +45,7 @@ class LiveReport:
         return Branch("live_report", decode_huts(messages), outputs.each_batch(self.apply))
 
     def apply(self, huts: DataFrame, tag: str) -> None:
-        with temporarily_stored(_latest(huts)) as news:
+        with ScratchTable(_latest(huts)) as news:
             named = Lookup(news.select(*HUT_KEY), HUT_KEY)
             changes = _count_changes(named.join(self.statuses.versions(), "left_semi"), news)
             counts = changes.unionByName(self.counts.read()).groupBy("state")

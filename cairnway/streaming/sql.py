@@ -20,8 +20,22 @@ from cairnway.plans.sql import (
 
 _WINDOW = f"{period('timestamp')} AS window_start, window_start + INTERVAL 30 SECOND AS window_end"
 _STATISTICS = "count(*) AS event_count, avg(speed) AS avg_speed"
-_EARLIER_DAYS = """ORDER BY received_at::DATE
-    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING"""
+
+
+def _with_front(events: str, per: str = "true") -> str:
+    """The events with their ``front``: the latest timestamp received on an earlier day.
+
+    This is a join because DuckDB 2.0 does not always give the same answer for a RANGE frame.
+    """
+    return f"""(
+        WITH given AS (SELECT *, {per} AS owner, received_at::DATE AS day FROM {events}),
+        days AS (SELECT owner, day, max(timestamp) AS latest FROM given GROUP BY ALL),
+        fronts AS (
+            SELECT owner, days.day, max(earlier.latest) AS front
+            FROM days JOIN days earlier USING (owner) WHERE earlier.day < days.day GROUP BY ALL
+        )
+        FROM given LEFT JOIN fronts USING (owner, day)
+    )"""
 
 
 def _closed_by(events: str) -> str:
@@ -76,7 +90,7 @@ WHERE {_closed_by("published")} GROUP BY ALL
 STREAM_SPEED_WINDOWS = f"""
 WITH {GPS_EVENTS}
 SELECT window_start, window_end, vehicle, {_STATISTICS}
-FROM (SELECT *, {_WINDOW}, max(timestamp) OVER ({_EARLIER_DAYS}) AS front FROM gps_events)
+FROM (SELECT *, {_WINDOW} FROM {_with_front("gps_events")})
 WHERE {_closed_by("gps_events")} AND (window_end + INTERVAL 5 SECOND <= front) IS NOT TRUE
 GROUP BY ALL
 """
@@ -85,9 +99,8 @@ STREAM_LATE_DATA = f"""
 WITH {GPS_EVENTS}
 SELECT window_start, vehicle, count(*) FILTER (is_late IS NOT TRUE) AS counted,
        count(*) FILTER (is_late) AS lost
-FROM (SELECT *, {_WINDOW},
-             window_end + INTERVAL 5 SECOND <= max(timestamp) OVER ({_EARLIER_DAYS}) AS is_late
-      FROM gps_events)
+FROM (SELECT *, {_WINDOW}, window_end + INTERVAL 5 SECOND <= front AS is_late
+      FROM {_with_front("gps_events")})
 GROUP BY ALL HAVING lost > 0
 """
 
@@ -129,9 +142,9 @@ HAVING last_seen + INTERVAL 305 SECOND <= (SELECT max(timestamp) FROM paced)
 """
 
 STREAM_GPS_DEDUP = f"""
-WITH {GPS_EVENTS}
-SELECT DISTINCT {GPS_FIELDS} FROM gps_events WHERE {ATTRIBUTABLE}
-QUALIFY (timestamp + INTERVAL 48 HOUR <= max(timestamp) OVER ({_EARLIER_DAYS})) IS NOT TRUE
+WITH {GPS_EVENTS}, used AS (FROM gps_events WHERE {ATTRIBUTABLE})
+SELECT DISTINCT {GPS_FIELDS} FROM {_with_front("used")}
+WHERE (timestamp + INTERVAL 48 HOUR <= front) IS NOT TRUE
 """
 
 GPS_INGEST_QUARANTINE = f"""
@@ -157,10 +170,8 @@ QUALIFY row_number() OVER (PARTITION BY vehicle ORDER BY timestamp DESC, message
 
 STREAM_FENCE_TRANSITIONS = f"""
 WITH {GPS_EVENTS}, {BASE},
-fresh AS (
-    FROM placed_events WHERE {ATTRIBUTABLE}
-    QUALIFY (timestamp <= max(timestamp) OVER (PARTITION BY vehicle {_EARLIER_DAYS})) IS NOT TRUE
-)
+used AS (FROM placed_events WHERE {ATTRIBUTABLE}),
+fresh AS (FROM {_with_front("used", per="vehicle")} WHERE (timestamp <= front) IS NOT TRUE)
 SELECT message_id, vehicle, timestamp, if(inside, 'enter', 'exit') AS transition
 FROM (SELECT *, {at_base("fresh")} AS inside FROM fresh)
 QUALIFY inside <> lag(inside, 1, false) OVER (PARTITION BY vehicle ORDER BY timestamp, message_id)

@@ -16,12 +16,12 @@ from cairnway.functions.geo import HERE
 from cairnway.functions.payloads import decode_gps
 from cairnway.functions.telemetry import is_fix
 from cairnway.functions.values import holds, last_row
-from cairnway.operators.joins import Lookup
+from cairnway.operators.joins import lookup_join
 from cairnway.operators.proximity import Fence
 from cairnway.operators.sequences import in_order
 from cairnway.schemas import GPS_EVENT, extended
-from cairnway.sources.scratch import temporarily_stored
-from cairnway.sources.stored import KeyedTable, LogTable, SnapshotTable
+from cairnway.sources.scratch import ScratchTable
+from cairnway.sources.stored import KeyedTable, LogTable
 from cairnway.streaming import outputs
 from cairnway.streaming.runs import Branch
 
@@ -64,27 +64,34 @@ class FenceAlerts:
     def __init__(self, spark: SparkSession, location: str):
         event = "message_id long, vehicle string, timestamp timestamp"
         self.transitions = LogTable(spark, f"{location}/transitions", f"{event}, transition string")
-        self.sides = SnapshotTable(spark, f"{location}/sides", f"{event}, inside boolean")
+        self.sides = KeyedTable(spark, f"{location}/sides", f"{event}, inside boolean", self._merge)
 
     def branch(self, messages: DataFrame, fence: Fence) -> Branch:
         fixes = _fixes(messages).select("vehicle", *_EVENT_ORDER, *HERE)
         return Branch("fence_alerts", fixes, outputs.each_batch(partial(self.apply, fence)))
 
     def apply(self, fence: Fence, fixes: DataFrame, tag: str) -> None:
-        sides = self.sides.read()
-        remembered = sides.selectExpr("vehicle", "timestamp AS known_until", "inside AS was_inside")
-        fresh = (
-            Lookup(remembered, ["vehicle"])
-            .join(fence.flag(fixes, "inside"), "left")
-            .where(~holds(F.col("timestamp") <= F.col("known_until")))
-            .select(*sides.columns, "was_inside")
-        )
-        with temporarily_stored(fresh) as fresh:
+        with ScratchTable(fence.flag(fixes, "inside").drop(*HERE)) as flagged:
+            fresh = self._unseen(flagged)
             # The alerts go first: once the sides have moved on, they could not be worked out again.
             self.transitions.append(_transitions(fresh), tag)
-            newest = last_row(*_EVENT_ORDER, "inside").alias("newest")
-            merged = fresh.drop("was_inside").union(sides).groupBy("vehicle").agg(newest)
-            self.sides.replace(merged.select("vehicle", "newest.*"), tag)
+            self.sides.upsert(fresh, tag)
+
+    def _unseen(self, fixes: DataFrame) -> DataFrame:
+        """The fixes that are newer than their vehicle's stored side, which ``was_inside`` gives."""
+        active = fixes.select("vehicle").distinct()
+        sides = self._merge(lookup_join(self.sides.versions(), active, ["vehicle"], "left_semi"))
+        known = sides.selectExpr("vehicle", "timestamp AS known_until", "inside AS was_inside")
+        return (
+            lookup_join(fixes, known, ["vehicle"], "left")
+            .where(~holds(F.col("timestamp") <= F.col("known_until")))
+            .drop("known_until")
+        )
+
+    @staticmethod
+    def _merge(fixes: DataFrame) -> DataFrame:
+        newest = fixes.groupBy("vehicle").agg(last_row(*_EVENT_ORDER, "inside").alias("newest"))
+        return newest.select("vehicle", "newest.*")
 
 
 def _transitions(fixes: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
-    with scratch.temporarily_stored(numbers(session, 1)) as stored:
+    with scratch.ScratchTable(numbers(session, 1)) as stored:
         assert rows(stored) == [(1,)] and str(tmp_path) in stored.inputFiles()[0]
     assert list(tmp_path.iterdir()) == []
 
