@@ -20,6 +20,8 @@ from cairnway.operators.joins import lookup_join
 from cairnway.settings import BLOCK_ROWS
 from cairnway.sources.scratch import materialize, materialize_and_measure
 
+_LABELS = "node long, root long, priority long"
+
 
 def _by_region(edges: DataFrame) -> DataFrame:
     return edges.hint("rebalance", "region").sortWithinPartitions("region", "source").drop("region")
@@ -30,16 +32,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass contracts every node into the connected node of lowest random priority that any task
     saw with it. That removes a constant share of the nodes on average, however the edges are laid
-    out (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    out (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). As soon as
+    the remaining edges fit one block, one task finishes them.
     """
     block_rows = BLOCK_ROWS.get(edges.sparkSession)
     edges = edges.select("source", "target", "region")
     contractions: list[DataFrame] = []
     while True:
         label = partial(kernels.label_components, block_rows=block_rows, seed=len(contractions))
-        seen = materialize(
-            _by_region(edges).mapInArrow(label, "node long, root long, priority long")
-        )
+        edges, remaining = materialize_and_measure(edges, F.count("*"))
+        if (remaining or 0) <= block_rows:
+            solved = edges.drop("region").coalesce(1).mapInArrow(label, _LABELS)
+            contractions.append(materialize(solved.selectExpr("node", "root AS component")))
+            break
+        seen = materialize(_by_region(edges).mapInArrow(label, _LABELS))
         choices = seen.groupBy("node").agg(
             F.min_by("root", "priority").alias("component"),
             (F.min("root") != F.max("root")).alias("disputed"),

@@ -16,6 +16,9 @@ from cairnway.sources.scratch import checkpoint_and_measure
 
 _SALT = "_salt"
 
+# The most that is broadcast of an input's sampled keys while looking for the hot ones.
+SAMPLED_KEY_BYTES = 32 * 1024 * 1024
+
 
 def size_in_bytes(table: DataFrame) -> Column:
     """Aggregate: about how much memory the table's rows take, counting text at its true length."""
@@ -54,7 +57,7 @@ class Lookup:
     def pinned(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """For a table that has yet to be computed: it is stored and measured in one pass."""
         stored, size = checkpoint_and_measure(table, size_in_bytes(table))
-        return cls(stored, keys, size)
+        return cls(stored, keys, size or 0)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on equal keys and, if given, on ``where``."""
@@ -78,7 +81,7 @@ class Lookup:
         return rows, F.broadcast(table) if self.is_broadcast else table, keys
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        row_hash = F.xxhash64(*rows.columns)
+        row_hash = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if _hashable(kind)))
         table = self._table
         if rows.isStreaming:
             # A stream's hot keys cannot be measured ahead, so all keys are split alike.
@@ -95,12 +98,22 @@ class Lookup:
         )
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys with more than one part's worth of pairs: at most ``skew.MOST_PARTS``."""
+        """The keys with more than one part's worth of pairs: at most ``skew.MOST_PARTS``.
+
+        The table is never shuffled whole for this. Only the keys that a sample of ``rows`` shows
+        are counted in it, and if those are too many to broadcast, the table is sampled as well.
+        """
         spark = rows.sparkSession
         rate = skew.sample_rate(spark)
         sampled = rows.select(*self._keys).sample(rate, skew.SAMPLE_SEED)
         row_counts = sampled.groupBy(*self._keys).agg((F.count("*") / rate).alias("_rows"))
-        matches = self._table.groupBy(*self._keys).agg(F.count("*").alias("_matches"))
+        row_counts, size = checkpoint_and_measure(row_counts, size_in_bytes(row_counts))
+        keys, weight = self._table.select(*self._keys), 1.0
+        if (size or 0) <= SAMPLED_KEY_BYTES:
+            keys = keys.join(F.broadcast(row_counts), self._keys, "left_semi")
+        else:
+            keys, weight = keys.sample(rate, skew.SAMPLE_SEED), 1 / rate
+        matches = keys.groupBy(*self._keys).agg((F.count("*") * weight).alias("_matches"))
         pairs = F.col("_rows") * F.coalesce("_matches", F.lit(1))
         work = row_counts.join(matches, self._keys, "left")
         work, total = checkpoint_and_measure(work.withColumn("_pairs", pairs), F.sum("_pairs"))
@@ -110,6 +123,10 @@ class Lookup:
         )
 
 
+def _hashable(kind: str) -> bool:
+    return "map<" not in kind and "variant" not in kind
+
+
 def _table_side(key: str) -> str:
     return f"_table_{key}"
 

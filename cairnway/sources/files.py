@@ -30,6 +30,11 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def volume(self) -> tuple[int, int]:
+        """How many files there are at or below the location, and their bytes in all."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import warnings
 from collections.abc import Callable
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,13 +17,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only local sessions may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave it unset. It gets a temporary folder that ends with it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cairnway-")
+        own = Folder(spark, Path(tempfile.gettempdir()).as_uri()).new_child("cairnway")
+        own.remove_at_exit()
+        folder = own.location
+    elif not is_local(spark) and Folder(spark, folder).is_on_local_disk():
+        warnings.warn(f"{folder} is a local path: every executor must have it mounted")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -62,11 +71,11 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 class ScratchTable:
     """Rows stored in the shared folder. As a context, it gives them and then removes the table."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, compression: str | None = None):
         spark = rows.sparkSession
         self._folder = Folder(spark, shared_folder(spark)).new_child("cairnway-table")
         try:
-            rows.write.mode("append").parquet(self._folder.location)
+            rows.write.mode("append").parquet(self._folder.location, compression=compression)
         except Exception:
             self._folder.remove()
             raise
