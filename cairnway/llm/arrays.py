@@ -117,6 +117,11 @@ class SparseRows:
     values: np.ndarray
     height: int
 
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> SparseRows:
+        rows, columns = np.nonzero(matrix)
+        return cls(rows, columns, matrix[rows, columns], len(matrix))
+
     @classmethod
     def of_counts(cls, rows: np.ndarray, columns: np.ndarray, height: int, bits: int) -> SparseRows:
         """From one entry per occurrence of a feature, the square roots of the features' shares.
@@ -129,6 +134,16 @@ class SparseRows:
         shares = counts / np.bincount(rows, minlength=height)[distinct >> bits]
         return cls(distinct >> bits, distinct & ((1 << bits) - 1), np.sqrt(shares), height)
 
+    @classmethod
+    def stacked(cls, parts: list[SparseRows]) -> SparseRows:
+        tops = offsets(np.array([part.height for part in parts]))
+        return cls(
+            np.concatenate([part.rows + top for part, top in zip(parts, tops)]),
+            np.concatenate([part.columns for part in parts]),
+            np.concatenate([part.values for part in parts]),
+            tops[-1],
+        )
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         return sums_by(self.rows, self.values * vector[self.columns], self.height)
 

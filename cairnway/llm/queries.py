@@ -11,13 +11,37 @@ from pyspark.sql import functions as F
 from cairnway.llm import bpe
 from cairnway.llm.decontamination import find_contamination
 from cairnway.llm.identifiers import IDENTIFIERS
+from cairnway.llm.near_duplicates import near_duplicate_groups
 from cairnway.llm.personal_data import sanitise
+from cairnway.llm.quality_grades import fit_grader, grade_documents
 from cairnway.llm.quality_rules import apply_quality_rules
 from cairnway.llm.repeated_lines import remove_repeated_lines
+from cairnway.llm.site_templates import extract_main_text
 from cairnway.llm.tables import read_table, read_texts
+from cairnway.llm.toxicity import fit_toxicity, score_toxicity
+from cairnway.llm.url_filter import ALLOW, BLOCK, judge_urls
+from cairnway.operators.joins import Lookup
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+# A document is taken for toxic from this score on.
+TOXIC_SCORE = 0.3
+
+# The curated URL rules: host, start of the path, verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_texts(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
+    )
+
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and where: ``item:start:end`` in terms."""
@@ -30,6 +54,26 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    model = fit_toxicity(training_documents(spark, data_dir))
+    return score_toxicity(read_texts(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or by a model of what they decide."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict", "block_probability"
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers and revealing terms, as ``kind:start:end`` in characters."""
 
@@ -47,6 +91,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to reach grade 1.
+
+    The labels rate a document 0 if it is junk, 1 if it is prose but toxic, and 2 if it is neither.
+    """
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    model = fit_grader(training_documents(spark, data_dir).withColumn("grade", grade), grades=3)
+    return grade_documents(read_texts(spark, data_dir, "documents"), model).select(
+        "doc_id", "expected_grade", "tail_probability", "kept"
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of their decoded text."""
     return bpe.round_trip(read_texts(spark, data_dir, "documents"), vocabulary()).select(
@@ -65,6 +121,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_texts(spark, data_dir, "documents"))
+
+
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many widely repeated lines each document loses, with a digest of what stays."""
     return remove_repeated_lines(read_texts(spark, data_dir, "documents")).select(
@@ -72,6 +133,17 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """Whether a document is in the quarter whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return Lookup(labels, ["doc_id"]).join(read_table(spark, data_dir, "documents"))
+
+
 def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The production vocabulary, from ``folder`` or else from ``TOKENIZER_DIR``."""
     return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
