@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from cairnway.operators import skew
 from cairnway.settings import BROADCAST_BYTES, STREAM_SALTS
-from cairnway.sources.scratch import checkpoint_and_measure
+from cairnway.sources.scratch import checkpoint_and_measure, laid_out, measure
 
 _SALT = "_salt"
 
@@ -44,13 +45,13 @@ class Lookup:
     Beyond that both sides are shuffled, and keys with too much work are salted: the input's rows
     are dealt over several tasks, each with a copy of the table's rows for that key. The salt is a
     hash of the whole row, so a retried task deals alike; keep an id in the input, or equal rows
-    will stay together.
+    will stay together. For a stream the table is shuffled only once, ahead of all micro-batches.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None):
         self._table = table
         self._keys = list(keys)
-        self.size = table.agg(size_in_bytes(table)).first()[0] if size is None else size
+        self.size = (measure(table, size_in_bytes(table))[0] or 0) if size is None else size
         self.is_broadcast = self.size <= BROADCAST_BYTES.get(table.sparkSession)
 
     @classmethod
@@ -59,6 +60,12 @@ class Lookup:
         stored, size = checkpoint_and_measure(table, size_in_bytes(table))
         return cls(stored, keys, size or 0)
 
+    @classmethod
+    def bounded(cls, table: DataFrame, keys: Sequence[str], most_bytes: int | None) -> Lookup:
+        """Like ``pinned``, but a table known to be small enough is neither stored nor measured."""
+        unmeasured = cls(table, keys, most_bytes or 0)
+        return unmeasured if unmeasured.is_broadcast else cls.pinned(table, keys)
+
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on equal keys and, if given, on ``where``."""
         rows, table, keys = self._line_up(rows)
@@ -78,6 +85,9 @@ class Lookup:
             rows, table = self._salted(rows)
             keys = [*keys, _SALT]
         table = table.withColumnsRenamed({key: _table_side(key) for key in keys})
+        if rows.isStreaming and not self.is_broadcast:
+            tasks = skew.shuffle_tasks(table.sparkSession)
+            table = laid_out(table, tasks, *map(_table_side, keys))
         return rows, F.broadcast(table) if self.is_broadcast else table, keys
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +95,8 @@ class Lookup:
         table = self._table
         if rows.isStreaming:
             # A stream's hot keys cannot be measured ahead, so all keys are split alike.
-            parts = F.lit(STREAM_SALTS.get(table.sparkSession)).cast("long")
+            suited = math.isqrt(skew.shuffle_tasks(table.sparkSession) - 1) + 1
+            parts = F.lit(STREAM_SALTS.get(table.sparkSession) or suited).cast("long")
         else:
             hot_keys = F.broadcast(self._hot_keys(rows))
             rows = rows.join(hot_keys, self._keys, "left").select(*rows.columns, "_parts")

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies.
+"""Limits, most of which only choose between execution strategies.
 
 Each is an ordinary Spark setting, so ``spark-submit --conf`` and ``spark.conf.set`` both work.
 """
@@ -29,7 +29,19 @@ HOT_KEY_ROWS = Setting("spark.cairnway.hotKeyRows", 50_000)
 BLOCK_ROWS = Setting("spark.cairnway.blockRows", 1_000_000)
 
 # A CSV file larger than this is shared between tasks, even if its fields may hold line breaks.
-LONG_FILE_BYTES = Setting("spark.cairnway.longFileBytes", 512 * 1024 * 1024)
+LONG_FILE_BYTES = Setting("spark.cairnway.longFileBytes", 64 * 1024 * 1024)
+
+# A longer CSV record fails the job, because it nearly always means a quote that never closes.
+LONGEST_RECORD_BYTES = Setting("spark.cairnway.longestRecordBytes", 16 * 1024 * 1024)
 
 # Into how many parts every key is split when a stream joins a table too large to broadcast.
-STREAM_SALTS = Setting("spark.cairnway.streamSalts", 8)
+# 0 stands for the square root of the number of shuffle tasks.
+STREAM_SALTS = Setting("spark.cairnway.streamSalts", 0)
+
+# Into how many buckets a new table of stream state is divided. 0 stands for one per core.
+STATE_BUCKETS = Setting("spark.cairnway.stateBuckets", 0)
+
+# A message's time in epoch seconds is unreadable beyond this, in either direction. By default that
+# is all that a timestamp can hold. 253402300799, the end of the year 9999, keeps out milliseconds
+# sent by mistake, one of which would close every window of a stream for good.
+MOST_EPOCH_SECONDS = Setting("spark.cairnway.mostEpochSeconds", 2**63 // 1_000_000)

@@ -10,15 +10,12 @@ from pyspark.sql import SparkSession
 
 _DIGITS = 12
 
-# Glob patterns for the number that ``next_numbered`` gives and the ending that ``new_child`` adds.
-ANY_NUMBER = "?" * _DIGITS
-ANY_UNIQUE = "?" * len(uuid.UUID(int=0).hex)
-
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self.location = str(location).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(self.location)
@@ -30,6 +27,19 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def child(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.location}/{name}")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. Fails rather than displace anything."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.location}")
+
     def volume(self) -> tuple[int, int]:
         """How many files there are at or below the location, and their bytes in all."""
         summary = self._files.getContentSummary(self._path)
@@ -65,14 +75,17 @@ class Folder:
         """The short text saved under ``name``; the first call ever saves ``first_value()``."""
         target = self._child(name)
         if not self._files.exists(target):
-            draft = self._child(f".{name}-{uuid.uuid4().hex}")
+            draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
             stream = self._files.create(draft, False)
             try:
                 stream.write(first_value().encode())
             finally:
                 stream.close()
             self._files.rename(draft, target)
-        stream = self._files.open(target)
+        return self.read_text(name)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cairnway.session import is_local
+from cairnway.session import is_local, overridden
 from cairnway.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -58,24 +58,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).keep()
 
 
-def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def measure(rows: DataFrame, *aggregates: Column) -> list[Any]:
+    """Aggregates over all of ``rows``, gathered by the tasks of one job without a shuffle."""
+    observation = Observation()
+    named = (aggregate.alias(f"measure_{number}") for number, aggregate in enumerate(aggregates))
+    rows.observe(observation, *named).write.format("noop").mode("append").save()
+    return list(observation.get.values()) or [None] * len(aggregates)
+
+
+def laid_out(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """``checkpoint`` in a layout that joins on ``keys`` can use without a shuffle or a sort."""
+    # An adaptive plan would not tell the checkpoint how it is partitioned.
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
+
+
+def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``checkpoint``, together with one aggregate that is taken while the rows are written."""
-    return _measured(checkpoint, rows, measure)
+    return _measured(checkpoint, rows, aggregate)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize``, together with one aggregate that is taken while the rows are written."""
-    return _measured(materialize, rows, measure)
+    return _measured(materialize, rows, aggregate)
 
 
 class ScratchTable:
     """Rows stored in the shared folder. As a context, it gives them and then removes the table."""
 
-    def __init__(self, rows: DataFrame, compression: str | None = None):
+    def __init__(self, rows: DataFrame, *partition_by: str, compression: str | None = None):
         spark = rows.sparkSession
         self._folder = Folder(spark, shared_folder(spark)).new_child("cairnway-table")
         try:
-            rows.write.mode("append").parquet(self._folder.location, compression=compression)
+            rows.write.parquet(self._folder.location, "append", list(partition_by), compression)
         except Exception:
             self._folder.remove()
             raise
@@ -94,8 +109,8 @@ class ScratchTable:
 
 
 def _measured(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: Column
 ) -> tuple[DataFrame, Any]:
     observation = Observation()
-    stored = store(rows.observe(observation, measure.alias("measure")))
+    stored = store(rows.observe(observation, aggregate.alias("measure")))
     return stored, observation.get.get("measure")

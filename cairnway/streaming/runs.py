@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cairnway.session import is_local
+from cairnway.session import is_local, overridden
 from cairnway.sources.files import Folder
 from cairnway.streaming.outputs import Output
 
@@ -86,14 +85,15 @@ class Run:
         else:
             writer = writer.trigger(processingTime=self.interval)
         # A query copies the session's settings as it starts.
-        with _overridden(spark, {**self._settings(spark), **branch.settings}):
+        with overridden(spark, {**self._settings(spark), **branch.settings}):
             return writer.start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """What suits the place where the run happens, unless the session has chosen otherwise."""
-        suitable = {} if is_local(spark) else CLUSTER_SETTINGS
-        if Folder(spark, self.checkpoint).is_on_local_disk():
-            suitable = suitable | LOCAL_DISK_SETTINGS
+        suitable = CLUSTER_SETTINGS
+        if is_local(spark):
+            on_disk = Folder(spark, self.checkpoint).is_on_local_disk()
+            suitable = LOCAL_DISK_SETTINGS if on_disk else {}
         settings = {key: spark.conf.get(key, value) for key, value in suitable.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -126,18 +126,3 @@ class Running:
 
     def __exit__(self, *exception: object) -> None:
         self.stop()
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cairnway import registry, schemas, settings
+from cairnway.sources.files import Folder
 from cairnway.sources.tables import TABLES, table_location
 
 MIDNIGHT = datetime(2025, 3, 3, tzinfo=UTC)
@@ -179,3 +184,37 @@ def assert_matches_sql(spark: SparkSession, data_dir: str, name: str) -> int:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopped_at_move(number: int) -> Iterator[None]:
+    """Expect a job to be stopped just before it moves a file or folder for the nth time."""
+    move, calls = Folder.move, count(1)
+
+    def move_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        if next(calls) == number:
+            raise InterruptedError("power cut")
+        move(folder, name, new_name)
+
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
+def executed_plans(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The explained plan of everything that ``work`` writes, checkpoints or collects."""
+    frame, plans = type(spark.range(0)), []
+
+    def explained(action: Callable) -> Callable:
+        def explain_and_act(rows: DataFrame):
+            with redirect_stdout(StringIO()) as plan:
+                rows.explain("formatted")
+            plans.append(plan.getvalue())
+            return action(rows)
+
+        return explain_and_act
+
+    names = ("checkpoint", "collect", "toArrow")
+    actions = {name: explained(getattr(frame, name)) for name in names}
+    with patch.multiple(frame, write=property(explained(frame.write.fget)), **actions):
+        work()
+    return plans
