@@ -65,6 +65,21 @@ def cartesian_m(position: Position = HERE) -> dict[str, Column]:
     }
 
 
+def bearing_radians(start: Position, end: Position) -> Column:
+    """The direction, clockwise from north, in which the way to ``end`` leaves ``start``."""
+    lat1, lat2 = F.radians(column(start.lat)), F.radians(column(end.lat))
+    east = F.radians(column(end.lon) - column(start.lon))
+    north = F.sin(lat2 - lat1) + 2 * F.sin(lat1) * F.cos(lat2) * F.pow(F.sin(east / 2), 2)
+    return F.atan2(F.sin(east) * F.cos(lat2), north)
+
+
+def along_arc(start: Position, end: Position, share: Column) -> Position:
+    """The position on the shorter great-circle arc that lies above that share of its chord."""
+    first, last = cartesian_m(start), cartesian_m(end)
+    x, y, z = (first[axis] * (1 - share) + last[axis] * share for axis in "xyz")
+    return Position(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
+
+
 def latitude_step(speed: Value, heading: Value, seconds: Value) -> Column:
     """Degrees gained northwards by holding a speed and heading for some seconds."""
     along = F.cos(F.radians(column(heading)))

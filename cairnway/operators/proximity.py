@@ -21,9 +21,13 @@ from cairnway.operators import grid
 from cairnway.operators.boxes import CROWD, BoxTree
 from cairnway.operators.grid import CELL
 from cairnway.operators.joins import Lookup, lookup_join, size_in_bytes
+from cairnway.sources.scratch import checkpoint, measure
 
 DEFAULT_RADIUS_M = 10.0
 
+# The Earth has half a million districts of this size, so any set of them can be broadcast.
+DISTRICT_M = 32_000.0
+
 
 class CircleIndex:
     """What ``Fence`` and ``Circles`` share: circles listed under ``cells`` in one or more grids.
@@ -35,9 +39,12 @@ class CircleIndex:
 
     def __init__(self, cells: DataFrame, radius: Column, edges: list[float], on: Sequence[str]):
         lat, reach = F.col(POINT.lat), grid.reach_degrees(radius)
-        self._size, south, north, self._widest = cells.agg(
-            size_in_bytes(cells), F.min(lat - reach), F.max(lat + reach), F.max(radius)
-        ).first()
+        crowds = F.approx_count_distinct(F.hash(CELL, *self._group))
+        usual_crowd = F.try_divide(F.count("*"), crowds)
+        extremes = (F.min(lat - reach), F.max(lat + reach), F.max(radius))
+        self._size, self._usual_crowd, south, north, self._widest = measure(
+            cells, size_in_bytes(cells), usual_crowd, *extremes
+        )
         self._cells = cells
         self._radius = radius
         self._edges = edges
@@ -54,6 +61,12 @@ class CircleIndex:
         matches = self._lookup.join(self._with_cells(rows), "inner", self._covers)
         return matches.withColumn("distance_m", self._distance).drop(CELL)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The rows without most of those that no circle covers, found without a shuffle."""
+        if len(self._edges) > 1 or not self._lookup.is_broadcast:
+            return rows.where(self._in_reach)
+        return self._lookup.join(self._with_cells(rows), "left_semi").drop(CELL)
+
     def nearest(
         self, rows: DataFrame, keys: Sequence[str], count: int = 1, handicap_m: Value = 0.0
     ) -> DataFrame:
@@ -94,7 +107,7 @@ class CircleIndex:
         if self._on:
             raise ValueError("circles that match on other columns can only be paired or tested")
         per_cell = self._cells.groupBy(CELL, *self._group).count()
-        if per_cell.where(F.col("count") > CROWD).isEmpty():
+        if (self._usual_crowd or 0) <= CROWD and per_cell.where(F.col("count") > CROWD).isEmpty():
             return None
         circles = self._cells.withColumn("radius_m", self._radius)
         return BoxTree(circles, self._group, extent_m=self._edges[-1] + 2 * self._widest)
@@ -158,13 +171,17 @@ class Circles(CircleIndex):
 
     def __init__(self, points: DataFrame, group: str | None = None):
         self._group = [group] if group else []
-        radius = F.col("radius_m")
-        diameter = F.greatest(F.least(radius * 2, F.lit(self.LARGEST_EDGE_M)), F.lit(1.0))
+        radius, largest = F.col("radius_m"), F.lit(self.LARGEST_EDGE_M)
+        diameter = F.greatest(F.least(radius * 2, largest), F.lit(1.0))
         doublings = F.greatest(F.ceil(F.log2(diameter / self.SMALLEST_EDGE_M)), F.lit(0))
         points = points.where(on_earth(POINT)).withColumn(
-            "_class", F.pow(2.0, doublings) * self.SMALLEST_EDGE_M
+            "_class", F.least(F.pow(2.0, doublings) * self.SMALLEST_EDGE_M, largest)
         )
-        edges = self._choose_grids(dict(points.groupBy("_class").count().collect()))
+        classes = [self.SMALLEST_EDGE_M]
+        while classes[-1] < self.LARGEST_EDGE_M:
+            classes.append(classes[-1] * 2)
+        counts = measure(points, *(F.count_if(F.col("_class") == size) for size in classes))
+        edges = self._choose_grids({size: n for size, n in zip(classes, counts) if n})
         if group and len(edges) > 1:
             widest = points.groupBy(group).agg(F.max("_class").alias("_class"))
             points = lookup_join(points.drop("_class"), widest, [group])
@@ -197,8 +214,22 @@ class Circles(CircleIndex):
         if tree or (key and not self._lookup.is_broadcast):
             nearest = self._nearest(tree, rows, [key, *self._group], 1, F.lit(0.0))
             return nearest.select(*rows.columns, *self._group)
+        if rows.isStreaming and not self._lookup.is_broadcast:
+            rows = self._in_reached_districts(rows)
         keys = [CELL, *self._group]
-        groups_in_cell = Lookup(self._cells.select(*keys).distinct(), [CELL], self._size)
+        listed = self._cells.select(*keys).distinct()
+        # A stream would otherwise work this out again for every micro-batch.
+        listed = checkpoint(listed) if rows.isStreaming else listed
+        groups_in_cell = Lookup(listed, [CELL], self._size)
         nearby = groups_in_cell.join(self._with_cells(rows))
         circles = Lookup(self._cells, keys, self._size)
         return circles.join(nearby, "left_semi", self._covers).drop(CELL)
+
+    def _in_reached_districts(self, rows: DataFrame) -> DataFrame:
+        """Leave rows far from all circles out of the shuffle that a large index needs."""
+        circles = self._cells.select(*POINT, "radius_m").distinct()
+        reached = grid.with_covering_cells(circles, "_district", POINT, "radius_m", DISTRICT_M)
+        districts = F.broadcast(checkpoint(reached.select("_district").distinct()))
+        own = F.when(on_earth(), grid.cell_of(HERE, DISTRICT_M))
+        placed = rows.withColumn("_district", once(own))
+        return placed.join(districts, "_district").drop("_district")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairnway.functions.event_time import period_number, seconds_between, utc_date
+from cairnway.functions.event_time import DAY_S, period_number, seconds_between
 from cairnway.functions.geo import HERE, POINT, as_point, on_earth
 from cairnway.functions.telemetry import is_fix
 from cairnway.functions.values import is_finite
@@ -28,10 +28,10 @@ def usable_points(site_points: DataFrame) -> DataFrame:
 
 def site_circles(site_points: DataFrame) -> Circles:
     """The circles of all sites. One that a site lists repeatedly counts under its lowest id."""
-    return Circles(_lowest_ids(site_points, "site_id"), group="site_id")
+    return Circles(distinct_circles(site_points, "site_id"), group="site_id")
 
 
-def _lowest_ids(site_points: DataFrame, *per: str) -> DataFrame:
+def distinct_circles(site_points: DataFrame, *per: str) -> DataFrame:
     """The usable points of sites, without those that repeat the circle of a lower id."""
     first = F.min_by("site_id", "point_id").alias("first_site")
     return checkpoint(
@@ -52,15 +52,34 @@ def site_hits(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     )
 
 
+def _presence(readings: DataFrame, site_points: DataFrame, period_s: int) -> DataFrame:
+    """The ``fixes``, ``first`` and ``last`` time for each site, vehicle and ``period``.
+
+    Fixes near a site are first reduced to one row per position, vehicle and period. A vehicle that
+    stands under many sites is then paired with them once, however often it reports.
+    """
+    sites = site_circles(site_points)
+    spots = (
+        sites.near(readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE))
+        .groupBy(*HERE, "vehicle", period_number("timestamp", period_s).alias("period"))
+        .agg(
+            F.min("reading_id").alias("spot"),
+            F.count("*").alias("fixes"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+    )
+    totals = {"fixes": F.sum, "first": F.min, "last": F.max}
+    return (
+        sites.covering_groups(materialize(spots), "spot")
+        .groupBy("site_id", "vehicle", "period")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
+    )
+
+
 def usage(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     """Fixes, vehicles and UTC days at every site, with zeros for those that nobody reached."""
-    fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
-    used = (
-        site_circles(site_points)
-        .covering_groups(fixes, "reading_id")
-        .groupBy("site_id", "vehicle", utc_date("timestamp").alias("day"))
-        .agg(F.count("*").alias("fixes"), F.max("timestamp").alias("last_seen"))
-    )
+    used = _presence(readings, site_points, DAY_S)
     listed = site_points.select("site_id", F.lit(0).alias("fixes")).dropna()
     return (
         used.unionByName(listed, allowMissingColumns=True)
@@ -68,8 +87,8 @@ def usage(readings: DataFrame, site_points: DataFrame) -> DataFrame:
         .agg(
             F.sum("fixes").alias("fixes"),
             F.count_distinct("vehicle").alias("vehicles"),
-            F.count_distinct("day").alias("days"),
-            F.max("last_seen").alias("last_seen"),
+            F.count_distinct("period").alias("days"),
+            F.max("last").alias("last_seen"),
         )
     )
 
@@ -78,19 +97,9 @@ def visits(
     readings: DataFrame, site_points: DataFrame, pause_s: int = LONGEST_PAUSE_S
 ) -> DataFrame:
     """Each stay of a vehicle at a site, which lasts until it is not seen there for ``pause_s``."""
-    fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
     # No stay can end within a period of that length. Summing those up first lets the calendar
     # limit the rows that reach the window.
-    periods = (
-        site_circles(site_points)
-        .covering_groups(fixes, "reading_id")
-        .groupBy("site_id", "vehicle", period_number("timestamp", pause_s))
-        .agg(
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-            F.count("*").alias("fixes"),
-        )
-    )
+    periods = _presence(readings, site_points, pause_s)
     in_turn = Window.partitionBy("site_id", "vehicle").orderBy("first")
     comes_back = seconds_between(F.lag("last").over(in_turn), "first") > pause_s
     return (
@@ -120,7 +129,7 @@ def flows(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     """
     fixes = readings.where(is_fix()).select("vehicle", *TIME_ORDER, *HERE)
     # Of equal circles only the one with the lowest id can win, whichever sites list them.
-    nearest = Circles(_lowest_ids(site_points)).nearest(fixes, ["reading_id"])
+    nearest = Circles(distinct_circles(site_points)).nearest(fixes, ["reading_id"])
     at_sites = materialize(nearest.select("vehicle", *TIME_ORDER, "site_id"))
     origin, destination = F.col("previous.site_id"), F.col("site_id")
     return (

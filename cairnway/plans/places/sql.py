@@ -222,3 +222,38 @@ WITH {BASE}, {CIRCLES}, hotspots AS MATERIALIZED ({STOP_HOTSPOTS})
 FROM hotspots h
 WHERE NOT {at_base("h")} AND NOT EXISTS (FROM sites WHERE {metres("h", "sites")} <= radius_m)
 """
+
+
+def _vector(row: str) -> str:
+    lat, lon = f"radians({row}.latitude)", f"radians({row}.longitude)"
+    return f"[cos({lat}) * cos({lon}), cos({lat}) * sin({lon}), sin({lat})]::DOUBLE[3]"
+
+
+def _less(one: str, other: str) -> str:
+    return f"[{', '.join(f'{one}[{axis}] - {other}[{axis}]' for axis in (1, 2, 3))}]::DOUBLE[3]"
+
+
+SITE_MISSED_PASSES = f"""
+WITH {READINGS}, {CIRCLES},
+paired AS (SELECT f AS fix, lag(f) OVER track AS prior FROM fixes f WINDOW {TRACK}),
+paths AS MATERIALIZED (
+    SELECT *, {_vector("prior")} AS a, {_vector("fix")} AS b,
+           array_cross_product(a, {_less("b", "a")}) AS pole,
+           {seconds("prior.timestamp", "fix.timestamp")} AS seconds,
+           {metres("prior", "fix")} AS length_m
+    FROM paired WHERE seconds > 0 AND seconds <= 60 AND length_m * 3.6 / seconds <= 300
+),
+near AS MATERIALIZED (
+    SELECT paths.*, site_id, radius_m, {_vector("s")} AS p,
+           least({metres("prior", "s")}, {metres("fix", "s")}) <= radius_m AS covers_fix
+    FROM paths JOIN sites s ON abs(fix.latitude - s.latitude) * 111000 <= length_m + radius_m
+    WHERE length_m > 0
+)
+SELECT fix.reading_id, site_id, prior.reading_id AS previous_id, fix.vehicle, fix.timestamp
+FROM near GROUP BY ALL
+HAVING NOT bool_or(covers_fix) AND bool_or(
+    array_inner_product({_less("p", "a")}, array_cross_product(pole, a)) > 0
+    AND array_inner_product({_less("p", "b")}, array_cross_product(pole, b)) < 0
+    AND abs(array_inner_product({_less("p", "a")}, pole))
+        <= sin(radius_m / 6371000) * sqrt(array_inner_product(pole, pole)))
+"""
