@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from cairnway.cli import gps, huts, options, streams, tables
 from cairnway.session import build_session, object_store_settings
+from cairnway.sources.scratch import scratch_folder
 
 COMMANDS = [*huts.commands, *gps.commands, *streams.commands, *tables.commands]
 
@@ -40,4 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         **object_store_settings(dict(args.s3a), default_credentials=args.aws_default_credentials),
         **dict(args.conf),
     }
-    args.run(build_session(args.command, master=args.master, settings=settings), args)
+    spark = build_session(args.command, master=args.master, settings=settings)
+    if "checkpoint" in args and not args.checkpoint:
+        args.checkpoint = scratch_folder(spark, "checkpoint")
+    args.run(spark, args)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,11 @@ commands = options.Commands()
 _table = location("--table", "where the table is kept")
 
 
+def _load(parser: ArgumentParser) -> None:
+    options.readings(parser)
+    parser.add_argument("--name", help="what this load is known by on a rerun (default: its rows)")
+
+
 @commands.add(options.readings, options.topic(GPS_TOPIC))
 def gps_publish(spark: SparkSession, args: Namespace) -> None:
     """Normalise readings and send each to a topic as JSON."""
@@ -30,26 +35,27 @@ def gps_archive(spark: SparkSession, args: Namespace) -> None:
     archive.Archive(spark, args.table).load(chosen_readings(spark, args))
 
 
-@commands.add(options.readings, _table)
+@commands.add(_load, _table)
 def gps_activity(spark: SparkSession, args: Namespace) -> None:
-    """Store hourly sketches of the active vehicles, replacing the days that the readings cover."""
-    activity.ActivitySummaries(spark, args.table).summarise(chosen_readings(spark, args))
+    """Merge newly received readings into the hourly sketches of the active vehicles."""
+    activity.ActivitySummaries(spark, args.table).summarise(chosen_readings(spark, args), args.name)
 
 
 @commands.add(options.readings, options.fence, _table)
 def daily_summary(spark: SparkSession, args: Namespace) -> None:
-    """Store the daily fleet table, replacing the days that the readings cover."""
-    summary = daily.daily_summary(chosen_readings(spark, args), chosen_fence(spark, args))
-    daily.daily_table(spark, args.table).replace_dates(summary)
+    """Rebuild the days of the daily fleet table that newly received readings bear on."""
+    summaries = daily.DailySummaries(spark, args.table)
+    summaries.load(chosen_readings(spark, args), chosen_fence(spark, args))
 
 
-@commands.add(options.readings, _table, options.lateness)
+@commands.add(_load, _table, options.lateness)
 def windows_store(spark: SparkSession, args: Namespace) -> None:
-    """Store the 30-second speed statistics of the readings that arrived in time."""
-    WindowStore(spark, args.table, args.lateness).store_on_time(chosen_readings(spark, args))
+    """Add the newly received readings that arrived in time to the 30-second speed statistics."""
+    store = WindowStore(spark, args.table, args.lateness)
+    store.store_on_time(chosen_readings(spark, args), args.name)
 
 
-@commands.add(options.readings, _table, options.lateness)
+@commands.add(_load, _table, options.lateness)
 def windows_repair(spark: SparkSession, args: Namespace) -> None:
     """Amend stored speed statistics with the readings that arrived too late for them."""
-    WindowStore(spark, args.table, args.lateness).repair(chosen_readings(spark, args))
+    WindowStore(spark, args.table, args.lateness).repair(chosen_readings(spark, args), args.name)

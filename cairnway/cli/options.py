@@ -145,7 +145,9 @@ lateness = option("--lateness", "seconds that a window waits for late events", L
 
 def stream(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("stream")
-    group.add_argument("--checkpoint", required=True, metavar="URI", help="the saved position")
+    group.add_argument(
+        "--checkpoint", metavar="URI", help="the saved position (default: one for this run only)"
+    )
     group.add_argument(
         "--until-caught-up", action="store_true", help="stop when all present input is processed"
     )
@@ -175,8 +177,10 @@ def subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
     return args.topic.subscribe(spark, args.checkpoint, args.start)
 
 
-stream_output = location("--output", "append Parquet tables here, instead of printing", False)
+def stream_output(parser: ArgumentParser) -> None:
+    location("--output", "append Parquet tables here, instead of printing", False)(parser)
+    parser.add_argument("--show", type=int, help="print only so many rows of each micro-batch")
 
 
 def chosen_output(args: Namespace, branch: str) -> outputs.Output:
-    return outputs.parquet(f"{args.output}/{branch}") if args.output else outputs.console()
+    return outputs.parquet(f"{args.output}/{branch}") if args.output else outputs.console(args.show)

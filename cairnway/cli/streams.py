@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from cairnway.plans.places.sites import site_circles
 from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S
 from cairnway.sources.tables import read_parquet, stream_parquet
 from cairnway.sources.topics import GPS_TOPIC, HUT_TOPIC
-from cairnway.streaming import gps, huts, vehicles
+from cairnway.streaming import gps, hut_alerts, huts, vehicles
 from cairnway.streaming.runs import Branch
 
 commands = options.Commands()
@@ -142,3 +143,19 @@ def gps_fence_alerts(spark: SparkSession, args: Namespace) -> None:
     """Record every time a vehicle enters or leaves the base fence."""
     alerts = vehicles.FenceAlerts(spark, args.output)
     chosen_run(args).execute([alerts.branch(subscribe(spark, args), chosen_fence(spark, args))])
+
+
+@commands.add(
+    _gps_topic,
+    option("--hut-topic", "the topic of hut statuses", HUT_TOPIC),
+    location("--huts", "a Parquet table of stored huts"),
+    option("--radius", "metres around each hut", hut_alerts.NEAR_HUT_M),
+    _tables,
+)
+def gps_hut_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Record every GPS event near a hut that was not enabled at that time."""
+    hut_topic = replace(args.topic, name=args.hut_topic)
+    statuses = hut_topic.subscribe(spark, args.checkpoint, args.start)
+    catalogue = read_parquet(spark, args.huts, schemas.STORED_HUT)
+    job = hut_alerts.DisabledHutAlerts(spark, args.output)
+    chosen_run(args).execute([job.branch(subscribe(spark, args), statuses, catalogue, args.radius)])

@@ -13,9 +13,10 @@ from cairnway.cli.options import location, option
 from cairnway.plans.gps.activity import ActivitySummaries
 from cairnway.plans.gps.archive import Archive
 from cairnway.plans.huts.deliveries import Catalogue, Intake
-from cairnway.plans.places.daily import daily_table
+from cairnway.plans.places.daily import DailySummaries
 from cairnway.plans.speed.lateness import WindowStore
 from cairnway.registry import all_queries
+from cairnway.streaming.hut_alerts import DisabledHutAlerts
 from cairnway.streaming.huts import LiveReport
 from cairnway.streaming.vehicles import FenceAlerts, LatestPositions
 
@@ -30,10 +31,11 @@ KEPT_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hut-counts": lambda spark, uri: LiveReport(spark, uri).counts.read(),
     "archive": lambda spark, uri: Archive(spark, uri).read(),
     "activity": lambda spark, uri: ActivitySummaries(spark, uri).active_vehicles(),
-    "daily-summary": lambda spark, uri: daily_table(spark, uri).read(),
+    "daily-summary": lambda spark, uri: DailySummaries(spark, uri).table.read(),
     "windows": lambda spark, uri: WindowStore(spark, uri).statistics(),
     "positions": lambda spark, uri: LatestPositions(spark, uri).table.read(),
     "fence-alerts": lambda spark, uri: FenceAlerts(spark, uri).transitions.read(),
+    "hut-alerts": lambda spark, uri: DisabledHutAlerts(spark, uri).alerts.read(),
 }
 
 

@@ -1,9 +1,12 @@
-"""Putting the lines of a CSV file together into records, on many tasks at once.
+"""Cutting CSV files into records: a whole file at once, or a long one on many tasks.
 
-A quoted field may hold line breaks, so a line alone does not show whether it begins a record, and
-Spark reads such a file in a single task. But a line does show what it would do in either case:
-leave a quote open whatever came before, close it whatever came before, flip it, or pass it on.
-From that, running sums give the state after every line.
+Both ways follow one grammar, so the size of a file never changes its records. A record ends at a
+line feed outside quotes, with or without a carriage return before it. Empty lines are skipped, and
+the first record is the header. A quote that never closes takes the rest of the file.
+
+A line alone does not show whether it begins a record, but it does show what it would do in either
+case: leave a quote open whatever came before, close it whatever came before, flip it, or pass it
+on. From that, running sums give the state after every line.
 """
 
 from __future__ import annotations
@@ -15,45 +18,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.operators.sequences import in_order
+from cairnway.settings import LONGEST_RECORD_BYTES
 from cairnway.sources.scratch import materialize
 
 
-def csv_records(lines: DataFrame, file: Sequence[str], escape: str) -> DataFrame:
+def records_of_contents(files: DataFrame, name: str, escape: str) -> DataFrame:
+    """A row for every ``record`` after the header of each file's ``content``, in order.
+
+    The other columns stay. ``name`` is the one by which an error names the file.
+    """
+    field = f'(?:{_unclosed_field(escape)}"?+)?+[^,\\n]*+'
+    content = F.regexp_replace("content", r"\A\uFEFF|\n\z", "")
+    pattern = rf"(?s)\G(?:\r?+(?:\n|\z))*+(?!\z)({field}(?:,{field})*+)"
+    found = F.posexplode(F.regexp_extract_all(content, F.lit(pattern), 1)).alias("number", "text")
+    text = _within_limit(files, F.col("text"), F.octet_length("text"), name)
+    return (
+        files.select("*", found)
+        .withColumn("record", _without_carriage_return(text))
+        .where(F.col("number") > 0)
+        .drop("content", "number", "text")
+    )
+
+
+def records_of_lines(lines: DataFrame, file: Sequence[str], escape: str) -> DataFrame:
     """The ``file`` columns, ``position`` and text of every ``record`` after a file's header.
 
     ``lines`` has the ``file`` columns, each ``line`` without its line feed, and its ``position``
-    in the file. Empty lines between records are skipped.
+    in the file.
     """
     line, ends_open = F.col("line"), _ends_inside_quotes(escape)
     effects = {
         "opens": line.rlike(ends_open),
         "keeps_open": F.concat(F.lit('"'), line).rlike(ends_open),
         "is_empty": line.isin("", "\r"),
+        "size": F.octet_length(line).cast("long") + 1,
     }
     opens, keeps_open, flips = F.col("opens"), F.col("keeps_open"), F.col("flips")
     is_open = (F.zeroifnull("settled") + flips) % 2 != 0
     ends_record = ~is_open & ~F.col("is_empty")
+    still_open = F.col("offset") - F.zeroifnull("closed_at") - 1
     in_file_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    text = _within_limit(lines, F.col("text"), F.octet_length("text"), file[0])
     return (
         in_order(materialize(lines.withColumns(effects)), file, ["position"])
-        .running_sums(flips=(opens & ~keeps_open).cast("long"))
+        .running_sums(flips=(opens & ~keeps_open).cast("long"), offset=F.col("size"))
         .last_known(settled=F.when(opens == keeps_open, opens.cast("long") - flips))
         .running_sums(ended=ends_record.cast("long"))
+        .last_known(closed_at=F.when(~is_open, F.col("offset")))
         .rows.where(is_open | ends_record)
-        .groupBy(*file, (F.col("ended") - ends_record.cast("long")).alias("number"))
-        .agg(
-            F.min("position").alias("position"),
-            F.regexp_replace(F.array_join(in_file_order, "\n"), r"\r\z", "").alias("record"),
-        )
+        .withColumn("number", F.col("ended") - ends_record.cast("long"))
+        .withColumn("line", _within_limit(lines, line, still_open, file[0]))
+        .groupBy(*file, "number")
+        .agg(F.min("position").alias("position"), F.array_join(in_file_order, "\n").alias("text"))
+        .withColumn("record", _without_carriage_return(text))
         .where(F.col("number") > 0)
-        .drop("number")
+        .drop("number", "text")
     )
 
 
-def with_plain_line_ends(content: Column, escape: str) -> Column:
-    """A whole file's text with every record ending in LF. Quoted fields keep their line breaks."""
-    quoted_field = rf'(?<![^,\n]){_unclosed_field(escape)}"'
-    return F.regexp_replace(content, rf"(?s)({quoted_field})|\r(?=\n)", "$1")
+def _within_limit(rows: DataFrame, text: Column, size: Column, file: str) -> Column:
+    """``text``, or an error if its record has more bytes than a task should have to hold."""
+    limit = LONGEST_RECORD_BYTES.get(rows.sparkSession)
+    problem = f"record %d of %s is longer than {limit} bytes; does one of its quotes never close?"
+    failure = F.raise_error(F.format_string(problem, "number", file))
+    return F.when(size > limit, failure).otherwise(text)
+
+
+def _without_carriage_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _ends_inside_quotes(escape: str) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.event_time import DAY_S, HOUR_S, period_start, utc_date
 from cairnway.functions.telemetry import is_attributable
-from cairnway.sources.stored import DatedTable
+from cairnway.sources.scratch import ScratchTable
+from cairnway.sources.stored import StoredTable, content_tag
 
 # A HyperLogLog sketch of 2**14 registers takes at most 16 KB and errs by about 0.8%.
 SKETCH_BITS = 14
@@ -19,10 +20,14 @@ class ActivitySummaries:
     SCHEMA = "hour_start timestamp, readings long, sketch binary, day date"
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DatedTable(spark, location, self.SCHEMA, "day")
+        self.table = StoredTable(spark, location, self.SCHEMA, "day")
 
-    def summarise(self, readings: DataFrame) -> None:
-        """Replace the summaries of the days on which these readings were taken."""
+    def summarise(self, readings: DataFrame, name: str | None = None) -> None:
+        """Merge newly received readings into the summaries of the hours in which they were taken.
+
+        Loads must not overlap. One with the same ``name`` as an earlier one, or without a name and
+        with the same readings, changes nothing.
+        """
         # Sketches skip empty text, so they are given a hash of the name.
         sketch = F.hll_sketch_agg(F.xxhash64("vehicle"), SKETCH_BITS)
         hours = (
@@ -30,7 +35,14 @@ class ActivitySummaries:
             .groupBy(period_start("timestamp", HOUR_S).alias("hour_start"))
             .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         )
-        self.table.replace_dates(hours.withColumn("day", utc_date("hour_start")))
+        self.table.recover()
+        with ScratchTable(hours.withColumn("day", utc_date("hour_start"))) as new:
+            merged = (
+                new.unionByName(self.table.read(self.table.partitions_of(new)))
+                .groupBy("day", "hour_start")
+                .agg(F.sum("readings").alias("readings"), F.hll_union_agg("sketch").alias("sketch"))
+            )
+            self.table.replace(merged, name or content_tag(readings))
 
     def active_vehicles(self) -> DataFrame:
         """Exact ``readings`` and estimated ``vehicles`` per hour, per day and overall."""

@@ -15,7 +15,7 @@ from cairnway.functions.values import first_row, last_row
 from cairnway.operators.joins import Lookup, size_in_bytes
 from cairnway.schemas import GPS_EVENT, READING, extended
 from cairnway.sources.scratch import checkpoint_and_measure
-from cairnway.sources.stored import DatedTable
+from cairnway.sources.stored import StoredTable
 
 # The time comes first because it tells rows apart sooner, which makes sorting by the key cheaper.
 _KEY = ("timestamp", "vehicle")
@@ -44,13 +44,14 @@ class Archive:
     SCHEMA = "event_date date, first_load date, last_load date"
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DatedTable(spark, location, extended(READING, self.SCHEMA), "event_date")
+        self.table = StoredTable(spark, location, extended(READING, self.SCHEMA), "event_date")
 
     def load(self, readings: DataFrame) -> None:
         """Upsert newly received readings, reading and rewriting only the dates that they touch.
 
-        A load takes effect wholly or not at all, and repeating it changes nothing.
+        A load that stopped can be run again, and repeating one changes nothing.
         """
+        self.table.recover()
         received_on = utc_date("received_at")
         arrivals = readings.where(is_attributable()).select(
             *READING.names,
@@ -59,18 +60,18 @@ class Archive:
             received_on.alias("last_load"),
         )
         updated = self._with_stored(arrivals) if self.table.exists() else _merged(arrivals)
-        self.table.replace_dates(updated, few_dates=True)
+        self.table.replace(updated)
 
     def _with_stored(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals, merged with the stored rows of the dates that they reopen."""
         date = utc_date("timestamp").cast("string")
-        keys = arrivals.where(date.isin(*self.table.current_folders())).select(*_KEY).distinct()
+        keys = arrivals.where(date.isin(*self.table.partitions())).select(*_KEY).distinct()
         measures = F.struct(size_in_bytes(keys), F.collect_set(date))
         keys, (size, dates) = checkpoint_and_measure(keys, measures)
         revised, stored = Lookup(keys, _KEY, size), self.table.read(dates)
         if not revised.is_broadcast:
             return _merged(arrivals.unionByName(stored))
-        # With few late rows, the other rows of their dates are copied without a shuffle.
+        # With few late rows, the other rows of their dates need not be sorted by key.
         merged = _merged(arrivals.unionByName(revised.join(stored, "left_semi")))
         return merged.unionByName(revised.join(stored, "left_anti"))
 

@@ -49,7 +49,7 @@ def gps_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly sketches of the fleet, and estimate active vehicles per hour, day and in all."""
     summaries = activity.ActivitySummaries(spark, scratch_folder(spark, "activity"))
-    summaries.summarise(read_table(spark, data_dir, "gps_readings"))
+    summaries.summarise(read_table(spark, data_dir, "gps_readings"), "all")
     return summaries.active_vehicles()
 
 

@@ -16,7 +16,7 @@ from cairnway.functions.payloads import HUT_MESSAGE_FIELDS, hut_payload
 from cairnway.plans.huts.catalogue import HUT_KEY
 from cairnway.schemas import HUT, STORED_HUT, extended
 from cairnway.sources.hut_csv import NUMBER_FIELDS, typed_field, typed_fields
-from cairnway.sources.stored import LogTable, SnapshotTable
+from cairnway.sources.stored import StoredTable
 
 ACCEPTED = "ok"
 
@@ -52,8 +52,8 @@ class Intake:
     def __init__(self, spark: SparkSession, location: str, file_id_type: str = "string"):
         texts = ", ".join(f"`{name}` string" for name in ("verdict", *HUT.names, "ragged_record"))
         file_id = f"file_id {file_id_type}"
-        self.accepted = LogTable(spark, f"{location}/accepted", extended(HUT, file_id))
-        self.quarantine = LogTable(spark, f"{location}/quarantine", f"{file_id}, {texts}")
+        self.accepted = StoredTable(spark, f"{location}/accepted", extended(HUT, file_id))
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", f"{file_id}, {texts}")
 
     def load(self, records: DataFrame, name: str) -> None:
         """Sort one named batch of records into the two tables. Loading it again adds nothing."""
@@ -118,14 +118,15 @@ class Catalogue:
     """The stored catalogue, ``huts``, and the rows ``set_aside`` because their key has a null."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.huts = SnapshotTable(spark, f"{location}/huts", extended(STORED_HUT, "origin string"))
-        self.set_aside = LogTable(spark, f"{location}/set_aside", STORED_HUT)
+        self.huts = StoredTable(spark, f"{location}/huts", extended(STORED_HUT, "origin string"))
+        self.set_aside = StoredTable(spark, f"{location}/set_aside", STORED_HUT)
 
     def upsert(self, records: DataFrame, name: str, initial: DataFrame | None = None) -> None:
         """Merge in one named batch of records. Applying it again changes no hut field.
 
         ``initial`` stands for the stored rows as long as nothing has been written.
         """
+        self.huts.recover()
         stored = self.huts.read() if initial is None or self.huts.exists() else initial
         self.set_aside.append(_versions(stored, records).where(_lacks(HUT_KEY)), tag=name)
         self.huts.replace(merged(stored, records))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairnway.functions.event_time import utc_date
-from cairnway.functions.telemetry import is_moving, is_standing
+from cairnway.functions.event_time import plus_seconds, utc_date
+from cairnway.functions.telemetry import is_fix, is_moving, is_standing
 from cairnway.operators.proximity import Fence
 from cairnway.plans.tracks.steps import (
     LONGEST_STEP_S,
@@ -15,17 +15,49 @@ from cairnway.plans.tracks.steps import (
     step_metres,
     step_seconds,
 )
-from cairnway.sources.stored import DatedTable
+from cairnway.sources.stored import StoredTable
 
-SCHEMA = """
-    vehicle string, day date, fixes long, base_fixes long,
-    distance_m double, moving_seconds double, idle_seconds double
-"""
 
+class DailySummaries:
+    """The stored ``table`` of ``daily_summary``, partitioned by day.
 
-def daily_table(spark: SparkSession, location: str) -> DatedTable:
-    """Where summaries are stored. Writing a day again replaces it and leaves the others alone."""
-    return DatedTable(spark, location, SCHEMA, "day")
+    A late fix changes the steps around it, so a day can only be summarised from all its fixes. The
+    job therefore keeps those that it has been given, in a hidden folder of the table.
+    """
+
+    SCHEMA = """
+        vehicle string, day date, fixes long, base_fixes long,
+        distance_m double, moving_seconds double, idle_seconds double
+    """
+    FIXES = """
+        reading_id long, vehicle string, latitude double, longitude double, speed double,
+        timestamp timestamp, day date
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = StoredTable(spark, location, self.SCHEMA, "day")
+        self._fixes = StoredTable(spark, f"{location}/_inputs/fixes", self.FIXES, "day")
+
+    def load(self, readings: DataFrame, fence: Fence) -> None:
+        """Rebuild the days that these readings bear on. One that was loaded before counts once."""
+        fixes = readings.where(is_fix()).withColumn("day", utc_date("timestamp"))
+        self._fixes.recover()
+        if not self._fixes.exists():
+            self._fixes.replace(fixes)
+            self.table.replace(daily_summary(self._fixes.read(), fence))
+            return
+        known = self._fixes.read(self._fixes.partitions_of(fixes))
+        self._fixes.replace(known.union(fixes.select(*known.columns)).distinct())
+
+        # A step that ends just after midnight belongs to the day before.
+        step_day = utc_date(plus_seconds("timestamp", -LONGEST_STEP_S))
+        days = self._days(fixes, step_day, F.col("day"))
+        needed = self._fixes.read({*days, *self._days(fixes, F.date_add("day", 1))})
+        summary = daily_summary(needed, fence)
+        self.table.replace(summary.where(F.col("day").cast("string").isin(days)))
+
+    def _days(self, fixes: DataFrame, *days: Column) -> list[str]:
+        return self.table.partitions_of(fixes.select(F.explode(F.array(*days)).alias("day")))
 
 
 def daily_summary(readings: DataFrame, fence: Fence) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.operators.proximity import Fence
-from cairnway.plans.places import base, daily, maps, nearby, sites, zones
+from cairnway.plans.places import base, daily, maps, nearby, passes, sites, zones
 from cairnway.sources.scratch import checkpoint, scratch_folder
 from cairnway.sources.tables import read_table
 
@@ -41,10 +41,9 @@ def base_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each vehicle's distance, moving time, idle time and base fixes, partitioned by day."""
-    table = daily.daily_table(spark, scratch_folder(spark, "daily"))
-    summary = daily.daily_summary(_readings(spark, data_dir), _base_fence(spark, data_dir))
-    table.replace_dates(summary)
-    return table.read()
+    summaries = daily.DailySummaries(spark, scratch_folder(spark, "daily"))
+    summaries.load(_readings(spark, data_dir), _base_fence(spark, data_dir))
+    return summaries.table.read()
 
 
 def site_geofence_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +66,12 @@ def site_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.flows(_readings(spark, data_dir), read_table(spark, data_dir, "site_points"))
 
 
+def site_missed_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the vehicles that drove through a site's fence between two reports."""
+    site_points = read_table(spark, data_dir, "site_points")
+    return passes.missed_passes(_readings(spark, data_dir), site_points)
+
+
 def fence_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join touching fence circles into zones, to reveal sites that cannot be told apart."""
     return zones.fence_zones(read_table(spark, data_dir, "site_points"))

@@ -17,9 +17,9 @@ from cairnway.functions.event_time import (
 )
 from cairnway.operators.joins import lookup_join
 from cairnway.operators.sequences import in_order
-from cairnway.plans.speed.windows import speed_totals, window_statistics
+from cairnway.plans.speed.windows import window_statistics
 from cairnway.sources.scratch import checkpoint, materialize_and_measure
-from cairnway.sources.stored import DatedTable
+from cairnway.sources.stored import StoredTable, content_tag
 
 ALLOWANCES_S = (0, 5, 30, 300, 3_600, 86_400)
 
@@ -103,37 +103,28 @@ def lost_events(events: DataFrame, streamed: DataFrame, lateness_s: int = LATENE
 class WindowStore:
     """Stored window statistics that late readings can amend.
 
-    A window keeps the totals of its ``on_time`` and its ``late`` readings apart. A repair sets the
-    late totals rather than adding to them, so it can be repeated, and it needs no on-time reading.
+    A window keeps the totals of its ``on_time`` and its ``late`` readings apart, and each load adds
+    to them. Loads must not overlap. One with the same ``name`` as an earlier one, or without a name
+    and with the same readings, changes nothing.
     """
 
     _TOTALS = "struct<events: long, speeds: long, speed_sum: double>"
+    _FIELDS = ("events", "speeds", "speed_sum")
     _KEY = ["day", "window_start", "vehicle"]
     SCHEMA = f"window_start timestamp, vehicle string, on_time {_TOTALS}, late {_TOTALS}, day date"
 
     def __init__(self, spark: SparkSession, location: str, lateness_s: int = LATENESS_S):
-        self.table = DatedTable(spark, location, self.SCHEMA, "day")
+        self.table = StoredTable(spark, location, self.SCHEMA, "day")
         deadline = plus_seconds(period_start("timestamp", WINDOW_S), WINDOW_S + lateness_s)
         self._is_late = F.col("received_at") >= deadline
 
-    def store_on_time(self, readings: DataFrame) -> None:
-        """Write the statistics of the readings that came in time, replacing their days."""
-        on_time = self._totals(readings.where(~self._is_late), "on_time")
-        self.table.replace_dates(on_time.withColumn("late", F.lit(None).cast(self._TOTALS)))
+    def store_on_time(self, readings: DataFrame, name: str | None = None) -> None:
+        """Add those of some newly received readings that came in time."""
+        self._add(readings.where(~self._is_late), "on_time", name)
 
-    def repair(self, readings: DataFrame) -> None:
-        """Upsert the windows that have late readings. Pass all of a window's late ones together."""
-        late = self._totals(readings.where(self._is_late), "amended")
-        windows = (
-            self.table.read(self.table.stored_dates_of(late))
-            .unionByName(late, allowMissingColumns=True)
-            .groupBy(*self._KEY)
-            .agg(
-                F.max("on_time").alias("on_time"),
-                F.coalesce(F.max("amended"), F.max("late")).alias("late"),
-            )
-        )
-        self.table.replace_dates(windows)
+    def repair(self, readings: DataFrame, name: str | None = None) -> None:
+        """Upsert the windows for which some newly received readings came too late."""
+        self._add(readings.where(self._is_late), "late", name)
 
     def statistics(self) -> DataFrame:
         """Every window's ``event_count`` and ``avg_speed``, as now known."""
@@ -156,10 +147,22 @@ class WindowStore:
             new_mean.alias("new_avg_speed"),
         )
 
-    def _totals(self, readings: DataFrame, name: str) -> DataFrame:
+    def _add(self, readings: DataFrame, part: str, name: str | None) -> None:
+        def added_up(totals: str) -> Column:
+            sums = [F.sum(f"{totals}.{field}").alias(field) for field in self._FIELDS]
+            return F.when(F.count(totals) > 0, F.struct(*sums)).alias(totals)
+
         window = {"day": utc_date("timestamp"), "window_start": period_start("timestamp", WINDOW_S)}
-        windows = readings.withColumns(window).groupBy(*self._KEY)
-        return windows.agg(F.struct(*speed_totals()).alias(name))
+        placed = readings.withColumns(window)
+        own = F.struct(F.lit(1), F.isnotnull("speed").cast("int"), F.coalesce("speed", F.lit(0.0)))
+        self.table.recover()
+        windows = (
+            self.table.read(self.table.partitions_of(placed) if self.table.exists() else ())
+            .unionByName(placed.select(*self._KEY, own.cast(self._TOTALS).alias(part)), True)
+            .groupBy(*self._KEY)
+            .agg(added_up("on_time"), added_up("late"))
+        )
+        self.table.replace(windows, f"{name or content_tag(readings)}.{part}")
 
 
 def _count_and_mean(*parts: str) -> tuple[Column, Column]:

@@ -43,8 +43,8 @@ def speed_windows_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the on-time window statistics, amend them with late readings, and list the changes."""
     readings = read_table(spark, data_dir, "gps_readings")
     store = lateness.WindowStore(spark, scratch_folder(spark, "windows"))
-    store.store_on_time(readings)
-    store.repair(readings)
+    store.store_on_time(readings, "all")
+    store.repair(readings, "all")
     return store.corrections()
 
 

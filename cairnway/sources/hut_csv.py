@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from cairnway.functions.values import fields_of
-from cairnway.operators.records import csv_records, with_plain_line_ends
+from cairnway.operators.records import records_of_contents, records_of_lines
 from cairnway.schemas import HUT
 from cairnway.settings import LONG_FILE_BYTES
-from cairnway.sources.stored import Revisions
+from cairnway.sources.stored import OutputFolder
 
 NUMBER_FIELDS = [field for field in HUT if field.dataType != StringType()]
 
@@ -48,10 +48,9 @@ def read_huts(spark: SparkSession, location: str, dialect: CsvDialect = DELIVERY
     """Typed huts from a CSV file, a folder of them or an export. Nothing is inferred.
 
     Empty and missing fields are null, extra ones are dropped, and an unreadable number nulls
-    only its own field. Spark's reader expects all lines of a file to end like the first, and in a
-    CRLF file it gives line breaks inside quotes as LF.
+    only its own field. Each line may end in LF or CRLF, and line breaks inside quotes stay as sent.
     """
-    location, dialect = _latest_export(spark, location) or (location, dialect)
+    dialect = _dialect_at(spark, location, dialect)
     return _scan(spark, location, dialect, HUT.names).select(*typed_fields(dialect))
 
 
@@ -64,7 +63,7 @@ def read_records(
     grows along a file. ``file_id`` and ``uploaded_at`` are the file's path and modification time,
     or for a ``labelled`` folder from ``unpack_uploads`` the id and time of the upload.
     """
-    location, dialect = _latest_export(spark, location) or (location, dialect)
+    dialect = _dialect_at(spark, location, dialect)
     records = _scan(spark, location, dialect, [*HUT.names, "ragged_record"])
     if not labelled:
         return records
@@ -72,43 +71,45 @@ def read_records(
     return records.withColumns({"file_id": file_id, "uploaded_at": F.timestamp_micros(micros)})
 
 
-def _latest_export(spark: SparkSession, location: str) -> tuple[str, CsvDialect] | None:
-    exports = Revisions(spark, location)
-    committed = exports.committed()
-    return (exports.location_of(committed[-1]), EXPORT) if committed else None
+def _dialect_at(spark: SparkSession, location: str, otherwise: CsvDialect) -> CsvDialect:
+    folder = OutputFolder(spark, location)
+    folder.require_complete()
+    return EXPORT if folder.is_kept() else otherwise
 
 
 def _scan(spark: SparkSession, location: str, dialect: CsvDialect, names: list[str]) -> DataFrame:
     """Every record's origin, and its fields as text."""
     schema = ", ".join(f"`{name}` string" for name in names)
     parsing = {"escape": dialect.escape, "columnNameOfCorruptRecord": "ragged_record"}
-    records = (
-        spark.read.schema(schema)
-        .options(header=True, multiLine=dialect.multi_line, **parsing)
+    if not dialect.multi_line:
         # A parser that skips unused fields cannot tell how many a record has.
-        .options(columnPruning=not dialect.multi_line and "ragged_record" not in names)
-        .csv(location)
-    )
+        reader = spark.read.options(columnPruning="ragged_record" not in names, **parsing)
+        return reader.csv(location, schema, header=True).select(*_origin(), *names)
+
+    files = spark.read.text(location, wholetext=True)
     in_long_file = F.col("_metadata.file_size") > LONG_FILE_BYTES.get(spark)
-    if not dialect.multi_line or records.where(in_long_file).isEmpty():
-        return records.select(*_origin(), *names)
+    contents = files.where(~in_long_file).select(*_origin(), F.col("value").alias("content"))
+    records = records_of_contents(contents.drop("position"), "file_id", dialect.escape)
+    records = records.withColumn("position", _position(F.lit(0).cast("long")))
 
     lines = spark.read.text(location, lineSep="\n").where(in_long_file)
-    lines = lines.select(*_origin(), F.col("value").alias("line"))
-    of_long_files = (
-        csv_records(lines, ["file_id", "uploaded_at"], dialect.escape)
-        .select("*", fields_of(F.from_csv("record", schema, parsing)))
-        .drop("record")
-    )
-    return records.where(~in_long_file).select(*_origin(), *names).unionByName(of_long_files)
+    if not lines.isEmpty():
+        lines = lines.select(*_origin(), F.col("value").alias("line"))
+        of_long_files = records_of_lines(lines, ["file_id", "uploaded_at"], dialect.escape)
+        records = records.unionByName(of_long_files)
+    return records.select("*", fields_of(F.from_csv("record", schema, parsing))).drop("record")
+
+
+def _position(block_start: Column) -> Column:
+    row = F.monotonically_increasing_id()
+    return F.struct(block_start.alias("file_block_start"), row.alias("row"))
 
 
 def _origin() -> list[Column]:
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     return [
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        position.alias("position"),
+        _position(F.col("_metadata.file_block_start")).alias("position"),
     ]
 
 
@@ -128,28 +129,26 @@ def typed_field(field: StructField, dialect: CsvDialect = DELIVERY) -> Column:
     return number.alias(field.name)
 
 
-def export_huts(huts: DataFrame, location: str) -> str:
-    """Write huts as CSV files that ``read_huts`` reads back unchanged, and return their folder.
+def export_huts(huts: DataFrame, location: str) -> None:
+    """Write huts as CSV files that ``read_huts`` reads back unchanged.
 
     The new files replace any earlier export at ``location`` once they are complete.
     """
     writer = (
         huts.select(*HUT.names)
-        .write.mode("append")
-        .options(header=True, quoteAll=True, escape=EXPORT.escape)
+        .write.options(header=True, quoteAll=True, escape=EXPORT.escape)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
-    return Revisions(huts.sparkSession, location).add(writer.csv)
+    OutputFolder(huts.sparkSession, location).write(writer.csv, replace=True)
 
 
 def unpack_uploads(uploads: DataFrame, folder: str, *, labelled: bool = False) -> None:
     """Write a table of whole uploaded files into ``folder``, one CSV file per row.
 
     If ``labelled``, each file gets a subfolder that tells ``read_records`` its id and upload time.
-    One flat folder is quicker to write and to list, and is all that ``read_huts`` needs. Records
-    are made to end in LF, so that an upload may mix line ends and its fields stay exactly as sent.
+    One flat folder is quicker to write and to list, and is all that ``read_huts`` needs. The
+    content is written as it is, and followed by a line feed.
     """
-    uploads = uploads.withColumn("content", with_plain_line_ends(uploads.content, DELIVERY.escape))
     if labelled:
         label = F.concat_ws("_", "file_id", F.unix_micros("uploaded_at"))
         # Spark commits and lists each outermost folder on its own, so a task makes only a few.

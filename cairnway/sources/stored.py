@@ -1,17 +1,14 @@
-"""Output tables that can be replaced or upserted safely on a plain file system.
+"""Output tables that jobs update. Each is an ordinary folder that any Spark reader can open.
 
-Overwriting in place loses data if a job stops between deleting and writing, and Spark cannot
-overwrite a table that it is reading. So each write goes to a new numbered folder and counts only
-once its marker file exists::
-
-    archive/revision=000000000002-<tag>-<unique>/event_date=2025-03-04/part-*.parquet
-    archive/revision=000000000002-<tag>-<unique>/_COMMITTED
-
-A table takes one writer at a time.
+Spark cannot overwrite a table that it is reading, and its overwrite deletes before it has written.
+So new files are written to a hidden folder and then moved into place. What they replace is moved
+to the hidden folder ``_replaced``, and stays there unless the same run wrote it. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Collection
 
@@ -20,178 +17,157 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairnway.schemas import no_rows
-from cairnway.sources.files import ANY_NUMBER, ANY_UNIQUE, Folder, OwnFolder
+from cairnway.sources.files import Folder
+
+_OWNED = "_KEPT_BY_CAIRNWAY"
+_PENDING = "_pending"
+_REPLACED = "_replaced"
+_APPLIED = "_applied"
 
-_PREFIX = "revision="
-_MARKER = "_COMMITTED"
-_TAG = r"[A-Za-z0-9._-]+"
+# A load's name, or a stream's id and the number of its micro-batch.
+_TAG = r"[A-Za-z0-9][A-Za-z0-9._-]*(@[0-9]+)?"
 
 
-class Revisions:
-    """The successive versions of one output, each in its own subfolder."""
+class OutputFolder:
+    """A folder of Spark's output files, in which a stopped write can always be completed."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.folder = Folder(spark, location)
-        self._made_here: dict[str, OwnFolder] = {}
+        self._written_here: set[str] = set()
 
-    def committed(self) -> list[str]:
-        """The names of the complete revisions, oldest first."""
-        return [path.split("/")[0] for path in self.folder.find(f"{_PREFIX}*/{_MARKER}")]
+    def is_kept(self) -> bool:
+        return self.folder.has(_OWNED)
 
     def has(self, tag: str) -> bool:
-        return bool(self.folder.find(f"{_PREFIX}{ANY_NUMBER}-{tag}-{ANY_UNIQUE}/{_MARKER}"))
-
-    def location_of(self, name: str) -> str:
-        return f"{self.folder.location}/{name}"
-
-    def add(self, write: Callable[[str], None], tag: str = "batch") -> str:
-        """Have ``write`` fill a new, empty folder, commit it and return its location."""
-        if not re.fullmatch(_TAG, tag):
+        """Whether a write with this tag is complete. Of a stream, only the last is remembered."""
+        return self.folder.has(f"{_APPLIED}/{tag}")
+
+    def require_complete(self) -> None:
+        if self.folder.has(_PENDING):
+            raise RuntimeError(f"{self.folder.location} is being updated, or its job must be rerun")
+
+    def recover(self) -> None:
+        """Complete a write that stopped while it was moving its files. Only for the writer."""
+        if not self.folder.has(_PENDING):
+            return
+        work, old, new = json.loads(self.folder.read_text(f"{_PENDING}/moves"))
+        for name in old:
+            if not self.folder.has(f"{_PENDING}/old/{name}"):
+                self.folder.move(name, f"{_PENDING}/old/{name}")
+        for name in new:
+            if self.folder.has(f"{_PENDING}/new/{name}"):
+                self.folder.move(f"{_PENDING}/new/{name}", name)
+        self.folder.move(_PENDING, work)
+
+    def write(self, save: Callable[[str], None], replace: bool, tag: str | None = None) -> None:
+        """Move in what ``save`` writes to a new folder, unless ``tag`` has been written before.
+
+        ``replace`` displaces the partitions of the same names, or else all earlier part files.
+        """
+        if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"a name may hold only letters, digits, '.', '_' and '-': {tag!r}")
-        revision = self.folder.new_child(f"{self.folder.next_numbered(_PREFIX)}-{tag}")
-        write(revision.location)
-        self.folder.touch(f"{revision.name}/{_MARKER}")
-        self._made_here[revision.name] = revision
-        return revision.location
-
-    def retire(self, keep: int) -> None:
-        """Remove all but the last ``keep`` of the revisions that this very object added."""
-        for name in sorted(self._made_here)[:-keep]:
-            self._made_here.pop(name).remove()
-
+        self.recover()
+        if tag and self.has(tag):
+            return
+        if not self.is_kept():
+            if _data_in(self.folder):
+                raise ValueError(f"{self.folder.location} holds a table that another job wrote")
+            self.folder.touch(_OWNED)
+
+        work = self.folder.new_child(f"{_REPLACED}/write")
+        try:
+            old, new = self._prepare(work.name, save, replace, tag)
+        except Exception:
+            work.remove()
+            raise
+        self.folder.move(work.name, _PENDING)
+        self.recover()
+        if self._written_here.issuperset(old):
+            work.remove()
+        self._written_here.difference_update(old)
+        self._written_here.update(name for name in new if replace or name.startswith(_APPLIED))
+
+    def _prepare(
+        self, work: str, save: Callable[[str], None], replace: bool, tag: str | None
+    ) -> tuple[list[str], list[str]]:
+        """Write the new files and the list of moves. Returns what goes out and what comes in."""
+        staged = self.folder.child(f"{work}/new")
+        save(staged.location)
+        if replace:
+            new = _data_in(staged)
+            old = self.folder.find("part-*") or list(filter(self.folder.has, new))
+        else:
+            old, new = [], staged.find("part-*") or staged.find("*=*/part-*")
+        if tag:
+            stream, at, _ = tag.partition("@")
+            old += self.folder.find(f"{_APPLIED}/{stream}@*") if at else []
+            new.append(f"{_APPLIED}/{tag}")
+            staged.touch(new[-1])
+        self.folder.remember(f"{work}/moves", lambda: json.dumps([work, old, new]))
+        return old, new
+
+
+def _data_in(folder: Folder) -> list[str]:
+    return folder.find("{part-*,*=*}")
+
+
+class StoredTable(OutputFolder):
+    """A Parquet table, partitioned by one column or not at all."""
 
-class _Table:
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, location)
         self._spark = spark
-        self._revisions = Revisions(spark, location)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._partition_by = partition_by
 
     def exists(self) -> bool:
-        return bool(self._revisions.committed())
-
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has been committed."""
-        return self._revisions.has(tag)
-
-    def _add_once(self, rows: DataFrame, tag: str | None) -> None:
-        if not (tag and self.has(tag)):
-            self._add(rows, tag or "batch")
-
-    def _add(self, rows: DataFrame, tag: str, *partition_by: str) -> None:
-        writer = rows.select(*self._schema.names).write.mode("append").partitionBy(*partition_by)
-        self._revisions.add(writer.parquet, tag)
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        return bool(_data_in(self.folder))
+
+    def partitions(self) -> list[str]:
+        return [name.partition("=")[2] for name in self.folder.find(f"{self._partition_by}=*")]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, whether or not the table has them yet."""
+        values = rows.select(self._partition_by).distinct()
+        return [value for (value,) in values.select(values[0].cast("string")).collect()]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. The others are not even listed."""
+        self.require_complete()
+        if partitions is None:
+            paths = [self.folder.location] if self.is_kept() else []
+        else:
+            names = (f"{self._partition_by}={value}" for value in partitions)
+            paths = [f"{self.folder.location}/{name}" for name in filter(self.folder.has, names)]
+        if not paths:
             return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema)
-        reader = reader.option("basePath", self._revisions.folder.location)
-        rows = reader.parquet(*map(self._revisions.location_of, folders))
-        return rows.select(*self._schema.names)
-
-
-class SnapshotTable(_Table):
-    """A table that every write replaces as a whole."""
-
-    # Replaced snapshots stay for a few more writes, for the sake of readers still using them.
-    KEPT_SNAPSHOTS = 10
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        return self._read(self._revisions.committed()[-1:])
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the table's content. A second write with the same tag does nothing."""
-        self._add_once(rows, tag)
-        self._revisions.retire(keep=self.KEPT_SNAPSHOTS)
-
-
-class LogTable(_Table):
-    """A table that only grows."""
-
-    def read(self) -> DataFrame:
-        return self._read(self._revisions.committed())
+        reader = self._spark.read.schema(self._schema).option("basePath", self.folder.location)
+        return reader.parquet(*paths).select(*self._schema.names)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows``. A second write with the same tag does nothing."""
-        self._add_once(rows, tag)
-
-
-class KeyedTable(_Table):
-    """A table with one row per key, for frequent upserts that each concern few of the keys.
+        self._store(rows, False, tag)
 
-    An upsert stores only its own rows. ``merge`` makes one row of a key's versions, in whatever
-    order and grouping they come. Now and then the merged whole is stored, and reads begin there.
-    """
-
-    UPSERTS_PER_WHOLE = 16
-    _WHOLE = "whole.table"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
-    ):
-        super().__init__(spark, location, schema)
-        self._merge = merge
-
-    def read(self) -> DataFrame:
-        return self._merge(self.versions())
-
-    def versions(self) -> DataFrame:
-        """The rows before they are merged, for a reader that wants only some of the keys."""
-        return self._read(self._since_whole())
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Merge ``rows`` into the table. A second write with the same tag does nothing."""
-        self._add_once(self._merge(rows), tag)
-        if len(self._since_whole()) > self.UPSERTS_PER_WHOLE:
-            self._add(self.read(), self._WHOLE)
-            # What was current until now stays for the sake of readers still using it.
-            self._revisions.retire(keep=self.UPSERTS_PER_WHOLE + 2)
-
-    def _since_whole(self) -> list[str]:
-        names = self._revisions.committed()
-        wholes = [index for index, name in enumerate(names) if f"-{self._WHOLE}-" in name]
-        return names[max(wholes, default=0) :]
-
-
-class DatedTable(_Table):
-    """A table partitioned by a date column. A write replaces only the dates that it holds."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, date: str):
-        super().__init__(spark, location, schema)
-        self._date = date
-
-    def current_folders(self) -> dict[str, str]:
-        """For each ISO date, the folder within the table that holds its current rows."""
-        committed = set(self._revisions.committed())
-        folders = self._revisions.folder.find(f"{_PREFIX}*/{self._date}=*")
-        return {
-            folder.rpartition("=")[2]: folder
-            for folder in folders
-            if folder.split("/")[0] in committed
-        }
-
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some stored ISO dates. Other dates are not opened."""
-        folders = self.current_folders()
-        return self._read([folders[date] for date in (folders if dates is None else dates)])
-
-    def stored_dates_of(self, rows: DataFrame) -> list[str]:
-        """The ISO dates that occur both in ``rows`` and in the table."""
-        folders = self.current_folders()
-        if not folders:
-            return []
-        dates = rows.select(self._date).distinct().select(F.col(self._date).cast("string"))
-        return sorted(date for (date,) in dates.collect() if date in folders)
-
-    def replace_dates(self, rows: DataFrame, *, few_dates: bool = False) -> None:
-        """Replace all the dates that occur in ``rows`` at one stroke.
-
-        Rows are first gathered by date, in parts of even size, so that not every task writes a
-        small file for every date. With ``few_dates`` that shuffle is not worth its price.
-        """
-        self._add(rows if few_dates else rows.hint("rebalance", self._date), "batch", self._date)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Replace the partitions that occur in ``rows``, or the whole of a table without any."""
+        self._store(rows, True, tag)
+
+    def _store(self, rows: DataFrame, replace: bool, tag: str | None) -> None:
+        rows = rows.select(*self._schema.names)
+        if column := self._partition_by:
+            # Gathered in parts of even size, so that not every task writes to every partition.
+            rows = rows.hint("rebalance", column)
+            self.write(rows.write.partitionBy(column).parquet, replace, tag)
+        else:
+            self.write(rows.write.parquet, replace, tag)
+
+
+def content_tag(rows: DataFrame) -> str:
+    """A name for a load that was given none. The same rows get it again, in whatever order."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+    return "rows.{}.{}".format(*rows.agg(F.count("*"), digest).first())

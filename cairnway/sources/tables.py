@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cairnway import schemas
-from cairnway.functions.event_time import DAY_S, period_number, start_of_period
+from cairnway.functions.event_time import DAY_S, period_number
 from cairnway.sources import hut_csv
-from cairnway.sources.files import no_glob
+from cairnway.sources.files import Folder, no_glob
 from cairnway.sources.scratch import scratch_folder
 
 TABLES = {
@@ -54,20 +53,25 @@ def spread(rows: DataFrame, splits: int) -> DataFrame:
     return rows.repartition(cores, rows.columns[0]) if splits < cores else rows
 
 
+def split_into(rows: DataFrame, number: Column, folder: str) -> list[str]:
+    """Write ``rows`` in one pass to a subfolder per ``number``, and give their names in order."""
+    rows.withColumn("part", number).write.mode("append").partitionBy("part").parquet(folder)
+    return sorted(Folder(rows.sparkSession, folder).find("part=*"), key=part_number)
+
+
+def part_number(subfolder: str) -> int:
+    return int(subfolder.rpartition("=")[2])
+
+
+def day_received() -> Column:
+    return period_number("received_at", DAY_S)
+
+
 def by_day_received(rows: DataFrame) -> list[DataFrame]:
-    """``rows`` split by the UTC day of ``received_at``, oldest first.
-
-    Each part is a range filter, so a table stored in order of arrival is read only once in all.
-    """
-    days = rows.select(period_number("received_at", DAY_S)).distinct().collect()
-    received = F.col("received_at")
-    return [
-        rows.where(
-            (received >= start_of_period(day, DAY_S))
-            & (received < start_of_period(day + 1, DAY_S))
-        )
-        for (day,) in sorted(days)
-    ]
+    """``rows`` split by the UTC day of ``received_at``, oldest first. They are read only once."""
+    folder = scratch_folder(rows.sparkSession, "days")
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return [reader.parquet(f"{folder}/{day}") for day in split_into(rows, day_received(), folder)]
 
 
 def delivered_huts(spark: SparkSession, data_dir: str) -> DataFrame:

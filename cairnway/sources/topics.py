@@ -139,6 +139,11 @@ class FolderTopic:
         segment = self._new_segment(messages.sparkSession)
         bind(messages, MESSAGE).write.mode("append").parquet(segment)
 
+    def adopt(self, spark: SparkSession, name: str) -> None:
+        """Like ``restore``, by moving a Parquet table of messages that lies in ``root/name``."""
+        segment = self._folder(spark).next_numbered("segment=")
+        Folder(spark, self.root).move(name, f"{self.name}/{segment}")
+
     def _new_segment(self, spark: SparkSession) -> str:
         folder = self._folder(spark)
         return folder.new_child(folder.next_numbered("segment=")).location

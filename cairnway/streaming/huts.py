@@ -10,10 +10,15 @@ from cairnway.functions.values import last_row
 from cairnway.operators.joins import Lookup
 from cairnway.plans.huts.catalogue import ENABLED, HUT_KEY
 from cairnway.sources.scratch import ScratchTable
-from cairnway.sources.stored import KeyedTable, SnapshotTable
+from cairnway.sources.stored import StoredTable
 from cairnway.streaming import outputs
 from cairnway.streaming.outputs import Output
 from cairnway.streaming.runs import Branch
+from cairnway.streaming.state import KeyedState
+
+STATUS_MESSAGE = """
+    system string, name string, state string, received_at timestamp, message_id long, status string
+"""
 
 _MESSAGE = ("received_at", "message_id", "status")
 
@@ -28,31 +33,28 @@ class LiveReport:
 
     A hut's status is that of its latest message, so neither a rerun of the publisher nor the order
     in which messages are read changes the counts. A batch adjusts the counts by the huts that it
-    names; the other huts are not rewritten.
+    names, and touches only their buckets of the statuses.
     """
 
-    STATUSES = """
-        system string, name string, state string,
-        received_at timestamp, message_id long, status string
-    """
     COUNTS = "state string, huts long, enabled_huts long"
 
     def __init__(self, spark: SparkSession, location: str):
-        self.statuses = KeyedTable(spark, f"{location}/statuses", self.STATUSES, _latest)
-        self.counts = SnapshotTable(spark, f"{location}/counts", self.COUNTS)
+        self.statuses = KeyedState(spark, f"{location}/statuses", STATUS_MESSAGE, HUT_KEY, _latest)
+        self.counts = StoredTable(spark, f"{location}/counts", self.COUNTS)
 
     def branch(self, messages: DataFrame) -> Branch:
         return Branch("live_report", decode_huts(messages), outputs.each_batch(self.apply))
 
     def apply(self, huts: DataFrame, tag: str) -> None:
+        self.counts.recover()
         with ScratchTable(_latest(huts)) as news:
-            named = Lookup(news.select(*HUT_KEY), HUT_KEY)
-            changes = _count_changes(named.join(self.statuses.versions(), "left_semi"), news)
+            stored, named = self.statuses.near(news), Lookup(news.select(*HUT_KEY), HUT_KEY)
+            changes = _count_changes(named.join(stored, "left_semi"), news)
             counts = changes.unionByName(self.counts.read()).groupBy("state")
             totals = (F.sum(name).alias(name) for name in ("huts", "enabled_huts"))
             # The counts go first: once the statuses have moved on, the changes no longer show.
             self.counts.replace(counts.agg(*totals), tag)
-            self.statuses.upsert(news, tag)
+            self.statuses.upsert(news, tag, stored)
 
 
 def _latest(huts: DataFrame) -> DataFrame:

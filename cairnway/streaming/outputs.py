@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -14,11 +17,26 @@ from cairnway.sources.files import Folder
 # Anything that makes a writer for a stream, such as the functions here or a topic's ``writer``.
 Output = Callable[[DataFrame], DataStreamWriter]
 
+_CONSOLE = Lock()
 
-def console(rows_per_batch: int = 20) -> Output:
-    """Print the first rows of each micro-batch, with no cell cut short."""
-    options = {"truncate": False, "numRows": rows_per_batch}
-    return lambda rows: rows.writeStream.format("console").options(**options)
+
+def console(rows_per_batch: int | None = None) -> Output:
+    """Print each micro-batch with no cell cut short: all rows, unless a number is given.
+
+    Rows are fetched a partition at a time, where Spark's own console would gather a whole batch.
+    """
+
+    def show(batch: DataFrame, number: int) -> None:
+        cells = (F.coalesce(batch[name].cast("string"), F.lit("NULL")) for name in batch.columns)
+        lines = batch.select(F.concat_ws(" | ", *cells)).toLocalIterator()
+        with _CONSOLE:
+            print(f"-- batch {number}: {' | '.join(batch.columns)}")
+            for (line,) in islice(lines, rows_per_batch):
+                print(line)
+            unseen = sum(1 for _ in lines)
+            print(f"-- and {unseen} more rows\n" if unseen else "", flush=True)
+
+    return lambda rows: rows.writeStream.foreachBatch(show)
 
 
 def parquet(location: str, *partition_by: str) -> Output:
@@ -46,6 +64,6 @@ def each_batch(apply: Callable[[DataFrame, str], None]) -> Output:
 
     def tagged(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"{query_id}.{number}")
+        apply(batch, f"{query_id}@{number}")
 
     return lambda rows: rows.writeStream.foreachBatch(tagged)

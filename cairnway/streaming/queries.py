@@ -15,6 +15,7 @@ from cairnway.plans.places.sites import site_circles
 from cairnway.plans.speed.lateness import lost_events
 from cairnway.sources.tables import delivered_huts, read_spread, read_table
 from cairnway.streaming import gps, huts, vehicles
+from cairnway.streaming.hut_alerts import DisabledHutAlerts
 from cairnway.streaming.replay import Replay
 
 
@@ -154,3 +155,13 @@ def stream_fence_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     branch = alerts.branch(replay.subscribe(), _base_fence(spark, data_dir))
     replay.play(branch, deliveries=replay.day_by_day())
     return alerts.transitions.read()
+
+
+def stream_disabled_hut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both topics once a day, and log vehicles near a hut that was not enabled just then."""
+    events, statuses = (Replay(spark, data_dir, topic) for topic in ("gps_topic", "hut_topic"))
+    job = DisabledHutAlerts(spark, events.folder)
+    catalogue = read_table(spark, data_dir, "huts")
+    branch = job.branch(events.subscribe(), statuses.subscribe(), catalogue)
+    events.play_daily_with(statuses, branch)
+    return job.alerts.read()

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairnway.sources.files import Folder
 from cairnway.sources.scratch import scratch_folder
-from cairnway.sources.tables import by_day_received, read_table, split_count, spread, stream_table
+from cairnway.sources.tables import (
+    day_received,
+    part_number,
+    read_table,
+    split_count,
+    split_into,
+    spread,
+    stream_table,
+)
 from cairnway.sources.topics import LATEST, FolderTopic
 from cairnway.streaming import outputs
 from cairnway.streaming.outputs import Output
@@ -46,30 +55,41 @@ class Replay:
         """The stream of whatever reaches the scratch topic from now on."""
         return self.topic.subscribe(self._spark, self.run.checkpoint, LATEST)
 
-    def day_by_day(self) -> list[DataFrame]:
+    def day_by_day(self) -> list[str]:
         """One delivery for each UTC day of arrival."""
-        return by_day_received(self.retained)
+        return self._prepared(day_received())
 
-    def in_parts(self, parts: int) -> list[DataFrame]:
-        """That many deliveries, each covering an equal stretch of the time of arrival."""
-        arrival = F.col("received_at")
-        span = self.retained.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)))
-        first, last = span.first()
+    def in_parts(self, parts: int) -> list[str]:
+        """Up to that many deliveries, each covering an equal stretch of the time of arrival."""
+        arrival = F.unix_micros("received_at")
+        first, last = self.retained.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return []
-        bounds = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
-        times = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
-        return [
-            self.retained.where((arrival >= start) & (arrival < end))
-            for start, end in pairwise(times)
-        ]
-
-    def play(self, *branches: Branch, deliveries: Sequence[DataFrame] | None = None) -> None:
+        return self._prepared(F.floor((arrival - first) / (last + 1 - first) * parts))
+
+    def _prepared(self, number: Column) -> list[str]:
+        """Lay the deliveries ready beside the topic, so that each has only to be moved into it."""
+        waiting = Folder(self._spark, self.folder).new_child("deliveries")
+        parts = split_into(spread(self.retained, self._splits), number, waiting.location)
+        return [f"{waiting.name}/{part}" for part in parts]
+
+    def play(self, *branches: Branch, deliveries: Sequence[str] | None = None) -> None:
         """Run branches until they have caught up; with deliveries, stop and restart for each."""
         if deliveries is None:
             self.run.execute(branches)
-        for messages in deliveries or ():
-            self.topic.restore(spread(messages, self._splits // len(deliveries)))
+        for delivery in deliveries or ():
+            self.topic.adopt(self._spark, delivery)
+            self.run.execute(branches)
+
+    def play_daily_with(self, other: Replay, *branches: Branch) -> None:
+        """Like ``play`` day by day, for branches that also subscribe to ``other``."""
+        days = defaultdict(list)
+        for replay in (self, other):
+            for delivery in replay.day_by_day():
+                days[part_number(delivery)].append((replay.topic, delivery))
+        for day in sorted(days):
+            for topic, delivery in days[day]:
+                topic.adopt(self._spark, delivery)
             self.run.execute(branches)
 
     def output(self, name: str) -> Output:
@@ -82,7 +102,7 @@ class Replay:
         return outputs.read_appended(self._spark, location, branch.rows.schema)
 
     def record(
-        self, name: str, rows: DataFrame, deliveries: Sequence[DataFrame] | None = None
+        self, name: str, rows: DataFrame, deliveries: Sequence[str] | None = None
     ) -> DataFrame:
         """Play a single stream into a scratch table, and return that table."""
         branch = Branch(name, rows, self.output(name))

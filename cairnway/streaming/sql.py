@@ -11,6 +11,7 @@ from cairnway.plans.sql import (
     GPS_EVENTS,
     GPS_FIELDS,
     HUT_MESSAGES,
+    LOCATED_HUTS,
     ON_EARTH,
     at_base,
     metres,
@@ -39,9 +40,8 @@ def _with_front(events: str, per: str = "true") -> str:
 
 
 def _closed_by(events: str) -> str:
-    """Whether a window was open when the stream began, and these events closed it."""
-    return f"""window_end > TIMESTAMP '1970-01-01'
-        AND window_end + INTERVAL 5 SECOND <= (SELECT max(timestamp) FROM {events})"""
+    """Whether these events closed a window."""
+    return f"window_end + INTERVAL 5 SECOND <= (SELECT max(timestamp) FROM {events})"
 
 
 HUT_SUBSCRIBE = "SELECT decode(key) AS key, decode(value) AS value FROM hut_topic"
@@ -176,3 +176,20 @@ SELECT message_id, vehicle, timestamp, if(inside, 'enter', 'exit') AS transition
 FROM (SELECT *, {at_base("fresh")} AS inside FROM fresh)
 QUALIFY inside <> lag(inside, 1, false) OVER (PARTITION BY vehicle ORDER BY timestamp, message_id)
 """
+
+STREAM_DISABLED_HUT_ALERTS = f"""
+WITH {GPS_EVENTS}, {HUT_MESSAGES}, {LOCATED_HUTS},
+visits AS MATERIALIZED (
+    SELECT e.*, hut_id, status, [coalesce(system, 'null'), coalesce(name, 'null'),
+                                 coalesce(state, 'null')] AS hut
+    FROM placed_events e JOIN located h
+        ON abs(e.latitude - h.latitude) < 0.001 AND {metres("e", "h")} <= 100
+    WHERE {ATTRIBUTABLE}
+)
+SELECT v.message_id, hut_id, vehicle, timestamp, m.message_id AS status_message_id
+FROM visits v LEFT JOIN hut_messages m
+    ON hut = [m.system, m.name, m.state] AND m.received_at <= least(timestamp, v.received_at)
+QUALIFY row_number() OVER (
+            PARTITION BY v.message_id, hut_id ORDER BY m.received_at DESC, m.message_id DESC) = 1
+    AND coalesce(m.status, v.status) IS DISTINCT FROM 'T'
+"""

@@ -16,14 +16,15 @@ from cairnway.functions.geo import HERE
 from cairnway.functions.payloads import decode_gps
 from cairnway.functions.telemetry import is_fix
 from cairnway.functions.values import holds, last_row
-from cairnway.operators.joins import lookup_join
+from cairnway.operators.joins import Lookup
 from cairnway.operators.proximity import Fence
 from cairnway.operators.sequences import in_order
 from cairnway.schemas import GPS_EVENT, extended
 from cairnway.sources.scratch import ScratchTable
-from cairnway.sources.stored import KeyedTable, LogTable
+from cairnway.sources.stored import StoredTable
 from cairnway.streaming import outputs
 from cairnway.streaming.runs import Branch
+from cairnway.streaming.state import KeyedState
 
 _EVENT_ORDER = ("timestamp", "message_id")
 
@@ -37,13 +38,14 @@ class LatestPositions:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = extended(GPS_EVENT, "message_id long, event_count long")
-        self.table = KeyedTable(spark, location, schema, self._merge)
+        self.table = KeyedState(spark, location, schema, ["vehicle"], self._merge)
 
     def branch(self, messages: DataFrame) -> Branch:
         return Branch("latest_positions", _fixes(messages), outputs.each_batch(self.apply))
 
     def apply(self, fixes: DataFrame, tag: str) -> None:
-        self.table.upsert(fixes.withColumn("event_count", F.lit(1)), tag)
+        with ScratchTable(self._merge(fixes.withColumn("event_count", F.lit(1)))) as newest:
+            self.table.upsert(newest, tag)
 
     @staticmethod
     def _merge(fixes: DataFrame) -> DataFrame:
@@ -63,8 +65,9 @@ class FenceAlerts:
 
     def __init__(self, spark: SparkSession, location: str):
         event = "message_id long, vehicle string, timestamp timestamp"
-        self.transitions = LogTable(spark, f"{location}/transitions", f"{event}, transition string")
-        self.sides = KeyedTable(spark, f"{location}/sides", f"{event}, inside boolean", self._merge)
+        alert, side = f"{event}, transition string", f"{event}, inside boolean"
+        self.transitions = StoredTable(spark, f"{location}/transitions", alert)
+        self.sides = KeyedState(spark, f"{location}/sides", side, ["vehicle"], self._merge)
 
     def branch(self, messages: DataFrame, fence: Fence) -> Branch:
         fixes = _fixes(messages).select("vehicle", *_EVENT_ORDER, *HERE)
@@ -72,21 +75,11 @@ class FenceAlerts:
 
     def apply(self, fence: Fence, fixes: DataFrame, tag: str) -> None:
         with ScratchTable(fence.flag(fixes, "inside").drop(*HERE)) as flagged:
-            fresh = self._unseen(flagged)
+            stored = self.sides.near(flagged)
+            fresh = _unseen(flagged, stored)
             # The alerts go first: once the sides have moved on, they could not be worked out again.
             self.transitions.append(_transitions(fresh), tag)
-            self.sides.upsert(fresh, tag)
-
-    def _unseen(self, fixes: DataFrame) -> DataFrame:
-        """The fixes that are newer than their vehicle's stored side, which ``was_inside`` gives."""
-        active = fixes.select("vehicle").distinct()
-        sides = self._merge(lookup_join(self.sides.versions(), active, ["vehicle"], "left_semi"))
-        known = sides.selectExpr("vehicle", "timestamp AS known_until", "inside AS was_inside")
-        return (
-            lookup_join(fixes, known, ["vehicle"], "left")
-            .where(~holds(F.col("timestamp") <= F.col("known_until")))
-            .drop("known_until")
-        )
+            self.sides.upsert(fresh, tag, stored)
 
     @staticmethod
     def _merge(fixes: DataFrame) -> DataFrame:
@@ -94,6 +87,17 @@ class FenceAlerts:
         return newest.select("vehicle", "newest.*")
 
 
+def _unseen(fixes: DataFrame, sides: DataFrame) -> DataFrame:
+    """The fixes that are newer than their vehicle's stored side, which ``was_inside`` gives."""
+    known = sides.selectExpr("vehicle", "timestamp AS known_until", "inside AS was_inside")
+    return (
+        Lookup(known, ["vehicle"])
+        .join(fixes, "left")
+        .where(~holds(F.col("timestamp") <= F.col("known_until")))
+        .drop("known_until")
+    )
+
+
 def _transitions(fixes: DataFrame) -> DataFrame:
     side_before = F.coalesce("previous.inside", "was_inside", F.lit(False))
     return (

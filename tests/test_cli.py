@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 import shlex
 import subprocess
 import sys
@@ -45,7 +46,7 @@ def run(spark, tmp_path, monkeypatch):
         gps_readings=numbered("reading_id", [reading("a", 1), late, away]),
         base_points=[(1, 40.0, -105.0)],
         site_points=[(1, 7, 40.0, -105.0)],
-        huts=[(1, "F", "East", "Elm", "Idaho")],
+        huts=[(1, "F", "East", "Elm", "Idaho", None, 40.0, -105.0)],
     )
     return lambda line: cli.main(shlex.split(line.format(tmp_path)))
 
@@ -97,6 +98,17 @@ def test_the_report_logs_nine_counts(run, caplog):
     ]
 
 
+@pytest.mark.parametrize(("header_end", "record_end"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_the_report_counts_files_with_mixed_line_ends(
+    run, strategy, tmp_path, caplog, header_end, record_end
+):
+    content = f"status{header_end}" + f"T{record_end}" * 3 + record_end
+    (tmp_path / "mixed.csv").write_bytes(content.encode())
+    with caplog.at_level(logging.INFO, "cairnway"):
+        run("hut-report --files {0}/mixed.csv")
+    assert {"total huts: 3", "enabled huts: 3"} <= set(caplog.messages)
+
+
 def test_huts_travel_from_publisher_to_subscribers(run, read, spark, tmp_path):
     run("hut-publish --files {0}/huts.csv --topic-folder {0}")
     run(f"hut-subscribe {FROM_START}")
@@ -136,7 +148,11 @@ def test_batch_jobs_on_readings_keep_their_tables(run, read, line, kind, count):
 
 @pytest.mark.parametrize(
     ("line", "kind", "count"),
-    [("gps-positions", "positions", 1), (f"gps-fence-alerts {FENCE}", "fence-alerts", 2)],
+    [
+        ("gps-positions", "positions", 1),
+        (f"gps-fence-alerts {FENCE}", "fence-alerts", 2),
+        ("gps-hut-alerts --huts {0}/huts.parquet", "hut-alerts", 2),
+    ],
 )
 def test_subscribers_keep_their_tables(run, read, line, kind, count):
     run(f"gps-publish {READINGS} --topic-folder {{0}}")
@@ -175,16 +191,27 @@ def test_a_query_prints_or_stores_its_result(run, spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/hits").count() == 2
 
 
-def test_a_subscriber_in_its_own_process_prints_whole_cells(spark, tmp_path):
-    value = "T|" + "a long name " * 20
-    FolderTopic(str(tmp_path), "huts").restore(messages(spark, value))
-    line = f"hut-subscribe {LIVE} --start earliest --master local[2]".format(tmp_path)
+def test_a_subscriber_prints_fewer_rows_only_if_asked(run, spark, tmp_path, capsys):
+    FolderTopic(str(tmp_path), "huts").restore(messages(spark, *["T|a|b|c"] * 30))
+    run(f"hut-subscribe {LIVE} --start earliest --show 4")
+    printed = capsys.readouterr().out
+    assert printed.count("T|a|b|c") == 4 and "26 more rows" in printed
+
+
+def test_a_subscriber_in_its_own_process_prints_everything_and_leaves_nothing(spark, tmp_path):
+    values = [f"T|{'a long name ' * 20}|{number}|" for number in range(100)]
+    FolderTopic(str(tmp_path), "huts").restore(messages(spark, *values))
+    (tmp_path / "temporary").mkdir()
+    options = "--until-caught-up --start earliest --master local[2]"
+    line = f"hut-subscribe --topic-folder {tmp_path} {options}"
     process = subprocess.run(
         [sys.executable, "-m", "cairnway", *shlex.split(line)],
         cwd=Path(cairnway.__file__).parents[1],
+        env=os.environ | {"TMPDIR": str(tmp_path / "temporary")},
         capture_output=True,
         text=True,
         timeout=180,
         check=True,
     )
-    assert value in process.stdout
+    assert all(value in process.stdout for value in values)
+    assert not list((tmp_path / "temporary").glob("cairnway*"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -43,11 +44,13 @@ def test_fields_bind_by_position_whatever_the_header_and_line_ends(spark, strate
     )
 
 
-@pytest.fixture(params=["uploads", "long_files"])
+@pytest.fixture(params=["files", "long_files", "uploads"])
 def read_exactly(request, spark, tmp_path):
-    """The two ways in which files are read without guessing their line ends from the first line."""
+    """Every way in which contents come to be read."""
 
     def read(*contents: str):
+        if request.param == "files":
+            return hut_csv.read_huts(spark, folder_of(tmp_path, *contents))
         if request.param == "long_files":
             with limits(spark, long_file_bytes=0):
                 return hut_csv.read_huts(spark, folder_of(tmp_path, *contents))
@@ -69,6 +72,31 @@ def test_one_file_may_mix_line_ends(read_exactly):
     assert_rows(huts, [padded(status, name) for status in "TF" for name in "abc"])
 
 
+def test_any_text_gives_the_same_records_in_a_short_and_in_a_long_file(spark, tmp_path):
+    random = Random(3)
+    pieces = ["a", " ", ",", ",", '"', '"', "\\", "\n", "\n", "\r\n", "\r", "#"]
+    contents = ("".join(random.choices(pieces, k=random.randrange(40))) for _ in range(200))
+    location, found = folder_of(tmp_path, *contents), []
+    for limit in (0, 1000):
+        with limits(spark, long_file_bytes=limit):
+            records = hut_csv.read_records(spark, location).orderBy("file_id", "position")
+            found.append(records.drop("position").collect())
+    assert len(found[0]) > 200 and found[0] == found[1]
+
+
+def test_a_quote_that_never_closes_takes_the_rest_up_to_a_limit(spark, strategy, tmp_path):
+    location = folder_of(tmp_path, 'h\nF,a\nT,"b\n' + "T,c\n" * 30)
+    expected = [padded("F", "a"), padded("T", "b" + "\nT,c" * 30)]
+    assert rows(hut_csv.read_huts(spark, location)) == expected
+    with limits(spark, longest_record_bytes=50), pytest.raises(Exception, match="2 of .*/0.csv"):
+        hut_csv.read_huts(spark, location).collect()
+
+
+def test_uploads_are_unpacked_as_they_were_sent(spark, tmp_path):
+    hut_csv.unpack_uploads(table(spark, HUT_FILE, [{"content": "h\r\nT\nF\r\n"}]), str(tmp_path))
+    assert b"".join(map(Path.read_bytes, tmp_path.glob("part-*"))) == b"h\r\nT\nF\r\n\n"
+
+
 def test_an_unreadable_number_nulls_only_its_own_field(spark, tmp_path):
     cases = [
         ("+7", "-.5", 7, -0.5),
@@ -139,3 +167,11 @@ def test_a_new_export_replaces_the_last(spark, tmp_path):
     for status in "TF":
         hut_csv.export_huts(table(spark, HUT, [padded(status)]), str(tmp_path))
     assert rows(hut_csv.read_huts(spark, str(tmp_path))) == [padded("F")]
+    assert rows(spark.read.csv(str(tmp_path), header=True).select("status")) == [("F",)]
+
+
+def test_a_file_beside_an_export_is_read_and_outlasts_the_next_export(spark, tmp_path):
+    location = folder_of(tmp_path, "header\nadded")
+    for status in "TF":
+        hut_csv.export_huts(table(spark, HUT, [padded(status)]), location)
+    assert rows(hut_csv.read_huts(spark, location)) == [padded("F"), padded("added")]

@@ -13,9 +13,10 @@ from cairnway.functions.payloads import as_text
 from cairnway.schemas import MESSAGE
 from cairnway.session import AWS_DEFAULT_CREDENTIALS, object_store_settings
 from cairnway.sources import scratch
-from cairnway.sources.stored import DatedTable, KeyedTable, LogTable, SnapshotTable
+from cairnway.sources.stored import StoredTable
 from cairnway.sources.topics import LATEST, FolderTopic, KafkaTopic, open_topic
-from tests.support import at, rows, table
+from cairnway.streaming.state import KeyedState
+from tests.support import at, limits, rows, stopped_at_move, table
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -24,17 +25,21 @@ def numbers(spark, *values: int):
     return table(spark, "n long", [(value,) for value in values])
 
 
-def test_a_snapshot_can_be_rewritten_from_itself(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path / "table"), "n long")
+def files_in(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "table"), "n long")
     assert not stored.exists() and rows(stored.read()) == []
     stored.replace(numbers(spark, 1, 2))
     stored.replace(stored.read().selectExpr("n * 10 AS n"), tag="a")
     stored.replace(stored.read().selectExpr("n * 10 AS n"), tag="a")
-    assert rows(stored.read()) == [(10,), (20,)]
+    assert rows(stored.read()) == rows(spark.read.parquet(f"{tmp_path}/table")) == [(10,), (20,)]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path), "n long")
+    stored = StoredTable(spark, str(tmp_path), "n long")
     stored.replace(numbers(spark, 1))
     failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('out of luck')) AS n")
     with pytest.raises(Exception, match="out of luck"):
@@ -44,19 +49,44 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows(stored.read()) == [(2,)]
 
 
-def test_only_snapshots_of_the_same_run_are_ever_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "KEPT_SNAPSHOTS", 1)
+@pytest.mark.parametrize("move", range(1, 8))
+def test_a_write_that_stops_at_any_move_takes_effect_once(spark, tmp_path, move):
+    def double_everything() -> None:
+        stored = StoredTable(spark, str(tmp_path), "n long, day date", "day")
+        stored.recover()
+        stored.replace(stored.read().withColumn("n", F.col("n") * 2), "doubling")
+
+    first = table(spark, "n long, day date", [(1, MONDAY), (2, TUESDAY)])
+    StoredTable(spark, str(tmp_path), first.schema, "day").replace(first)
+    with stopped_at_move(move):
+        double_everything()
+    if move > 1:
+        with pytest.raises(RuntimeError, match="rerun"):
+            StoredTable(spark, str(tmp_path), first.schema, "day").read()
+    double_everything()
+    assert rows(spark.read.parquet(str(tmp_path))) == [(2, MONDAY), (4, TUESDAY)]
+
+
+def test_only_files_of_the_same_run_are_ever_removed(spark, tmp_path):
     (tmp_path / "_notes").write_text("kept")
-    SnapshotTable(spark, str(tmp_path), "n long").replace(numbers(spark, 1))
-    later_run = SnapshotTable(spark, str(tmp_path), "n long")
+    StoredTable(spark, str(tmp_path), "n long").replace(numbers(spark, 1))
+    later_run = StoredTable(spark, str(tmp_path), "n long")
     for value in (2, 3, 4):
         later_run.replace(numbers(spark, value))
-    kept = sorted(path.name.split("-")[0][-2:] for path in tmp_path.glob("revision=*"))
-    assert kept == ["01", "04"] and (tmp_path / "_notes").exists()
+    everywhere = spark.read.parquet(*map(str, tmp_path.rglob("part-*")))
+    assert rows(everywhere) == [(1,), (4,)] and (tmp_path / "_notes").exists()
+    assert rows(spark.read.parquet(str(tmp_path))) == [(4,)]
+
+
+def test_a_table_that_another_job_wrote_is_not_taken_over(spark, tmp_path):
+    numbers(spark, 1).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(ValueError, match="another job"):
+        StoredTable(spark, f"{tmp_path}/theirs", "n long").replace(numbers(spark, 2))
+    assert rows(spark.read.parquet(f"{tmp_path}/theirs")) == [(1,)]
 
 
 def test_a_log_takes_each_tag_once(spark, tmp_path):
-    log = LogTable(spark, str(tmp_path), "n long")
+    log = StoredTable(spark, str(tmp_path), "n long")
     for value, tag in enumerate(["week-1", "week", "1", "week-1"]):
         log.append(numbers(spark, value), tag)
     assert rows(log.read()) == [(0,), (1,), (2,)]
@@ -64,24 +94,44 @@ def test_a_log_takes_each_tag_once(spark, tmp_path):
         log.append(numbers(spark, 9), "../elsewhere")
 
 
-def test_a_keyed_table_is_read_from_few_folders_however_often_it_changes(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "n long", lambda own: own.agg(F.sum("n").alias("n")))
-    stored.UPSERTS_PER_WHOLE = 2
-    for value in (1, 10, 100, 100, 1000, 10_000, 10_000, 100_000):
-        stored.upsert(numbers(spark, value), tag=str(value))
-        assert stored.versions().count() <= 2
-    assert rows(stored.read()) == [(111_111,)]
-    assert len(list(tmp_path.glob("revision=*"))) == 5
+@pytest.mark.parametrize("replace", [True, False])
+def test_a_hundred_micro_batches_leave_no_more_files_than_two(spark, tmp_path, replace):
+    def save(folder: str) -> None:
+        Path(folder).mkdir()
+        if replace:
+            Path(folder, "bucket=0").mkdir()
+            Path(folder, "bucket=0", "part-0").touch()
+
+    stored, sizes = StoredTable(spark, str(tmp_path), "n long, bucket int", "bucket"), []
+    for batch in range(100):
+        stored.write(save, replace, f"stream@{batch}")
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert max(sizes) == sizes[1] and stored.has("stream@99")
+
+
+def test_an_upsert_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    def total(versions):
+        return versions.groupBy("key").agg(F.sum("n").alias("n"))
+
+    state = KeyedState(spark, str(tmp_path), "key long, n long", ["key"], total)
+    with limits(spark, state_buckets=5):
+        state.upsert(spark.range(40).selectExpr("id AS key", "1L AS n"), "stream@0")
+    before, news = files_in(tmp_path), table(spark, "key long, n long", [(7, 10)])
+    assert len(state.near(news).inputFiles()) == 1
+    for _ in range(2):
+        state.upsert(news, "stream@1")
+    assert len([path for path in files_in(tmp_path) - before if path.suffix == ".parquet"]) == 1
+    assert rows(state.read()) == [(key, 11 if key == 7 else 1) for key in range(40)]
 
 
-def test_a_dated_table_replaces_only_the_dates_that_are_written(spark, tmp_path):
+def test_a_partitioned_table_replaces_only_the_partitions_that_are_written(spark, tmp_path):
     schema = "n long, day date"
-    stored = DatedTable(spark, str(tmp_path), schema, "day")
-    stored.replace_dates(table(spark, schema, [(1, MONDAY), (2, TUESDAY), (3, TUESDAY)]))
-    monday = stored.current_folders()[str(MONDAY)]
-    stored.replace_dates(table(spark, schema, [(4, TUESDAY)]))
-    assert rows(stored.read()) == [(1, MONDAY), (4, TUESDAY)]
-    assert stored.current_folders()[str(MONDAY)] == monday
+    stored = StoredTable(spark, str(tmp_path), schema, "day")
+    stored.replace(table(spark, schema, [(1, MONDAY), (2, TUESDAY), (3, TUESDAY)]))
+    monday = files_in(tmp_path / f"day={MONDAY}")
+    StoredTable(spark, str(tmp_path), schema, "day").replace(table(spark, schema, [(4, TUESDAY)]))
+    assert rows(spark.read.parquet(str(tmp_path))) == [(1, MONDAY), (4, TUESDAY)]
+    assert files_in(tmp_path / f"day={MONDAY}") == monday
     assert all(f"day={TUESDAY}" in file for file in stored.read([str(TUESDAY)]).inputFiles())
 
 

@@ -7,15 +7,30 @@ from datetime import date
 import pytest
 
 from cairnway.functions.payloads import as_text
+from cairnway.plans.gps.activity import ActivitySummaries
 from cairnway.plans.gps.archive import Archive
 from cairnway.plans.huts import deliveries
 from cairnway.plans.huts.messages import publish_changes
+from cairnway.plans.places.base import base_fence
+from cairnway.plans.places.daily import DailySummaries, daily_summary
 from cairnway.plans.speed.lateness import WindowStore
 from cairnway.plans.speed.windows import window_statistics
-from cairnway.sources.files import Folder
+from cairnway.schemas import BASE_POINT
 from cairnway.sources.hut_csv import read_records
+from cairnway.sources.tables import by_day_received
 from cairnway.sources.topics import FolderTopic
-from tests.support import NAN, assert_rows, at, huts, reading, readings, rows
+from tests.support import (
+    NAN,
+    assert_rows,
+    at,
+    degrees,
+    huts,
+    reading,
+    readings,
+    rows,
+    stopped_at_move,
+    table,
+)
 
 DAY = 86_400
 
@@ -93,26 +108,32 @@ def assert_corrected(archive: Archive) -> None:
 
 
 def test_a_load_touches_only_its_dates_and_can_be_repeated(spark, strategy, archive):
-    untouched = archive.table.current_folders()["2025-03-03"]
+    untouched = archive.table.read(["2025-03-03"]).inputFiles()
     for load in (corrections(spark), corrections(spark), readings(spark)):
         archive.load(load)
         assert_corrected(archive)
-    assert archive.table.current_folders()["2025-03-03"] == untouched
+    assert archive.table.read(["2025-03-03"]).inputFiles() == untouched
 
 
-def test_a_load_that_stopped_after_writing_its_files_can_be_run_again(spark, archive, monkeypatch):
-    def stop(*arguments):
-        raise InterruptedError
-
+def test_a_load_that_stopped_after_writing_its_files_can_be_run_again(spark, archive):
     before = rows(archive.read())
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "touch", stop)
+    with stopped_at_move(1):
         archive.load(corrections(spark))
     assert rows(archive.read()) == before
     archive.load(corrections(spark))
     assert_corrected(archive)
 
 
+def test_a_load_that_stopped_between_two_dates_is_completed_by_the_next_run(
+    spark, archive, tmp_path
+):
+    with stopped_at_move(3):
+        archive.load(corrections(spark))
+    Archive(spark, str(tmp_path)).load(corrections(spark))
+    assert_corrected(archive)
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
 def test_repaired_windows_equal_those_of_all_readings_at_once(spark, tmp_path):
     given = readings(
         spark,
@@ -129,3 +150,53 @@ def test_repaired_windows_equal_those_of_all_readings_at_once(spark, tmp_path):
     for _ in range(2):
         store.repair(given)
         assert_rows(store.statistics(), rows(window_statistics(given).drop("window_end")))
+
+
+@pytest.fixture(scope="module")
+def three_days(spark):
+    """Readings of which several arrive a day or two late, one of them just after midnight."""
+
+    def sent(vehicle: str, second: float, day: int, north_m: float = 0.0) -> dict:
+        arrival = at(max(second + 1, day * DAY + 100))
+        return reading(vehicle, second, received_at=arrival, latitude=40 + degrees(north_m))
+
+    return readings(
+        spark,
+        *(sent("a", 200, 0), sent("b", 210, 0), sent("a", DAY - 10, 0)),
+        *(sent("a", 205, 1, 50), sent("c", DAY + 500, 1)),
+        *(sent("a", 202, 2, 90), sent("a", DAY + 10, 2, 100), sent("c", 2 * DAY + 300, 2)),
+    )
+
+
+@pytest.fixture(scope="module")
+def loads(three_days):
+    """One load per day of arrival. Each is run twice, and the first once more at the end."""
+    days = by_day_received(three_days)
+    return [day for day in days for _ in range(2)] + days[:1]
+
+
+def test_activity_loaded_day_by_day_equals_one_load(spark, tmp_path, three_days, loads):
+    at_once = ActivitySummaries(spark, f"{tmp_path}/at_once")
+    at_once.summarise(three_days)
+    for load in loads:
+        (daily := ActivitySummaries(spark, f"{tmp_path}/daily")).summarise(load)
+    assert rows(daily.active_vehicles()) == rows(at_once.active_vehicles())
+    assert rows(daily.active_vehicles())[0] == ("all", None, 8, 3)
+
+
+def test_windows_repaired_day_by_day_equal_a_backfill(spark, tmp_path, three_days, loads):
+    for load in loads:
+        store = WindowStore(spark, str(tmp_path))
+        store.store_on_time(load)
+        store.repair(load)
+    assert_rows(store.statistics(), rows(window_statistics(three_days).drop("window_end")))
+    assert rows(store.statistics())[0] == (at(180), "a", 3, 36.0)
+
+
+def test_the_daily_summary_loaded_day_by_day_equals_one_load(spark, tmp_path, three_days, loads):
+    fence = base_fence(table(spark, BASE_POINT, [(1, 40.0, -105.0)]))
+    for load in loads:
+        DailySummaries(spark, str(tmp_path)).load(load, fence)
+    expected = daily_summary(three_days, fence)
+    assert_rows(spark.read.parquet(str(tmp_path)).select(*expected.columns), rows(expected))
+    assert rows(expected)[0] == ("a", date(2025, 3, 3), 4, 2, pytest.approx(230.0), 25.0, 0.0)
