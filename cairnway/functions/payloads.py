@@ -7,8 +7,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.functions.values import fields_of, holds
+from cairnway.functions.values import fields_of, holds, once
 from cairnway.schemas import GPS_EVENT
+from cairnway.settings import MOST_EPOCH_SECONDS
 
 # A hut message: its fields in order, what separates them, and what stands for a missing one.
 HUT_MESSAGE_FIELDS = ("status", "system", "name", "state")
@@ -24,13 +25,14 @@ GPS_JSON_FIELDS = """
 # How JSON values other than strings begin.
 _MAYBE_NOT_TEXT = r"\A(?:[-\d{\[]|true|false)"
 
-# How event times are written, and the wider family of ISO-8601 instants that is accepted.
+# How event times are written, the ISO-8601 instants that Spark reads as they are, and the wider
+# family that is accepted: also without separators, without seconds, or with a decimal comma.
 WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT[\d:.]++(?:Z|[+-][\d:]++)\z"
-
-# The epoch seconds of the years 1 to 9999. Beyond them lie milliseconds sent by mistake, and one
-# such event would close every window for good.
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+_FULL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-][\d:]++)\z"
+_ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d++))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -80,19 +82,33 @@ def decode_gps(messages: DataFrame, *keep: Column | str, non_finite: bool = Fals
         typed = F.from_json(F.col("_json"), f"`{field}` variant", options)[field]
         return F.schema_of_variant(typed) == "STRING"
 
-    seconds = time.try_cast("long")
+    seconds, most = time.try_cast("long"), MOST_EPOCH_SECONDS.get(messages.sparkSession)
+    is_epoch = holds(seconds.between(-most, most)) & ~was_text("timestamp")
     checked = {
         "vehicle": F.when(~vehicle.rlike(_MAYBE_NOT_TEXT) | was_text("vehicle"), vehicle),
-        "timestamp": F.when(time.rlike(_ISO_INSTANT), time.try_cast("timestamp_ltz")).when(
-            holds(seconds.between(*_EPOCH_SECONDS)) & ~was_text("timestamp"),
-            F.timestamp_seconds(seconds),
-        ),
+        "timestamp": F.when(time.rlike(_FULL_INSTANT), time.try_cast("timestamp_ltz"))
+        .when(time.rlike(_ISO_INSTANT), _in_full(time).try_cast("timestamp_ltz"))
+        .when(is_epoch, F.timestamp_seconds(seconds)),
     }
-    parsed = fields_of(F.from_json(value, GPS_JSON_FIELDS, options))
-    events = messages.select(*keep, value.alias("_json"), parsed).withColumns(checked)
+    # The parser would stop after the first object and overlook the rest. So the message is read as
+    # the first of two list items, and counts only if the second comes right after it.
+    seal, items = F.xxhash64(value).cast("string"), F.col("_items")
+    listed = F.concat(F.lit("["), value, F.lit(',{"vehicle":"'), seal, F.lit('"}]'))
+    parsed = once(F.from_json(listed, f"array<struct<{GPS_JSON_FIELDS}>>", options)).alias("_items")
+    is_whole = F.get(items, 1)["vehicle"] == F.xxhash64("_json").cast("string")
+    events = (
+        messages.select(*keep, value.alias("_json"), parsed)
+        .select("*", fields_of(F.when(is_whole, F.get(items, 0))))
+        .withColumns(checked)
+    )
     return events.select(*events.columns[: len(keep)], fields_of(F.struct(*GPS_EVENT.names)))
 
 
+def _in_full(instant: Column) -> Column:
+    spelled_out = F.regexp_replace(instant, _ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    return F.regexp_replace(spelled_out, ":(?=[:.])", ":00")
+
+
 def is_unreadable() -> Column:
     """Whether decoding got nothing at all out of a GPS message."""
     return F.expr(" AND ".join(f"`{name}` IS NULL" for name in GPS_EVENT.names))

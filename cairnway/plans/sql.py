@@ -91,7 +91,7 @@ gps_events AS MATERIALIZED (
            CASE WHEN json_type(body, '$.timestamp') = 'VARCHAR'
                 THEN {utc("TRY_CAST(body ->> '$.timestamp' AS TIMESTAMPTZ)")}
                 WHEN json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT')
-                THEN make_timestamp(TRY_CAST(body ->> '$.timestamp' AS BIGINT) * 1000000)
+                THEN TRY(make_timestamp((body ->> '$.timestamp')::BIGINT * 1000000))
            END AS timestamp
     FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS body
           FROM gps_topic)

@@ -2,8 +2,7 @@
 
 Windows and sessions close by event time: when the latest timestamp of any vehicle has passed their
 end by the allowed lateness. Each is then emitted once and its state dropped, and events that
-arrive for it later are lost. The last ones of a finite input never close. Spark's clock of event
-time starts at 1970, so whatever ends by then is closed from the outset.
+arrive for it later are lost. The last ones of a finite input never close.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S
 from cairnway.schemas import GPS_EVENT
 from cairnway.sources.topics import Topic
 from cairnway.streaming import outputs
+from cairnway.streaming.clock import EventClock
 from cairnway.streaming.outputs import Output
 from cairnway.streaming.runs import Branch
 
@@ -67,7 +67,7 @@ def speed_windows(
     messages: DataFrame, window_s: int = WINDOW_S, lateness_s: int = LATENESS_S
 ) -> DataFrame:
     """Each vehicle's event count and mean speed per closed window."""
-    return window_statistics(_allowing(decode_gps(messages), lateness_s), length_s=window_s)
+    return _closed_windows(decode_gps(messages), lateness_s, length_s=window_s)
 
 
 def sliding_speed(
@@ -77,9 +77,8 @@ def sliding_speed(
     lateness_s: int = LATENESS_S,
 ) -> DataFrame:
     """Like ``speed_windows``, for windows that overlap, and with the highest speed."""
-    events = _allowing(decode_gps(messages), lateness_s)
-    fastest = F.max("speed").alias("max_speed")
-    return window_statistics(events, fastest, length_s=length_s, slide_s=slide_s)
+    events, fastest = decode_gps(messages), F.max("speed").alias("max_speed")
+    return _closed_windows(events, lateness_s, fastest, length_s=length_s, slide_s=slide_s)
 
 
 def fenced_windows(messages: DataFrame, fence: Fence, lateness_s: int = LATENESS_S) -> DataFrame:
@@ -89,15 +88,17 @@ def fenced_windows(messages: DataFrame, fence: Fence, lateness_s: int = LATENESS
     """
     events = fence.flag(decode_gps(messages, "message_id", non_finite=True), "inside")
     near_count = F.count_if("inside").alias("near_count")
-    return window_statistics(_allowing(events, lateness_s), near_count)
+    return _closed_windows(events, lateness_s, near_count)
 
 
 def site_windows(messages: DataFrame, sites: Circles, lateness_s: int = LATENESS_S) -> DataFrame:
     """Event count and mean speed per site and closed window. Events anywhere move time forward."""
     located = decode_gps(messages, "message_id").where(on_earth())
-    events = _allowing(located.select("message_id", *HERE, "speed", "timestamp"), lateness_s)
+    clock = EventClock(lateness_s)
+    events = clock.watching(located.select("message_id", *HERE, "speed", "timestamp"))
     windows = window_statistics(sites.covering_groups(events), by="site_id")
-    return windows.select("site_id", "window_start", "event_count", "avg_speed")
+    windows = windows.select("site_id", "window_start", "event_count", "avg_speed")
+    return clock.restored(windows, "window_start")
 
 
 def distinct_events(messages: DataFrame, memory_s: int = MEMORY_S) -> DataFrame:
@@ -107,7 +108,8 @@ def distinct_events(messages: DataFrame, memory_s: int = MEMORY_S) -> DataFrame:
     events = decode_gps(messages).where(is_attributable()).withColumns(numbers)
     # Spark merges a stream's copies only after the shuffle, where a flood would meet in one task.
     events = events.mapInArrow(kernels.drop_copies, GPS_EVENT)
-    return _allowing(events, memory_s).dropDuplicates(GPS_EVENT.names)
+    clock = EventClock(memory_s)
+    return clock.restored(clock.watching(events).dropDuplicates(GPS_EVENT.names), "timestamp")
 
 
 def sessions(
@@ -117,8 +119,9 @@ def sessions(
     lateness_s: int = LATENESS_S,
 ) -> Branch:
     """Each vehicle's spells of activity, reported when it has been silent for over ``pause_s``."""
+    clock = EventClock(lateness_s)
     rows = (
-        _allowing(decode_gps(messages).where(is_attributable()), lateness_s)
+        clock.watching(decode_gps(messages).where(is_attributable()))
         .groupBy("vehicle", F.session_window("timestamp", f"{pause_s} seconds"))
         .agg(
             F.min("timestamp").alias("first_seen"),
@@ -130,7 +133,7 @@ def sessions(
     )
     # Without this, all of a vehicle's events are shuffled to one task before they are merged.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return Branch("sessions", rows, output, merge_early)
+    return Branch("sessions", clock.restored(rows, "first_seen", "last_seen"), output, merge_early)
 
 
 def verdict() -> Column:
@@ -163,5 +166,13 @@ def ingest(messages: DataFrame, location: str) -> list[Branch]:
     ]
 
 
-def _allowing(events: DataFrame, lateness_s: int) -> DataFrame:
-    return events.withWatermark("timestamp", f"{lateness_s} seconds")
+def _closed_windows(
+    events: DataFrame,
+    lateness_s: int,
+    *more: Column,
+    length_s: int = WINDOW_S,
+    slide_s: int | None = None,
+) -> DataFrame:
+    clock = EventClock(lateness_s, slide_s or length_s)
+    windows = window_statistics(clock.watching(events), *more, length_s=length_s, slide_s=slide_s)
+    return clock.restored(windows, "window_start", "window_end")

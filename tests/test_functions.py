@@ -20,6 +20,7 @@ from tests.support import (
     assert_rows,
     at,
     huts,
+    limits,
     messages,
     metres,
     reading,
@@ -142,7 +143,17 @@ def test_decoding_keeps_every_message_and_every_readable_field(spark):
         '{"timestamp": "2025-03-03T00:00:01Z"}': only(timestamp=at(1)),
         '{"timestamp": "2025-03-02T17:00:01.5-07:00"}': only(timestamp=at(1.5)),
         '{"timestamp": 1740960002}': only(timestamp=at(2)),
-        '{"timestamp": 1740960002000, "speed": 1}': only(speed=1.0),
+        '{"timestamp": "2025-03-03T00:01Z"}': only(timestamp=at(60)),
+        '{"timestamp": "2025-03-03T01:02+01:00"}': only(timestamp=at(120)),
+        '{"timestamp": "20250303T000103Z"}': only(timestamp=at(63)),
+        '{"timestamp": "20250303T02-0130"}': only(timestamp=at(3.5 * 3600)),
+        '{"timestamp": "2025-03-03T00:00:46,120Z"}': only(timestamp=at(46.12)),
+        '{"timestamp": 9223372036855, "speed": 1}': only(speed=1.0),
+        '{"vehicle": "a", "speed": 1} junk': NOTHING,
+        '{"vehicle": "a", "speed": 1}{"vehicle": "b"': NOTHING,
+        '{"vehicle": "a"}, {"vehicle": "b"}': NOTHING,
+        '{"vehicle": "a"}, {}] junk': NOTHING,
+        ' {"vehicle": "a"}\n': only(vehicle="a"),
         '{"timestamp": "2025", "speed": 2}': only(speed=2.0),
         '{"timestamp": "2025-03-03T00:00:01", "speed": 3}': only(speed=3.0),
     }
@@ -150,6 +161,16 @@ def test_decoding_keeps_every_message_and_every_readable_field(spark):
     assert_rows(decoded, [(n, *event) for n, event in enumerate(cases.values(), 1)])
 
 
+def test_epoch_seconds_have_no_range_unless_one_is_set(spark):
+    def decoded() -> list[tuple]:
+        event = payloads.decode_gps(messages(spark, '{"timestamp": 1741594546120}'))
+        return rows(event.select(F.unix_seconds("timestamp")))
+
+    assert decoded() == [(1741594546120,)]
+    with limits(spark, most_epoch_seconds=253_402_300_799):
+        assert decoded() == [(None,)]
+
+
 def test_a_hut_message_spells_out_nulls_and_escapes_nothing(spark):
     stored = huts(spark, {"status": "T", "system": None, "name": " a|b", "state": ""})
     assert rows(stored.select(payloads.hut_payload())) == [("T|null| a|b|",)]

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cairnway.plans.places.base import base_fence
-from cairnway.schemas import BASE_POINT
-from cairnway.sources.stored import Revisions
+from cairnway.plans.places.sites import site_circles
+from cairnway.schemas import BASE_POINT, SITE_POINT
+from cairnway.sources.stored import OutputFolder
 from cairnway.sources.topics import EARLIEST, LATEST, FolderTopic
 from cairnway.streaming import gps, huts, outputs, runs, vehicles
 from cairnway.streaming.replay import Replay
@@ -19,6 +20,7 @@ from tests.support import (
     SQL,
     assert_rows,
     at,
+    limits,
     messages,
     reading,
     rows,
@@ -89,11 +91,34 @@ def test_windows_close_by_the_latest_time_of_any_vehicle_and_survive_restarts(ri
     assert state == 1
 
 
-def test_windows_before_1970_are_closed_from_the_outset(rig):
+def test_the_first_delivery_loses_nothing_however_early_its_clocks(rig):
     epoch = -at(0).timestamp()
-    windows = rig.branch(gps.speed_windows(rig.stream()))
-    rig.deliver(windows, reading("a", epoch - 1), reading("a", epoch), reading("a", 0))
-    assert rig.stored(windows) == [(at(epoch), at(epoch + 30), "a", 1, 36.0)]
+    branches = [
+        Branch("windows", gps.speed_windows(rig.stream()), rig.output("windows")),
+        Branch("sevens", gps.speed_windows(rig.stream(), window_s=77), rig.output("sevens")),
+        Branch("distinct", gps.distinct_events(rig.stream()), rig.output("distinct")),
+        gps.sessions(rig.stream(), rig.output("sessions")),
+    ]
+    rig.send(reading("a", epoch - 40), reading("a", epoch), reading("a", 0))
+    rig.run.execute(branches)
+    windows, sevens, distinct, sessions = map(rig.stored, branches)
+    assert [row[0] for row in windows] == [at(epoch - 60), at(epoch)]
+    assert [row[0] for row in sevens] == [at(epoch - 77), at(epoch)]
+    assert [row[-1] for row in distinct] == [at(epoch - 40), at(epoch), at(0)]
+    assert sessions == [("a", at(epoch - 40), at(epoch), 2, 36.0)]
+
+
+def test_a_micro_batch_does_not_shuffle_a_large_index_of_sites(rig):
+    points = table(rig.spark, SITE_POINT, [(1, 7, 40.0, -105.0), (2, 7, 40.0, -105.00001)])
+    with limits(rig.spark, broadcast_bytes=-1):
+        windows = rig.branch(gps.site_windows(rig.stream(), site_circles(points)))
+    rig.send(reading("a", 0), reading("far away", 35, longitude=9.0))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with rig.run.start([replace(windows, settings=no_broadcast)]) as running:
+        running.wait()
+        plan = running.queries[0]._jsq.explainInternal(False)
+    assert rig.stored(windows) == [(7, at(0), 1, 36.0)]
+    assert plan.count("SortMergeJoin") == 2 and "Exchange hashpartitioning(_table" not in plan
 
 
 def test_a_session_spans_restarts_and_closes_after_the_pause_and_the_lateness(rig):
@@ -178,18 +203,18 @@ def test_bad_messages_are_quarantined_with_their_bytes(rig):
 @pytest.fixture(params=["before", "after"])
 def crash_once(request, monkeypatch):
     """Arm a failure just before or just after the next write to the named table."""
-    add = Revisions.add
+    write = OutputFolder.write
 
     def arm(name: str) -> None:
         def crash(self, *arguments):
             if not self.folder.location.endswith(name):
-                return add(self, *arguments)
+                return write(self, *arguments)
             monkeypatch.undo()
             if request.param == "after":
-                add(self, *arguments)
+                write(self, *arguments)
             raise InterruptedError("power cut")
 
-        monkeypatch.setattr(Revisions, "add", crash)
+        monkeypatch.setattr(OutputFolder, "write", crash)
 
     return arm
 
