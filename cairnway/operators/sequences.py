@@ -18,13 +18,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cairnway.functions.values import Value, column, holds, once
+from cairnway.functions.values import Value, column, holds
 from cairnway.operators import skew
-from cairnway.sources.scratch import checkpoint, checkpoint_and_measure, materialize
+from cairnway.sources.scratch import ScratchTable, checkpoint, checkpoint_and_measure, materialize
 
 # A row's slice, numbered from 0 within its key. Null for keys that are not cut.
 _SLICE = "_slice"
 
+# 1 for the copy of a slice's last row that leads the next slice, to be its first row's previous.
+_BORROWED = "_borrowed"
+
 # An aggregate that can also be applied to its own results, such as ``F.sum`` but not ``F.avg``.
 Fold = Callable[[Column], Column]
 
@@ -37,20 +40,27 @@ def last_in_order(value: Column) -> Column:
     return F.max_by(value, "place")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, accumulating: bool = False
+) -> Sequences:
     """Order ``rows`` within each key, and add two columns.
 
     ``previous`` is the row before, as a struct. ``place`` is a number that grows along the order,
     by which ``first_in_order`` and ``last_in_order`` find the ends of a run without sorting again.
 
-    The ``order`` columns must be non-null and together unique within a key. ``rows`` is read more
-    than once, so store it first if it is costly or not deterministic.
+    The ``order`` columns must be non-null and together unique within a key. ``rows`` is read twice,
+    the first time only for a sample of those columns and the keys. Say ``accumulating`` if running
+    values or neighbours will follow: the rows of cut keys are then stored apart from the others,
+    and the passes that those need read nothing else.
     """
     keys, order = tuple(keys), tuple(order)
     whole_row = F.struct(*(name for name in rows.columns if name not in keys))
-    cuts, most_cuts = _cut_large_keys(rows, keys, order, whole_row)
+    cuts, most_cuts = _cut_large_keys(rows.select(*keys, *order), keys, order)
     if most_cuts:
         rows = _assign_slices(rows, keys, order, cuts, most_cuts)
+    if most_cuts and accumulating:
+        apart = rows.withColumn("is_cut_key", F.isnotnull(_SLICE))
+        rows = ScratchTable(apart, "is_cut_key").keep().drop("is_cut_key")
     sequences = Sequences(rows, keys, order, sliced=bool(most_cuts))
     local = sequences.with_columns(
         previous=F.lag(whole_row).over(sequences._window),
@@ -58,13 +68,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequ
     )
     if not most_cuts:
         return local
-    # A slice begins right after the row at which it was cut, so no extra pass has to find that row.
-    ends = cuts.select("_key", F.posexplode("_cut_rows").alias("_number", "_cut_row"))
-    return local._amend(
-        ends.withColumn("_number", F.col("_number") + 1),
-        previous=F.coalesce("previous", "_cut_row"),
-        place=F.shiftleft(F.zeroifnull(_SLICE).cast("long"), 32) + F.col("place"),
-    )
+    place = F.shiftleft(F.zeroifnull(_SLICE).cast("long"), 32) + F.col("place")
+    own = local.rows.where(F.col(_BORROWED) == 0).drop(_BORROWED)
+    return replace(local, rows=own.withColumn("place", place))
 
 
 @dataclass(frozen=True)
@@ -251,12 +257,11 @@ def _slices_of_key(start: int, end: int) -> WindowSpec:
 
 
 def _cut_large_keys(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], whole_row: Column
+    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]
 ) -> tuple[DataFrame | None, int | None]:
     """Where to cut, and the most cuts that one key has.
 
-    The table has a row per large ``_key``, with the ``_cut_rows`` that end its slices and their
-    ``_bounds`` in the order.
+    The table has a row per large ``_key``, with the ``_bounds`` in the order that end its slices.
     """
     spark = rows.sparkSession
     rate = skew.sample_rate(spark)
@@ -270,15 +275,13 @@ def _cut_large_keys(
     thinning = min(1.0, skew.SAMPLES_PER_PART / sampled_per_slice)
     stride = math.ceil(sampled_per_slice * thinning)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cut = F.struct(F.struct(*order).alias("bound"), whole_row.alias("row"))
     cuts = (
         sample.sample(thinning, skew.SAMPLE_SEED + 1)
         .withColumn("_rank", rank)
         .where(F.col("_rank") % stride == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
-        .select(F.struct(*keys), "_cuts.bound", "_cuts.row")
-        .toDF("_key", "_bounds", "_cut_rows")
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_bounds"))
+        .select(F.struct(*keys).alias("_key"), "_bounds")
     )
     return checkpoint_and_measure(cuts, F.max(F.size("_bounds")))
 
@@ -293,4 +296,5 @@ def _assign_slices(
     for bit in reversed(range(most_cuts.bit_length())):
         is_beyond = f"_position > get(_bounds, _passed | {2**bit - 1})"
         searched = searched.withColumn("_passed", F.expr(f"_passed | if({is_beyond}, {2**bit}, 0)"))
-    return searched.select(*rows.columns, once(F.col("_passed")).alias(_SLICE))
+    slices = "if(_position = get(_bounds, _passed), array(_passed, _passed + 1), array(_passed))"
+    return searched.select(*rows.columns, F.posexplode(F.expr(slices)).alias(_BORROWED, _SLICE))

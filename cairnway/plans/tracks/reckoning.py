@@ -85,8 +85,9 @@ def reconstruct(readings: DataFrame, starts: DataFrame, step_s: Value = 1.0) ->
     starts = starts.select("vehicle", F.col("start_lat").alias("north"), "start_lon")
     set_out_at = F.col("latitude") - F.col("north")
     east = longitude_step("move.speed", "move.heading", "move.seconds", set_out_at)
+    order = ["is_reading", *TIME_ORDER]
     return (
-        in_order(after_starts(steps, starts), ["vehicle"], ["is_reading", *TIME_ORDER])
+        in_order(after_starts(steps, starts), ["vehicle"], order, accumulating=True)
         .running_sums(latitude=F.col("north"), starts=(~F.col("is_reading")).cast("long"))
         .running_sums(longitude=F.coalesce("start_lon", east, F.lit(0.0)))
         .rows.where(F.col("is_reading") & (F.col("starts") > 0))
@@ -125,8 +126,9 @@ def fill_gaps(readings: DataFrame) -> DataFrame:
     Estimate and ``anchor_id`` are null if there is no such reading, or it is too old.
     """
     anchor = F.when(_can_anchor(), F.struct(*TIME_ORDER, *HERE, "speed", "heading"))
+    timed = readings.where(is_attributable())
     lost = (
-        vehicle_order(readings.where(is_attributable()), *HERE, "speed", "heading")
+        vehicle_order(timed, *HERE, "speed", "heading", accumulating=True)
         .last_known(anchor=anchor)
         .rows.where(~holds(on_earth()))
     )

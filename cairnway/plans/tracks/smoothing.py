@@ -107,7 +107,7 @@ def _reckoned_path(readings: DataFrame, starts: DataFrame) -> Sequences:
     seconds = F.when(~follows_reading, 0.0).when(step_seconds() <= LONGEST_STEP_S, step_seconds())
     order = ["is_reading", "timestamp", "age", "reading_id"]
     return (
-        in_order(after_starts(readings, starts), ["vehicle"], order)
+        in_order(after_starts(readings, starts), ["vehicle"], order, accumulating=True)
         .where(~holds(follows_reading & (step_seconds() == 0)))
         .with_columns(
             seconds=seconds,

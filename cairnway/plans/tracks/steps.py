@@ -24,9 +24,12 @@ LONGEST_STEP_S = 60
 KMH_PER_METRE_PER_SECOND = 3.6
 
 
-def vehicle_order(readings: DataFrame, *columns: Column | str) -> Sequences:
+def vehicle_order(
+    readings: DataFrame, *columns: Column | str, accumulating: bool = False
+) -> Sequences:
     """Each vehicle's readings in time order, carrying only ``columns`` through the shuffle."""
-    return in_order(readings.select("vehicle", *TIME_ORDER, *columns), ["vehicle"], TIME_ORDER)
+    narrow = readings.select("vehicle", *TIME_ORDER, *columns)
+    return in_order(narrow, ["vehicle"], TIME_ORDER, accumulating=accumulating)
 
 
 def ordered_fixes(readings: DataFrame, *columns: Column | str) -> Sequences:

@@ -9,8 +9,11 @@ import pytest
 from cairnway.functions.payloads import decode_gps
 from cairnway.functions.telemetry import is_fix
 from cairnway.plans.huts import catalogue
+from cairnway.sources.hut_csv import CsvDialect, read_huts
 from cairnway.sources.tables import delivered_huts, read_table
-from tests.support import QUERIES, plan_of
+from tests.support import QUERIES, assert_rows, executed_plans, limits, plan_of, rows
+
+SINGLE_LINE = CsvDialect(multi_line=False)
 
 
 @pytest.fixture(scope="module")
@@ -22,17 +25,33 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange\b", plan))
 
 
-def test_the_report_reads_two_columns_once(spark, data_dir):
+def test_the_report_reads_and_parses_its_files_once(spark, data_dir):
     plan = plan_of(catalogue.report(delivered_huts(spark, data_dir)))
+    assert plan.count("FileScan") == plan.count("from_csv") == plan.count("extract_all") == 1
+
+
+def test_the_report_reads_two_columns_of_single_line_files(spark, tmp_path):
+    plan = plan_of(catalogue.report(read_huts(spark, str(tmp_path), SINGLE_LINE)))
     assert plan.count("FileScan") == 1 and "struct<status:string,state:string>" in plan
 
 
-def test_hut_filters_reach_both_kinds_of_scan(spark, data_dir):
-    for huts in (delivered_huts(spark, data_dir), read_table(spark, data_dir, "huts")):
+def test_hut_filters_reach_both_kinds_of_scan(spark, data_dir, tmp_path):
+    for huts in (read_huts(spark, str(tmp_path), SINGLE_LINE), read_table(spark, data_dir, "huts")):
         plan = plan_of(catalogue.in_states(catalogue.enabled(huts), "Utah"))
         assert "EqualTo(status,T)" in plan and "EqualTo(state,Utah)" in plan
 
 
+@pytest.mark.parametrize("name", ["track_reconstruct", "track_smooth", "track_gap_fill"])
+def test_cutting_hot_keys_takes_two_scans_and_changes_no_row(spark, data_dir, name):
+    whole = rows(QUERIES[name](spark, data_dir))
+    with limits(spark, hot_key_rows=40):
+        plans = executed_plans(
+            spark, lambda: assert_rows(QUERIES[name](spark, data_dir), whole, within=1e-6)
+        )
+    assert any("_slice" in plan for plan in plans)
+    assert len(re.findall(r"Location: .*gps_readings", "".join(plans))) == 2
+
+
 def test_enabled_huts_can_be_kept_for_several_queries(spark, data_dir):
     kept = catalogue.enabled(read_table(spark, data_dir, "huts"), cache=True)
     try:
