@@ -16,7 +16,7 @@ from cairnway.functions.values import fields_of
 from cairnway.operators import skew
 from cairnway.operators.grid import CELL
 from cairnway.operators.joins import Lookup, size_in_bytes
-from cairnway.sources.scratch import materialize
+from cairnway.sources.scratch import materialize, materialize_and_measure, measure
 
 # A row is compared with up to this many circles of one group directly.
 CROWD = 256
@@ -27,6 +27,7 @@ _CHILDREN_PER_AXIS = 8
 _CIRCLES_PER_LEAF = 64
 _LARGEST_LEAF_M = 100_000.0
 _SMALLEST_LEAF_M = 1e-4
+_LEVELS_TRIED_AT_ONCE = 4
 
 # Every bound is widened by this, which is far more than its floating-point error.
 _MARGIN_M = 1e-6
@@ -46,21 +47,29 @@ class BoxTree:
 
     def __init__(self, circles: DataFrame, group: Sequence[str], extent_m: float):
         self._columns = circles.drop(CELL).columns
-        self._circles = materialize(circles.withColumns(cartesian_m(POINT)))
+        self._circles, self._level_bytes = materialize_and_measure(
+            circles.withColumns(cartesian_m(POINT)),
+            size_in_bytes(circles) + F.count("*") * _BOX_BYTES,
+        )
         self._group = group
         self._extent_m = min(extent_m, 2 * EARTH_RADIUS_M)
-        self._depth = 1
-        while self._edge(self._depth) > _LARGEST_LEAF_M:
-            self._depth += 1
+        self._depth = self._depth_needed()
+
+    def _depth_needed(self) -> int:
+        first = 1
+        while self._edge(first) > _LARGEST_LEAF_M:
+            first += 1
         while True:
-            leaves = self._circles.groupBy(self._box(self._depth)).agg(
-                F.count("*").alias("circles"),
-                (size_in_bytes(circles) + F.count("*") * _BOX_BYTES).alias("bytes"),
+            levels = range(first, first + _LEVELS_TRIED_AT_ONCE)
+            boxes = self._circles.select(F.posexplode(F.array(*map(self._box, levels))))
+            fullest = measure(
+                boxes.groupBy("pos", "col").count(),
+                *(F.max(F.when(F.col("pos") == n - first, F.col("count"))) for n in levels),
             )
-            fullest, self._most_bytes = leaves.agg(F.max("circles"), F.sum("bytes")).first()
-            if fullest <= _CIRCLES_PER_LEAF or self._edge(self._depth) < _SMALLEST_LEAF_M:
-                break
-            self._depth += 1
+            for level, circles in zip(levels, fullest):
+                if circles <= _CIRCLES_PER_LEAF or self._edge(level) < _SMALLEST_LEAF_M:
+                    return level
+            first = levels.stop
 
     def contenders(
         self, rows: DataFrame, keys: Sequence[str], count: int, handicap: Column
@@ -77,8 +86,7 @@ class BoxTree:
         best_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_offer"))
         all_boxes = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         covers = F.col("_apart") <= F.col("_sample.radius_m")
-        for level in range(1, self._depth + 1):
-            boxes = self._boxes(level, handicap)
+        for boxes in self._levels(handicap):
             frontier = (
                 boxes.join(frontier)
                 .withColumns({"_near": _to_near_side(), "_apart": to_sample})
@@ -108,8 +116,7 @@ class BoxTree:
         frontier = _descending(rows).withColumn("_settled", F.lit(False))
         columns, settled = frontier.columns, F.col("_settled")
         in_reach = _to_near_side() <= F.col("_widest")
-        for level in range(1, self._depth + 1):
-            boxes = self._boxes(level, F.lit(0.0))
+        for boxes in self._levels(F.lit(0.0)):
             whole = _whole(F.col("_child"))
             frontier = (
                 boxes.join(frontier, "left", in_reach)
@@ -134,18 +141,28 @@ class BoxTree:
         members = self._under(F.explode(F.array(*holders, own)))
         return Lookup.pinned(shares, [_BOX]).join(members).drop(_BOX)
 
-    def _boxes(self, level: int, handicap: Column) -> Lookup:
-        """The boxes of a level, as ``_child``, under their parent's id."""
+    def _levels(self, handicap: Column) -> list[Lookup]:
+        """Each level's boxes. If all are small enough, one broadcast serves every level."""
+        levels = range(1, self._depth + 1)
+        whole = Lookup(self._boxes(levels, handicap), [_BOX], self._level_bytes * self._depth)
+        if whole.is_broadcast:
+            return [whole] * self._depth
+        return [self._lookup(self._boxes([level], handicap)) for level in levels]
+
+    def _boxes(self, levels: Sequence[int], handicap: Column) -> DataFrame:
+        """The boxes of some levels, as ``_child``, under their parent's id."""
+        links = (
+            F.struct(self._box(level - 1).alias(_BOX), self._box(level).alias("_child"))
+            for level in levels
+        )
         sample = F.struct(handicap.alias("handicap"), -F.col("radius_m"), "radius_m", *"xyz")
-        boxes = self._circles.groupBy(
-            self._box(level - 1).alias(_BOX), self._box(level).alias("_child"), *self._group
-        ).agg(
+        linked = self._circles.select("*", F.inline(F.array(*links)))
+        return linked.groupBy(_BOX, "_child", *self._group).agg(
             F.min(sample).alias("_sample"),
             F.min("radius_m").alias("_narrowest"),
             F.max("radius_m").alias("_widest"),
             *(F.expr(f"{end}({a}) AS _{end}_{a}") for a in "xyz" for end in ("min", "max")),
         )
-        return self._lookup(boxes)
 
     def _leaves(self) -> Lookup:
         """The circles, under the id of their smallest box."""
@@ -155,9 +172,8 @@ class BoxTree:
         return self._circles.select(box.alias(_BOX), *self._columns)
 
     def _lookup(self, table: DataFrame) -> Lookup:
-        # No table outweighs all the circles with a box for each, which mostly spares measuring it.
-        bounded = Lookup(table, [_BOX], size=self._most_bytes)
-        return bounded if bounded.is_broadcast else Lookup.pinned(table, [_BOX])
+        # No level outweighs all the circles with a box for each.
+        return Lookup.bounded(table, [_BOX], self._level_bytes)
 
     def _edge(self, level: int) -> float:
         return self._extent_m / _CHILDREN_PER_AXIS**level

@@ -49,13 +49,16 @@ def _nearest_of_few(rows: DataFrame, points: list[Row]) -> DataFrame:
     def listed(template: str) -> str:
         return ", ".join(template.format(**point.asDict()) for point in points)
 
-    # The haversine ranks points as their distance does. Spark works out a term that occurs twice
-    # only once, in a method of its own, which keeps the generated code small enough to compile.
-    haversines = listed(
-        "pow(sin(radians(({point_lat!r}D) - _lat) * 0.5D), 2) + cos(radians(_lat))"
-        " * cos(radians({point_lat!r}D)) * pow(sin(radians(({point_lon!r}D) - _lon) * 0.5D), 2)"
+    # This is ``distance_m`` to the last bit, because unequal haversines can round to one distance.
+    # Spark works out a term that occurs twice only once, in a method of its own, which keeps the
+    # generated code small enough to compile.
+    haversine = (
+        "(pow(sin(radians(({point_lat!r}D) - _lat) * 0.5D), 2) + cos(radians(_lat))"
+        " * cos(radians({point_lat!r}D)) * pow(sin(radians(({point_lon!r}D) - _lon) * 0.5D), 2))"
     )
-    index = F.expr(f"int(array_position(array({haversines}), least({haversines}, 2D))) - 1")
+    arc = f"atan2(sqrt({haversine}), sqrt(greatest(1D - {haversine}, 0D)))"
+    distances = listed(f"{arc} * {2 * EARTH_RADIUS_M}D")
+    index = F.expr(f"int(array_position(array({distances}), least({distances}, 1E9D))) - 1")
     valid = {"_lat": F.when(on_earth(), F.col(HERE.lat)), "_lon": F.col(HERE.lon)}
     chosen = rows.withColumns(valid).withColumn("_chosen", index)
     point_id, lat, lon = (

@@ -10,7 +10,7 @@ from cairnway.functions.geo import HERE, POINT, Position, as_point
 from cairnway.functions.telemetry import is_fix
 from cairnway.functions.values import last_row
 from cairnway.operators.joins import lookup_join
-from cairnway.operators.nearest import with_nearest_point
+from cairnway.operators.nearest import nearest_points
 from cairnway.operators.proximity import Fence
 from cairnway.plans.huts.geography import enabled_points
 from cairnway.plans.tracks.steps import TIME_ORDER
@@ -53,7 +53,8 @@ def nearest_hut(readings: DataFrame, huts: DataFrame) -> DataFrame:
         .agg(last_row(*TIME_ORDER, *HERE).alias("last"))
         .select("vehicle", "last.*")
     )
-    return with_nearest_point(last_fixes, enabled_points(huts), "reading_id").select(
+    nearest = nearest_points(last_fixes, enabled_points(huts), "reading_id")
+    return last_fixes.join(nearest, "reading_id", "left").select(
         "vehicle", "reading_id", F.col("point_id").alias("hut_id"), "distance_m"
     )
 

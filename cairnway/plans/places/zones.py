@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from cairnway.functions.geo import HERE, POINT, Position, as_point, cartesian_m, distance_m
 from cairnway.operators import grid
 from cairnway.operators.graphs import connected_components
-from cairnway.operators.joins import Lookup, lookup_join
+from cairnway.operators.joins import Lookup, size_in_bytes
 from cairnway.operators.proximity import Circles
 from cairnway.plans.places.sites import usable_points
-from cairnway.sources.scratch import checkpoint
+from cairnway.sources.scratch import checkpoint, checkpoint_and_measure
 
 # Circles smaller than the first size clump only at the very same position. Cubes are no larger
 # than the second, within which a great circle exceeds the straight line by less than the factor.
@@ -25,6 +25,7 @@ _LARGEST_CUBE_M = 2.0**20
 _ARC_OVER_LINE = 1.01
 
 _REGION_M = 100_000.0
+_EDGE = ("source", "target", "region")
 
 
 def fence_zones(site_points: DataFrame) -> DataFrame:
@@ -36,18 +37,20 @@ def fence_zones(site_points: DataFrame) -> DataFrame:
         .withColumn("cube", _cube())
     )
     extent = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in "xyz")
-    clumps = checkpoint(
-        points.groupBy("cube").agg(
-            F.min("point_id").alias("clump"),
-            F.max("circle").alias("largest"),
-            (F.max("radius_m") + F.expr(f"sqrt({extent})") * _ARC_OVER_LINE).alias("reach_m"),
-        )
+    clumps = points.groupBy("cube").agg(
+        F.min("point_id").alias("clump"),
+        F.max("circle").alias("largest"),
+        (F.max("radius_m") + F.expr(f"sqrt({extent})") * _ARC_OVER_LINE).alias("reach_m"),
     )
-    members = lookup_join(points, clumps.select("cube", "clump"), ["cube"])
-    members = checkpoint(members.select("point_id", "site_id", "clump", "circle"))
+    # The later tables have a narrower row for each clump at most, so this bounds them all.
+    clumps, size = checkpoint_and_measure(clumps, size_in_bytes(clumps))
+    clump_of = Lookup(clumps.select("cube", "clump"), ["cube"], size)
+    members = clump_of.join(points).select("point_id", "site_id", "clump", "circle")
+    members = members if clump_of.is_broadcast else checkpoint(members)
 
     components = connected_components(_links(clumps, members)).toDF("clump", "component")
-    zoned = lookup_join(members, components, ["clump"], "left").select(
+    component_of = Lookup.bounded(components, ["clump"], size)
+    zoned = component_of.join(members, "left").select(
         "point_id", "site_id", F.coalesce("component", "clump").alias("zone")
     )
     zones = zoned.groupBy("zone").agg(
@@ -55,7 +58,7 @@ def fence_zones(site_points: DataFrame) -> DataFrame:
         F.count("*").alias("zone_points"),
         F.count_distinct("site_id").alias("zone_sites"),
     )
-    return lookup_join(zoned, zones, ["zone"]).drop("site_id", "zone")
+    return Lookup.bounded(zones, ["zone"], size).join(zoned).drop("site_id", "zone")
 
 
 def _cube() -> Column:
@@ -72,7 +75,7 @@ def _touch(one: str, other: str) -> Column:
 
 
 def _links(clumps: DataFrame, members: DataFrame) -> DataFrame:
-    """One edge for each two clumps with circles that touch."""
+    """At least one edge for each two clumps with circles that touch."""
     # A clump's hull is a circle that encloses all its circles. Of two hulls that touch, the
     # smaller has its centre within twice the radius of the larger.
     hull = F.col("largest").withField("radius_m", F.col("reach_m"))
@@ -83,7 +86,7 @@ def _links(clumps: DataFrame, members: DataFrame) -> DataFrame:
         return clumps.select(*(value.alias(alias) for alias, value in columns.items()), *more)
 
     larger = Circles(side("target", *as_point(centre), (F.col("reach_m") * 2).alias("radius_m")))
-    near = checkpoint(
+    near = (
         larger.pairs(side("source", *centre))
         .where(F.struct("source_hull", "source") < F.struct("target_hull", "target"))
         .where(_touch("source_hull", "target_hull"))
@@ -96,12 +99,12 @@ def _links(clumps: DataFrame, members: DataFrame) -> DataFrame:
             _touch("source_largest", "target_largest").alias("is_certain"),
         )
     )
-    edge = ("source", "target", "region")
+    near, size = checkpoint_and_measure(near, size_in_bytes(near))
     doubtful = near.where(~F.col("is_certain"))
-    return near.where("is_certain").select(*edge).union(_confirmed(doubtful, members, edge))
+    return near.where("is_certain").select(*_EDGE).union(_confirmed(doubtful, size or 0, members))
 
 
-def _confirmed(doubtful: DataFrame, members: DataFrame, edge: tuple[str, ...]) -> DataFrame:
+def _confirmed(doubtful: DataFrame, most_bytes: int, members: DataFrame) -> DataFrame:
     """The doubtful pairs of clumps in which two circles do touch.
 
     Only circles that reach the other clump's hull are tried, each until it finds one partner.
@@ -110,14 +113,11 @@ def _confirmed(doubtful: DataFrame, members: DataFrame, edge: tuple[str, ...]) -
         F.struct(F.col("source").alias("clump"), F.col("target_hull").alias("other_hull")),
         F.struct(F.col("target").alias("clump"), F.col("source_hull").alias("other_hull")),
     )
-    pairs_of_clump = Lookup(doubtful.select(*edge, F.inline(sides)), ["clump"])
-    reaching = checkpoint(pairs_of_clump.join(members, where=_touch("circle", "other_hull")))
+    pairs_of = Lookup.bounded(doubtful.select(*_EDGE, F.inline(sides)), ["clump"], 2 * most_bytes)
+    reaching = pairs_of.join(members, where=_touch("circle", "other_hull"))
+    reaching, size = checkpoint_and_measure(reaching, size_in_bytes(reaching))
     partners = reaching.where("clump = target").selectExpr("source", "target", "circle AS partner")
-    touching = lookup_join(
-        reaching.where("clump = source"),
-        partners,
-        ["source", "target"],
-        "left_semi",
-        _touch("circle", "partner"),
+    touching = Lookup(partners, ["source", "target"], size).join(
+        reaching.where("clump = source"), "left_semi", _touch("circle", "partner")
     )
-    return touching.select(*edge).distinct()
+    return touching.select(*_EDGE)

@@ -113,3 +113,15 @@ def test_zones_follow_long_chains_and_keep_near_misses_apart(spark, strategy):
     points = [(n, n % 2, *place) for n, place in enumerate(chain + crowd + rival)]
     zones = fence_zones(table(spark, SITE_POINT, points))
     assert_rows(zones, [(n, n - n % 150, 150, 2) for n in range(450)])
+
+
+def test_ties_go_to_the_lowest_id_among_few_points_and_among_many(spark):
+    places = as_rows(spark, {n: (n / 37 - 27, 10.2) for n in range(2000)}).where("id >= 0")
+    tied, far = {2: (0.0, 10.1), 1: (0.0, 10.3)}, {n: (70.0, n - 170.0) for n in range(3, 34)}
+    few, many = (
+        rows(nearest.with_nearest_point(places, as_points(spark, points), "id"))
+        for points in (tied, tied | far)
+    )
+    to_lowest = rows(nearest.with_nearest_point(places, as_points(spark, {1: tied[1]}), "id"))
+    assert few == many
+    assert all(own[3] == 1 for own, lowest in zip(few, to_lowest) if own[4] == lowest[4])
