@@ -4,22 +4,27 @@ A trip's path is the set of grid cells that it has fixes in, boiled down to a Mi
 fixed size. Trips whose signatures agree in a whole band share a bucket, and each is compared only
 with that bucket's leader, so a route that a million trips follow costs a million comparisons. A
 route is the trips that resemble one exemplar; resemblance is not passed along chains of trips.
+
+Tours with several calls are seldom alike as a whole. So a trip on no route is unusual only if much
+of it lies off the legs that other trips drive too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions.event_time import WINDOW_S
 from cairnway.functions.geo import HERE
-from cairnway.functions.telemetry import is_standing
+from cairnway.functions.telemetry import has_real_position, is_standing
 from cairnway.functions.values import holds, last_row
 from cairnway.operators import grid
 from cairnway.operators.joins import lookup_join
 from cairnway.plans.tracks.episodes import LONGEST_PAUSE_S
-from cairnway.plans.tracks.steps import ordered_fixes, step_seconds
-from cairnway.sources.scratch import checkpoint, materialize
+from cairnway.plans.tracks.steps import is_drivable, ordered_fixes, step_metres, step_seconds
+from cairnway.sources.scratch import checkpoint, checkpoint_and_measure, materialize
 
 # Wide enough that a vehicle reporting every five seconds skips no cell that it crosses squarely.
 CELL_M = 250.0
@@ -36,23 +41,24 @@ def common_routes(
     least_similarity: float = 0.6,
     fewest_trips: int = 3,
     fewest_cells: int = 5,
+    least_common_share: float = 0.5,
 ) -> DataFrame:
-    """Every trip, with a ``verdict``: ``common``, ``unusual``, or ``too_short`` to have a path.
+    """Every trip, with its ``common_share`` of cells that ``fewest_trips`` pass, and a ``verdict``.
 
-    A common trip also has its ``route``, named after the exemplar trip; the number of
+    A ``common`` trip also has its ``route``, named after the exemplar trip; the number of
     ``route_trips``; and its ``similarity``, the estimated share of cells in common with the
-    exemplar.
+    exemplar. Any other is ``familiar`` if it has ``least_common_share``, ``unusual`` if not, or
+    ``too_short`` to have a path.
     """
-    paths = materialize(_paths(readings, pause_s))
+    cells = materialize(_cells(readings, pause_s))
+    paths = materialize(_paths(cells, fewest_trips))
     is_long = F.col("cells") >= fewest_cells
-    first = _routes(paths.where(is_long), least_similarity, fewest_trips)
-    # Trips are left over when their leader joins a route that they do not fit. They get new ones.
-    left_over = materialize(paths.where(is_long).join(first, "trip", "left_anti"))
-    common = first.union(_routes(left_over, least_similarity, fewest_trips))
+    common = _all_routes(paths.where(is_long), least_similarity, fewest_trips)
     verdict = (
         F.when(F.col("leader").isNotNull(), "common")
-        .when(is_long, "unusual")
-        .otherwise("too_short")
+        .when(~is_long, "too_short")
+        .when(F.col("common_share") >= least_common_share, "familiar")
+        .otherwise("unusual")
     )
     return paths.join(common, "trip", "left").select(
         "trip.vehicle",
@@ -63,6 +69,7 @@ def common_routes(
         F.concat("leader.vehicle", F.lit("#"), "leader.trip_no").alias("route"),
         "route_trips",
         "similarity",
+        "common_share",
     )
 
 
@@ -74,37 +81,61 @@ def common_legs(readings: DataFrame, halt_s: float = WINDOW_S) -> DataFrame:
     return common_routes(readings.where(~holds(is_standing())), pause_s=halt_s)
 
 
-def _paths(readings: DataFrame, pause_s: float) -> DataFrame:
-    """Per ``trip``, its times, its number of ``cells`` and their ``signature``."""
-    fixes = ordered_fixes(readings).with_columns(cell=grid.cell_of(HERE, CELL_M))
-    cells = fixes.runs(
+def _cells(readings: DataFrame, pause_s: float) -> DataFrame:
+    """When each trip was in each ``cell``.
+
+    A fix counts as being in its cell only if it could be driven to from the one before. Spikes and
+    the (0, 0) of a receiver without a position have a null cell.
+    """
+    is_sound = has_real_position() & is_drivable(step_metres(), step_seconds())
+    goes_on = step_seconds() <= pause_s
+    cell = F.when(is_sound & goes_on, grid.cell_of(HERE, CELL_M))
+    fixes = ordered_fixes(readings).with_columns(cell=cell)
+    return fixes.runs(
         "trip_no",
-        continues=step_seconds() <= pause_s,
+        continues=goes_on,
         by=["cell"],
         start_time=(F.min, "timestamp"),
         end_time=(F.max, "timestamp"),
     )
-    minima = ", ".join(f"min(xxhash64(cell, {seed}))" for seed in range(HASHES))
+
+
+def _paths(cells: DataFrame, fewest_trips: int) -> DataFrame:
+    """Per ``trip``, its times, its number of ``cells``, ``common_share`` and ``signature``."""
+    is_common = (F.count("*") >= fewest_trips).cast("int").alias("is_common")
+    traffic = cells.where(F.isnotnull("cell")).groupBy("cell").agg(is_common)
+    minima = ", ".join(f"min(nvl2(cell, xxhash64(cell, {seed}), NULL))" for seed in range(HASHES))
     # The hash comes first, so that trips sort in an order that favours no vehicle.
     trip = F.struct(F.xxhash64("vehicle", "trip_no").alias("lot"), "vehicle", "trip_no")
     return (
-        cells.groupBy("vehicle", "trip_no")
+        lookup_join(cells, traffic, ["cell"], "left")
+        .groupBy(trip.alias("trip"))
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
-            F.count("*").alias("cells"),
+            F.count("cell").alias("cells"),
+            F.avg("is_common").alias("common_share"),
             F.expr(f"array({minima})").alias("signature"),
         )
-        .select(trip.alias("trip"), "start_time", "end_time", "cells", "signature")
     )
 
 
-def _routes(paths: DataFrame, least_similarity: float, fewest_trips: int) -> DataFrame:
-    """The trips that gather in sufficient numbers, with their exemplar as ``leader``."""
-    members = _gather_at_exemplars(_lookalikes(paths, least_similarity))
-    sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
-    large = sizes.where(F.col("route_trips") >= fewest_trips)
-    return checkpoint(lookup_join(members, large, ["leader"]))
+def _all_routes(paths: DataFrame, least_similarity: float, fewest_trips: int) -> DataFrame:
+    """The trips that gather in sufficient numbers, with their exemplar as ``leader``.
+
+    Trips are left over when their leader joins a route that they do not fit. They get new leaders
+    in the next pass, until one places no trip.
+    """
+    passes = []
+    while True:
+        members = _gather_at_exemplars(_lookalikes(paths, least_similarity))
+        sizes = members.groupBy("leader").agg(F.count("*").alias("route_trips"))
+        placed = lookup_join(members, sizes.where(F.col("route_trips") >= fewest_trips), ["leader"])
+        placed, count = checkpoint_and_measure(placed, F.count("*"))
+        passes.append(placed)
+        if not count:
+            return reduce(DataFrame.union, passes)
+        paths = materialize(paths.join(placed, "trip", "left_anti"))
 
 
 def _lookalikes(paths: DataFrame, least_similarity: float) -> DataFrame:

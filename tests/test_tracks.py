@@ -147,6 +147,26 @@ def test_tours_that_part_after_a_halt_have_their_first_leg_in_common(spark):
     assert rows(legs.select("vehicle", "trip_no", "verdict")) == expected
 
 
+def test_a_stray_trip_is_flagged_and_tours_made_of_common_legs_are_not(spark):
+    hub, ends = (0, 0), [(6100, 130), (130, 6100), (-6100, -130), (-130, -6100), (4400, 4500)]
+    tours = {f"tour-{a}-{b}": [ends[a], hub, ends[b]] for a in range(5) for b in range(a)}
+    given = [r for name, corners in tours.items() for r in trip(name, corners)]
+    given += trip("stray", [ends[0], hub, (-9000, 9000), (-9000, 20_000)])
+    found = dict(rows(routes.common_routes(readings(spark, *given)).select("vehicle", "verdict")))
+    assert found == dict.fromkeys(tours, "familiar") | {"stray": "unusual"}
+
+
+def test_spikes_and_null_island_do_not_shape_a_path(spark):
+    road = [(0, 0), (3000, 100)]
+    faulty = trip("faulty", road)
+    faulty[5::5] = [moved_to(r, (n / 10, n / 10)) for n, r in enumerate(faulty[5::5])]
+    parked = [reading("parked", n, latitude=n % 2 * n, longitude=0.0) for n in range(40)]
+    given = [*faulty, *trip("a", road), *trip("b", road), *parked]
+    found = routes.common_routes(readings(spark, *given))
+    expected = [("a", "common"), ("b", "common"), ("faulty", "common"), ("parked", "too_short")]
+    assert rows(found.select("vehicle", "verdict")) == expected
+
+
 def test_routes_agree_with_comparing_every_two_paths(spark, data_root):
     given = read_table(spark, f"{data_root}/sf0.1", "gps_readings").where(is_fix() & is_moving())
     trips = routes.common_legs(given).where("verdict != 'too_short'").toPandas()
