@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairnway.plans.tracks import episodes, reckoning, routes, sampling, smoothing, steps
+from cairnway.plans.tracks import (
+    drive_times,
+    episodes,
+    reckoning,
+    routes,
+    sampling,
+    smoothing,
+    steps,
+)
 from cairnway.sources.tables import read_table
 
 
@@ -90,3 +98,8 @@ def common_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the drives from one halt to the next that recur, even within tours that differ."""
     return routes.common_legs(read_table(spark, data_dir, "gps_readings"))
+
+
+def drive_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the earlier days how long drives take, and estimate each drive of the last."""
+    return drive_times.forecast_last_day(read_table(spark, data_dir, "gps_readings"))

@@ -18,6 +18,7 @@ from cairnway.plans.gps.activity import ActivitySummaries
 from cairnway.plans.huts.gain import estimate_gain
 from cairnway.plans.speed import models
 from cairnway.plans.sql import ATTRIBUTABLE
+from cairnway.plans.tracks import drive_times
 from tests import awkward
 from tests.support import (
     INF,
@@ -26,6 +27,7 @@ from tests.support import (
     SQL,
     assert_rows,
     at,
+    degrees,
     huts,
     limits,
     reading,
@@ -249,3 +251,28 @@ def test_fewer_styles_than_profiles(spark, speeds):
     given = [reading(str(n), 0, speed=speed) for n, speed in enumerate(speeds)] * 20
     profiles = models.driving_profiles(readings(spark, *given)).select("moving_speed", "profile")
     assert rows(profiles) == [(speed, int(speed > 30)) for speed in speeds]
+
+
+def test_drive_times_err_by_under_half_as_much_as_the_median_duration(spark, data_root):
+    given = spark.read.parquet(f"{data_root}/sf0.1/gps_readings.parquet")
+    found = drive_times.forecast_last_day(given).toPandas()
+    durations = drive_times.drives(given).toPandas()
+    usual = durations.seconds[durations.end_time < found.start_time.min()].median()
+    assert len(found) > 200 and np.isfinite(found.predicted_seconds).all()
+    error = (found.predicted_seconds - found.actual_seconds).abs().mean()
+    assert error < 0.4 * (usual - found.actual_seconds).abs().mean()
+
+
+def test_drive_times_learn_nothing_from_the_last_day(spark):
+    def drive(vehicle: str, start: float, seconds: float) -> list[dict]:
+        arrival = reading(vehicle, start + seconds, latitude=40 + degrees(900))
+        return [reading(vehicle, start), arrival]
+
+    def predicted(last_seconds: float) -> list[tuple]:
+        last_day = drive("a", DAY, last_seconds) + drive("new", DAY + 500, last_seconds)
+        # Whether this one is over shows only on the last day.
+        at_midnight = drive("late", DAY - 61, last_seconds)
+        given = readings(spark, *drive("a", 0, 50), *at_midnight, *last_day)
+        return rows(drive_times.forecast_last_day(given).select("predicted_seconds"))
+
+    assert predicted(30) == predicted(60) == [(pytest.approx(50, rel=0.01),)] * 2
