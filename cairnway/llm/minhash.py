@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations, groupby
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ from cairnway.llm.arrays import Words, hashed, mixed, odd_factors, offsets, runs
 
 Batches = Iterable[pa.RecordBatch]
 
+KEY_HASH_BITS = 52
+
 # The shingles of this much text stay in the processor's cache while every slot is computed.
 _SLICE_BYTES = 512 * 1024
 # How many signatures are compared with the other side of a tile at once.
@@ -47,6 +50,8 @@ class MinHash:
     def __post_init__(self) -> None:
         if not (0 <= self.chunk_errors < self.chunk_slots and 1 <= self.bits <= 16):
             raise ValueError("a chunk needs more slots than errors, and a slot 1 to 16 bits")
+        if self.chunks * comb(self.chunk_slots, self.chunk_errors) > 2 ** (63 - KEY_HASH_BITS):
+            raise ValueError("so many chunks and errors give a signature too many keys")
 
     @property
     def slots(self) -> int:
@@ -84,11 +89,16 @@ class MinHash:
         return signatures
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """One row per signature, with a key for each chunk and each choice of its errors."""
+        """One row per signature, with a key for each chunk and each choice of its errors.
+
+        A key's place in the row is written above its ``KEY_HASH_BITS``.
+        """
         terms = (signatures.astype(np.uint64) + 1) * odd_factors(self.slots, seed=3)
         terms = terms.reshape(len(signatures), self.chunks, self.chunk_slots)
         choices = combinations(range(self.chunk_slots), self.chunk_slots - self.chunk_errors)
-        return np.hstack([sum(terms[:, :, at] for at in kept) for kept in choices]).view(np.int64)
+        sums = np.hstack([sum(terms[:, :, at] for at in kept) for kept in choices])
+        hashes = (sums >> (64 - KEY_HASH_BITS)).view(np.int64)
+        return np.arange(hashes.shape[1]) << KEY_HASH_BITS | hashes
 
     def unpacked(self, signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, self.slots)
@@ -142,10 +152,12 @@ def near_groups(batches: Batches, scheme: MinHash) -> Batches:
     """Compare the probes of each tile with its residents, in rows that are sorted by ``tile``.
 
     Where two signatures of different groups are within the radius, the node of the lighter group
-    is reported once, with the heavier group as its ``target``.
+    is reported, with the heavier group as its ``target``. Of all the keys that the two share, only
+    the first does so.
     """
     for rows in _whole_tiles(batches):
         signatures = scheme.unpacked(rows["signature"])
+        keys, key_place = scheme.keys(signatures), rows["key"].to_numpy() >> KEY_HASH_BITS
         node, group, weight, is_probe, is_resident = (
             rows[name].to_numpy() for name in ("node", "group", "weight", "is_probe", "is_resident")
         )
@@ -155,9 +167,12 @@ def near_groups(batches: Batches, scheme: MinHash) -> Batches:
         for start, end in runs(rows["tile"].to_numpy()):
             probes = start + np.flatnonzero(is_probe[start:end])
             residents = start + np.flatnonzero(is_resident[start:end])
-            if len(probes) and len(residents):
-                near = _distances(signatures[probes], signatures[residents]) <= scheme.radius
-                probe, resident = np.nonzero(near & (rank[probes, None] != rank[residents]))
+            near = _distances(signatures[probes], signatures[residents]) <= scheme.radius
+            near &= rank[probes, None] != rank[residents]
+            if near.any():
+                place = key_place[start]
+                is_first = _distances(keys[probes, :place], keys[residents, :place]) == place
+                probe, resident = np.nonzero(near & is_first)
                 one, other = probes[probe], residents[resident]
                 lighter = np.where(rank[one] < rank[other], one, other)
                 found.append(_distinct(lighter * len(groups) + np.maximum(rank[one], rank[other])))
@@ -181,11 +196,13 @@ def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
 
 
 def _distances(probes: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    """In how many slots each probe differs from each resident."""
-    by_slot, counter = np.ascontiguousarray(residents.T), np.min_scalar_type(probes.shape[1])
-    some = (probes[at : at + _PROBES_AT_ONCE] for at in range(0, len(probes), _PROBES_AT_ONCE))
-    differing = ((part[:, :, None] != by_slot).view(np.uint8) for part in some)
-    return np.concatenate([slots.sum(axis=1, dtype=counter) for slots in differing])
+    """In how many columns each probe differs from each resident."""
+    by_column = np.ascontiguousarray(residents.T)
+    counts = np.empty((len(probes), len(residents)), np.min_scalar_type(len(by_column)))
+    for at in range(0, len(probes), _PROBES_AT_ONCE):
+        some = slice(at, at + _PROBES_AT_ONCE)
+        counts[some] = (probes[some, :, None] != by_column).view(np.uint8).sum(1, counts.dtype)
+    return counts
 
 
 class _Text(NamedTuple):

@@ -213,7 +213,7 @@ def _near_groups(
             F.xxhash64("key", cell).alias("tile"),
             row.eqNullSafe(F.floor(cell / columns)).alias("is_probe"),
             (column == cell % columns).alias("is_resident"),
-            *("node", "group", "weight", "signature"),
+            *("key", "node", "group", "weight", "signature"),
         )
     )
     search = partial(minhash.near_groups, scheme=scheme)
