@@ -96,7 +96,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """Split at ASCII white space. ``tokens`` index the vocabulary, ``counts`` of them a text."""
+        """Split at white space. ``tokens`` index the vocabulary; ``counts`` are per text."""
         trimmed = pc.ascii_trim_whitespace(texts)
         words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
         encoded = words.flatten().dictionary_encode()

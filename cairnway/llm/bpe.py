@@ -44,7 +44,8 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     at some time. An entry whose two symbols are no longer there is stale, and is skipped.
     """
     size = len(symbols)
-    queue = [(*merges[pair], at, pair) for at, pair in enumerate(pairwise(symbols)) if pair in merges]
+    pairs = enumerate(pairwise(symbols))
+    queue = [(*merges[pair], at, pair) for at, pair in pairs if pair in merges]
     heapify(queue)
     # The extra symbol is the neighbour of both ends, at index ``size`` and at index -1.
     symbols = [*symbols, _MERGED_AWAY]

@@ -22,12 +22,13 @@ NOT_TEXT = frozenset(
 )
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -42,6 +43,8 @@ _ENDED_BY = {
     "body": {"head"},
 }
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class like "has-sidebar" says what an element holds, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
 
 # Where a block stands, from the least to the most certain to be the page's own text. A wrapper
 # around the whole page can look like furniture, so an article within furniture ranks above it.
@@ -155,7 +158,7 @@ def _child_of(parent: _Element, tag: str, attributes: dict[str, str | None]) ->
     if tag in ("html", "body"):
         return _Element(tag, 0, parent.zone, parent.hidden)
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
     style = (attributes.get("style") or "").replace(" ", "")
     hidden = parent.hidden or "hidden" in attributes or "display:none" in style
     zone = _zone(parent.zone, tag, attributes.get("role"), words)

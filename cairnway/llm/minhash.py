@@ -70,7 +70,7 @@ class MinHash:
         places = np.arange(len(words.tokens)) + gap * words.owners()
         spaced[places] = hashed(words.vocabulary)[words.tokens]
         factors = enumerate(odd_factors(self.shingle_words, seed=1))
-        shingles = mixed(sum(spaced[at : len(spaced) - gap + at] * factor for at, factor in factors))
+        shingles = mixed(sum(spaced[at : len(spaced) - gap + at] * own for at, own in factors))
 
         starts = offsets(words.counts + gap)[:-1]
         ends = starts + np.maximum(words.counts - gap, words.counts > 0)

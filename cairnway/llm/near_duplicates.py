@@ -88,11 +88,9 @@ def _classified(docs: DataFrame, scheme: MinHash) -> DataFrame:
 
         names = _component_ids(sets, groups, merges)
         named = lookup_join(sketches.drop("signature"), names, ["fingerprint"], "left")
-        component_id = F.coalesce("component_id", "row.doc_id")
-        kept = F.col("row.doc_id").eqNullSafe(component_id)
-        return materialize(
-            named.select("row", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
-        )
+        named = named.withColumn("component_id", F.coalesce("component_id", "row.doc_id"))
+        kept = F.col("row.doc_id").eqNullSafe(F.col("component_id"))
+        return materialize(named.select("row", "n_shingles", "component_id", kept.alias("kept")))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -110,7 +108,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_entries(sets: DataFrame, scheme: MinHash) -> DataFrame:
-    """The ``key`` and ``node`` of index entries that share their key, and a random ``neighbour``."""
+    """The ``key`` and ``node`` of the entries that share their key, and a random ``neighbour``."""
     entries = sets.select("node", "signature").mapInArrow(
         partial(minhash.index_entries, scheme=scheme), "key long, salt long, node long"
     )
@@ -168,7 +166,7 @@ def _weighed_groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several groups: their ``largest``, and their ``rows`` and ``columns`` of tiles.
+    """The buckets with several groups: the ``largest``, and the ``rows`` and ``columns`` of tiles.
 
     Near copies share many keys. Of the buckets with the same members, one stands for all.
     """
@@ -237,9 +235,9 @@ def _confirmed(
         "node", "group", "target", F.explode(indexes(blocks)).alias("block"), F.lit(True)
     )
     targets = requests.select(F.col("target").alias("group")).distinct()
-    residents = lookup_join(groups, targets, ["group"], "left_semi").select(
-        "node", "group", F.col("group").alias("target"), F.pmod(F.hash("node"), blocks), F.lit(False)
-    )
+    members = lookup_join(groups, targets, ["group"], "left_semi")
+    block = F.pmod(F.hash("node"), blocks)
+    residents = members.select("node", "group", F.col("group").alias("target"), block, F.lit(False))
     return (
         probes.union(residents)
         .toDF("node", "group", "target", "block", "is_probe")
@@ -252,7 +250,7 @@ def _confirmed(
 
 
 def _component_ids(sets: DataFrame, groups: DataFrame, merges: DataFrame) -> DataFrame:
-    """The ``component_id`` for the ``fingerprint`` of each set that has copies or is in a bucket."""
+    """The ``fingerprint`` and ``component_id`` of each set that has copies or is in a bucket."""
     merged = lookup_join(groups, merges.toDF("group", "merged"), ["group"], "left")
     members = (
         sets.join(merged, "node", "left")

@@ -91,7 +91,8 @@ def _nearby_terms(
     """For each mention, the ``entity`` and the ``terms`` that lie wholly within its context."""
 
     def uncut(side: Column, cut_term: str) -> Column:
-        return F.when(F.length(side) > context, F.regexp_replace(side, cut_term, "")).otherwise(side)
+        is_cut = F.length(side) > context
+        return F.when(is_cut, F.regexp_replace(side, cut_term, "")).otherwise(side)
 
     def described(mention: Column) -> Column:
         before, after = uncut(mention["before"], f"^{TERM}"), uncut(mention["after"], rf"{TERM}\z")
@@ -159,7 +160,8 @@ def _outcome(text: Column, identifiers: tuple[Identifier, ...], entries: Column)
 
     def with_terms(direct: Column) -> Column:
         def stands_alone(span: Column) -> Column:
-            return ~F.exists(direct, lambda d: (d["start"] < span["end"]) & (span["start"] < d["end"]))
+            start, end = span["start"], span["end"]
+            return ~F.exists(direct, lambda other: (other["start"] < end) & (start < other["end"]))
 
         def revealing(replacements: Column) -> Column:
             spans = F.transform(

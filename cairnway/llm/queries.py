@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,34 +10,21 @@ from cairnway.llm.decontamination import find_contamination
 from cairnway.llm.identifiers import IDENTIFIERS
 from cairnway.llm.near_duplicates import near_duplicate_groups
 from cairnway.llm.personal_data import sanitise
+from cairnway.llm.production import TOXIC_SCORE, held_out, training_documents, url_rules, vocabulary
 from cairnway.llm.quality_grades import fit_grader, grade_documents
 from cairnway.llm.quality_rules import apply_quality_rules
 from cairnway.llm.repeated_lines import remove_repeated_lines
 from cairnway.llm.site_templates import extract_main_text
 from cairnway.llm.tables import read_table, read_texts
 from cairnway.llm.toxicity import fit_toxicity, score_toxicity
-from cairnway.llm.url_filter import ALLOW, BLOCK, judge_urls
-from cairnway.operators.joins import Lookup
-
-VOCABULARY_FILE = "word_bpe_49k.json"
-
-# A document is taken for toxic from this score on.
-TOXIC_SCORE = 0.3
-
-# The curated URL rules: host, start of the path, verdict.
-URL_RULES = (
-    ("net", "/", BLOCK),
-    ("example.net", "/en/", ALLOW),
-    ("example.com", "/de/", BLOCK),
-    ("org", "/fr/", ALLOW),
-)
+from cairnway.llm.url_filter import judge_urls
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    return extract_main_text(read_texts(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
-    )
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +51,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules or by a model of what they decide."""
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
-    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
-    return judge_urls(read_table(spark, data_dir, "pages"), rules).select(
+    return judge_urls(read_table(spark, data_dir, "pages"), url_rules(spark)).select(
         "page_id", "host", "path", "rule", "verdict", "block_probability"
     )
 
@@ -133,22 +115,6 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def held_out() -> Column:
-    """Whether a document is in the quarter whose labels no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
-def training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled documents that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return Lookup(labels, ["doc_id"]).join(read_table(spark, data_dir, "documents"))
-
-
-def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
-    """The production vocabulary, from ``folder`` or else from ``TOKENIZER_DIR``."""
-    return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-
-
 def _listed(spans: Column, label: str) -> Column:
     each = F.transform(spans, lambda s: F.concat_ws(":", s[label], s["start"], s["end"]))
     return F.array_join(each, ",")

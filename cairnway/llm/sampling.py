@@ -37,7 +37,8 @@ def labelled_sample(
         .where(F.col("label").isin(*labels) & (F.col("size") * 10.0 <= bound.characters))
     )
     with ScratchTable(rows.drop("text").distinct()) as ranked:
-        firsts = (ranked.where(ranked.label == n).orderBy("rank").limit(bound.texts) for n in labels)
+        by_label = (ranked.where(F.col("label") == label) for label in labels)
+        firsts = (own.orderBy("rank").limit(bound.texts) for own in by_label)
         so_far = F.sum("size").over(Window.partitionBy("label").orderBy("rank"))
         chosen = (
             reduce(DataFrame.union, firsts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cairnway.llm import bpe
 from cairnway.llm.decontamination import find_contamination
 from cairnway.llm.near_duplicates import drop_near_duplicates
-from cairnway.llm.queries import TOXIC_SCORE, training_documents, vocabulary
+from cairnway.llm.production import TOXIC_SCORE, training_documents, vocabulary
 from cairnway.llm.repeated_lines import remove_repeated_lines
 from cairnway.llm.tables import read_table, read_texts
 from cairnway.llm.toxicity import fit_toxicity, score_toxicity
