@@ -24,7 +24,7 @@ ADAPTIVE = """
     geofence_hits base_visits base_occupancy vehicle_daily_summary site_geofence_hits site_usage
     site_flows fence_zones hut_vehicle_traffic vehicle_nearest_hut vehicle_encounters stop_hotspots
     site_visits unfenced_hotspots stream_hut_report gps_feed_end_to_end stream_geofence
-    stream_site_windows stream_fence_transitions
+    stream_site_windows stream_fence_transitions site_missed_passes stream_disabled_hut_alerts
 """.split()
 
 # The queries that search through a tree of boxes when many points are close together.
