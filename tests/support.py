@@ -218,3 +218,12 @@ def executed_plans(spark: SparkSession, work: Callable[[], object]) -> list[str]
     with patch.multiple(frame, write=property(explained(frame.write.fget)), **actions):
         work()
     return plans
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Forget what dies with an executor: its shuffle output and its cached blocks."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(False)

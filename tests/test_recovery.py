@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from tests.support import assert_matches_sql, limits
+from tests.support import assert_matches_sql, limits, lose_executor
 
 QUERIES = """
     hut_catalog_upsert hut_shortest_approach fence_zones
@@ -14,15 +14,6 @@ QUERIES = """
 LOSSES = 60
 
 
-def lose_executor(spark) -> None:
-    """Forget what dies with an executor: its shuffle output and its cached blocks."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(False)
-
-
 def test_a_loss_makes_spark_repeat_finished_work(spark):
     clock = spark.range(1).selectExpr("reflect('java.lang.System', 'nanoTime')").repartition(2)
     first = clock.collect()
