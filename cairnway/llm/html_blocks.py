@@ -26,10 +26,11 @@ FURNITURE_ROLES = frozenset(
     search""".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share
+    sidebar social sponsor sponsored subscribe teaser widget""".split()
 )
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # For a start tag, the open elements that it ends because their end tags may be left out.
@@ -160,7 +161,10 @@ def _child_of(parent: _Element, tag: str, attributes: dict[str, str | None]) ->
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
     style = (attributes.get("style") or "").replace(" ", "")
-    hidden = parent.hidden or "hidden" in attributes or "display:none" in style
+    # Comments are often marked as articles, and may well be longer than the page's own.
+    is_own = tag == "main" or (tag == "article" and not ARTICLE_WORDS.isdisjoint(words))
+    is_comment = not is_own and not COMMENT_WORDS.isdisjoint(words)
+    hidden = parent.hidden or is_comment or "hidden" in attributes or "display:none" in style
     zone = _zone(parent.zone, tag, attributes.get("role"), words)
     return _Element(tag, _hash(f"{parent.place} {tag} {words[:1]}"), zone, hidden)
 

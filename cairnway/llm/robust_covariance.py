@@ -51,7 +51,7 @@ class RobustEstimates:
 
     ``resolution`` gives for each feature the least spread that it is taken to have. ``support`` is
     the share of a cohort that is trusted. Steps end when no cohort's log determinant falls by more
-    than ``tolerance``, which the ridge makes certain to happen.
+    than ``tolerance``, which usually takes a few, or after ``max_steps``.
     """
 
     def __init__(
@@ -60,13 +60,15 @@ class RobustEstimates:
         resolution: Sequence[float],
         support: float = 0.5,
         tolerance: float = 0.05,
+        max_steps: int = 50,
     ):
         self._resolution = list(resolution)
         self._axes = range(len(resolution))
         points = points.select("cohort", "vector")
         self._adopt(self._start(points))
-        while self._adopt(self._concentrated(points, support)) > tolerance:
-            pass
+        for _ in range(max_steps):
+            if self._adopt(self._concentrated(points, support)) <= tolerance:
+                break
         self._adopt(self._reweighted(points))
 
     def measure(self, points: DataFrame) -> DataFrame:
@@ -93,11 +95,11 @@ class RobustEstimates:
             "swept.log_determinant",
             (F.col("previous") - F.col("swept.log_determinant")).alias("fall"),
         )
-        measures = F.array(size_in_bytes(table), F.coalesce(F.max("fall"), F.lit(0.0)))
-        table, measured = checkpoint_and_measure(table, F.concat_ws(" ", measures))
-        size, fall = map(float, (measured or "0 0").split())
-        self._estimates = Lookup(table, ["cohort"], int(size))
-        return fall
+        measures = F.struct(size_in_bytes(table), F.max("fall"))
+        table, measured = checkpoint_and_measure(table, measures)
+        size, fall = measured or (0, None)
+        self._estimates = Lookup(table, ["cohort"], size)
+        return fall or 0.0
 
     def _start(self, points: DataFrame) -> DataFrame:
         def quartiles(axis: int) -> Column:

@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "\t\v\f\r\n \n",
     "one",
     "two words joined",
-    "ÀÉİΣ ß ǅ 😀 é \x00 \x1f ﻿",
+    "ÀÉİΣ ß ǅ 😀 e\u0301 \x00 \x1f \ufeff",
     "x" * 20_000,
 ]
 

@@ -6,7 +6,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from hashlib import sha256
 from zlib import crc32
 
@@ -20,7 +20,7 @@ from cairnway import registry
 from cairnway.llm import production, sql
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, column_by_id, write_corpus
-from tests.support import executed_plans, rows
+from tests.support import executed_plans, lose_executor, rows
 
 QUERIES = registry.queries_of("cairnway.llm")
 ON_PAGES = {"page_texts", "url_verdicts"}
@@ -97,6 +97,19 @@ def test_native_queries_run_no_python_and_no_cross_join(spark, data_root, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_results_do_not_depend_on_what_executors_hold(spark, result, folders):
+    def run(name: str) -> list[tuple]:
+        return rows(QUERIES[name](spark.newSession(), folders["sample"]))
+
+    expected = {name: rows(result(name)) for name in ("near_duplicates", "page_texts", *NATIVE)}
+    with ThreadPoolExecutor(len(expected)) as pool:
+        again = {name: pool.submit(run, name) for name in expected}
+        for _ in range(30):
+            wait(again.values(), timeout=0.5)
+            lose_executor(spark)
+    assert {name: finished.result() for name, finished in again.items()} == expected
+
+
 def test_pages_give_their_articles(result, folders):
     pages = column_by_id(folders["sample"], "pages", "html")
     for row in result("page_texts").to_pylist():

@@ -65,6 +65,7 @@ def test_a_lone_page_is_cleaned_by_its_markup(spark):
         "<table><tr><td>a<td>b<tr><td>c</table></span></div>d<p class='cut": "a\nb\nc\nd",
         "<div>" * 20_000 + "deep &amp" + "</i>" * 20_000: "deep &",
         "<p>line" * 20_000: "\n".join(["line"] * 20_000),
+        '<p>In<div id="comments"><article>A much longer comment</article></div>': "In",
         "plain 😀": "plain 😀",
         "<nav>only a menu</nav>": "",
         "": "",
