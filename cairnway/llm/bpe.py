@@ -24,45 +24,58 @@ from tokenizers import Tokenizer
 from cairnway.llm.arrays import offsets, text_function
 from cairnway.llm.findings import with_fields
 
-# For two adjacent ids, the rank of their merge and the id that it gives.
-Merges = dict[tuple[int, int], tuple[int, int]]
-
 # How many words a task remembers the ids of, and how long such a word may be.
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 
 _ID = np.dtype("<i4")
 _MERGED_AWAY = -1
+_PLACE_BITS = 32
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
+# Most chunks of prose: a word of Latin-1 letters, and perhaps some punctuation.
+_PLAIN_CHUNK = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply a word's merges by rank, and the leftmost first among equal ones.
-
-    The symbols form a doubly linked list, and a priority queue holds the merges that were possible
-    at some time. An entry whose two symbols are no longer there is stale, and is skipped.
-    """
-    size = len(symbols)
-    pairs = enumerate(pairwise(symbols))
-    queue = [(*merges[pair], at, pair) for at, pair in pairs if pair in merges]
-    heapify(queue)
-    # The extra symbol is the neighbour of both ends, at index ``size`` and at index -1.
-    symbols = [*symbols, _MERGED_AWAY]
-    preceding, following = list(range(-1, size)), list(range(1, size + 1))
-    while queue:
-        _, merged, at, pair = heappop(queue)
-        partner = following[at]
-        if (symbols[at], symbols[partner]) != pair:
-            continue
-        symbols[at], symbols[partner] = merged, _MERGED_AWAY
-        before, after = preceding[at], following[partner]
-        following[at], preceding[after] = after, at
-        if (pair := (symbols[before], merged)) in merges:
-            heappush(queue, (*merges[pair], before, pair))
-        if (pair := (merged, symbols[after])) in merges:
-            heappush(queue, (*merges[pair], at, pair))
-    return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+class Merges:
+    """A vocabulary's merges, given by rank as a left id, a right id and the id that they make."""
+
+    def __init__(self, by_rank: list[tuple[int, int, int]], vocabulary_size: int):
+        self._results = [merged for _, _, merged in by_rank]
+        # By left and right id, the rank as it is queued. The extra table is that of no symbol.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(vocabulary_size + 1)]
+        for rank, (left, right, _) in enumerate(by_rank):
+            self._ranks[left][right] = rank << _PLACE_BITS
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge a word's symbols by rank, and the leftmost first among equal merges.
+
+        The symbols form a doubly linked list. A priority queue holds the merges that were possible
+        at some time, each as one number made of its rank and its place. An entry whose two symbols
+        are no longer there is stale, and is skipped.
+        """
+        ranks, results, size = self._ranks, self._results, len(symbols)
+        pairs = enumerate(pairwise(symbols))
+        queue = [ranks[left][right] + at for at, (left, right) in pairs if right in ranks[left]]
+        heapify(queue)
+        # The extra symbol is the neighbour of both ends, at index ``size`` and at index -1.
+        symbols = [*symbols, _MERGED_AWAY]
+        preceding, following = [*range(-1, size)], [*range(1, size + 1)]
+        while queue:
+            entry = heappop(queue)
+            rank, at = divmod(entry, 1 << _PLACE_BITS)
+            partner = following[at]
+            if ranks[symbols[at]].get(symbols[partner]) != entry - at:
+                continue
+            symbols[at] = merged = results[rank]
+            symbols[partner] = _MERGED_AWAY
+            before, after = preceding[at], following[partner]
+            following[at], preceding[after] = after, at
+            if (queued := ranks[symbols[before]].get(merged)) is not None:
+                heappush(queue, queued + before)
+            if (queued := ranks[merged].get(symbols[after])) is not None:
+                heappush(queue, queued + at)
+        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
 class _Memo(dict):
@@ -104,12 +117,14 @@ class Vocabulary:
         self._special = {token["content"]: token["id"] for token in added}
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        by_rank = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = Merges(by_rank, max(ids.values()) + 1)
 
         empty = model | {"vocab": {}, "merges": []}
         splitter = Tokenizer.from_str(json.dumps(settings | {"model": empty, "added_tokens": []}))
         self._normalizer, self._splitter = splitter.normalizer, splitter.pre_tokenizer
         self._drops_spaces = not self._words(" ") and not self._words("\n")
+        self._letters = self._letter_spellings()
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -160,7 +175,16 @@ class Vocabulary:
         normalized = self._normalizer.normalize_str(text) if self._normalizer else text
         return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
 
+    def _letter_spellings(self) -> dict[int, str] | None:
+        """How the tokenizer spells each letter of a plain chunk, if it goes letter by letter."""
+        letters = " " + "".join(filter(_PLAIN_CHUNK.fullmatch, map(chr, range(256))))
+        table = {ord(letter): "".join(self._words(letter)) for letter in letters}
+        keeps_runs = self._words(f"{letters}.,") == [letters.translate(table), *self._words(".,")]
+        return table if keeps_runs and all("<" in token for token in self._special) else None
+
     def _encode_chunk(self, chunk: str) -> bytes:
+        if self._letters and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
+            return self._word_ids[plain[1].translate(self._letters)] + self._chunk_ids[plain[2]]
         packed = []
         for part in self._special_pattern.split(chunk):
             if part in self._special:
@@ -171,7 +195,7 @@ class Vocabulary:
 
     def _encode_word(self, word: str) -> bytes:
         symbols = map(self._ids.get, [*word[:-1], word[-1:] + self._word_end])
-        ids = merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)
+        ids = self._merges.apply([symbol for symbol in symbols if symbol is not None])
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _spellings(self, tokens: list[str | None]) -> pa.Array:

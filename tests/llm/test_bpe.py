@@ -28,11 +28,18 @@ def both(request) -> tuple[bpe.Vocabulary, Tokenizer]:
 
 
 def test_merges_go_by_rank_then_from_the_left_and_stale_ones_are_skipped():
-    merges = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (1, 23): (3, 123)}
-    assert bpe.merge_symbols([1, 2, 3], merges) == [123]
-    assert bpe.merge_symbols([1, 1, 1], merges) == [11, 1]
-    assert bpe.merge_symbols([1, 1, 2, 9], merges) == [1, 12, 9]
-    assert bpe.merge_symbols([], merges) == []
+    merges = bpe.Merges([(2, 3, 23), (1, 2, 12), (1, 1, 11), (1, 23, 123)], vocabulary_size=124)
+    assert merges.apply([1, 2, 3]) == [123]
+    assert merges.apply([1, 1, 1]) == [11, 1]
+    assert merges.apply([1, 1, 2, 9]) == [1, 12, 9]
+    assert merges.apply([]) == []
+
+
+def test_every_latin_character_beside_a_word_gets_the_same_ids(both):
+    vocabulary, tokenizer = both
+    text = " ".join(f"{c} Ab{c} a{c}B {c}s ab{c}{c}. ab.{c}" for c in map(chr, range(0x250)))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert vocabulary.encode(pa.array([text])).to_pylist() == [expected]
 
 
 @settings(max_examples=400, deadline=None, database=None)
