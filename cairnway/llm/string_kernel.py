@@ -19,15 +19,16 @@ from cairnway.llm.arrays import (
     code_points,
     mixed,
     odd_factors,
-    offsets,
     ranges,
     run_starts,
     runs,
     sums_by,
 )
 
-# How many characters are mapped to their subsequences at once.
+# How many characters are mapped to their subsequences at once, and how many training examples are
+# held in double precision.
 _BLOCK_CHARACTERS = 8192
+_BLOCK_EXAMPLES = 512
 # The low bits of a subsequence's hash hold its number of skips while equal ones are merged.
 _SKIP_BITS = 3
 
@@ -49,14 +50,15 @@ class SubsequenceKernel:
 
     def features(self, strings: list[str]) -> Iterator[tuple[np.ndarray, SparseRows]]:
         """Block by block, the numbers of some strings and their unit vectors of subsequences."""
-        characters, sizes = code_points([f" {string} " for string in strings])
-        characters, starts, order = mixed(characters), offsets(sizes), np.argsort(sizes)
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 2
+        order = np.argsort(sizes)
         for first, last in runs(sizes[order]):
             size = sizes[order[first]]
             step = max(1, _BLOCK_CHARACTERS // size)
             for at in range(first, last if size >= min(self.lengths) else first, step):
                 numbers = order[at : min(at + step, last)]
-                yield numbers, self._vectors(characters[starts[numbers, None] + np.arange(size)])
+                characters, _ = code_points([f" {strings[number]} " for number in numbers.tolist()])
+                yield numbers, self._vectors(mixed(characters).reshape(-1, size))
 
     def _vectors(self, characters: np.ndarray) -> SparseRows:
         count, size = characters.shape
@@ -145,7 +147,10 @@ class KernelMachine:
         """Minimise the squared hinge loss, weighted by ``costs``, in the span of the landmarks."""
         values, vectors = np.linalg.eigh(landmarks.similarities(landmarks.strings).astype(float))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        embedded = landmarks.similarities(strings) @ whitening
+        embedded = np.empty((len(strings), whitening.shape[1]), np.float32)
+        for at in range(0, len(strings), _BLOCK_EXAMPLES):
+            block = slice(at, at + _BLOCK_EXAMPLES)
+            embedded[block] = landmarks.similarities(strings[block]) @ whitening
         return cls(landmarks, whitening @ _linear_machine(embedded, signs, costs, cls.BIAS))
 
     def margins(self, strings: list[str]) -> np.ndarray:
@@ -158,18 +163,21 @@ def _linear_machine(
     """Newton's method on the primal problem (Keerthi and DeCoste, 2005)."""
 
     def shortfall(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(0, 1 - signs * (points @ weights + bias))
+        return np.maximum(0, 1 - signs * (points @ weights.astype(points.dtype) + bias))
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + costs @ shortfall(weights) ** 2
 
     weights = np.zeros(points.shape[1])
     while True:
-        active, before = shortfall(weights) > 0, loss(weights)
-        roots = np.sqrt(costs[active])
-        scaled = points[active] * roots[:, None]
-        hessian = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(hessian, scaled.T @ (roots * (signs[active] - bias))) - weights
+        active, before = np.flatnonzero(shortfall(weights)), loss(weights)
+        hessian, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for block in np.split(active, range(_BLOCK_EXAMPLES, len(active), _BLOCK_EXAMPLES)):
+            roots = np.sqrt(costs[block])
+            scaled = points[block] * roots[:, None]
+            hessian += scaled.T @ scaled
+            pull += scaled.T @ (roots * (signs[block] - bias))
+        step = np.linalg.solve(hessian, pull) - weights
         while loss(weights + step) > before:
             step /= 2
         weights = weights + step

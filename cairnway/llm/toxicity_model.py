@@ -49,6 +49,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Without a toxic example every score is 0, and without a clean one nearly 1."""
         words = plain_words(texts)
+        # What splitting took would otherwise stay with Arrow, while NumPy needs memory of its own.
+        pa.default_memory_pool().release_unused()
         in_toxic, in_clean = _context_counts(words, toxic)
         witnesses = _witnesses(words, toxic, in_toxic, in_clean)[:_MOST_WITNESSES]
         in_clean[witnesses] = 0
@@ -90,16 +92,17 @@ def _context_counts(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
 
     Unlike a count of occurrences, this is not inflated by copies and repeated passages.
     """
-    size, tokens = len(words.vocabulary), words.tokens.astype(np.int64)
-    previous = np.roll(tokens, 1)
+    size, previous = len(words.vocabulary), np.roll(words.tokens, 1)
     previous[offsets(words.counts)[:-1][words.counts > 0]] = size
-    pairs, is_toxic = tokens * (size + 1) + previous, np.repeat(toxic > 0, words.counts)
+    is_toxic = np.repeat(toxic > 0, words.counts)
 
-    def counted(some: np.ndarray) -> np.ndarray:
-        some.sort()
-        return np.bincount(some[run_starts(some)] // (size + 1), minlength=size)
+    def counted(chosen: np.ndarray) -> np.ndarray:
+        pairs = words.tokens[chosen] * np.int64(size + 1)
+        pairs += previous[chosen]
+        pairs.sort()
+        return np.bincount(pairs[run_starts(pairs)] // (size + 1), minlength=size)
 
-    return counted(pairs[is_toxic]), counted(pairs[~is_toxic])
+    return counted(is_toxic), counted(~is_toxic)
 
 
 def _witnesses(
