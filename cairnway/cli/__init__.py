@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from cairnway.cli import gps, huts, options, streams, tables
 from cairnway.session import build_session, object_store_settings
-from cairnway.sources.scratch import scratch_folder
 
 COMMANDS = [*huts.commands, *gps.commands, *streams.commands, *tables.commands]
 
@@ -43,5 +42,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     }
     spark = build_session(args.command, master=args.master, settings=settings)
     if "checkpoint" in args and not args.checkpoint:
-        args.checkpoint = scratch_folder(spark, "checkpoint")
+        args.checkpoint = options.default_checkpoint(spark, args)
     args.run(spark, args)

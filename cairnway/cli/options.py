@@ -14,6 +14,7 @@ from cairnway.functions.event_time import LATENESS_S
 from cairnway.operators.proximity import DEFAULT_RADIUS_M, Fence
 from cairnway.plans.places.base import base_fence
 from cairnway.sources.hut_csv import CsvDialect
+from cairnway.sources.scratch import scratch_folder
 from cairnway.sources.tables import read_parquet
 from cairnway.sources.topics import EARLIEST, LATEST, Topic, open_topic
 from cairnway.streaming import outputs
@@ -146,7 +147,9 @@ lateness = option("--lateness", "seconds that a window waits for late events", L
 def stream(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("stream")
     group.add_argument(
-        "--checkpoint", metavar="URI", help="the saved position (default: one for this run only)"
+        "--checkpoint",
+        metavar="URI",
+        help="the saved position (default: within --output, or else kept for this run only)",
     )
     group.add_argument(
         "--until-caught-up", action="store_true", help="stop when all present input is processed"
@@ -155,6 +158,12 @@ def stream(parser: ArgumentParser) -> None:
     group.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
 
+def default_checkpoint(spark: SparkSession, args: Namespace) -> str:
+    """Stored output must keep its position: a fresh one would skip or repeat batches in it."""
+    output = getattr(args, "output", None)
+    return f"{output}/_checkpoint" if output else scratch_folder(spark, "checkpoint")
+
+
 def chosen_run(args: Namespace) -> Run:
     return Run(args.checkpoint, args.until_caught_up, args.interval, args.state_partitions)
 

@@ -178,6 +178,13 @@ def test_readings_travel_from_publisher_to_subscriber(run, spark, tmp_path, line
     assert {name: spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in counts} == counts
 
 
+def test_a_stored_output_is_continued_without_naming_a_checkpoint(run, spark, tmp_path):
+    for value in ("first", "second"):
+        FolderTopic(str(tmp_path), "huts").restore(messages(spark, value))
+        run("hut-subscribe --topic-folder {0} --until-caught-up --start earliest --output {0}/out")
+    assert rows(spark.read.parquet(f"{tmp_path}/out/tail")) == [(None, "first"), (None, "second")]
+
+
 def test_the_relay_sends_each_file_once(run, spark, tmp_path):
     for _ in range(2):
         run(f"gps-relay {READINGS} {LIVE}")
