@@ -37,7 +37,7 @@ class MinHash:
     multi-index hashing", 2012).
 
     By default the radius is 63 of 160 slots. Two sets at a similarity of exactly 0.75 lie beyond it
-    with probability 2e-5, and at 0.8 with 4e-9.
+    with probability 2e-5, and at 0.8 with 5e-9.
     """
 
     threshold: Fraction = Fraction(3, 4)

@@ -7,7 +7,8 @@ in a family of near copies, so they are settled in two passes:
 1. Each node is compared with two near neighbours. That joins most of a family into one group.
 2. Buckets that still mix groups are searched in full, in bounded tiles, leaving out only the pairs
    within the bucket's largest group. A node with a near signature in another group is compared
-   with that group's members.
+   with that group's members. A family that fills most of a bucket stays out of the tiles: the
+   bucket's other nodes go to its members directly, once for all the buckets that they share.
 
 Every link is confirmed on the full sets, and no pair within the radius is left unsettled.
 """
@@ -36,6 +37,8 @@ BLOCK_SHINGLES = 500_000
 
 # The first pass looks for neighbours under one key in this many. The second makes up for the rest.
 _NEIGHBOUR_KEY_STEP = 4
+# A group with so many nodes in a bucket, and more than half of them, is the bucket's family.
+_FAMILY = 16
 # A held document takes about as much memory as this many more shingles.
 _DOCUMENT_WEIGHT = 100
 
@@ -83,7 +86,9 @@ def _classified(docs: DataFrame, scheme: MinHash) -> DataFrame:
         alone = nodes.select("node", F.col("node").alias("group"), F.lit(1).alias("weight"))
         links = _confirmed(_nearest_neighbours(entries, nodes, scheme), alone, nodes, scheme)
         groups = stored(_weighed_groups(nodes, connected_components(links)))
-        requests = stored(_near_groups(entries, groups, nodes, scheme))
+        unsettled = stored(_unsettled_entries(entries, groups))
+        to_families = unsettled.where("has_family").select("node", "group", "largest.*")
+        requests = stored(_near_groups(unsettled, nodes, scheme).union(to_families).distinct())
         merges = connected_components(_confirmed(requests, groups, nodes, scheme))
 
         names = _component_ids(sets, groups, merges)
@@ -165,47 +170,50 @@ def _weighed_groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return lookup_join(members, members.groupBy("group").agg(weight), ["group"]).drop("n_shingles")
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several groups: the ``largest``, and the ``rows`` and ``columns`` of tiles.
+def _unsettled_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of buckets with several groups, without those of a bucket's family.
 
-    Near copies share many keys. Of the buckets with the same members, one stands for all.
+    Each knows its bucket's ``largest`` group, and how many ``rows`` and ``columns`` of tiles it
+    needs. Near copies share many keys. Of the buckets with the same members, one stands for all.
     """
-    largest = F.max(F.struct("size", "group"))
+    members = lookup_join(entries.select("key", "node"), groups, ["node"])
+    top = F.max(F.struct("size", F.struct("group", "weight").alias("largest")))
+    others = F.col("size") - F.col("top.size")
+    has_family = F.col("top.size") >= F.greatest(others + 1, F.lit(_FAMILY))
     buckets = (
-        members.groupBy("key", "group")
+        members.groupBy("key", "group", "weight")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("digest"))
         .groupBy("key")
-        .agg(F.sum("size").alias("size"), largest.alias("top"), F.bit_xor("digest").alias("digest"))
-        .where("size > top.size")
+        .agg(F.sum("size").alias("size"), top.alias("top"), F.bit_xor("digest").alias("digest"))
+        .where(others > 0)
         .groupBy("digest", "size", "top")
         .agg(F.min("key").alias("key"))
+        .select(
+            "key",
+            "top.largest",
+            has_family.alias("has_family"),
+            _parts(others, TILE_SIDE).alias("rows"),
+            _parts(F.when(has_family, others).otherwise(F.col("size")), TILE_SIDE).alias("columns"),
+        )
     )
-    return buckets.select(
-        "key",
-        F.col("top.group").alias("largest"),
-        _parts(F.col("size") - F.col("top.size"), TILE_SIDE).alias("rows"),
-        _parts(F.col("size"), TILE_SIDE).alias("columns"),
-    )
+    in_family = F.col("has_family") & (F.col("group") == F.col("largest.group"))
+    return lookup_join(members, buckets, ["key"], where=~in_family)
 
 
-def _near_groups(
-    entries: DataFrame, groups: DataFrame, nodes: DataFrame, scheme: MinHash
-) -> DataFrame:
-    """Requests that cover every pair of signatures within the radius that no group holds yet.
+def _near_groups(unsettled: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
+    """Requests that cover every pair of unsettled entries of a bucket that is within the radius.
 
-    Every member of a bucket is a resident in one column of its tiles. Every member outside the
-    largest group is also a probe in one row.
+    Every entry is a resident in one column of its bucket's tiles. Every entry outside the largest
+    group is also a probe in one row.
     """
-    members = lookup_join(entries.select("key", "node"), groups, ["node"])
     rows, columns = F.col("rows"), F.col("columns")
     column = F.pmod(F.hash("node"), columns)
-    row = F.when(F.col("group") != F.col("largest"), F.pmod(F.hash("node", "key"), rows))
+    row = F.when(F.col("group") != F.col("largest.group"), F.pmod(F.hash("node", "key"), rows))
     as_resident = F.transform(indexes(rows), lambda other: other * columns + column)
     as_probe = F.array_compact(F.transform(indexes(columns), lambda other: row * columns + other))
     cell = F.col("cell")
     tiles = (
-        lookup_join(members, _mixed_buckets(members), ["key"])
-        .join(nodes.select("node", "signature"), "node")
+        unsettled.join(nodes.select("node", "signature"), "node")
         .withColumn("cell", F.explode(F.array_union(as_resident, as_probe)))
         .select(
             F.xxhash64("key", cell).alias("tile"),
@@ -219,7 +227,6 @@ def _near_groups(
         tiles.repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(search, "node long, `group` long, target long, weight long")
-        .distinct()
     )
 
 

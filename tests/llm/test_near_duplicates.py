@@ -88,6 +88,17 @@ def test_the_second_pass_alone_finds_every_link_at_the_threshold(spark, monkeypa
     assert rows(found) == [(number + 1, 60, number, False) for number in range(0, 400, 4)]
 
 
+def test_a_document_that_resembles_one_member_of_a_family_joins_it(spark):
+    random = Random(4)
+    original = made_up_words(random, 84)
+    family = [original + made_up_words(random, 6) for _ in range(400)]
+    # Each shares 86 of 114 shingles with one member, and 80 of 120 with every other.
+    relatives = [member + made_up_words(random, 28) for member in family[:30]]
+    strangers = [member + made_up_words(random, 29) for member in family[30:60]]
+    found = near_duplicate_groups(documents(spark, map(" ".join, family + relatives + strangers)))
+    assert rows(found.where("kept").select("doc_id")) == [(0,), *zip(range(430, 460))]
+
+
 def test_repeated_rows_and_null_ids_leave_one_row_per_group(spark):
     given = [(5, "a b"), (5, "a b"), (9, "A B"), (None, "a  b"), (None, "c"), (5, "d"), (7, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents_of(spark, given)))
