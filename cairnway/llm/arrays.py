@@ -35,6 +35,8 @@ def text_function(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, size))
+            # A worker outlives its task, and Arrow would keep the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(over_slices, returns)
     return lambda text: function(readable(text))

@@ -10,6 +10,7 @@ import json
 import re
 import struct
 from collections.abc import Callable
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
 from pathlib import Path
@@ -25,7 +26,7 @@ from cairnway.llm.arrays import offsets, text_function
 from cairnway.llm.findings import with_fields
 
 # How many words a task remembers the ids of, and how long such a word may be.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 
 _ID = np.dtype("<i4")
@@ -131,19 +132,28 @@ class Vocabulary:
         self._spells_bytes = decoder == "ByteLevel"
         strings = {number: token for token, number in (ids | self._special).items()}
         self._strings = self._spellings([strings.get(n) for n in range(max(strings) + 1)])
-        self._chunk_ids, self._word_ids = _Memo(self._encode_chunk), _Memo(self._encode_word)
 
     @classmethod
     def from_file(cls, path: str | Path) -> Vocabulary:
         """Read a local file. Its content is sent along with the tasks."""
         return cls(Path(path).read_text(encoding="utf-8"))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of = self._chunk_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._chunks(text))) for text in texts.to_pylist()]
-        bounds = offsets(np.fromiter(map(len, packed), np.int64)) // _ID.itemsize
-        ids = np.frombuffer(b"".join(packed), _ID)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts to their ids, which remembers the words that it has seen.
+
+        Nothing refers back to it, so that memory is free as soon as a task has let go of it.
+        """
+        words = _Memo(self._encode_word)
+        others = _Memo(partial(self._encode_any_chunk, words))
+        ids_of = _Memo(partial(self._encode_chunk, words, others)).__getitem__
+
+        def encoded(texts: pa.Array) -> pa.ListArray:
+            packed = [b"".join(map(ids_of, self._chunks(text))) for text in texts.to_pylist()]
+            bounds = offsets(np.fromiter(map(len, packed), np.int64)) // _ID.itemsize
+            ids = np.frombuffer(b"".join(packed), _ID)
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+
+        return encoded
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Concatenate the ids' strings: as bytes, or with spaces if the file names no decoder."""
@@ -158,13 +168,6 @@ class Vocabulary:
         joined = pc.binary_join(lists, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def round_trip(self, texts: pa.Array) -> pa.StructArray:
-        ids = self.encode(texts)
-        bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-        packed = pa.array((flat[a:b].tobytes() for a, b in pairwise(bounds)), pa.binary())
-        fields = [pa.array(np.diff(bounds), pa.int64()), packed, self.decode(ids)]
-        return pa.StructArray.from_arrays(fields, ["n_tokens", "packed_ids", "decoded"])
-
     def _chunks(self, text: str) -> list[str]:
         """Stretches that no word or special token crosses, so that each has ids of its own."""
         if self._drops_spaces:
@@ -182,15 +185,18 @@ class Vocabulary:
         keeps_runs = self._words(f"{letters}.,") == [letters.translate(table), *self._words(".,")]
         return table if keeps_runs and all("<" in token for token in self._special) else None
 
-    def _encode_chunk(self, chunk: str) -> bytes:
+    def _encode_chunk(self, words: _Memo, others: _Memo, chunk: str) -> bytes:
         if self._letters and (plain := _PLAIN_CHUNK.fullmatch(chunk)):
-            return self._word_ids[plain[1].translate(self._letters)] + self._chunk_ids[plain[2]]
+            return words[plain[1].translate(self._letters)] + others[plain[2]]
+        return others[chunk]
+
+    def _encode_any_chunk(self, words: _Memo, chunk: str) -> bytes:
         packed = []
         for part in self._special_pattern.split(chunk):
             if part in self._special:
                 packed.append(struct.pack("<I", self._special[part]))
             else:
-                packed += map(self._word_ids.__getitem__, self._words(part))
+                packed += map(words.__getitem__, self._words(part))
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
@@ -220,7 +226,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Here and in the other functions, rows are handled one by one without a shuffle, and other
     columns pass through unless they have the name of a result.
     """
-    return docs.withColumn("token_ids", text_function(vocabulary.encode, "array<int>")("text"))
+    return docs.withColumn("token_ids", text_function(vocabulary.encoder(), "array<int>")("text"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -237,5 +243,14 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The ids are packed as training shards hold them, in little-endian unsigned 32-bit integers.
     """
+    encoded = vocabulary.encoder()
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoded(texts)
+        bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+        packed = pa.array((flat[a:b].tobytes() for a, b in pairwise(bounds)), pa.binary())
+        fields = [pa.array(np.diff(bounds), pa.int64()), packed, vocabulary.decode(ids)]
+        return pa.StructArray.from_arrays(fields, ["n_tokens", "packed_ids", "decoded"])
+
     returns = "n_tokens long, packed_ids binary, decoded string"
-    return with_fields(docs, text_function(vocabulary.round_trip, returns)("text"))
+    return with_fields(docs, text_function(there_and_back, returns)("text"))

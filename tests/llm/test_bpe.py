@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import struct
@@ -39,7 +40,7 @@ def test_every_latin_character_beside_a_word_gets_the_same_ids(both):
     vocabulary, tokenizer = both
     text = " ".join(f"{c} Ab{c} a{c}B {c}s ab{c}{c}. ab.{c}" for c in map(chr, range(0x250)))
     expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert vocabulary.encode(pa.array([text])).to_pylist() == [expected]
+    assert vocabulary.encoder()(pa.array([text])).to_pylist() == [expected]
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -47,7 +48,7 @@ def test_every_latin_character_beside_a_word_gets_the_same_ids(both):
 def test_any_text_gets_the_same_ids_and_the_same_decoding(both, text):
     vocabulary, tokenizer = both
     expected = tokenizer.encode(text, add_special_tokens=False).ids
-    ids = vocabulary.encode(pa.array([text]))
+    ids = vocabulary.encoder()(pa.array([text]))
     assert ids.to_pylist() == [expected]
     assert vocabulary.decode(ids).to_pylist() == [tokenizer.decode(expected, False)]
 
@@ -57,7 +58,18 @@ def test_a_full_cache_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_WORDS", 3)
     text = " ".join(f"w{number % 17}x" for number in range(99))
     expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert vocabulary.encode(pa.array([text])).to_pylist() == [expected]
+    assert vocabulary.encoder()(pa.array([text])).to_pylist() == [expected]
+
+
+def test_an_encoder_frees_its_caches_without_waiting_for_the_garbage_collector(both):
+    def caches() -> int:
+        return sum(isinstance(found, bpe._Memo) for found in gc.get_objects())
+
+    before, encoded = caches(), both[0].encoder()
+    encoded(pa.array(["Plain words, and 1 other"]))
+    assert caches() > before
+    del encoded
+    assert caches() == before
 
 
 def test_documents_are_encoded_packed_and_decoded(spark, both):
