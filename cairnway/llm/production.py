@@ -18,6 +18,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 # A document is taken for toxic from this score on.
 TOXIC_SCORE = 0.3
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The curated URL rules: host, start of the path, verdict.
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -46,3 +48,11 @@ def training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The production vocabulary, from ``folder`` or else from ``TOKENIZER_DIR``."""
     return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MiB at a time, unless the session has chosen a size of its own.
+
+    A batch is held on both sides and more than once, and Spark's default is eight times as much.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))

@@ -10,7 +10,14 @@ from cairnway.llm.decontamination import find_contamination
 from cairnway.llm.identifiers import IDENTIFIERS
 from cairnway.llm.near_duplicates import near_duplicate_groups
 from cairnway.llm.personal_data import sanitise
-from cairnway.llm.production import TOXIC_SCORE, held_out, training_documents, url_rules, vocabulary
+from cairnway.llm.production import (
+    TOXIC_SCORE,
+    held_out,
+    limit_batches,
+    training_documents,
+    url_rules,
+    vocabulary,
+)
 from cairnway.llm.quality_grades import fit_grader, grade_documents
 from cairnway.llm.quality_rules import apply_quality_rules
 from cairnway.llm.repeated_lines import remove_repeated_lines
@@ -40,6 +47,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    limit_batches(spark)
     model = fit_toxicity(training_documents(spark, data_dir))
     return score_toxicity(read_texts(spark, data_dir, "documents"), model).select(
         "doc_id",
@@ -87,6 +95,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of their decoded text."""
+    limit_batches(spark)
     return bpe.round_trip(read_texts(spark, data_dir, "documents"), vocabulary()).select(
         "doc_id",
         "n_tokens",
@@ -105,6 +114,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
+    limit_batches(spark)
     return near_duplicate_groups(read_texts(spark, data_dir, "documents"))
 
 

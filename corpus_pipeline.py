@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cairnway.llm import bpe
 from cairnway.llm.decontamination import find_contamination
 from cairnway.llm.near_duplicates import drop_near_duplicates
-from cairnway.llm.production import TOXIC_SCORE, training_documents, vocabulary
+from cairnway.llm.production import TOXIC_SCORE, limit_batches, training_documents, vocabulary
 from cairnway.llm.repeated_lines import remove_repeated_lines
 from cairnway.llm.tables import read_table, read_texts
 from cairnway.llm.toxicity import fit_toxicity, score_toxicity
@@ -29,6 +29,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels takes for toxic."""
+    limit_batches(spark)
     model = fit_toxicity(training_documents(spark, sf_dir))
     scored = score_toxicity(docs.select(COLUMNS), model)
     return scored.where(F.col("score") < TOXIC_SCORE).select(COLUMNS)
@@ -46,6 +47,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
@@ -57,6 +59,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens``, the ``packed_ids`` and the text that they are ``decoded`` to."""
+    limit_batches(spark)
     return bpe.round_trip(docs.select(COLUMNS), vocabulary())
 
 
