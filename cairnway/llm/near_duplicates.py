@@ -212,8 +212,13 @@ def _near_groups(unsettled: DataFrame, nodes: DataFrame, scheme: MinHash) -> Dat
     as_resident = F.transform(indexes(rows), lambda other: other * columns + column)
     as_probe = F.array_compact(F.transform(indexes(columns), lambda other: row * columns + other))
     cell = F.col("cell")
+    # A node has one entry per key at most, and needs to look up its signature only once.
+    own_entries = F.collect_list(F.struct(*unsettled.drop("node").columns)).alias("entries")
     tiles = (
-        unsettled.join(nodes.select("node", "signature"), "node")
+        unsettled.groupBy("node")
+        .agg(own_entries)
+        .join(nodes.select("node", "signature"), "node")
+        .select("node", "signature", F.inline("entries"))
         .withColumn("cell", F.explode(F.array_union(as_resident, as_probe)))
         .select(
             F.xxhash64("key", cell).alias("tile"),
