@@ -3,7 +3,7 @@
 An entity that occurs in a share p of the texts carries -log p of information. A term discloses as
 much of that as their pointwise mutual information, so a term found only beside the entity
 discloses all of it (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
-sanitization", 2016).
+sanitization", 2016). The counts are smoothed, so that few sightings weigh less than many.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ def sanitise(
     docs: DataFrame,
     identifiers: tuple[Identifier, ...] = IDENTIFIERS,
     max_disclosure: float = 0.9,
-    min_support: int = 3,
     context: int = 100,
     broader: Generalisation = initials,
 ) -> DataFrame:
@@ -43,9 +42,9 @@ def sanitise(
     first, by kind and start, and are replaced by their kind. Then come the spans of kind ``term``.
 
     A term co-occurs with an identifier if it stands within ``context`` characters of it. It reveals
-    the identifier if that happens in ``min_support`` different texts, and it discloses more than
-    ``max_disclosure`` of its information. It is then replaced in every document by its ``broader``
-    form, or removed if that is null or reveals an identifier too.
+    the identifier, however rare that is, if it discloses more than ``max_disclosure`` of its
+    information. It is then replaced in every document by its ``broader`` form, or removed if that
+    is null or reveals an identifier too.
 
     A null text is empty. Copies of a text are no further evidence and get the same result, and ids
     play no part. Other columns pass through unless they have the name of a result.
@@ -55,16 +54,14 @@ def sanitise(
     texts = docs.select(digest.alias("digest"), text.alias("text"))
     nearby = _nearby_terms(F.col("text"), identifiers, context, broader)
     with ScratchTable(texts.select("digest", nearby.alias("nearby"))) as scanned:
-        pairs = materialize(_co_occurrences(scanned, min_support))
+        pairs = materialize(_co_occurrences(scanned))
         copies = scanned.groupBy("digest").agg(F.count("*").alias("copies"))
         copies, corpus_size = materialize_and_measure(copies, F.count("*"))
 
     frequencies = _text_frequencies(texts, copies, pairs.select("term").distinct(), broader)
-    information = F.log((corpus_size or 1) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
     revealing = materialize(
         lookup_join(pairs, frequencies, ["term"])
-        .where(mutual_information > max_disclosure * information)
+        .where(_reveals(corpus_size or 1, max_disclosure))
         .select("term")
         .distinct()
     )
@@ -77,6 +74,17 @@ def sanitise(
     return attach(docs, digest, found, lambda entries: _outcome(text, identifiers, entries))
 
 
+def _reveals(corpus_size: int, max_disclosure: float) -> Column:
+    """Whether a pair's term discloses more than ``max_disclosure`` of its entity's information.
+
+    Against chance meetings, each term counts as seen in one more text, which holds the entity only
+    as often as any text does.
+    """
+    prior = F.col("with_entity") / corpus_size
+    given_term = (F.col("together") + prior) / (F.col("with_term") + 1)
+    return F.log(given_term / prior) > max_disclosure * -F.log(prior)
+
+
 def _with_broader(words: Column, broader: Generalisation) -> Column:
     """Distinct terms and their broader forms, whose disclosure is estimated alike."""
     return once(
@@ -104,20 +112,15 @@ def _nearby_terms(
     return F.transform(mentions(text, identifiers, context + 1), described)
 
 
-def _co_occurrences(scanned: DataFrame, min_support: int) -> DataFrame:
+def _co_occurrences(scanned: DataFrame) -> DataFrame:
     """In how many texts a term and an entity are ``together``, and how many are ``with_entity``."""
     mentioned = scanned.select("digest", F.inline("nearby"))
-    entities = (
-        mentioned.groupBy("entity")
-        .agg(F.count_distinct("digest").alias("with_entity"))
-        .where(F.col("with_entity") >= min_support)
-    )
+    entities = mentioned.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
     return (
         lookup_join(mentioned, entities, ["entity"])
         .select("digest", "entity", "with_entity", F.explode("terms").alias("term"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("digest").alias("together"))
-        .where(F.col("together") >= min_support)
     )
 
 

@@ -56,6 +56,19 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark, st
     assert list(found.values())[28:] == background
 
 
+def test_an_identifier_in_only_one_or_two_texts_is_protected_too(spark):
+    background = [f"The harbour office, day {number}" for number in range(1200)]
+    twice = [f"The harpist, ann@example.com, day {number}" for number in range(2)]
+    texts = ["The office of Øyvika: bob@example.com", *twice, "Of the harbour", *background]
+    found = rows(sanitise(documents(spark, texts)).select("doc_id", "sanitised"))
+    assert [text for _, text in found] == [
+        "The office of [REMOVED]: [EMAIL]",
+        "The ha*, [EMAIL], day 0",
+        "The ha*, [EMAIL], day 1",
+        *texts[3:],
+    ]
+
+
 def test_entities_and_generalisations_can_be_supplied(spark):
     texts = [f"Case {number}: lupus, takes zorbex" for number in range(4)]
     texts += [f"Case {number} takes a walk or paracetamol" for number in range(60)]
