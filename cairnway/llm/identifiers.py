@@ -69,11 +69,8 @@ IDENTIFIERS = (
 )
 
 
-def located(text: Column, pattern: str, context: int = 0) -> Column:
-    """Each match as a struct: its ``value``, its ``start`` and its exclusive ``end`` in characters.
-
-    ``before`` and ``after`` hold up to ``context`` characters, as far as the neighbouring match.
-    """
+def located(text: Column, pattern: str) -> Column:
+    """Each match as a struct: its ``value``, ``start`` and exclusive ``end`` in characters."""
 
     def spans(parts: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
@@ -83,8 +80,6 @@ def located(text: Column, pattern: str, context: int = 0) -> Column:
                 values[number].alias("value"),
                 (end - F.length(values[number])).alias("start"),
                 end.alias("end"),
-                F.substring(gaps[number], -context, context).alias("before"),
-                F.substring(gaps[number + 1], 1, context).alias("after"),
             )
 
         steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
@@ -97,11 +92,11 @@ def located(text: Column, pattern: str, context: int = 0) -> Column:
     return once(matches(text, pattern), of_values)
 
 
-def mentions(text: Column, identifiers: tuple[Identifier, ...], context: int = 0) -> Column:
+def mentions(text: Column, identifiers: tuple[Identifier, ...]) -> Column:
     """The ``located`` valid matches with their ``kind``, ordered by kind as given and by start."""
 
     def of_kind(identifier: Identifier) -> Column:
-        spans = located(text, identifier.pattern, context)
+        spans = located(text, identifier.pattern)
         valid = F.filter(spans, lambda span: identifier.valid(span["value"]))
         named = F.transform(valid, lambda span: span.withField("kind", F.lit(identifier.kind)))
         return F.when(identifier.possible(text), named).otherwise(F.array())

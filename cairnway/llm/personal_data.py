@@ -33,7 +33,6 @@ def sanitise(
     docs: DataFrame,
     identifiers: tuple[Identifier, ...] = IDENTIFIERS,
     max_disclosure: float = 0.9,
-    context: int = 100,
     broader: Generalisation = initials,
 ) -> DataFrame:
     """``docs`` with the ``spans`` to protect and the ``sanitised`` text.
@@ -41,8 +40,8 @@ def sanitise(
     A span has a ``kind``, a ``start``, an exclusive ``end`` and a ``replacement``. Identifiers come
     first, by kind and start, and are replaced by their kind. Then come the spans of kind ``term``.
 
-    A term co-occurs with an identifier if it stands within ``context`` characters of it. It reveals
-    the identifier, however rare that is, if it discloses more than ``max_disclosure`` of its
+    A term co-occurs with an identifier if it stands anywhere in the same text. It reveals the
+    identifier, however rare that is, if it discloses more than ``max_disclosure`` of its
     information. It is then replaced in every document by its ``broader`` form, or removed if that
     is null or reveals an identifier too.
 
@@ -52,8 +51,8 @@ def sanitise(
     text = or_empty("text")
     digest = F.unhex(F.md5(text))
     texts = docs.select(digest.alias("digest"), text.alias("text"))
-    nearby = _nearby_terms(F.col("text"), identifiers, context, broader)
-    with ScratchTable(texts.select("digest", nearby.alias("nearby"))) as scanned:
+    contents = _contents(F.col("text"), identifiers, broader)
+    with ScratchTable(texts.select("digest", contents.alias("contents"))) as scanned:
         pairs = materialize(_co_occurrences(scanned))
         copies = scanned.groupBy("digest").agg(F.count("*").alias("copies"))
         copies, corpus_size = materialize_and_measure(copies, F.count("*"))
@@ -65,7 +64,8 @@ def sanitise(
         .select("term")
         .distinct()
     )
-    occurrences = texts.select("digest", F.explode(terms(F.col("text"))).alias("term"))
+    own_terms = F.array_distinct(terms(F.col("text")))
+    occurrences = texts.select("digest", F.explode(own_terms).alias("term"))
     found = (
         lookup_join(occurrences, _replacements(revealing, broader), ["term"])
         .groupBy("digest")
@@ -93,34 +93,41 @@ def _with_broader(words: Column, broader: Generalisation) -> Column:
     )
 
 
-def _nearby_terms(
-    text: Column, identifiers: tuple[Identifier, ...], context: int, broader: Generalisation
-) -> Column:
-    """For each mention, the ``entity`` and the ``terms`` that lie wholly within its context."""
+def _contents(text: Column, identifiers: tuple[Identifier, ...], broader: Generalisation) -> Column:
+    """The distinct ``entities`` and ``terms`` of a whole text, or null if it has no entity."""
 
-    def uncut(side: Column, cut_term: str) -> Column:
-        is_cut = F.length(side) > context
-        return F.when(is_cut, F.regexp_replace(side, cut_term, "")).otherwise(side)
-
-    def described(mention: Column) -> Column:
-        before, after = uncut(mention["before"], f"^{TERM}"), uncut(mention["after"], rf"{TERM}\z")
+    def entity(mention: Column) -> Column:
         # The same number is the same entity, however its digits are grouped.
-        entity = F.xxhash64(mention["kind"], F.concat_ws("", terms(mention["value"])))
-        around = _with_broader(terms(F.concat_ws(" ", before, after)), broader)
-        return F.struct(entity.alias("entity"), around.alias("terms"))
+        return F.xxhash64(mention["kind"], F.concat_ws("", terms(mention["value"])))
+
+    def described(entities: Column) -> Column:
+        own = _with_broader(terms(text), broader).alias("terms")
+        return F.when(F.size(entities) > 0, F.struct(entities.alias("entities"), own))
 
-    return F.transform(mentions(text, identifiers, context + 1), described)
+    return once(F.array_distinct(F.transform(mentions(text, identifiers), entity)), described)
 
 
 def _co_occurrences(scanned: DataFrame) -> DataFrame:
-    """In how many texts a term and an entity are ``together``, and how many are ``with_entity``."""
-    mentioned = scanned.select("digest", F.inline("nearby"))
-    entities = mentioned.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
+    """In how many texts a term and an entity are ``together``, and how many are ``with_entity``.
+
+    Entities that occur in the very same texts have the same counts, so one stands for them all.
+    That spares a long list of addresses from pairing each of them with each of its terms.
+    """
+    bearing = scanned.where(F.col("contents").isNotNull()).select("digest", "contents.*")
+    mentioned = bearing.select("digest", F.explode("entities").alias("entity")).distinct()
+    entities = (
+        mentioned.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("digest")).alias("texts"))
+        .groupBy("with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts")
+    )
+    different = bearing.select("digest", "terms").dropDuplicates(["digest"])
     return (
-        lookup_join(mentioned, entities, ["entity"])
-        .select("digest", "entity", "with_entity", F.explode("terms").alias("term"))
+        lookup_join(different, lookup_join(mentioned, entities, ["entity"]), ["digest"])
+        .select("entity", "with_entity", F.explode("terms").alias("term"))
         .groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("digest").alias("together"))
+        .agg(F.count("*").alias("together"))
     )
 
 
@@ -132,12 +139,12 @@ def _text_frequencies(
     Each of n copies counts 1/n, so that tasks can add up their share before the shuffle.
     """
     weighted = lookup_join(texts, copies.where("copies > 1"), ["digest"], "left").select(
-        "digest",
         (1 / F.coalesce("copies", F.lit(1))).alias("weight"),
         F.explode(_with_broader(terms(F.col("text")), broader)).alias("term"),
     )
-    counted = lookup_join(weighted, wanted, ["term"], "left_semi")
-    return counted.groupBy("term").agg(F.rint(F.sum("weight")).alias("with_term"))
+    counted = weighted.groupBy("term").agg(F.rint(F.sum("weight")).alias("with_term"))
+    # Much of the vocabulary is wanted. Joined after counting, no term has more than one row.
+    return counted.join(wanted, "term", "left_semi")
 
 
 def _replacements(revealing: DataFrame, broader: Generalisation) -> DataFrame:

@@ -52,7 +52,7 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark, st
     assert found[0] == "The ha*, [REMOVED], [EMAIL], office 0"
     assert found[9] == "Ask the ha*."
     assert found[10] == "The cellist: [EMAIL]"
-    assert found[19].startswith("Organist")
+    assert found[19] == f"[REMOVED] 0 {'. ' * 60} [EMAIL]"
     assert list(found.values())[28:] == background
 
 
@@ -69,6 +69,29 @@ def test_an_identifier_in_only_one_or_two_texts_is_protected_too(spark):
     ]
 
 
+def test_neither_distance_nor_a_neighbouring_match_hides_a_term(spark, strategy):
+    filler = "the harbour office " * 200
+    letters = [f"Harpist {number} {filler} ann@example.com" for number in range(9)]
+    bills = [f"Hatter {number}: {CARD}" for number in range(10, 19)]
+    background = [f"The harbour office {number}" for number in range(200)]
+    docs = documents(spark, [*letters, *bills, *background])
+    assert [text for _, text in rows(sanitise(docs).select("doc_id", "sanitised"))] == [
+        *(f"ha* {number} {filler} [EMAIL]" for number in range(9)),
+        *(f"ha* {number}: [CARD]" for number in range(10, 19)),
+        *background,
+    ]
+
+
+def test_identifiers_that_share_only_some_texts_are_each_protected(spark):
+    both = [f"Harpist, hatter {number}: a@b.example c@b.example 10.0.0.1" for number in range(4)]
+    harpist = [f"Harpist {number}: a@b.example 10.0.0.1" for number in range(4)]
+    hatter = [f"Hatter {number}: c@b.example" for number in range(4)]
+    background = [f"The harbour {number} {number % 4}" for number in range(200)]
+    docs = documents(spark, [*both, *harpist, *hatter, *background])
+    found = dict(rows(sanitise(docs).select("doc_id", "sanitised")))
+    assert found[2] == "ha*, ha* 2: [EMAIL] [EMAIL] [IP]"
+
+
 def test_entities_and_generalisations_can_be_supplied(spark):
     texts = [f"Case {number}: lupus, takes zorbex" for number in range(4)]
     texts += [f"Case {number} takes a walk or paracetamol" for number in range(60)]
