@@ -17,7 +17,7 @@ from cairnway.llm.arrays import text_function
 from cairnway.llm.columns import once
 from cairnway.llm.html_blocks import IN_ARTICLE, IN_BODY, IN_MAIN, IN_WRAPPED_ARTICLE
 from cairnway.llm.url_filter import host_of
-from cairnway.operators.joins import lookup_join
+from cairnway.operators.joins import Lookup, lookup_join
 from cairnway.sources.scratch import ScratchTable
 
 
@@ -28,8 +28,9 @@ class TemplateRule:
     It must be on ``min_pages`` pages, and on a ``share`` of the host's. Within an element that the
     page declares as its article or main content, it takes ``content_pages`` and ``content_share``.
 
-    Adverts and teasers rotate, so that each is rare. ``rotating_share`` of the pages is enough at a
-    place of the layout where recurring subtrees make up ``content_share`` of all.
+    Adverts and teasers rotate, so that each is rare. At a place of the layout where recurring
+    subtrees make up ``content_share`` of all, ``rotating_share`` of the pages is enough, and so are
+    ``rotating_pages`` pages however large the host is.
     """
 
     min_pages: int = 3
@@ -37,6 +38,7 @@ class TemplateRule:
     content_pages: int = 8
     content_share: float = 0.8
     rotating_share: float = 0.01
+    rotating_pages: int = 8
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -52,10 +54,12 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
         "page_id", "url", host_of("url").alias("host"), parse("html").alias("blocks")
     )
     parsed = ScratchTable(parsed, compression="zstd").keep()
+    outlined = parsed.withColumn("outline", F.xxhash64("blocks.subtree"))
+    found = _templates_by_outline(outlined, _templates(parsed, rule))
     template = F.coalesce("template", F.array())
     own = F.filter("blocks", lambda block: ~F.array_contains(template, block["subtree"]))
     return (
-        lookup_join(parsed, _templates(parsed, rule), ["host"], "left")
+        lookup_join(outlined, found, ["host", "outline"], "left")
         .withColumn("own", own)
         .select(
             "page_id",
@@ -66,8 +70,18 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     )
 
 
-def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Each host's ``template``: at most ``1 / rotating_share`` average pages' worth of subtrees."""
+def _templates_by_outline(outlined: DataFrame, templates: Lookup) -> DataFrame:
+    """The ``template`` subtrees in each outline of a host. No array is longer than its page."""
+    subtree = F.explode(F.array_distinct("blocks.subtree")).alias("subtree")
+    return (
+        templates.join(outlined.select("page_id", "host", "outline", subtree), "left_semi")
+        .groupBy("host", "outline")
+        .agg(F.collect_set("subtree").alias("template"))
+    )
+
+
+def _templates(parsed: DataFrame, rule: TemplateRule) -> Lookup:
+    """A row for each ``subtree`` that belongs to the template of a ``host``."""
     outlines = parsed.where(F.col("host") != "").select(
         "host", "blocks.subtree", "blocks.place", "blocks.zone"
     )
@@ -85,21 +99,20 @@ def _templates(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
         )
     )
     pages, share = F.col("pages"), F.col("pages") / F.col("host_pages")
-    recurs = ~F.col("in_content") & (pages >= rule.min_pages) & (share >= rule.rotating_share)
+    often = (share >= rule.rotating_share) | (pages >= rule.rotating_pages)
+    recurs = ~F.col("in_content") & (pages >= rule.min_pages) & often
     everywhere = (pages >= rule.content_pages) & (share >= rule.content_share)
     fixed = everywhere | (recurs & (share >= rule.share))
-    places = (
-        lookup_join(subtrees, hosts, ["host"])
-        .groupBy("host", "place")
-        .agg(
-            F.collect_list(F.when(fixed, F.col("subtree"))).alias("fixed"),
-            F.collect_list(F.when(fixed | recurs, F.col("subtree"))).alias("recurring"),
-            (F.sum(F.when(recurs, pages)) / F.sum(pages)).alias("recurring_share"),
+    with ScratchTable(lookup_join(subtrees, hosts, ["host"]), compression="zstd") as counted:
+        places = (
+            counted.groupBy("host", "place")
+            .agg((F.sum(F.when(recurs, pages)) / F.sum(pages)).alias("recurring_share"))
+            .where(F.col("recurring_share") >= rule.content_share)
         )
-    )
-    rotates = F.col("recurring_share") >= rule.content_share
-    deleted = F.when(rotates, F.col("recurring")).otherwise(F.col("fixed"))
-    return places.groupBy("host").agg(F.flatten(F.collect_list(deleted)).alias("template"))
+        rare = counted.where(recurs & ~fixed)
+        rotating = lookup_join(rare, places, ["host", "place"], "left_semi")
+        deleted = counted.where(fixed).unionByName(rotating)
+        return Lookup.pinned(deleted.select("host", "subtree"), ["host", "subtree"])
 
 
 def _main_blocks(blocks: Column) -> Column:

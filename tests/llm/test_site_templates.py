@@ -38,6 +38,20 @@ def test_an_unmarked_template_is_found_by_counting_within_its_host(spark, strate
     assert extracted(spark, pages) == [*map("\n".join, articles), *whole]
 
 
+def test_an_advert_on_a_tiny_share_of_a_large_host_is_deleted(spark, strategy):
+    def story(number: int) -> list[str]:
+        return [f"Story {number}", *["A quotation"] * (number < 9)]
+
+    def page(number: int) -> str:
+        paragraphs = "".join(f"<p>{paragraph}</p>" for paragraph in story(number))
+        return f"<div>{paragraphs}</div><div><span>Offer {number % 120}</span></div>"
+
+    # Each advert and the quotation are on 9 of 1,080 pages, but only adverts fill their place.
+    pages = [(f"http://large.example/{number}", page(number)) for number in range(1080)]
+    found = extracted(spark, [*pages, ("http://other.example/", page(50))])
+    assert found == [*("\n".join(story(number)) for number in range(1080)), "Story 50\nOffer 50"]
+
+
 def test_within_an_article_only_what_nearly_all_pages_repeat_is_deleted(spark):
     def page(number: int) -> str:
         often = "<p>Often</p>" * (number % 2)
