@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import islice
+from collections.abc import Callable, Iterable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -24,21 +23,35 @@ def console(rows_per_batch: int | None = None) -> Output:
     """Print each micro-batch with no cell cut short: all rows, unless a number is given.
 
     Rows are fetched a partition at a time, where Spark's own console would gather a whole batch.
+    If a number is given, only so many are fetched, and the executors count the rest.
     """
 
     def show(batch: DataFrame, number: int) -> None:
         cells = (F.coalesce(batch[name].cast("string"), F.lit("NULL")) for name in batch.columns)
-        lines = batch.select(F.concat_ws(" | ", *cells)).toLocalIterator()
+        lines, unseen = _fetch(batch.select(F.concat_ws(" | ", *cells)), rows_per_batch)
         with _CONSOLE:
             print(f"-- batch {number}: {' | '.join(batch.columns)}")
-            for (line,) in islice(lines, rows_per_batch):
+            for (line,) in lines:
                 print(line)
-            unseen = sum(1 for _ in lines)
             print(f"-- and {unseen} more rows\n" if unseen else "", flush=True)
 
     return lambda rows: rows.writeStream.foreachBatch(show)
 
 
+def _fetch(rows: DataFrame, most: int | None) -> tuple[Iterable[Row], int]:
+    """All rows or the first ``most``, and how many are left."""
+    if most is None:
+        return rows.toLocalIterator(), 0
+    # Counting goes first and fills the cache, so a stream's state is updated once, and all of it.
+    rows.persist()
+    try:
+        total = rows.count()
+        first = rows.take(min(most, total))
+        return first, total - len(first)
+    finally:
+        rows.unpersist()
+
+
 def parquet(location: str, *partition_by: str) -> Output:
     """Append to a Parquet table. Readers see each row exactly once, whatever stops or fails."""
 

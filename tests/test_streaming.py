@@ -191,6 +191,29 @@ def test_starting_a_stream_leaves_the_sessions_settings_alone(rig):
     assert rig.spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("shown", [0, 4, 50])
+def test_a_console_fetches_only_the_rows_that_it_prints(rig, monkeypatch, capsys, shown):
+    frame, fetched = type(rig.spark.range(0)), []
+
+    def watched(fetch):
+        def recorded(self):
+            found = list(fetch(self))
+            fetched.extend(found)
+            return found if fetch.__name__ == "collect" else iter(found)
+
+        return recorded
+
+    rig.send(*(f"T|N|Hut {number % 30}|Utah" for number in range(60)))
+    branch = huts.tail(rig.stream().dropDuplicates(["value"]), outputs.console(shown))
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    rig.run.execute([branch])
+    printed = capsys.readouterr().out
+    assert len(fetched) == printed.count("|Utah") == min(shown, 30)
+    assert f"and {30 - shown} more rows" in printed if shown < 30 else "more rows" not in printed
+    assert rig.deliver(branch, "T|N|Hut 30|Utah") == 31
+
+
 def test_bad_messages_are_quarantined_with_their_bytes(rig):
     valid, quarantine = gps.ingest(rig.stream(), str(rig.folder))
     rig.send(reading("a", -1), reading("a", 0), "made up, and not JSON")
