@@ -88,7 +88,9 @@ class Lookup:
         if rows.isStreaming and not self.is_broadcast:
             tasks = skew.shuffle_tasks(table.sparkSession)
             table = laid_out(table, tasks, *map(_table_side, keys))
-        return rows, F.broadcast(table) if self.is_broadcast else table, keys
+        # Spark's estimate of a table overlooks exploded rows, such as cells and salts. Left to
+        # choose, it would broadcast one that was measured as too large, with all its copies.
+        return rows, table.hint("broadcast" if self.is_broadcast else "merge"), keys
 
     def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         row_hash = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if _hashable(kind)))

@@ -46,6 +46,16 @@ def test_a_few_rows_of_long_text_count_as_large(spark):
         assert not Lookup.pinned(wide, ["key"]).is_broadcast
 
 
+def test_a_table_that_explodes_beyond_the_limit_is_not_broadcast(spark):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(999))).alias("key"))
+    facts = spark.range(990, 1010).toDF("key")
+    with limits(spark, broadcast_bytes=10_000):
+        lookup = Lookup(exploded, ["key"])
+    for found in (lookup.join(facts, "left_semi"), lookup.flag(facts, "has").where("has")):
+        assert "SortMergeJoin" in plan_of(found)
+        assert_rows(found.select("key"), [(key,) for key in range(990, 1000)])
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

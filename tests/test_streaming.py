@@ -121,6 +121,20 @@ def test_a_micro_batch_does_not_shuffle_a_large_index_of_sites(rig):
     assert plan.count("SortMergeJoin") == 2 and "Exchange hashpartitioning(_table" not in plan
 
 
+def test_a_large_index_of_sites_is_not_broadcast_however_small_its_file(rig):
+    location = f"{rig.folder}/points"
+    table(rig.spark, SITE_POINT, [(1, 7, 40.0, -105.0)]).write.parquet(location)
+    with limits(rig.spark, broadcast_bytes=-1):
+        sites = site_circles(rig.spark.read.parquet(location))
+        windows = rig.branch(gps.site_windows(rig.stream(), sites))
+    rig.send(reading("a", 0), reading("far away", 35, longitude=9.0))
+    with rig.run.start([windows]) as running:
+        running.wait()
+        plan = running.queries[0]._jsq.explainInternal(False)
+    assert rig.stored(windows) == [(7, at(0), 1, 36.0)]
+    assert plan.count("SortMergeJoin") == 2 and "Exchange hashpartitioning(_table" not in plan
+
+
 def test_a_session_spans_restarts_and_closes_after_the_pause_and_the_lateness(rig):
     sessions = gps.sessions(rig.stream(), rig.output("sessions"))
     rig.deliver(sessions, reading("a", 0, speed=10.0))
