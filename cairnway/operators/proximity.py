@@ -28,6 +28,9 @@ DEFAULT_RADIUS_M = 10.0
 # The Earth has half a million districts of this size, so any set of them can be broadcast.
 DISTRICT_M = 32_000.0
 
+# A large index marks its cells in a bitmap of this many 64-bit words, which can be broadcast.
+BITMAP_WORDS = 2**20
+
 
 class CircleIndex:
     """What ``Fence`` and ``Circles`` share: circles listed under ``cells`` in one or more grids.
@@ -63,8 +66,10 @@ class CircleIndex:
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The rows without most of those that no circle covers, found without a shuffle."""
-        if len(self._edges) > 1 or not self._lookup.is_broadcast:
+        if len(self._edges) > 1:
             return rows.where(self._in_reach)
+        if not self._lookup.is_broadcast:
+            return self._in_marked_cells(self._with_cells(rows)).drop(CELL)
         return self._lookup.join(self._with_cells(rows), "left_semi").drop(CELL)
 
     def nearest(
@@ -112,6 +117,14 @@ class CircleIndex:
         circles = self._cells.withColumn("radius_m", self._radius)
         return BoxTree(circles, self._group, extent_m=self._edges[-1] + 2 * self._widest)
 
+    def _in_marked_cells(self, rows: DataFrame) -> DataFrame:
+        """The rows whose cell lists a circle, or happens to share its bit with one that does."""
+        word = F.pmod(F.shiftright(CELL, 6), F.lit(BITMAP_WORDS))
+        bit = F.expr(f"shiftleft(1L, int({CELL} & 63))")
+        bitmap = self._cells.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(checkpoint(bitmap)), is_marked, "left_semi")
+
     def _with_cells(self, rows: DataFrame) -> DataFrame:
         """The rows that may be covered, once for each grid and with their cell in it."""
         edges = F.lit(self._edges)

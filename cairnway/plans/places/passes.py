@@ -14,6 +14,7 @@ from cairnway.functions.geo import (
     bearing_radians,
     distance_m,
 )
+from cairnway.functions.values import fields_of
 from cairnway.operators.proximity import Circles
 from cairnway.plans.places.sites import distinct_circles
 from cairnway.plans.tracks.steps import (
@@ -21,9 +22,9 @@ from cairnway.plans.tracks.steps import (
     PREVIOUS,
     is_drivable,
     ordered_fixes,
-    step_metres,
     step_seconds,
 )
+from cairnway.sources.scratch import materialize
 
 # A path is looked up by the middles of pieces no longer than this.
 PIECE_M = 100.0
@@ -38,28 +39,22 @@ def missed_passes(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     The path is the shorter great-circle arc. A circle that touches it lies within half a piece of
     some piece's middle, so circles widened by that much find all candidates in the grid.
     """
-    metres, seconds = F.col("metres"), step_seconds()
-    pieces = F.ceil(metres / PIECE_M)
-    middle = along_arc(_START, _END, (F.col("piece") - 0.5) / pieces)
-    middles = (
-        ordered_fixes(readings)
-        .rows.withColumn("metres", step_metres())
-        .where((seconds <= LONGEST_STEP_S) & (metres > 0) & is_drivable(metres, seconds))
-        .withColumn("previous_id", F.col("previous.reading_id"))
-        .select(*_STEP, *PREVIOUS, *HERE, "metres")
-        .toDF(*_STEP, *_START, *_END, "metres")
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumns(dict(zip(HERE, middle)))
-    )
     widened = distinct_circles(site_points, "site_id").withColumns(
         {"fence_m": F.col("radius_m"), "radius_m": F.col("radius_m") + PIECE_M / 2 + 1}
     )
-    nearer_fix = F.least(distance_m(_START, POINT), distance_m(_END, POINT))
+    circles = Circles(widened)
+    # A large index reads its rows twice, which must not mean ordering all fixes twice.
+    middles = materialize(circles.near(_middles(readings)))
+    pairs = circles.pairs(middles).select(*_STEP, *_START, *_END, *POINT, "site_id", "fence_m")
+    pairs = _worked_out(pairs, start_m=distance_m(_START, POINT), end_m=distance_m(_END, POINT))
+    fence = F.col("fence_m")
+    # Null for a circle that covers nothing of the path.
+    covers_fix = F.when(F.least("start_m", "end_m") <= fence, True).when(
+        _beside_path_m(F.col("start_m")) <= fence, False
+    )
     return (
-        Circles(widened)
-        .pairs(middles)
-        .withColumn("covers_fix", nearer_fix <= F.col("fence_m"))
-        .where(F.col("covers_fix") | (_beside_path_m() <= F.col("fence_m")))
+        _worked_out(pairs, covers_fix=covers_fix)
+        .where(F.col("covers_fix").isNotNull())
         .groupBy(*_STEP, "site_id")
         .agg(F.bool_or("covers_fix").alias("covers_fix"))
         .where(~F.col("covers_fix"))
@@ -67,9 +62,38 @@ def missed_passes(readings: DataFrame, site_points: DataFrame) -> DataFrame:
     )
 
 
-def _beside_path_m() -> Column:
+def _middles(readings: DataFrame) -> DataFrame:
+    """Each drivable step once for every piece of its path, placed at that piece's middle."""
+    metres, seconds = F.col("metres"), F.col("seconds")
+    steps = (
+        ordered_fixes(readings)
+        .rows.withColumn("previous_id", F.col("previous.reading_id"))
+        .select(*_STEP, *PREVIOUS, *HERE, step_seconds())
+        .toDF(*_STEP, *_START, *_END, "seconds")
+        .where(seconds <= LONGEST_STEP_S)
+    )
+    count = F.ceil(metres / PIECE_M)
+    pieces = (
+        _worked_out(steps, metres=distance_m(_START, _END))
+        .where((metres > 0) & is_drivable(metres, seconds))
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), count)))
+    )
+    middle = along_arc(_START, _END, (F.col("piece") - 0.5) / count)
+    return _worked_out(pieces, **dict(zip(HERE, middle))).select(*_STEP, *_START, *_END, *HERE)
+
+
+def _worked_out(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that Spark will not repeat in later filters and join conditions.
+
+    Each call also gets its own generated method. One for all the geometry is too long to compile.
+    """
+    extended = rows.withColumns(columns)
+    return extended.select(fields_of(F.struct(*extended.columns)))
+
+
+def _beside_path_m(from_start_m: Column) -> Column:
     """How far the point lies to the side of the path; null if one of the path's ends is nearest."""
     at_start = bearing_radians(_START, POINT) - bearing_radians(_START, _END)
     at_end = bearing_radians(_END, POINT) - bearing_radians(_END, _START)
-    across = F.sin(distance_m(_START, POINT) / EARTH_RADIUS_M) * F.abs(F.sin(at_start))
+    across = F.sin(from_start_m / EARTH_RADIUS_M) * F.abs(F.sin(at_start))
     return F.when((F.cos(at_start) > 0) & (F.cos(at_end) > 0), F.asin(across) * EARTH_RADIUS_M)

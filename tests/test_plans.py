@@ -9,6 +9,7 @@ import pytest
 from cairnway.functions.payloads import decode_gps
 from cairnway.functions.telemetry import is_fix
 from cairnway.plans.huts import catalogue
+from cairnway.session import overridden
 from cairnway.sources.hut_csv import CsvDialect, read_huts
 from cairnway.sources.tables import delivered_huts, read_table
 from tests.support import QUERIES, assert_rows, executed_plans, limits, plan_of, rows
@@ -52,6 +53,22 @@ def test_cutting_hot_keys_takes_two_scans_and_changes_no_row(spark, data_dir, na
     assert len(re.findall(r"Location: .*gps_readings", "".join(plans))) == 2
 
 
+def test_missed_passes_order_the_fixes_once_for_a_large_index(spark, data_dir):
+    query = QUERIES["site_missed_passes"]
+    whole = rows(query(spark, data_dir))
+    with limits(spark, broadcast_bytes=-1):
+        plans = executed_plans(spark, lambda: assert_rows(query(spark, data_dir), whole))
+    assert whole and sum("lag(" in plan for plan in plans) == 1
+
+
+def test_the_code_for_missed_passes_is_short_enough_to_compile(spark, data_dir, strategy, capsys):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES["site_missed_passes"](spark, data_dir).explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a longer method.
+    assert max(map(int, method_bytes)) <= 8000
+
+
 def test_enabled_huts_can_be_kept_for_several_queries(spark, data_dir):
     kept = catalogue.enabled(read_table(spark, data_dir, "huts"), cache=True)
     try:

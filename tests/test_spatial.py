@@ -45,6 +45,16 @@ def test_fence_against_all_pairs(spark, strategy, radius):
     assert_rows(fence.flag(given).select("id", "inside"), flags)
 
 
+def test_near_keeps_every_covered_row_and_drops_far_ones(spark, strategy):
+    places, points = scattered(1, 180, 30), scattered(2, 24, 30)
+    inside = {n for n in places if any(metres(places[n], p) <= 10 for p in points.values())}
+    far = {1000 + n: (n - 50.0, 100.0) for n in range(100)}
+    kept = Fence(as_points(spark, points)).near(as_rows(spark, places | far))
+    ids = [n for n, _, _ in rows(kept)]
+    assert inside and len(ids) == len(set(ids))
+    assert inside <= set(ids) <= set(places)
+
+
 def test_the_boundary_belongs_to_the_fence(spark):
     given = as_rows(spark, {1: (0.0, 0.0), 2: (0.000089, 0.0), 3: (0.00009, 0.0)})
     centre = as_points(spark, {1: (0.0, 0.0)})
